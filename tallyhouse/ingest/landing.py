@@ -54,11 +54,12 @@ def land_extracts(
 
 
 def read_extracted(landing: Dataset, run: Run, tables: Sequence[RawTable]) -> Batches:
-    """The batches that have landed for the run's interval."""
+    """The batches that have landed for the run's interval, each as a folder or as one `.csv` file of that name."""
 
     def records(table: RawTable) -> DataFrame:
         folder = interval_folder(landing.folder, table, run.interval)
-        return read_csv(landing.spark, folder, table).selectExpr("*", f"{run.run_id:d}L AS run_id")
+        source = folder if exists(landing.spark, folder) else f"{folder}.csv"
+        return read_csv(landing.spark, source, table).selectExpr("*", f"{run.run_id:d}L AS run_id")
 
     return _csv_batches(landing, [run], tables, records)
 

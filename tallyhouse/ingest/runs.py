@@ -41,6 +41,10 @@ def find_run(runs: DataFrame, kind: str, interval: Period, run_id: int | None =
     return matches[-1]
 
 
+def first_run(runs: DataFrame, kind: str) -> Run | None:
+    return next(iter(list_runs(runs, kind)), None)
+
+
 def extraction_times(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     """Each run's `run_id` and `extractedat`, for stamping its rows."""
     return local_frame(

@@ -33,7 +33,9 @@ class InvoiceStore:
         self._headers = warehouse.stored(INVOICE)
         self._lines = warehouse.stored(INVOICE_DETAIL)
         self._rewrite = Rewrite(warehouse, INVOICE_DETAIL, INVOICE)
+        self._header_rewrite = Rewrite(warehouse, INVOICE)
         self._rewrite.finish()
+        self._header_rewrite.finish()
 
     def fill(self, headers: DataFrame, lines: DataFrame) -> None:
         """Replace both tables whole by rows from elsewhere."""
@@ -61,20 +63,23 @@ class InvoiceStore:
                     lambda: having_keys(self._lines.read(), lines, INVOICE_DETAIL.key),
                 ],
             )
-            clashes = same_keys.join(touched.where("dropped"), "invoiceid", "left_anti").count()
+            staying = same_keys.join(touched.where("dropped"), "invoiceid", "left_anti")
+            clashes, months = run_together(self._spark, [staying.count, lambda: _months_of(touched)])
             if clashes:
                 raise LoadRefused(f"{INVOICE_DETAIL.entity}: {clashes} keys belong to stored lines that would stay")
-            return self._apply(touched, headers, lines)
+            return self._apply(touched, months, headers, lines)
 
     def upsert(self, headers: DataFrame, lines: DataFrame) -> list[int]:
         """Let each incoming invoice replace the stored header and all stored lines with its id."""
         with scratch_scope(self._spark):
-            return self._apply(self._touched(headers, lines, replace=True), headers, lines)
+            touched = self._touched(headers, lines, replace=True)
+            return self._apply(touched, _months_of(touched), headers, lines)
 
     def append(self, headers: DataFrame, lines: DataFrame) -> list[int]:
         """Add rows whose keys are not stored. Stored lines that now have a header move to its month."""
         with scratch_scope(self._spark):
-            return self._apply(self._touched(headers, lines, replace=False), headers, lines)
+            touched = self._touched(headers, lines, replace=False)
+            return self._apply(touched, _months_of(touched), headers, lines)
 
     def purge(self, period: Period) -> list[int]:
         """Delete the headers dated in the period together with their lines."""
@@ -85,6 +90,10 @@ class InvoiceStore:
         self._rewrite.apply(lines, headers, partitions=months)
         return months
 
+    def update_headers(self, headers: DataFrame) -> None:
+        """Store new values for all headers. Their ids and dates must be the stored ones, so no line moves."""
+        self._header_rewrite.apply(_filed(headers))
+
     def _dated_in(self, period: Period) -> DataFrame:
         return self._headers.read().where(f"{_in_months_of(period)} AND {period.contains('transdate')}")
 
@@ -106,15 +115,15 @@ class InvoiceStore:
         mentions = [incoming.selectExpr("*", "true AS incoming"), having_keys(stored, incoming, INVOICE.key)]
         if window:
             mentions.append(self._dated_in(window).selectExpr("invoiceid", MONTH, "true AS dropped"))
+        month_of_kept_header = f"if(any(dropped), NULL, max({MONTH}))"
         plan = named(
             dropped="coalesce(any(dropped), false)",
             old_month=f"max({MONTH})",
-            new_month=f"if(any(incoming), coalesce(max(header_month), if(any(dropped), NULL, max({MONTH})), {NO_MONTH}), NULL)",
+            new_month=f"if(any(incoming), coalesce(max(header_month), {month_of_kept_header}, {NO_MONTH}), NULL)",
         )
         return materialize(union_all(mentions).groupBy("invoiceid").agg(*plan))
 
-    def _apply(self, touched: DataFrame, headers: DataFrame, lines: DataFrame) -> list[int]:
-        months = distinct_values(touched, "explode(array(old_month, new_month))")
+    def _apply(self, touched: DataFrame, months: list[int], headers: DataFrame, lines: DataFrame) -> list[int]:
         kept_headers = self._headers.read(months).join(touched.where("dropped"), "invoiceid", "left_anti")
         kept_lines = (
             self._lines.read(months)
@@ -133,6 +142,10 @@ def _filed(headers: DataFrame) -> DataFrame:
     return headers.selectExpr(*INVOICE.columns, f"{month_key('transdate')} AS {MONTH}")
 
 
+def _months_of(touched: DataFrame) -> list[int]:
+    return distinct_values(touched, "explode(array(old_month, new_month))")
+
+
 def _in_months_of(period: Period) -> str:
     first, last = (month_key(f"DATE '{day}'") for day in (period.start, period.end))
     return f"{MONTH} BETWEEN {first} AND {last}"

@@ -109,8 +109,10 @@ def build_marts(raw: Dataset, marts: Dataset, calendar: Period = CALENDAR, built
     return star
 
 
-def refresh_fact(warehouse: Dataset, months: Collection[int], built_at: datetime | None = None) -> DataFrame:
-    """Bring the stored fact in line with the invoices of the months that a load has rewritten.
+def refresh_fact(
+    warehouse: Dataset, months: Collection[int] | None = None, built_at: datetime | None = None
+) -> DataFrame:
+    """Bring the stored fact in line with the invoices of the `months` that a load has rewritten, or of all.
 
     Unchanged rows keep both audit times, and updated rows keep `created_at`. Months in which nothing
     differs are not written. Returns the rows that were `inserted`, `updated` or `deleted`.

@@ -38,7 +38,7 @@ RUN_LOG = Table(
 
 
 @dataclass(frozen=True)
-class WeeklyOutcome:
+class RunOutcome:
     """What became of a run's two loads."""
 
     masters: Outcome
@@ -60,7 +60,7 @@ def run_interval(
     end: Bound,
     run_id: int | None = None,
     calendar: Period = CALENDAR,
-) -> WeeklyOutcome:
+) -> RunOutcome:
     """Load one weekly interval from its newest extraction, or from the one with `run_id`.
 
     Running it again leaves the same tables. Unreadable bounds, or an interval never extracted, are errors.
@@ -83,16 +83,16 @@ def catch_up(extracts: Dataset, warehouse: Dataset, calendar: Period = CALENDAR)
     return run_log.read().selectExpr("run_id", *RUN_LOG.columns)
 
 
-def apply_run(warehouse: Dataset, batches: Batches, run: Run, calendar: Period = CALENDAR) -> WeeklyOutcome:
+def apply_run(warehouse: Dataset, batches: Batches, run: Run, calendar: Period = CALENDAR) -> RunOutcome:
     """Load a run's masters and invoices independently. The marts are rebuilt only if both loads succeed."""
     loads = [lambda: refresh_masters(warehouse, batches, run), lambda: replace_invoices(warehouse, batches, run)]
-    outcome = WeeklyOutcome(*run_together(warehouse.spark, loads))
+    outcome = RunOutcome(*run_together(warehouse.spark, loads))
     if outcome.marts_rebuilt:
         build_marts(warehouse, warehouse, calendar)
     return outcome
 
 
-def _apply_runs(extracts: Dataset, warehouse: Dataset, runs: Sequence[Run], calendar: Period) -> list[WeeklyOutcome]:
+def _apply_runs(extracts: Dataset, warehouse: Dataset, runs: Sequence[Run], calendar: Period) -> list[RunOutcome]:
     outcomes = []
     with scratch_scope(warehouse.spark):
         batches = SavedResponses(extracts, runs, EXTRACTED_TABLES).batches(warehouse.stored(QUARANTINE))
@@ -102,19 +102,13 @@ def _apply_runs(extracts: Dataset, warehouse: Dataset, runs: Sequence[Run], cale
     return outcomes
 
 
-def _log_run(warehouse: Dataset, run: Run, outcome: WeeklyOutcome) -> None:
-    figures = [warehouse.read(table).selectExpr(f"count(*) AS {name}") for name, table in _COUNTED.items()]
-    if outcome.marts_rebuilt:
-        figures.append(
-            warehouse.read(FACT_SALES).selectExpr(
-                "count(*) AS fact_rows", f"{total('sales_amount')} AS fact_sales_amount"
-            )
-        )
-    entry = {
-        name: value for row in union_all(figures).collect() for name, value in row.asDict().items() if value is not None
-    }
-    entry.update(
-        masters_loaded=outcome.masters.loaded, invoices_loaded=outcome.invoices.loaded, refusals=outcome.refusals
-    )
-    row = local_frame(warehouse.spark, [[entry.get(column) for column in RUN_LOG.columns]], RUN_LOG.schema)
-    warehouse.stored(RUN_LOG).overwrite_partition(run.run_id, row)
+def _log_run(warehouse: Dataset, run: Run, outcome: RunOutcome) -> None:
+    def fact_totals() -> Sequence:
+        if not outcome.marts_rebuilt:
+            return None, None
+        return warehouse.read(FACT_SALES).selectExpr("count(*)", total("sales_amount")).first()
+
+    counts = [warehouse.read(table).count for table in _COUNTED.values()]
+    *sizes, totals = run_together(warehouse.spark, [*counts, fact_totals])
+    entry = (outcome.masters.loaded, outcome.invoices.loaded, *sizes, *totals, outcome.refusals)
+    warehouse.stored(RUN_LOG).overwrite_partition(run.run_id, local_frame(warehouse.spark, [entry], RUN_LOG.schema))
