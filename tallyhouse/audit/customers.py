@@ -5,34 +5,40 @@ from __future__ import annotations
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
 
-# Each contact detail in the spelling by which it is compared.
-_CONTACTS = (
-    f"translate(trim(email), '{ascii_uppercase}', '{ascii_lowercase}')",
-    "regexp_replace(mobilephone, '[^0-9]', '')",
-    "regexp_replace(npwpno, '[^0-9]', '')",
-)
-
 
 def duplicate_groups(customers: DataFrame) -> DataFrame:
     """Group the accounts connected by chains of a shared email, mobile phone or tax number.
 
-    A group is named by its least id. Empty details and placeholders of zeros link nothing. The holders of
-    a detail are each linked to the first of them only, so one shared by millions makes no pairs.
+    A group is named by its least id. The holders of a detail are each linked to the first of them only, so
+    one shared by millions makes no pairs.
     """
-    contacts = customers.selectExpr("id", f"posexplode(array({', '.join(_CONTACTS)})) AS (kind, contact)").where(
-        "contact RLIKE '[^0]'"
-    )
+    contacts = _contacts(customers)
     shared = (
-        contacts.groupBy("kind", "contact").agg(*named(first_id="min(id)", holders="count(*)")).where("holders > 1")
+        contacts.groupBy("kind", "contact")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("holders"))
+        .where("holders > 1")
     )
     members = connected_components(lookup(contacts, shared, ["kind", "contact"]).select("id", "first_id"))
 
-    grouped = customers.selectExpr("id AS node").join(members, "node", "left")
-    grouped = grouped.selectExpr("node AS customer_nk", "coalesce(component, node) AS group_id")
-    sizes = members.groupBy(*named(group_id="component")).agg(*named(group_size="count(*) + 1"))
-    return lookup(grouped, sizes, ["group_id"], "left").fillna(1, "group_size")
+    grouped = (
+        customers.select(F.col("id").alias("customer_nk"))
+        .join(members.withColumnRenamed("node", "customer_nk"), "customer_nk", "left")
+        .select("customer_nk", F.coalesce("component", "customer_nk").alias("group_id"))
+    )
+    sizes = members.groupBy(F.col("component").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
+    return lookup(grouped, sizes, ["group_id"], "left").fillna({"group_size": 1})
+
+
+def _contacts(customers: DataFrame) -> DataFrame:
+    """Each account's details in the spelling by which they are compared, without empty ones and rows of zeros."""
+    cleaned = F.array(
+        F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase),
+        F.regexp_replace("mobilephone", "[^0-9]", ""),
+        F.regexp_replace("npwpno", "[^0-9]", ""),
+    )
+    return customers.select("id", F.posexplode(cleaned).alias("kind", "contact")).where(F.col("contact").rlike("[^0]"))

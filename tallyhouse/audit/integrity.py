@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.billing.totals import line_sums
-from tallyhouse.functions.columns import named
 from tallyhouse.operators.frames import union_all
 from tallyhouse.sources import tables
 from tallyhouse.sources.tables import RawTable
@@ -40,15 +40,13 @@ def orphans(raw: Mapping[RawTable, DataFrame]) -> DataFrame:
     """Each value of a foreign key that its target lacks, with the number of rows that hold it."""
 
     def unmatched(key: ForeignKey) -> DataFrame:
-        used = (
-            raw[key.source]
-            .selectExpr(f"{key.column} AS value")
-            .dropna()
-            .groupBy("value")
-            .agg(*named(row_count="count(*)"))
-        )
-        return used.join(raw[key.target].selectExpr(f"{key.target_column} AS value"), "value", "left_anti").selectExpr(
-            f"'{key.source.name}.{key.column}' AS source_column", "CAST(value AS string) AS missing_value", "row_count"
+        values = raw[key.source].select(key.column).toDF("value").where("value IS NOT NULL")
+        return (
+            values.groupBy("value")
+            .agg(F.count("*").alias("row_count"))
+            .join(raw[key.target].select(key.target_column).toDF("value"), "value", "left_anti")
+            .withColumn("source_column", F.lit(f"{key.source.name}.{key.column}"))
+            .selectExpr("source_column", "CAST(value AS string) AS missing_value", "row_count")
         )
 
     return union_all(unmatched(key) for key in FOREIGN_KEYS)
@@ -57,20 +55,19 @@ def orphans(raw: Mapping[RawTable, DataFrame]) -> DataFrame:
 def header_line_differences(headers: DataFrame, lines: DataFrame, tolerance: Decimal = ROUNDING_TOLERANCE) -> DataFrame:
     """The invoices that lack a header or lines, or whose header amounts differ from the sums of their lines."""
 
-    def disagree(left: str, right: str) -> str:
-        return f"coalesce(abs({left} - {right}) > {tolerance:f}, ({left} IS NULL) <> ({right} IS NULL))"
-
-    problem = f"""
-        CASE WHEN has_header IS NULL THEN 'no_header'
-             WHEN line_count IS NULL THEN 'no_lines'
-             WHEN {disagree("subtotal", "gross_amount")} THEN 'subtotal'
-             WHEN {disagree("totalamount", "sales_amount")} THEN 'total' END"""
-    both = headers.selectExpr("*", "true AS has_header").join(line_sums(lines), "invoiceid", "full")
-    return both.selectExpr(
-        "invoiceid",
-        f"{problem} AS problem",
-        "subtotal",
-        "totalamount",
-        "gross_amount AS line_gross",
-        "sales_amount AS line_sales",
-    ).where("problem IS NOT NULL")
+    def disagree(left: str, right: str) -> Column:
+        return F.coalesce(F.abs(F.col(left) - F.col(right)) > tolerance, F.isnull(left) != F.isnull(right))
+
+    problem = (
+        F.when(F.isnull("has_header"), "no_header")
+        .when(F.isnull("line_count"), "no_lines")
+        .when(disagree("subtotal", "line_gross"), "subtotal")
+        .when(disagree("totalamount", "line_sales"), "total")
+    )
+    sums = line_sums(lines).withColumnsRenamed({"gross_amount": "line_gross", "sales_amount": "line_sales"})
+    return (
+        headers.withColumn("has_header", F.lit(True))
+        .join(sums, "invoiceid", "full")
+        .select("invoiceid", problem.alias("problem"), "subtotal", "totalamount", "line_gross", "line_sales")
+        .where("problem IS NOT NULL")
+    )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import lower_medians, top_rows, with_previous
 from tallyhouse.sources.scratch import materialize
 
+_FINGERPRINT = ("fingerprint_1", "fingerprint_2")
+
+_TRAILING_DIGITS = r"(?<!\d)\d++\z"
 # Serials are compared as 64-bit numbers, which hold any 18 digits.
 _LONGEST_SERIAL = 18
 
@@ -21,33 +24,33 @@ def double_billed(headers: DataFrame, lines: DataFrame, within_days: int = 7) ->
     many copies of one invoice cost no more than as many different ones.
     """
     # A hash passes over nulls, so it is also told which values they are.
-    content = ", ".join(f"{column} IS NULL, {column}" for column in ("itemid", "quantity", "unitprice"))
-    halves = {f"fingerprint_{half}": f"sum(CAST(xxhash64({half}, {content}) AS decimal(19,0)))" for half in (1, 2)}
-    fingerprints = lines.groupBy("invoiceid").agg(*named(line_count="count(*)", **halves))
+    content = [part for column in ("itemid", "quantity", "unitprice") for part in (F.isnull(column), column)]
+    halves = (F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(19,0)")) for seed in (1, 2))
+    fingerprints = lines.groupBy("invoiceid").agg(F.count("*"), *halves).toDF("invoiceid", "line_count", *_FINGERPRINT)
     invoices = headers.select("invoiceid", "customerid", "transdate").dropna().join(fingerprints, "invoiceid")
 
     in_order = ["transdate", "invoiceid"]
     return (
-        with_previous(invoices, ["customerid", "line_count", *halves], in_order, in_order)
-        .selectExpr(
+        with_previous(invoices, ["customerid", "line_count", *_FINGERPRINT], in_order, in_order)
+        .select(
             "invoiceid",
-            "previous.invoiceid AS earlier_invoiceid",
+            F.col("previous.invoiceid").alias("earlier_invoiceid"),
             "customerid",
-            "datediff(transdate, previous.transdate) AS days_apart",
+            F.datediff("transdate", "previous.transdate").alias("days_apart"),
             "line_count",
         )
-        .where(f"days_apart <= {within_days:d}")
+        .where(F.col("days_apart") <= within_days)
     )
 
 
 def number_gaps(headers: DataFrame) -> DataFrame:
     """The stretches of absent serials in each series of invoice numbers. A serial is a number's last digits."""
     serials = (
-        headers.selectExpr("invoicenumber", r"regexp_extract(invoicenumber, r'(?<!\d)\d++\z', 0) AS digits")
-        .where(f"length(digits) BETWEEN 1 AND {_LONGEST_SERIAL}")
-        .selectExpr(
-            "left(invoicenumber, length(invoicenumber) - length(digits)) AS series",
-            "try_cast(digits AS bigint) AS serial",
+        headers.withColumn("digits", F.regexp_extract("invoicenumber", _TRAILING_DIGITS, 0))
+        .where(F.length("digits").between(1, _LONGEST_SERIAL))
+        .select(
+            F.left("invoicenumber", F.length("invoicenumber") - F.length("digits")).alias("series"),
+            F.col("digits").try_cast("bigint").alias("serial"),
         )
         .distinct()
     )
@@ -71,10 +74,11 @@ def unusual_prices(headers: DataFrame, lines: DataFrame, factor: int = 3, least_
         .join(headers.select("invoiceid", "currencycode"), "invoiceid")
         .select("detailid", "unitprice", *comparable)
     )
-    medians = lower_medians(priced, comparable, "unitprice").where(f"size >= {least_lines:d}")
+    medians = lower_medians(priced, comparable, "unitprice").where(F.col("size") >= least_lines)
+    price, median = F.col("unitprice"), F.col("median")
     return (
         lookup(priced, medians, comparable)
-        .where(f"unitprice > median * {factor:d} OR unitprice * {factor:d} < median")
+        .where((price > median * factor) | (price * factor < median))
         .selectExpr("detailid", "itemid", "unitprice", "median AS median_price", "size AS group_lines")
     )
 
@@ -84,18 +88,10 @@ def sample_by_branch(headers: DataFrame, per_branch: int = 50) -> DataFrame:
 
     The choice goes by a hash of the id, so anyone can draw the same sample again.
     """
-    drawn = top_rows(
-        headers.selectExpr("invoiceid", "branchid", "totalamount", "md5(CAST(invoiceid AS string)) AS lot"),
-        by=["branchid"],
-        order="lot, invoiceid",
-        limit=per_branch,
-        rank_as="draw",
-    )
-    sizes = headers.groupBy("branchid").agg(*named(stratum_size="count(*)"))
-    return lookup(drawn, sizes, ["branchid"]).selectExpr(
-        "invoiceid",
-        "branchid",
-        "totalamount",
-        "stratum_size",
-        f"stratum_size / least(stratum_size, {per_branch:d}) AS weight",
+    lots = headers.select("invoiceid", "branchid", "totalamount", F.md5(F.col("invoiceid").cast("string")).alias("lot"))
+    drawn = top_rows(lots, ["branchid"], ["lot", "invoiceid"], per_branch, "draw")
+    sizes = headers.groupBy("branchid").agg(F.count("*").alias("stratum_size"))
+    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_branch))
+    return lookup(drawn, sizes, ["branchid"]).select(
+        "invoiceid", "branchid", "totalamount", "stratum_size", weight.alias("weight")
     )

@@ -5,37 +5,30 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.columns import named
 from tallyhouse.operators.frames import local_frame, union_all
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each named table's row count and the span of its extraction times. An empty table keeps its row."""
-    return union_all(
-        rows.selectExpr(
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            "min(extractedat) AS first_extracted",
-            "max(extractedat) AS last_extracted",
-        )
-        for name, rows in tables.items()
-    )
+    figures = [
+        F.count("*").alias("row_count"),
+        F.min("extractedat").alias("first_extracted"),
+        F.max("extractedat").alias("last_extracted"),
+    ]
+    return union_all(rows.agg(F.lit(name).alias("table_name"), *figures) for name, rows in tables.items())
 
 
 def invoice_sizes(lines: DataFrame) -> DataFrame:
     """One row with the number of invoices and lines, and the fewest and most lines on an invoice."""
-    return (
-        lines.groupBy("invoiceid")
-        .agg(*named(size="count(*)"))
-        .agg(
-            *named(
-                invoice_count="count(*)",
-                line_count="coalesce(sum(size), 0)",
-                min_lines="min(size)",
-                max_lines="max(size)",
-            )
-        )
+    sizes = lines.groupBy("invoiceid").agg(F.count("*").alias("size"))
+    return sizes.agg(
+        F.count("*").alias("invoice_count"),
+        F.zeroifnull(F.sum("size")).alias("line_count"),
+        F.min("size").alias("min_lines"),
+        F.max("size").alias("max_lines"),
     )
 
 
@@ -47,16 +40,18 @@ def column_profile(views: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def cells(name: str, view: DataFrame) -> DataFrame:
-        texts = ", ".join(f"CAST(`{column}` AS string)" for column in view.columns)
-        return view.selectExpr(f"'{name}' AS view_name", f"posexplode(array({texts})) AS (place, value)")
+        texts = view.to(StructType([StructField(column, StringType()) for column in view.columns]))
+        return texts.select(F.lit(name).alias("view_name"), F.posexplode(F.array("*")).alias("place", "value"))
 
     counts = (
         union_all(cells(name, view) for name, view in views.items())
         .groupBy("view_name", "place", "value")
-        .agg(*named(rows="count(*)"))
-        .groupBy("view_name", *named(position="place + 1"))
+        .agg(F.count("*").alias("rows"))
+        .groupBy("view_name", (F.col("place") + 1).alias("position"))
         .agg(
-            *named(row_count="sum(rows)", filled_rows="sum(if(value IS NULL, 0, rows))", distinct_values="count(value)")
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(F.isnotnull("value"), F.col("rows"))).alias("filled_rows"),
+            F.count("value").alias("distinct_values"),
         )
     )
     columns = local_frame(

@@ -21,6 +21,4 @@ CODE_FORMATS = {ITEM: CodeFormat("ITM-", 4), CUSTOMER: CodeFormat("CUST-", 5), I
 
 def with_code(rows: DataFrame, key: str, code_format: CodeFormat) -> DataFrame:
     """Add the `code` for each row's key. Long keys are not cut, so different keys never share a code."""
-    return rows.withColumn(
-        "code", F.concat(F.lit(code_format.prefix), F.expr(zero_padded(key, code_format.least_digits)))
-    )
+    return rows.withColumn("code", F.concat(F.lit(code_format.prefix), zero_padded(key, code_format.least_digits)))

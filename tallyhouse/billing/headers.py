@@ -5,15 +5,20 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import all_equal
 
 DEFAULT_TERM_DAYS = 14
 LONGEST_SHIPPING_LAG = 3
 
+_NET_TERM = r"^Net (\d{1,3})\z"
+
 
 def ages(headers: DataFrame, as_of: date) -> DataFrame:
     """Each invoice's age in days, and that age with future and missing dates counted as 0."""
-    age = f"datediff(DATE '{as_of}', transdate)"
-    return headers.selectExpr("invoiceid", f"{age} AS age_days", f"greatest({age}, 0) AS clamped_age_days")
+    age = F.datediff(F.lit(as_of), "transdate")
+    return headers.select("invoiceid", age.alias("age_days"), F.greatest(age, F.lit(0)).alias("clamped_age_days"))
 
 
 def payment_terms(
@@ -27,19 +32,15 @@ def payment_terms(
     Any other term, or an unknown customer, gets `default_days`. Shipments are spread by invoice id over
     the `longest_lag` days after the invoice date.
     """
-    terms = customers.selectExpr(
-        "id AS customerid", r"try_cast(regexp_extract(termname, r'^Net (\d{1,3})\z') AS int) AS net_days"
-    )
-    return (
-        headers.join(terms, "customerid", "left")
-        .selectExpr("invoiceid", "transdate", f"coalesce(net_days, {default_days:d}) AS term_days")
-        .selectExpr(
-            "invoiceid",
-            "term_days",
-            "concat('Net ', term_days) AS payment_term_name",
-            "date_add(transdate, term_days) AS due_date",
-            f"date_add(transdate, 1 + int(pmod(invoiceid, {longest_lag:d}))) AS ship_date",
-        )
+    net_days = F.regexp_extract("termname", _NET_TERM, 1).try_cast("int")
+    terms = customers.select(F.col("id").alias("customerid"), net_days.alias("net_days"))
+    term_days = F.coalesce("net_days", F.lit(default_days))
+    return headers.join(terms, "customerid", "left").select(
+        "invoiceid",
+        term_days.alias("term_days"),
+        F.concat(F.lit("Net "), term_days).alias("payment_term_name"),
+        F.date_add("transdate", term_days).alias("due_date"),
+        F.date_add("transdate", 1 + F.pmod("invoiceid", F.lit(longest_lag)).cast("int")).alias("ship_date"),
     )
 
 
@@ -48,7 +49,5 @@ def current_customer_details(headers: DataFrame, customers: DataFrame) -> DataFr
     current = customers.selectExpr(
         "id AS customerid", "name AS customer_name", "branchid AS branch_id", "branchname AS branch_name"
     )
-    unchanged = "customer_name <=> customername AND branch_id <=> branchid AND branch_name <=> branchname"
-    return headers.join(current, "customerid").selectExpr(
-        "invoiceid", *current.columns, f"NOT ({unchanged}) AS changed"
-    )
+    same = all_equal([("customer_name", "customername"), ("branch_id", "branchid"), ("branch_name", "branchname")])
+    return headers.join(current, "customerid").select("invoiceid", *current.columns, (~same).alias("changed"))

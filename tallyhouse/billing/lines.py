@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import one_of
 from tallyhouse.operators.frames import repeat_rows
 from tallyhouse.operators.ordered import number_rows
 
@@ -19,27 +18,26 @@ class Route(NamedTuple):
     even: int
     other: int
 
-    def warehouse_id(self) -> str:
-        return f"if(seq % 2 = 0, {self.even:d}L, {self.other:d}L)"
+    def warehouse_id(self) -> Column:
+        return F.when(F.expr("seq % 2 = 0"), self.even).otherwise(self.other)
 
 
 BRANCH_ROUTES = {1: Route(1, 2), 2: Route(3, 3), 3: Route(4, 4), 4: Route(5, 5)}
 DEFAULT_ROUTE = Route(6, 6)
 
 
-def line_slots(headers: DataFrame, count_rule: str) -> DataFrame:
-    """Expand each header into slots `line_no` 1 to `slot_count`, the value of the SQL expression `count_rule`.
+def line_slots(headers: DataFrame, count_rule: Column) -> DataFrame:
+    """Expand each header into slots `line_no` 1 to `slot_count`, the value that `count_rule` has for it.
 
     A header whose count is null or below 1 gets no slots.
     """
-    return repeat_rows(headers.selectExpr("*", f"CAST({count_rule} AS int) AS slot_count"), "slot_count", "line_no")
+    return repeat_rows(headers.withColumn("slot_count", count_rule.cast("int")), "slot_count", "line_no")
 
 
 def number_in_invoice_order(lines: DataFrame) -> DataFrame:
     """Number all lines from 1, by invoice and then line number, with the key deciding between equals."""
-    return number_rows(
-        lines.select("detailid", "invoiceid", "seq"), ["invoiceid", "seq IS NULL", "seq", "detailid"], "line_number"
-    )
+    order = ["invoiceid", F.asc_nulls_last("seq"), "detailid"]
+    return number_rows(lines.select("detailid", "invoiceid", "seq"), order, "line_number")
 
 
 def route(
@@ -50,17 +48,16 @@ def route(
     default: Route = DEFAULT_ROUTE,
 ) -> DataFrame:
     """The warehouse that each line's branch routes it to, and whether the line names another one."""
-    choices = [f"if(branchid = {branch:d}, {rule.warehouse_id()}, NULL)" for branch, rule in routes.items()]
-    routed = lines.join(headers.select("invoiceid", "branchid"), "invoiceid").selectExpr(
-        "*", f"coalesce({', '.join([*choices, default.warehouse_id()])}) AS routed_warehouse_id"
-    )
-    in_use = warehouses.where(
-        one_of("id", sorted({*default, *(warehouse for rule in routes.values() for warehouse in rule)}))
+    choices = [F.when(F.col("branchid") == branch, rule.warehouse_id()) for branch, rule in routes.items()]
+    routed = lines.join(headers.select("invoiceid", "branchid"), "invoiceid").withColumn(
+        "routed_warehouse_id", F.coalesce(*choices, default.warehouse_id()).cast("bigint")
     )
     # At most two rows for each rule.
+    in_use = warehouses.where(F.col("id").isin(*{*default}.union(*routes.values())))
     names = F.broadcast(in_use.selectExpr("id AS routed_warehouse_id", "name AS routed_warehouse_name"))
-    return routed.join(names, "routed_warehouse_id", "left").selectExpr(
-        "detailid", "branchid", *names.columns, "NOT warehouseid <=> routed_warehouse_id AS rerouted"
+    rerouted = ~F.equal_null("warehouseid", "routed_warehouse_id")
+    return routed.join(names, "routed_warehouse_id", "left").select(
+        "detailid", "branchid", *names.columns, rerouted.alias("rerouted")
     )
 
 
@@ -80,7 +77,7 @@ def with_master_details(lines: DataFrame, items: DataFrame, categories: DataFram
     return (
         lines.join(catalogue, "itemid")
         .join(warehouses.selectExpr("id AS warehouseid", "name AS warehouse_name"), "warehouseid")
-        .selectExpr(
+        .select(
             "detailid",
             "item_category_id",
             "invoiceid",

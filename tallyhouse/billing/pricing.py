@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import as_amount
 
@@ -29,16 +30,19 @@ def with_prices(
     lines: DataFrame, unit_price: str = "unitprice", discounts: Sequence[Discount] = LINE_DISCOUNTS
 ) -> DataFrame:
     """Add each line's `discount_percent`, `gross_amount` and `sales_amount`, each amount rounded once."""
-    percents = (f"if(seq % {discount.every:d} = 0, {discount.percent:d}, NULL)" for discount in discounts)
+    percents = (F.when(F.col("seq") % discount.every == 0, discount.percent) for discount in discounts)
+    share_charged = (100 - F.col("discount_percent")).cast("decimal(3,0)") * Decimal("0.01")
     # The discounted unit price is still exact, so only the last multiplication rounds.
-    net_price = f"{unit_price} * (CAST(100 - discount_percent AS decimal(3,0)) * 0.01)"
-    return lines.selectExpr("*", f"coalesce({', '.join([*percents, '0'])}) AS discount_percent").selectExpr(
-        "*",
-        f"{as_amount(f'quantity * {unit_price}')} AS gross_amount",
-        f"{as_amount(f'quantity * ({net_price})')} AS sales_amount",
+    net_price = F.col(unit_price) * share_charged
+    return lines.withColumn("discount_percent", F.coalesce(*percents, F.lit(0))).withColumns(
+        {
+            "gross_amount": as_amount(F.col("quantity") * F.col(unit_price)),
+            "sales_amount": as_amount(F.col("quantity") * net_price),
+        }
     )
 
 
-def balance_due(total: str, partial_share: Decimal = PARTIAL_SHARE) -> str:
-    """What an invoice with this total still owes, going by its `status` as spelled."""
-    return as_amount(f"CASE status WHEN 'PAID' THEN 0 WHEN 'PARTIAL' THEN {total} * {partial_share:f} ELSE {total} END")
+def balance_due(total: str, partial_share: Decimal = PARTIAL_SHARE) -> Column:
+    """What an invoice still owes of the amount in the column `total`, going by its `status` as spelled."""
+    status, amount = F.col("status"), F.col(total)
+    return as_amount(F.when(status == "PAID", 0).when(status == "PARTIAL", amount * partial_share).otherwise(amount))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.billing import codes, headers, lines, pricing, totals
 from tallyhouse.operators.frames import union_all
@@ -31,7 +32,7 @@ def attach_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def outstanding_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive what each invoice still owes from its status and total."""
     invoices = Dataset(spark, data_dir).read(INVOICE)
-    return invoices.selectExpr("invoiceid", "status", f"{pricing.balance_due('totalamount')} AS balance")
+    return invoices.select("invoiceid", "status", pricing.balance_due("totalamount").alias("balance"))
 
 
 def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def route_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_lines(spark: SparkSession, data_dir: str, count_rule: str = "2 + pmod(invoiceid, 4)") -> DataFrame:
     """Expand each invoice header into numbered line slots, with the count computed per header."""
-    slots = lines.line_slots(Dataset(spark, data_dir).read(INVOICE), count_rule)
+    slots = lines.line_slots(Dataset(spark, data_dir).read(INVOICE), F.expr(count_rule))
     return slots.select("invoiceid", "line_no", "slot_count", "invoicenumber", "branchid")
 
 
@@ -65,9 +66,7 @@ def assign_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give items, customers and invoices business codes made of a prefix and a zero-padded number."""
     data = Dataset(spark, data_dir)
     return union_all(
-        codes.with_code(
-            data.read(table).selectExpr(f"'{table.entity}' AS entity", f"{table.key} AS id"), "id", code_format
-        )
+        codes.with_code(data.read(table).select(F.lit(table.entity), table.key).toDF("entity", "id"), "id", code_format)
         for table, code_format in codes.CODE_FORMATS.items()
     )
 

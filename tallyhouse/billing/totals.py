@@ -7,38 +7,35 @@ single invoice has.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.billing.pricing import balance_due, with_prices
-from tallyhouse.functions.columns import named
 from tallyhouse.functions.money import as_amount, total
 
 
 def line_sums(lines: DataFrame) -> DataFrame:
     """Per `invoiceid`: its `line_count` and the sums `quantity`, `gross_amount` and `sales_amount`."""
     return lines.groupBy("invoiceid").agg(
-        *named(
-            line_count="count(*)",
-            quantity=total("quantity"),
-            gross_amount=total("grossamount"),
-            sales_amount=total("salesamount"),
-        )
+        F.count("*").alias("line_count"),
+        total("quantity").alias("quantity"),
+        total("grossamount").alias("gross_amount"),
+        total("salesamount").alias("sales_amount"),
     )
 
 
 def with_line_summary(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Add to each header its `line_count`, 0 without lines, and their `sales_amount`."""
-    return headers.join(line_sums(lines), "invoiceid", "left").selectExpr(
-        *headers.columns, "coalesce(line_count, 0) AS line_count", "sales_amount"
+    return headers.join(line_sums(lines), "invoiceid", "left").select(
+        *headers.columns, F.zeroifnull("line_count").alias("line_count"), "sales_amount"
     )
 
 
-def totals_from_lines(lines: DataFrame) -> DataFrame:
+def totals_from_lines(lines: DataFrame, gross: str = "grossamount", sales: str = "salesamount") -> DataFrame:
     """Per `invoiceid`: its `line_count`, and its `sub_total` and `total_amount` as a header would store them."""
-    return line_sums(lines).selectExpr(
-        "invoiceid",
-        "line_count",
-        f"{as_amount('gross_amount')} AS sub_total",
-        f"{as_amount('sales_amount')} AS total_amount",
+    return lines.groupBy("invoiceid").agg(
+        F.count("*").alias("line_count"),
+        as_amount(F.sum(gross)).alias("sub_total"),
+        as_amount(F.sum(sales)).alias("total_amount"),
     )
 
 
@@ -47,30 +44,31 @@ def sync_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     A header without lines keeps its values. One whose lines have no amounts gets nulls.
     """
-    updates = {"subtotal": "sub_total", "totalamount": "total_amount", "outstanding": balance_due("total_amount")}
-    matched = headers.join(totals_from_lines(lines), "invoiceid", "left").selectExpr(
-        "*", "line_count IS NOT NULL AS synced"
-    )
-    return matched.selectExpr(
-        *(f"if(synced, {updates[name]}, {name}) AS {name}" if name in updates else name for name in headers.columns),
-        "synced",
+    synced = F.isnotnull("line_count")
+    updates = {
+        "subtotal": F.col("sub_total"),
+        "totalamount": F.col("total_amount"),
+        "outstanding": balance_due("total_amount"),
+    }
+    return (
+        headers.join(totals_from_lines(lines), "invoiceid", "left")
+        .withColumns({name: F.when(synced, value).otherwise(F.col(name)) for name, value in updates.items()})
+        .withColumn("synced", synced)
+        .drop("line_count", "sub_total", "total_amount")
     )
 
 
 def reprice(headers: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
     """Each invoice's totals and balance at today's list prices, over its lines whose item is in the catalogue."""
     listed = lines.join(items.selectExpr("id AS itemid", "unitprice AS list_price"), "itemid")
-    priced = with_prices(listed, "list_price").selectExpr(
-        "invoiceid", "quantity", "gross_amount AS grossamount", "sales_amount AS salesamount"
-    )
     return (
-        totals_from_lines(priced)
+        totals_from_lines(with_prices(listed, "list_price"), "gross_amount", "sales_amount")
         .join(headers.select("invoiceid", "status"), "invoiceid")
-        .selectExpr(
+        .select(
             "invoiceid",
-            "line_count AS priced_lines",
+            F.col("line_count").alias("priced_lines"),
             "sub_total",
             "total_amount",
-            f"{balance_due('total_amount')} AS outstanding",
+            balance_due("total_amount").alias("outstanding"),
         )
     )

@@ -28,6 +28,8 @@ from tallyhouse.sources.dataset import Dataset
 from tallyhouse.streaming import documents, loads, sales
 from tallyhouse.streaming.sinks import drain
 
+log = logging.getLogger(__name__)
+
 # A command returns False if a load was refused.
 type Command = Callable[[SparkSession, Namespace], bool | None]
 
@@ -126,10 +128,13 @@ def _catch_up(spark: SparkSession, args: Namespace) -> bool:
 
 
 @_command("extract", "--extracts", "--landing", "--start", "--end", "--run-id")
-def _extract(spark: SparkSession, args: Namespace) -> None:
+def _extract(spark: SparkSession, args: Namespace) -> bool:
     """Land one weekly interval as CSV files."""
     extracts, landing = Dataset(spark, args.extracts), Dataset(spark, args.landing)
-    reloads.extract_interval(extracts, landing, args.start, args.end, args.run_id)
+    objection = reloads.extract_interval(extracts, landing, args.start, args.end, args.run_id)
+    if objection:
+        log.warning("the extract should not be loaded: %s", objection)
+    return objection is None
 
 
 @_command("load", "--landing", "--warehouse", "--start", "--end", "--calendar")
@@ -169,9 +174,7 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
 @_command("sync-totals", "--warehouse")
 def _sync_totals(spark: SparkSession, args: Namespace) -> None:
     """Update the totals and balance of every stored header from its lines."""
-    warehouse = Dataset(spark, args.warehouse)
-    store = InvoiceStore(warehouse)
-    store.update_headers(sync_totals(*warehouse.read_all(*tables.INVOICE_TABLES)))
+    InvoiceStore(Dataset(spark, args.warehouse)).update_headers(sync_totals)
 
 
 @_command("build-marts", "--warehouse", "--calendar")

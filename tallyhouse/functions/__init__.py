@@ -1,5 +1 @@
-"""Scalar and aggregate expressions shared by the jobs.
-
-Each function takes and returns Spark SQL text, for use in `selectExpr`, `where` or `named`. The tables are
-wide, and text reaches the JVM in one call per column where `Column` objects take one per operator.
-"""
+"""Scalar and aggregate expressions shared by the jobs. They take columns or their names."""

@@ -1,24 +1,31 @@
-"""Glue between SQL expression text and the DataFrame API."""
+"""Conditions over columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+type ColumnOrName = Column | str
 
-def named(**expressions: str) -> list[Column]:
-    """Columns for `select` or `agg`, each computed by a SQL expression and named by its keyword."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
+def to_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
-def any_of(conditions: Iterable[str]) -> str:
-    """True if one of the conditions is true; otherwise false, never null."""
-    return f"coalesce({' OR '.join(f'({condition})' for condition in conditions) or 'false'}, false)"
 
+def is_true(condition: ColumnOrName) -> Column:
+    """The condition with null read as false."""
+    return to_column(condition).eqNullSafe(True)
 
-def one_of(column: str, numbers: Iterable[int]) -> str:
-    """Condition that `column` is among the given whole numbers, of which there may be none."""
-    listed = ", ".join(f"{number:d}" for number in numbers)
-    return f"{column} IN ({listed})" if listed else "false"
+
+def all_equal(pairs: Iterable[tuple[str, str]]) -> Column:
+    """Whether the two columns of every pair are equal. Null equals null, so the answer is never null."""
+    return reduce(and_, (F.equal_null(left, right) for left, right in pairs))
+
+
+def in_range(value: ColumnOrName, low: int | None, high: int | None) -> Column:
+    """Whether the value lies between the least and the greatest of some numbers; false if there were none."""
+    return F.lit(False) if low is None else to_column(value).between(low, high)

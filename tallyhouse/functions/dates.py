@@ -2,35 +2,46 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import ColumnOrName, to_column
+from tallyhouse.periods import Period
+
 # The month key of rows that have no date to be filed under.
 NO_MONTH = 0
 
 
-def week_start(day: str) -> str:
+def in_period(day: ColumnOrName, period: Period) -> Column:
+    """Whether the day lies in the period; null for a null date."""
+    return to_column(day).between(period.start, period.end)
+
+
+def week_start(day: ColumnOrName) -> Column:
     """The Sunday on or before `day`."""
-    return f"date_sub({day}, dayofweek({day}) - 1)"
+    return F.next_day(F.date_sub(day, 7), "Sunday")
 
 
-def month_start(day: str) -> str:
+def month_start(day: ColumnOrName) -> Column:
     """The first day of the month of `day`."""
-    return f"trunc({day}, 'month')"
+    return F.trunc(day, "month")
 
 
-def month_key(day: str) -> str:
+def month_key(day: ColumnOrName) -> Column:
     """The month as the number yyyymm, under which stored tables file their rows."""
-    return f"CAST(coalesce(year({day}) * 100 + month({day}), {NO_MONTH}) AS bigint)"
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(NO_MONTH)).cast("bigint")
 
 
-def month_index(day: str) -> str:
+def month_index(day: ColumnOrName) -> Column:
     """A number that rises by one with each calendar month."""
-    return f"(year({day}) * 12 + month({day}))"
+    return F.year(day) * 12 + F.month(day)
 
 
-def iso_week(day: str) -> str:
+def iso_week(day: ColumnOrName) -> Column:
     """ISO year times 100 plus ISO week, so 2025-12-31 gives 202601."""
-    return f"(extract(YEAROFWEEK FROM {day}) * 100 + weekofyear({day}))"
+    return F.extract(F.lit("YEAROFWEEK"), day) * 100 + F.weekofyear(day)
 
 
-def day_tag(day: str) -> str:
+def day_tag(day: ColumnOrName) -> Column:
     """The date as the text yyyymmdd."""
-    return f"replace(CAST({day} AS string), '-', '')"
+    return F.replace(to_column(day).cast("string"), F.lit("-"))

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import ColumnOrName, to_column
+
 # The text that stands for a null part of a key. Existing marts were keyed with it, so it must not change.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 
-def surrogate_key(*parts: str) -> str:
+def surrogate_key(*parts: ColumnOrName) -> Column:
     """Lower-case hex MD5 of the parts as text, joined by dashes. Rebuilds always give the same key."""
-    texts = ", ".join(f"coalesce(CAST({part} AS string), '{NULL_KEY_PART}')" for part in parts)
-    return f"md5(concat_ws('-', {texts}))"
+    texts = (F.coalesce(to_column(part).cast("string"), F.lit(NULL_KEY_PART)) for part in parts)
+    return F.md5(F.concat_ws("-", *texts))
 
 
-def zero_padded(number: str, width: int) -> str:
+def zero_padded(number: ColumnOrName, width: int) -> Column:
     """The number's text with zeros in front up to `width`. A longer number is never cut."""
-    text = f"CAST({number} AS string)"
-    return f"lpad({text}, greatest(length({text}), {width:d}), '0')"
+    text = to_column(number).cast("string")
+    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")

@@ -2,25 +2,40 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import ColumnOrName, to_column
+
 AMOUNT_TYPE = "decimal(22,6)"
 TOTAL_TYPE = "decimal(38,6)"
 
 
-def as_amount(value: str) -> str:
+def as_amount(value: ColumnOrName) -> Column:
     """Round to a stored amount. A value that is too large fails the job."""
-    return f"CAST({value} AS {AMOUNT_TYPE})"
+    return to_column(value).cast(AMOUNT_TYPE)
 
 
-def as_total(value: str) -> str:
+def as_total(value: ColumnOrName) -> Column:
     """Round to six places, in the wider type that reports use for sums and products."""
-    return f"CAST({value} AS {TOTAL_TYPE})"
+    return to_column(value).cast(TOTAL_TYPE)
+
 
+def product(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The product of two amounts, rounded once to six places."""
+    return as_total(to_column(left) * to_column(right))
 
-def total(value: str) -> str:
+
+def total(value: ColumnOrName) -> Column:
     """Sum that skips nulls, and is null if no value is left."""
-    return as_total(f"sum({value})")
+    return as_total(F.sum(value))
 
 
-def total_or_zero(value: str) -> str:
+def total_or_zero(value: ColumnOrName) -> Column:
     """Sum that counts nulls as 0."""
-    return as_total(f"coalesce(sum({value}), 0)")
+    return as_total(F.zeroifnull(F.sum(value)))
+
+
+def sums_of(*names: str) -> list[Column]:
+    """The sum of each column under its own name, for adding up figures that are sums or counts already."""
+    return [F.sum(name).alias(name) for name in names]

@@ -1,16 +1,23 @@
 """How the accounting system spells values, and how that text becomes a typed column.
 
 JSON and CSV extracts share these rules. Parsing never raises: text that does not fit reads as null.
+
+The rules are Spark SQL templates. They are applied to every field of wide tables, and text reaches the JVM
+in one call per field where `Column` objects take one per operator.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tallyhouse.functions.money import AMOUNT_TYPE
 
 _WHOLE = r"^([-+]?\d+)(?:\.0+)?\z"
 _NUMBER = r"^[-+]?\d+(?:\.\d+)?(?:[eE][-+]?\d{1,3})?\z"
+_FLAG = r"^(?i:true|false)\z"
 _DAY_FIRST = r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})"
 _CLOCK = r", (\d{1,2}):(\d{1,2})"
 _STAMP = r"^(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d+)?\z"
@@ -30,10 +37,14 @@ class ValueType:
     writer: str = f"CAST({_SLOT} AS string)"
     lenient: bool = False
 
-    def parse(self, text: str) -> str:
+    def read(self, text: str) -> Column:
+        """The typed value of the named text column."""
+        return F.expr(self.read_sql(text))
+
+    def read_sql(self, text: str) -> str:
         return self.reader.replace(_SLOT, text)
 
-    def render(self, value: str) -> str:
+    def write_sql(self, value: str) -> str:
         return self.writer.replace(_SLOT, value)
 
 
@@ -55,7 +66,7 @@ TEXT = ValueType("string", f"CASE WHEN {_SLOT} <> '' THEN {_SLOT} END")
 ID = ValueType("bigint", _cast_match(_WHOLE, 1, "bigint"))
 COUNT = ValueType("int", _cast_match(_WHOLE, 1, "int"))
 AMOUNT = ValueType(AMOUNT_TYPE, _cast_if(_NUMBER, AMOUNT_TYPE))
-FLAG = ValueType("boolean", f"CASE lower({_SLOT}) WHEN 'true' THEN true WHEN 'false' THEN false END")
+FLAG = ValueType("boolean", _cast_if(_FLAG, "boolean"))
 STAMP = ValueType("timestamp_ntz", _cast_if(_STAMP, "timestamp_ntz"))
 DAY = ValueType(
     "date",

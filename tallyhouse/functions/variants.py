@@ -8,35 +8,35 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def is_object(value: str) -> str:
+from tallyhouse.functions.columns import ColumnOrName
+
+
+def is_object(value: ColumnOrName) -> Column:
     """Whether the variant is a JSON object; never null."""
-    return f"(try_variant_get({value}, '$', 'struct<>') IS NOT NULL)"
+    return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
 
 
-def member(value: str, path: str) -> str:
+def member(value: ColumnOrName, path: str) -> Column:
     """The variant at a dotted path; null if a step is missing or not an object."""
-    return f"try_variant_get({value}, '$.{path}')"
+    return F.try_variant_get(value, f"$.{path}", "variant")
 
 
-def text_at(value: str, path: str) -> str:
+def text_at(value: ColumnOrName, path: str) -> Column:
     """The text of whatever stands at the path; null for a JSON null."""
-    return f"try_variant_get({value}, '$.{path}', 'string')"
+    return F.try_variant_get(value, f"$.{path}", "string")
 
 
-def array_at(value: str, path: str) -> str:
+def array_at(value: ColumnOrName, path: str) -> Column:
     """The elements of the array at the path; null if anything else stands there."""
-    return f"try_variant_get({value}, '$.{path}', 'array<variant>')"
+    return F.try_variant_get(value, f"$.{path}", "array<variant>")
 
 
-def texts_at(value: str, paths: Iterable[str]) -> str:
+def texts_at(value: ColumnOrName, paths: Iterable[str]) -> Column:
     """A nested struct with the text at each dotted path, read in one pass over the object."""
-    return f"try_variant_get({value}, '$', '{_struct_type([path.split('.') for path in paths])}')"
-
-
-def is_container(value: str, text: str) -> str:
-    """Whether the variant is an object or array. Its `text` rules out most values without looking at it."""
-    return f"(ascii({text}) IN (ascii('{{'), ascii('[')) AND schema_of_variant({value}) <> 'STRING')"
+    return F.try_variant_get(value, "$", _struct_type([path.split(".") for path in paths]))
 
 
 def _struct_type(paths: list[list[str]]) -> str:

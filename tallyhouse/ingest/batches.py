@@ -8,8 +8,9 @@ from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named, one_of
+from tallyhouse.functions.money import sums_of
 from tallyhouse.ingest.runs import Run
 from tallyhouse.operators.frames import local_frame, repeat_rows, union_all
 from tallyhouse.sources.tables import INVOICE_TABLES, RawTable
@@ -39,8 +40,8 @@ class Coverage(NamedTuple):
 class Batches:
     """The batches of some runs: one per run and table.
 
-    Each frame in `rows` is stored by `run_id`. Beside the table's columns it has the fault flags and
-    `copies`, the number of times that the source gave the row.
+    Each frame in `rows` is stored in scratch. Beside the table's columns it has `run_id`, the fault flags
+    and `copies`, the number of times that the source gave the row.
     """
 
     runs: Sequence[Run]
@@ -51,14 +52,18 @@ class Batches:
 
     def batch(self, run: Run, table: RawTable) -> DataFrame:
         """The rows of a valid batch, in the table's columns."""
-        return self.rows[table].where(f"run_id = {run.run_id:d}").selectExpr(*table.columns)
+        return self.rows[table].where(F.col("run_id") == run.run_id).select(*table.columns)
 
     def as_given(self, runs: Sequence[Run], table: RawTable) -> DataFrame:
         """The rows of any batches with their `run_id`, repeated as the source repeated them."""
-        rows = self.rows[table].where(one_of("run_id", (run.run_id for run in runs)))
+        rows = self.rows[table].where(F.col("run_id").isin([run.run_id for run in runs]))
         if table in INVOICE_TABLES:
             rows = repeat_rows(rows, "copies", "copy")
-        return rows.selectExpr("run_id", *table.columns)
+        return rows.select("run_id", *table.columns)
+
+    def complete_runs(self, table: RawTable) -> list[Run]:
+        """The runs that extracted the whole of the table's batch, whatever its rows are like."""
+        return [run for run in self.runs if self.coverage[run, table].is_whole]
 
     def valid_runs(self, *tables: RawTable) -> list[Run]:
         """The runs in which the batches of all the tables are valid."""
@@ -77,27 +82,31 @@ class Batches:
         return self._checks[run.run_id, table.entity]
 
     def checks(self) -> DataFrame:
-        """One row per batch with its size, the count of each kind of fault, and whether it `passed`."""
+        """One row per batch with its size, its span of keys, its faults by kind, and whether it `passed`."""
         flagged = union_all(
-            rows.selectExpr("run_id", f"'{table.entity}' AS entity", f"{table.key} AS key", "copies", *_FLAG_COUNTS)
+            rows.withColumns({"entity": F.lit(table.entity), "key": F.col(table.key)}).select(
+                "run_id", "entity", "key", "copies", *_FLAG_COUNTS
+            )
             for table, rows in self.rows.items()
         )
         by_key = flagged.groupBy("run_id", "entity", "key").agg(
-            *named(
-                batch_rows="sum(copies)", **{name: f"sum(if({flag}, copies, 0))" for flag, name in _FLAG_COUNTS.items()}
-            )
+            F.sum("copies").alias("batch_rows"),
+            *(F.sum(F.when(F.col(flag), F.col("copies"))).alias(name) for flag, name in _FLAG_COUNTS.items()),
+        )
+        by_batch = by_key.groupBy("run_id", "entity").agg(
+            *sums_of("batch_rows", *_FLAG_COUNTS.values()),
+            F.count(F.when(F.col("batch_rows") > 1, F.col("key"))).alias("repeated_keys"),
+            F.min("key").alias("min_key"),
+            F.max("key").alias("max_key"),
         )
-        sums = {name: f"sum({name})" for name in ["batch_rows", *_FLAG_COUNTS.values()]}
-        sums["repeated_keys"] = "count_if(key IS NOT NULL AND batch_rows > 1)"
-        by_batch = by_key.groupBy("run_id", "entity").agg(*named(**sums))
 
         expected = local_frame(
             flagged.sparkSession,
             [(run.run_id, table.entity, *coverage) for (run, table), coverage in self.coverage.items()],
             "run_id bigint, entity string, listings bigint, broken_listings bigint",
         )
-        counted = expected.join(by_batch, ["run_id", "entity"], "left").fillna(0)
-        return counted.selectExpr("*", f"listings > 0 AND {' + '.join(_FAULT_COUNTS)} = 0 AS passed")
+        counted = expected.join(by_batch, ["run_id", "entity"], "left").fillna(0, ["batch_rows", *_FAULT_COUNTS])
+        return counted.withColumn("passed", (F.col("listings") > 0) & (F.greatest(*_FAULT_COUNTS) == 0))
 
 
 def _describe(check: Row) -> str:

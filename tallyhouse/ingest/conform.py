@@ -1,14 +1,17 @@
-"""Fitting extracted text to a raw table, and flagging the rows that the table would refuse."""
+"""Fitting extracted text to a raw table, and flagging the rows that the table would refuse.
+
+The expressions for a table's fields are generated from its declaration, as SQL like the value rules.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import any_of
 from tallyhouse.functions.values import TEXT
-from tallyhouse.functions.variants import is_container, is_object, member, texts_at
+from tallyhouse.functions.variants import is_object, texts_at
 from tallyhouse.operators.frames import computed_once
 from tallyhouse.sources.tables import Field, RawTable
 
@@ -18,12 +21,11 @@ _END_OF_BODY = "end of body"
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add `json`: the `body` as a variant if it is exactly one JSON object, else null."""
     # Spark's parser stops after the first value. A marker behind the body shows whether anything followed it.
-    parsed = computed_once(responses, "_parsed", f"""try_parse_json(concat('[', body, ',"{_END_OF_BODY}"]'))""")
-    value = "try_variant_get(_parsed, '$[0]')"
-    is_whole = f"try_variant_get(_parsed, '$[1]', 'string') = '{_END_OF_BODY}'"
-    return computed_once(
-        parsed, "json", f"CASE WHEN {is_whole} AND {is_object(value)} THEN {value} END"
-    ).drop("_parsed")
+    marked = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]')))
+    value = F.try_variant_get("_marked", "$[0]", "variant")
+    is_whole = F.try_variant_get("_marked", "$[1]", "string") == _END_OF_BODY
+    parsed = computed_once(responses, "_marked", marked)
+    return computed_once(parsed, "json", F.when(is_whole & is_object(value), value)).drop("_marked")
 
 
 def conform_json(
@@ -32,16 +34,16 @@ def conform_json(
     """Flatten the JSON objects in the variant column `value` into the columns of the table that JSON holds.
 
     `inherited` gives further columns by name, each with a variant column of its own. The result has the
-    `keep` expressions, the typed columns and the fault flags of `conform`.
+    `keep` columns, the typed columns and the fault flags of `conform`.
     """
     own = [field for field in table.fields if field.in_json]
-    variants = {field: member(value, field.json_path) for field in own}
+    variants = {field: f"try_variant_get({value}, '$.{field.json_path}')" for field in own}
     texts = {field: f"_texts.{field.json_path}" for field in own}
     for field in table.fields:
         if variant := (inherited or {}).get(field.name):
             variants[field], texts[field] = variant, f"CAST({variant} AS string)"
     # An object's text would pass for a string; every other type refuses it by itself.
-    refused = {field: is_container(variants[field], text) for field, text in texts.items() if field.type is TEXT}
+    refused = {field: _is_container(variants[field], text) for field, text in texts.items() if field.type is TEXT}
     with_texts = computed_once(rows, "_texts", texts_at(value, (field.json_path for field in own)))
     return conform(with_texts, texts, keep, refused)
 
@@ -52,7 +54,7 @@ def conform_csv(records: DataFrame, table: RawTable, keep: Sequence[str]) -> Dat
 
 
 def csv_texts(table: RawTable) -> dict[Field, str]:
-    """The expression for each column's text in a record's `fields`."""
+    """The SQL for each column's text in a record's `fields`."""
     return {field: f"get(fields, {place})" for place, field in enumerate(table.fields)}
 
 
@@ -64,14 +66,14 @@ def conform(
     No row is dropped. Three flags tell what a load would object to: a required value is `missing`, a text
     is `too_long`, or a value is `unfit` for its type and was read as null.
     """
-    values = {field: field.type.parse(text) for field, text in texts.items()}
+    values = {field: field.type.read_sql(text) for field, text in texts.items()}
     for field, condition in (refused or {}).items():
         values[field] = f"if({condition}, NULL, {values[field]})"
     typed = rows.selectExpr("*", *(f"{value} AS _{field.name}" for field, value in values.items()))
 
-    missing = any_of(f"_{field.name} IS NULL" for field in texts if field.required)
-    too_long = any_of(f"length(_{field.name}) > {field.limit}" for field in texts if field.limit)
-    unfit = any_of(f"_{field.name} IS NULL AND {text} <> ''" for field, text in texts.items() if not field.type.lenient)
+    missing = _any(f"_{field.name} IS NULL" for field in texts if field.required)
+    too_long = _any(f"length(_{field.name}) > {field.limit}" for field in texts if field.limit)
+    unfit = _any(f"_{field.name} IS NULL AND {text} <> ''" for field, text in texts.items() if not field.type.lenient)
     return typed.selectExpr(
         *keep,
         *(f"_{field.name} AS {field.name}" for field in texts),
@@ -79,3 +81,27 @@ def conform(
         f"{too_long} AS too_long",
         f"{unfit} AS unfit",
     )
+
+
+def broken_rules(table: RawTable) -> Column:
+    """For each of a CSV record's `fields`, the rule that it breaks: `required`, `length`, `type` or null."""
+    return F.expr(f"array({', '.join(_broken_rule(field, text) for field, text in csv_texts(table).items())})")
+
+
+def _broken_rule(field: Field, text: str) -> str:
+    cases = [f"WHEN {text} = '' THEN if({field.required}, 'required', NULL)"]
+    if field.limit:
+        cases.append(f"WHEN length({text}) > {field.limit} THEN 'length'")
+    if field.type is not TEXT and not field.type.lenient:
+        cases.append(f"WHEN {field.type.read_sql(text)} IS NULL THEN 'type'")
+    return f"CASE {' '.join(cases)} END"
+
+
+def _is_container(variant: str, text: str) -> str:
+    """Whether the variant is an object or array. Its text rules out most values without looking at it."""
+    return f"(ascii({text}) IN (ascii('{{'), ascii('[')) AND schema_of_variant({variant}) <> 'STRING')"
+
+
+def _any(conditions: Iterable[str]) -> str:
+    """True if one of the conditions is true; otherwise false, never null."""
+    return f"coalesce({' OR '.join(f'({condition})' for condition in conditions) or 'false'}, false)"

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.functions.values import DAY, ID
 from tallyhouse.functions.variants import array_at, is_object, member, text_at
 from tallyhouse.ingest.conform import conform_json, parse_bodies
+from tallyhouse.ingest.quarantine import as_rejects
 from tallyhouse.operators.frames import computed_once, spread, union_all
 from tallyhouse.operators.ordered import last_rows
 from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL
@@ -24,9 +25,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A document is a JSON object with a whole-number id. It may stand alone or be wrapped in `d`.
     """
     wrapped = member("json", "d")
-    unwrapped = computed_once(parse_bodies(spread(responses)), "document", f"if({is_object(wrapped)}, {wrapped}, json)")
-    identified = computed_once(unwrapped, "invoiceid", ID.parse(text_at("document", "id")))
-    return identified.selectExpr(
+    parsed = parse_bodies(spread(responses, "response_id"))
+    unwrapped = computed_once(parsed, "document", F.when(is_object(wrapped), wrapped).otherwise(F.col("json")))
+    with_id_text = unwrapped.withColumn("id_text", text_at("document", "id"))
+    return computed_once(with_id_text, "invoiceid", ID.read("id_text")).selectExpr(
         "response_id",
         "run_id",
         "fetched_at",
@@ -41,61 +43,86 @@ def all_documents(parsed: DataFrame) -> DataFrame:
     return parsed.where("invoiceid IS NOT NULL").drop("unreadable")
 
 
-def latest_documents(parsed: DataFrame, per_run: bool = False) -> DataFrame:
-    """Each invoice's last document, over all runs or within each."""
-    return last_rows(all_documents(parsed), ["run_id", "invoiceid"] if per_run else ["invoiceid"], VERSION_ORDER)
+def latest_documents(parsed: DataFrame) -> DataFrame:
+    """Each invoice's last document over all runs."""
+    return last_rows(all_documents(parsed), ["invoiceid"], VERSION_ORDER)
+
+
+def look_up(listed_ids: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Match each run's listed invoices with their last document in that run, in one shuffle of the documents.
+
+    `copies` says how often an invoice is listed, so one that is listed again and again stays one row. What
+    finds no match is kept for `lookup_rejects`: ids without a response, and responses without `copies`.
+    """
+    invoice = F.col("invoiceid").cast("string")
+    listed = listed_ids.groupBy("run_id", invoice.alias("subject")).agg(
+        F.count("*").alias("copies"), F.min("page_id").alias("page_id")
+    )
+    # An unreadable response is about nothing but itself.
+    responses = parsed.withColumn("subject", F.coalesce(invoice, F.format_string("response %d", "response_id")))
+    return last_rows(responses, ["run_id", "subject"], ["response_id"]).join(listed, ["run_id", "subject"], "full")
+
+
+def lookup_rejects(lookups: DataFrame) -> DataFrame:
+    """Quarantine rows for what `look_up` could not read, and for listed ids that have no document."""
+    unfetched = as_rejects(lookups.where("response_id IS NULL"), "no_document", "page_id", "subject")
+    return document_rejects(lookups.where("response_id IS NOT NULL")).unionByName(unfetched)
+
+
+def lookup_problems(listed_ids: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The invoices of each run that were listed but not fetched, fetched but not listed, or listed twice."""
+    fetched = all_documents(parsed).select("run_id", "invoiceid", "response_id").distinct()
+    counts = (
+        union_all([listed_ids, fetched])
+        .groupBy("run_id", F.col("invoiceid").alias("invoice_id"))
+        .agg(F.count("page_id").alias("times_listed"), F.count("response_id").alias("document_count"))
+    )
+    problem = (
+        F.when(F.col("document_count") == 0, "no_document")
+        .when(F.col("times_listed") == 0, "not_listed")
+        .when(F.col("times_listed") > 1, "listed_again")
+    )
+    judged = counts.select("run_id", "invoice_id", problem.alias("problem"), "times_listed", "document_count")
+    return judged.where("problem IS NOT NULL")
 
 
 def flatten_headers(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One typed header per document, after the `keep` expressions."""
+    """One typed header per document, after the `keep` columns."""
     return conform_json(documents, INVOICE, "document", keep)
 
 
 def with_age_at_extraction(headers: DataFrame) -> DataFrame:
     """Add `invoiceagedays`, which the source leaves out: the days from `transdate` to `extractedat`."""
-    return headers.selectExpr("*", "datediff(CAST(extractedat AS date), transdate) AS invoiceagedays")
+    return headers.withColumn("invoiceagedays", F.datediff(F.to_date("extractedat"), "transdate"))
 
 
 def with_invoice_date(documents: DataFrame) -> DataFrame:
     """Add each document's `transdate`, for lines that are to carry it."""
-    return computed_once(documents, "transdate", DAY.parse(text_at("document", "transDate")))
+    with_text = documents.withColumn("date_text", text_at("document", "transDate"))
+    return computed_once(with_text, "transdate", DAY.read("date_text"))
 
 
 def flatten_lines(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One typed line per object in a document's `detailItem`. `keep` may name its `position` there."""
-    numbered = documents.selectExpr("*", f"{member('document', 'number')} AS number")
-    lines = _line_elements(numbered).where(is_object("line"))
+    lines = _line_elements(documents.withColumn("number", member("document", "number"))).where(is_object("line"))
     return conform_json(lines, INVOICE_DETAIL, "line", [*keep, "invoiceid"], {"invoicenumber": "number"})
 
 
 def document_rejects(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows for responses without a document and for lines that are not objects, each once."""
-    responses = parsed.where("invoiceid IS NULL").selectExpr(
-        "'invoice' AS kind", "response_id AS source_id", "0 AS position", "unreadable AS text", "run_id"
-    )
-    strays = _line_elements(all_documents(parsed)).where(f"NOT {is_object('line')}")
-    lines = strays.selectExpr(
-        "'line' AS kind", "response_id AS source_id", "position", "to_json(line) AS text", "run_id"
-    )
-    return responses.unionByName(lines).distinct()
-
-
-def lookup_problems(listed_ids: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The invoices of each run that were listed but not fetched, fetched but not listed, or listed twice."""
-    fetched = all_documents(parsed).select("run_id", "invoiceid", "response_id").distinct()
-    mentions = union_all([listed_ids.select("run_id", "invoiceid", "page_id"), fetched])
-    counts = mentions.groupBy("run_id", "invoiceid").agg(
-        *named(times_listed="count(page_id)", document_count="count(response_id)")
+    """Quarantine rows for responses without a document and for lines that are not objects."""
+    # Both kinds are found in one pass, so that the responses are parsed only once.
+    elements = F.when(F.isnotnull("invoiceid"), array_at("document", "detailItem"))
+    exploded = parsed.select("*", F.posexplode_outer(elements).alias("place", "line"))
+    is_stray_line = F.isnotnull("place") & ~is_object("line")
+    return exploded.where(F.isnull("invoiceid") | is_stray_line).selectExpr(
+        "if(place IS NULL, 'invoice', 'line') AS kind",
+        "response_id AS source_id",
+        "coalesce(place + 1, 0) AS position",
+        "if(place IS NULL, unreadable, to_json(line)) AS text",
+        "run_id",
     )
-    problem = """
-        CASE WHEN document_count = 0 THEN 'no_document'
-             WHEN times_listed = 0 THEN 'not_listed'
-             WHEN times_listed > 1 THEN 'listed_again' END"""
-    return counts.selectExpr(
-        "run_id", "invoiceid AS invoice_id", f"{problem} AS problem", "times_listed", "document_count"
-    ).where("problem IS NOT NULL")
 
 
 def _line_elements(documents: DataFrame) -> DataFrame:
-    elements = documents.selectExpr("*", f"posexplode({array_at('document', 'detailItem')}) AS (place, line)")
-    return elements.selectExpr("*", "place + 1 AS position")
+    elements = documents.select("*", F.posexplode(array_at("document", "detailItem")).alias("place", "line"))
+    return elements.withColumn("position", F.col("place") + 1)

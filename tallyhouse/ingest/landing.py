@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import one_of
 from tallyhouse.ingest.batches import Batches, Coverage
 from tallyhouse.ingest.conform import conform_csv, csv_texts
+from tallyhouse.ingest.quarantine import QUARANTINE
 from tallyhouse.ingest.records import split_records
-from tallyhouse.ingest.responses import QUARANTINE, SavedResponses
+from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import MANUAL, Run, list_runs
 from tallyhouse.operators.frames import union_all
 from tallyhouse.session import run_together
@@ -29,28 +30,24 @@ from tallyhouse.sources.tables import EXTRACT_RUNS, LANDED_CSV, RawTable, Table
 MALFORMED_RECORDS = Table("malformed_records", LANDED_CSV.types)
 
 
-def land_extracts(
-    extracts: Dataset, runs: Sequence[Run], tables: Sequence[RawTable], landing: Dataset
-) -> dict[RawTable, DataFrame]:
+def land_extracts(extracts: Dataset, runs: Sequence[Run], tables: Sequence[RawTable], landing: Dataset) -> Batches:
     """Flatten the runs' responses and land them by interval, with what was skipped in the landing's quarantine.
 
     A run whose listings of a table are not all complete lands nothing for it. Nothing else is validated.
-    Returns the rows of the complete runs, with their `run_id`.
     """
     batches = SavedResponses(extracts, runs, tables).batches(landing.stored(QUARANTINE))
-    complete = {table: [run for run in runs if batches.coverage[run, table].is_whole] for table in tables}
     # Of the runs that share a folder, only the last would stay, so only the last is written.
     newest = {
         interval_folder(landing.folder, table, run.interval): (run, table)
         for table in tables
-        for run in complete[table]
+        for run in batches.complete_runs(table)
     }
 
     def land(folder: str, run: Run, table: RawTable) -> None:
         write_csv(as_text(batches.as_given([run], table), table), folder)
 
     run_together(extracts.spark, [partial(land, folder, run, table) for folder, (run, table) in newest.items()])
-    return {table: batches.as_given(complete[table], table) for table in tables}
+    return batches
 
 
 def read_extracted(landing: Dataset, run: Run, tables: Sequence[RawTable]) -> Batches:
@@ -59,14 +56,14 @@ def read_extracted(landing: Dataset, run: Run, tables: Sequence[RawTable]) -> Ba
     def records(table: RawTable) -> DataFrame:
         folder = interval_folder(landing.folder, table, run.interval)
         source = folder if exists(landing.spark, folder) else f"{folder}.csv"
-        return read_csv(landing.spark, source, table).selectExpr("*", f"{run.run_id:d}L AS run_id")
+        return read_csv(landing.spark, source, table).withColumn("run_id", _run_id(run.run_id))
 
     return _csv_batches(landing, [run], tables, records)
 
 
 def land_records(records: DataFrame, run_ids: Sequence[int], tables: Sequence[RawTable], landing: Dataset) -> None:
     """Write delivered records as CSV files, one folder per table and run, and set malformed ones aside."""
-    records = records.where(one_of("run_id", run_ids))
+    records = records.where(F.col("run_id").isin(*run_ids))
 
     def land(table: RawTable) -> None:
         well_formed = split_records(records, table).where("NOT malformed")
@@ -86,16 +83,17 @@ def land_records(records: DataFrame, run_ids: Sequence[int], tables: Sequence[Ra
 
 def read_landed(landing: Dataset, run_ids: Sequence[int], table: RawTable) -> DataFrame:
     """The table's records in the runs' folders: their `run_id`, `fields` and whether they are `malformed`."""
+    folders = {run_id: run_folder(landing.folder, table, run_id) for run_id in run_ids}
     in_files = [
-        read_csv(landing.spark, run_folder(landing.folder, table, run_id), table).selectExpr(
-            "*", f"{run_id:d}L AS run_id"
-        )
-        for run_id in run_ids
+        read_csv(landing.spark, folder, table).withColumn("run_id", _run_id(run_id))
+        for run_id, folder in folders.items()
     ]
-    set_aside = landing.read(MALFORMED_RECORDS).where(f"entity = '{table.entity}' AND {one_of('run_id', run_ids)}")
-    return union_all(
-        [*in_files, set_aside.selectExpr("CAST(NULL AS array<string>) AS fields", "true AS malformed", "run_id")]
+    set_aside = (
+        landing.read(MALFORMED_RECORDS)
+        .where((F.col("entity") == table.entity) & F.col("run_id").isin(*run_ids))
+        .selectExpr("CAST(NULL AS array<string>) AS fields", "true AS malformed", "run_id")
     )
+    return union_all([*in_files, set_aside])
 
 
 def manual_batches(extracts: Dataset, tables: Sequence[RawTable], runs: Sequence[Run] | None = None) -> Batches:
@@ -112,8 +110,12 @@ def _csv_batches(
     landing: Dataset, runs: Sequence[Run], tables: Sequence[RawTable], records: Callable[[RawTable], DataFrame]
 ) -> Batches:
     def store(table: RawTable) -> DataFrame:
-        return materialize(conform_csv(records(table), table, ["run_id", "malformed", "1L AS copies"]), "run_id")
+        return materialize(conform_csv(records(table), table, ["run_id", "malformed", "1L AS copies"]))
 
     stored_rows = run_together(landing.spark, [partial(store, table) for table in tables])
     one_folder_each = {(run, table): Coverage(listings=1) for run in runs for table in tables}
     return Batches(runs, dict(zip(tables, stored_rows, strict=True)), one_folder_each)
+
+
+def _run_id(run_id: int) -> Column:
+    return F.lit(run_id).cast("bigint")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.functions.values import ID
 from tallyhouse.functions.variants import array_at, is_object, text_at
 from tallyhouse.ingest.conform import parse_bodies
+from tallyhouse.ingest.quarantine import as_rejects
 from tallyhouse.operators.frames import computed_once, spread
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
@@ -25,76 +26,73 @@ class Listings:
     """
 
     def __init__(self, pages: DataFrame):
-        self._pages = pages
-        slots = materialize(_page_slots(pages))
+        self._pages = parse_bodies(spread(pages.where("page_no >= 1"), "page_id"))
+        slots = materialize(_page_slots(self._pages))
         stops = (
             slots.where("state <> 'filled'")
             .groupBy(*LISTING)
-            .agg(*named(status="min_by(state, page_no)", stop_page="min(page_no)"))
+            .agg(F.min_by("state", "page_no").alias("status"), F.min("page_no").alias("stop_page"))
         )
         self._slots = materialize(lookup(slots, stops, LISTING))
 
     def summary(self) -> DataFrame:
         """One row per listing: where and why it stops, what came before that, and how many pages came after."""
-        return self._slots.groupBy(*LISTING, "status", *named(stop_page="CAST(stop_page AS int)")).agg(
-            *named(
-                element_count="sum(if(page_no < stop_page, elements, 0))",
-                record_count="sum(if(page_no < stop_page, records, 0))",
-                ignored_pages="count_if(page_no > stop_page AND page_id IS NOT NULL)",
-            )
+        is_read = F.col("page_no") < F.col("stop_page")
+        return self._slots.groupBy(*LISTING, "status", F.col("stop_page").cast("int").alias("stop_page")).agg(
+            F.sum(F.when(is_read, F.col("elements")).otherwise(0)).alias("element_count"),
+            F.sum(F.when(is_read, F.col("records")).otherwise(0)).alias("record_count"),
+            F.count(F.when(F.col("page_no") > F.col("stop_page"), F.col("page_id"))).alias("ignored_pages"),
         )
 
+    def stops(self) -> DataFrame:
+        """One row per listing, with its `status`."""
+        return self._slots.where("page_no = stop_page").select(*LISTING, "status")
+
     def records(self, entity: str) -> DataFrame:
         """The objects before each stop of the entity's listings, as `record`, with their place of origin."""
-        pages = self._pages.where(f"entity = '{entity}'")
-        return self._elements(pages, f"entity = '{entity}' AND records > 0").where(is_object("record"))
+        of_entity = F.col("entity") == entity
+        return self._elements(self._pages.where(of_entity), of_entity).where(is_object("record"))
 
     def invoice_ids(self) -> DataFrame:
         """The `invoiceid` of every invoice record that has one, as often as it is listed."""
-        ids = self.records(INVOICE.entity).selectExpr(
-            "run_id", "page_id", "position", f"{ID.parse(text_at('record', 'id'))} AS invoiceid"
+        return (
+            self.records(INVOICE.entity)
+            .withColumn("id_text", text_at("record", "id"))
+            .select("run_id", "page_id", ID.read("id_text").alias("invoiceid"))
+            .where("invoiceid IS NOT NULL")
         )
-        return ids.where("invoiceid IS NOT NULL")
 
     def rejects(self) -> DataFrame:
         """Quarantine rows for the elements that are not objects. Only pages that have one are parsed again."""
-        strays = self._elements(self._pages, "records < elements").where(f"NOT {is_object('record')}")
-        return strays.selectExpr(
-            "'record' AS kind", "page_id AS source_id", "position", "to_json(record) AS text", "run_id"
-        )
+        strays = self._elements(self._pages, F.expr("records < elements")).where(~is_object("record"))
+        return as_rejects(strays, "record", "page_id", F.to_json("record"), "position")
 
-    def _elements(self, pages: DataFrame, wanted: str) -> DataFrame:
-        live = self._slots.where(f"page_no < stop_page AND {wanted}").select("page_id")
+    def _elements(self, pages: DataFrame, wanted: Column) -> DataFrame:
+        live = self._slots.where("page_no < stop_page").where(wanted).select("page_id")
         return (
-            parse_bodies(spread(pages).join(live, "page_id", "left_semi"))
-            .selectExpr("run_id", "page_id", f"posexplode({array_at('json', 'd')}) AS (place, record)")
+            pages.join(live, "page_id", "left_semi")
+            .select("run_id", "page_id", F.posexplode(array_at("json", "d")).alias("place", "record"))
             .selectExpr("run_id", "page_id", "place + 1 AS position", "record")
         )
 
 
 def _page_slots(pages: DataFrame) -> DataFrame:
     """One row per page number that was fetched or should have been, with the state of its last fetch."""
-    parsed = computed_once(parse_bodies(spread(pages.where("page_no >= 1"))), "d", array_at("json", "d"))
-    state = f"""
-        CASE WHEN size(d) > 0 THEN 'filled'
-             WHEN json IS NOT NULL AND (d IS NOT NULL OR {text_at("json", "d")} IS NULL) THEN 'complete'
-             ELSE 'corrupt' END"""
-    fetches = parsed.selectExpr(
+    is_empty = F.isnotnull("json") & (F.isnotnull("d") | F.isnull(text_at("json", "d")))
+    fetches = computed_once(pages, "d", array_at("json", "d")).select(
         *LISTING,
         "page_id",
-        "CAST(page_no AS bigint) AS fetched_no",
-        f"{state} AS state",
-        "size(d) AS elements",
-        f"size(filter(d, element -> {is_object('element')})) AS records",
+        F.col("page_no").cast("bigint").alias("fetched_no"),
+        F.when(F.size("d") > 0, "filled").when(is_empty, "complete").otherwise("corrupt").alias("state"),
+        F.size("d").alias("elements"),
+        F.size(F.filter("d", is_object)).alias("records"),
     )
     # Besides its own slot, each fetch calls for page 1 and for its successor. A slot no fetch fills is a gap.
-    claims = fetches.selectExpr("*", "explode(array(fetched_no, fetched_no + 1, 1L)) AS page_no")
-    own_id = "if(page_no = fetched_no, page_id, NULL)"
+    claims = fetches.selectExpr("*", "explode(array(fetched_no, fetched_no + 1, 1)) AS page_no")
+    own_id = F.expr("if(page_no = fetched_no, page_id, NULL)")
     return claims.groupBy(*LISTING, "page_no").agg(
-        *named(
-            page_id=f"max({own_id})",
-            state=f"coalesce(max_by(state, {own_id}), 'gap')",
-            elements=f"max_by(elements, {own_id})",
-            records=f"max_by(records, {own_id})",
-        )
+        F.max(own_id).alias("page_id"),
+        F.coalesce(F.max_by("state", own_id), F.lit("gap")).alias("state"),
+        F.max_by("elements", own_id).alias("elements"),
+        F.max_by("records", own_id).alias("records"),
     )

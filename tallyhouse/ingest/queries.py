@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.ingest import documents, landing, records
 from tallyhouse.ingest.conform import conform_csv
 from tallyhouse.ingest.listings import Listings
-from tallyhouse.ingest.responses import QUARANTINE, SavedResponses
+from tallyhouse.ingest.quarantine import QUARANTINE
+from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import BACKFILL, WEEKLY, list_runs
 from tallyhouse.operators.frames import distinct_values, union_all
 from tallyhouse.sources import tables
@@ -34,7 +36,7 @@ def extract_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the complete customer and item category listings of every run, and land them as CSV."""
     extracted = _extract(spark, data_dir, tables.CUSTOMER_CATEGORY, tables.ITEM_CATEGORY)
     return union_all(
-        rows.selectExpr("run_id", f"'{table.entity}' AS entity", *table.columns) for table, rows in extracted.items()
+        rows.select("run_id", F.lit(table.entity).alias("entity"), *table.columns) for table, rows in extracted.items()
     )
 
 
@@ -56,7 +58,7 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each run's listed invoice ids with its documents, to find the lookups to repeat."""
     extracts = Dataset(spark, data_dir)
-    listings = Listings(extracts.read(tables.LIST_PAGES).where(f"entity = '{tables.INVOICE.entity}'"))
+    listings = Listings(extracts.read(tables.LIST_PAGES).where(F.col("entity") == tables.INVOICE.entity))
     return documents.lookup_problems(
         listings.invoice_ids(), documents.parse_responses(extracts.read(tables.INVOICE_DOCS))
     )
@@ -68,7 +70,7 @@ def split_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     in_lists = Listings(extracts.read(tables.LIST_PAGES)).rejects()
     in_documents = documents.document_rejects(documents.parse_responses(extracts.read(tables.INVOICE_DOCS)))
     quarantine = Dataset.in_scratch(spark, "quarantine").stored(QUARANTINE)
-    quarantine.overwrite(in_lists.unionByName(in_documents))
+    quarantine.overwrite(in_lists.unionByName(in_documents.distinct()))
     return quarantine.read().drop("text")
 
 
@@ -76,17 +78,18 @@ def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every JSON extract against the raw tables' types, required columns, lengths and keys."""
     extracts = Dataset(spark, data_dir)
     runs = list_runs(extracts.read(tables.EXTRACT_RUNS), BACKFILL, WEEKLY)
-    return SavedResponses(extracts, runs, tables.EXTRACTED_TABLES).batches().checks().drop("malformed_rows")
+    checks = SavedResponses(extracts, runs, tables.EXTRACTED_TABLES).batches().checks()
+    return checks.drop("malformed_rows", "min_key", "max_key")
 
 
 def read_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered item records as CSV files, one folder per run, and read them back as typed rows."""
-    items = Dataset(spark, data_dir).read(tables.LANDED_CSV).where(f"entity = '{tables.ITEM.entity}'")
+    items = Dataset(spark, data_dir).read(tables.LANDED_CSV).where(F.col("entity") == tables.ITEM.entity)
     run_ids = distinct_values(items, "run_id")
     zone = Dataset.in_scratch(spark, "landing")
     landing.land_records(items, run_ids, [tables.ITEM], zone)
     well_formed = landing.read_landed(zone, run_ids, tables.ITEM).where("NOT malformed")
-    return materialize(conform_csv(well_formed, tables.ITEM, ["run_id"]).selectExpr("run_id", *tables.ITEM.columns))
+    return materialize(conform_csv(well_formed, tables.ITEM, ["run_id"]).select("run_id", *tables.ITEM.columns))
 
 
 def coerce_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +118,5 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _extract(spark: SparkSession, data_dir: str, *wanted: tables.RawTable) -> dict[tables.RawTable, DataFrame]:
     extracts = Dataset(spark, data_dir)
     runs = list_runs(extracts.read(tables.EXTRACT_RUNS), BACKFILL, WEEKLY)
-    return landing.land_extracts(extracts, runs, wanted, Dataset.in_scratch(spark, "landing"))
+    batches = landing.land_extracts(extracts, runs, wanted, Dataset.in_scratch(spark, "landing"))
+    return {table: batches.as_given(batches.complete_runs(table), table) for table in wanted}

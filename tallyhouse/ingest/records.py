@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.values import DAY, DAY_AND_TIME, ID, STAMP, TEXT
-from tallyhouse.ingest.conform import conform, csv_texts
+from tallyhouse.functions.values import DAY, DAY_AND_TIME, ID, STAMP
+from tallyhouse.ingest.conform import broken_rules, conform, csv_texts
 from tallyhouse.operators.frames import computed_once, spread, union_all
-from tallyhouse.sources.tables import EXTRACTED_TABLES, INVOICE, Field, RawTable, Table
+from tallyhouse.sources.tables import EXTRACTED_TABLES, INVOICE, RawTable, Table
 
 VIOLATIONS = Table(
     "csv_violations",
@@ -20,6 +20,8 @@ REFUSED_BATCHES = Table("refused_batches", {"run_id": "bigint", "entity": "strin
 
 # A field of RFC 4180. Possessive quantifiers keep matching linear, and off the stack, for text of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_PLAIN_RECORD = r'^[^"\r\n]*+\z'
 
 
 def split_records(records: DataFrame, *tables: RawTable) -> DataFrame:
@@ -28,43 +30,55 @@ def split_records(records: DataFrame, *tables: RawTable) -> DataFrame:
     Spark's CSV parser repairs stray quotes silently. Here they make a record malformed, as does a wrong
     number of fields.
     """
-    unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    fields = rf"""
-        CASE WHEN NOT (contains(csv_text, '"') OR contains(csv_text, '\n') OR contains(csv_text, '\r'))
-             THEN split(csv_text, ',')
-             WHEN csv_text RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'
-             THEN transform(regexp_extract_all(concat(csv_text, ','), r'({_FIELD}),'), field -> {unquoted}) END"""
-    widths = " ".join(f"WHEN '{table.entity}' THEN {len(table.fields)}" for table in tables)
-    wanted = records.where(records.entity.isin([table.entity for table in tables]))
-    return computed_once(spread(wanted), "fields", fields).selectExpr(
-        "*", f"fields IS NULL OR size(fields) <> CASE entity {widths} END AS malformed"
+    text = F.col("csv_text")
+    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    fields = F.when(text.rlike(_PLAIN_RECORD), F.split(text, ",")).when(
+        text.rlike(_RECORD), F.transform(quoted_fields, _unquoted)
     )
+    width = F.coalesce(*(F.when(F.col("entity") == table.entity, len(table.fields)) for table in tables))
+    wanted = records.where(F.col("entity").isin([table.entity for table in tables]))
+    split = computed_once(spread(wanted, "record_id"), "fields", fields)
+    return split.withColumn("malformed", ~F.equal_null(F.size("fields"), width))
 
 
 def find_violations(records: DataFrame) -> DataFrame:
     """One row per malformed record, and per field that is `required`, over its `length` or of the wrong `type`."""
-    return union_all(_violations(split_records(records, table), table) for table in EXTRACTED_TABLES)
+    rules = F.when(F.col("malformed"), F.array(F.lit("malformed")))
+    names = F.when(F.col("malformed"), F.array(F.lit("*")))
+    for table in EXTRACTED_TABLES:
+        rules = rules.when(F.col("entity") == table.entity, broken_rules(table))
+        names = names.when(F.col("entity") == table.entity, F.lit(table.columns))
+    return (
+        split_records(records, *EXTRACTED_TABLES)
+        .select("*", F.posexplode(rules).alias("place", "rule"))
+        .where("rule IS NOT NULL")
+        .withColumn("column_name", F.get(names, "place"))
+        .select(*VIOLATIONS.columns)
+    )
 
 
 def refused_batches(violations: DataFrame) -> DataFrame:
     """The batches that have a violation, which no load will accept."""
-    return violations.groupBy("run_id", "entity").agg(*named(violations="count(*)"))
+    return violations.groupBy("run_id", "entity").agg(F.count("*").alias("violations"))
 
 
 def find_duplicate_keys(records: DataFrame, stored: Mapping[RawTable, DataFrame]) -> DataFrame:
     """The primary keys that would break an append: repeated within their batch, or already stored."""
-    keys = split_records(records, *stored).where("NOT malformed")
-    counts = keys.groupBy("run_id", "entity", *named(key_value=ID.parse("fields[0]"))).agg(
-        *named(batch_count="count(*)")
+    counts = (
+        split_records(records, *stored)
+        .where("NOT malformed")
+        .groupBy("run_id", "entity", ID.read("fields[0]").alias("key_value"))
+        .agg(F.count("*").alias("batch_count"))
     )
     stored_keys = union_all(
-        rows.selectExpr(f"'{table.entity}' AS entity", f"{table.key} AS key_value", "true AS is_stored")
+        rows.select(F.lit(table.entity), table.key, F.lit(True)).toDF("entity", "key_value", "is_stored")
         for table, rows in stored.items()
     )
     return (
         counts.join(stored_keys, ["entity", "key_value"], "left")
+        .fillna({"is_stored": False})
         .where("is_stored OR (key_value IS NOT NULL AND batch_count > 1)")
-        .selectExpr("run_id", "entity", "key_value", "batch_count", "is_stored IS NOT NULL AS is_stored")
+        .select("run_id", "entity", "key_value", "batch_count", "is_stored")
     )
 
 
@@ -75,28 +89,10 @@ def invoice_times(records: DataFrame) -> DataFrame:
     temporal = [field for field in INVOICE.fields if field.type in (DAY, DAY_AND_TIME, STAMP)]
     invoices = split_records(records, INVOICE).where("NOT malformed")
     typed = conform(invoices, {field: texts[field] for field in (key, *temporal)}, ["record_id", "fields"])
-    unparsed = " + ".join(f"int({texts[field]} <> '' AND {field.name} IS NULL)" for field in temporal)
-    return typed.selectExpr("record_id", key.name, *(field.name for field in temporal), f"{unparsed} AS unparsed")
+    unparsed = sum(((F.expr(texts[field]) != "") & F.isnull(field.name)).cast("int") for field in temporal)
+    return typed.select("record_id", key.name, *(field.name for field in temporal), unparsed.alias("unparsed"))
 
 
-def _violations(records: DataFrame, table: RawTable) -> DataFrame:
-    verdicts = ", ".join(
-        f"struct('{field.name}' AS column_name, {rule} AS rule)"
-        for field, text in csv_texts(table).items()
-        if (rule := _broken_rule(field, text))
-    )
-    judged = f"inline(if(malformed, array(struct('*' AS column_name, 'malformed' AS rule)), array({verdicts})))"
-    found = records.selectExpr("record_id", "run_id", "entity", judged).where("rule IS NOT NULL")
-    return found.selectExpr(*VIOLATIONS.columns)
-
-
-def _broken_rule(field: Field, text: str) -> str | None:
-    """An expression naming the rule that the field's text breaks, or None if the field has no rule."""
-    cases = []
-    if field.required:
-        cases.append(f"WHEN {text} = '' THEN 'required'")
-    if field.limit:
-        cases.append(f"WHEN length({text}) > {field.limit} THEN 'length'")
-    if field.type is not TEXT and not field.type.lenient:
-        cases.append(f"WHEN {text} <> '' AND {field.type.parse(text)} IS NULL THEN 'type'")
-    return f"CASE {' '.join(cases)} END" if cases else None
+def _unquoted(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -7,27 +7,18 @@ from contextlib import AbstractContextManager, nullcontext
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named, one_of
 from tallyhouse.ingest import documents
 from tallyhouse.ingest.batches import Batches, Coverage
 from tallyhouse.ingest.conform import conform_json
 from tallyhouse.ingest.listings import Listings
-from tallyhouse.ingest.runs import Run, extraction_times
-from tallyhouse.operators.frames import persisted, union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.ingest.runs import BACKFILL, WEEKLY, Run, extraction_time, list_runs
+from tallyhouse.operators.frames import persisted
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset, StoredTable
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import INVOICE, INVOICE_DOCS, INVOICE_TABLES, LIST_PAGES, RawTable, Table
-
-# What could not be read. `source_id` is the page or response, and `position` the place in it, from 1.
-QUARANTINE = Table(
-    "quarantine",
-    {"kind": "string", "source_id": "bigint", "position": "int", "text": "string"},
-    partition="run_id",
-    key="source_id",
-)
+from tallyhouse.sources.tables import EXTRACT_RUNS, INVOICE, INVOICE_DOCS, INVOICE_TABLES, LIST_PAGES, RawTable
 
 
 class SavedResponses:
@@ -42,18 +33,18 @@ class SavedResponses:
         self._extracts = extracts
         self._runs = runs
         self._tables = tables
-        self._in_runs = one_of("run_id", (run.run_id for run in runs))
-        self._times = extraction_times(extracts.spark, runs)
+        self._in_runs = F.col("run_id").isin([run.run_id for run in runs])
+        self._stamps = {"extractedat": extraction_time(runs), "malformed": F.lit(False)}
         pages = (extracts.read(LIST_PAGES) if pages is None else pages).where(self._in_runs)
-        self._listings = Listings(pages.where(pages.entity.isin([_listed_as(table) for table in tables])))
+        self._listings = Listings(pages.where(F.col("entity").isin([_listed_as(table) for table in tables])))
 
     @cached_property
     def coverage(self) -> dict[tuple[Run, RawTable], Coverage]:
         """For each run and table, how many listings there are and how many are not complete."""
         counts = (
-            self._listings.summary()
+            self._listings.stops()
             .groupBy("run_id", "entity")
-            .agg(*named(listings="count(*)", broken="count_if(status <> 'complete')"))
+            .agg(F.count("*").alias("listings"), F.count_if(F.col("status") != "complete").alias("broken"))
         )
         found = {(row.run_id, row.entity): Coverage(row.listings, row.broken) for row in counts.collect()}
         return {
@@ -64,46 +55,44 @@ class SavedResponses:
 
     def batches(self, quarantine: StoredTable | None = None) -> Batches:
         """Flatten the responses. What is skipped on the way replaces these runs' rows in `quarantine`."""
-        with self._parsed_documents() as parsed:
-            actions = [partial(self._store_rows, table, parsed) for table in self._tables]
+        with self._lookups() as lookups:
+            actions = [partial(self._store_rows, table, lookups) for table in self._tables]
             actions.append(lambda: self.coverage)
             if quarantine:
-                actions.append(partial(self._store_rejects, quarantine, parsed))
+                actions.append(partial(self._store_rejects, quarantine, lookups))
             stored_rows = run_together(self._extracts.spark, actions)[: len(self._tables)]
         return Batches(self._runs, dict(zip(self._tables, stored_rows, strict=True)), self.coverage)
 
-    def _parsed_documents(self) -> AbstractContextManager[DataFrame | None]:
-        """Invoice responses, parsed once for headers, lines and rejects alike; None if no table needs them."""
+    def _lookups(self) -> AbstractContextManager[DataFrame | None]:
+        """The invoices' documents, found once for headers, lines and rejects alike; None if no table needs them."""
         if set(self._tables).isdisjoint(INVOICE_TABLES):
             return nullcontext()
-        return persisted(documents.parse_responses(self._extracts.read(INVOICE_DOCS).where(self._in_runs)))
+        parsed = documents.parse_responses(self._extracts.read(INVOICE_DOCS).where(self._in_runs))
+        return persisted(documents.look_up(self._listings.invoice_ids(), parsed))
 
-    def _store_rows(self, table: RawTable, parsed: DataFrame | None) -> DataFrame:
-        keep = ["run_id", "extractedat", "copies", "false AS malformed"]
+    def _store_rows(self, table: RawTable, lookups: DataFrame | None) -> DataFrame:
+        keep = ["run_id", "copies", *self._stamps]
         if table not in INVOICE_TABLES:
-            records = self._listings.records(table.entity).selectExpr("*", "1L AS copies").join(self._times, "run_id")
-            return materialize(conform_json(records, table, "record", keep), "run_id")
+            records = self._listings.records(table.entity).withColumns({"copies": F.lit(1), **self._stamps})
+            return materialize(conform_json(records, table, "record", keep))
 
-        # An id that is listed again and again stays one row with a count, so it cannot crowd one task.
-        listed = self._listings.invoice_ids().groupBy("run_id", "invoiceid").agg(*named(copies="count(*)"))
-        found = documents.latest_documents(parsed, per_run=True).join(listed, ["run_id", "invoiceid"])
-        stamped = found.join(self._times, "run_id")
+        found = lookups.where("copies IS NOT NULL AND invoiceid IS NOT NULL").withColumns(self._stamps)
         if table is INVOICE:
-            return materialize(documents.with_age_at_extraction(documents.flatten_headers(stamped, keep)), "run_id")
-        return materialize(documents.flatten_lines(stamped, keep), "run_id")
-
-    def _store_rejects(self, quarantine: StoredTable, parsed: DataFrame | None) -> None:
-        rejects = [self._listings.rejects()]
-        if parsed is not None:
-            fetched = documents.all_documents(parsed).select("run_id", "invoiceid").distinct()
-            unfetched = lookup(self._listings.invoice_ids(), fetched, ["run_id", "invoiceid"], "left_anti")
-            rejects.append(documents.document_rejects(parsed))
-            rejects.append(
-                unfetched.selectExpr(
-                    "'no_document' AS kind", "page_id AS source_id", "position", "string(invoiceid) AS text", "run_id"
-                )
-            )
-        quarantine.overwrite_partitions([run.run_id for run in self._runs], materialize(union_all(rejects)))
+            return materialize(documents.with_age_at_extraction(documents.flatten_headers(found, keep)))
+        return materialize(documents.flatten_lines(found, keep))
+
+    def _store_rejects(self, quarantine: StoredTable, lookups: DataFrame | None) -> None:
+        rejects = self._listings.rejects()
+        if lookups is not None:
+            rejects = rejects.unionByName(documents.lookup_rejects(lookups))
+        quarantine.overwrite_partitions([run.run_id for run in self._runs], rejects)
+
+
+def master_snapshots(extracts: Dataset, *masters: RawTable, after_run: int | None = None) -> Batches:
+    """The masters' batches in the backfill and weekly runs, or only in those after a given run."""
+    runs = list_runs(extracts.read(EXTRACT_RUNS), BACKFILL, WEEKLY)
+    wanted = [run for run in runs if after_run is None or run.run_id > after_run]
+    return SavedResponses(extracts, wanted, masters).batches()
 
 
 def _listed_as(table: RawTable) -> str:

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import local_frame
 from tallyhouse.periods import Period
 
 # Backfill and weekly runs leave JSON responses; manual runs leave CSV records.
@@ -41,12 +41,8 @@ def find_run(runs: DataFrame, kind: str, interval: Period, run_id: int | None =
     return matches[-1]
 
 
-def first_run(runs: DataFrame, kind: str) -> Run | None:
-    return next(iter(list_runs(runs, kind)), None)
-
-
-def extraction_times(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
-    """Each run's `run_id` and `extractedat`, for stamping its rows."""
-    return local_frame(
-        spark, [(run.run_id, run.extracted_at) for run in runs], "run_id bigint, extractedat timestamp_ntz"
-    )
+def extraction_time(runs: Sequence[Run]) -> Column:
+    """The time at which the run with a row's `run_id` extracted it."""
+    # As text, because a `datetime` literal would be shifted by the time zone.
+    entries = [F.lit(value) for run in runs for value in (run.run_id, run.extracted_at.isoformat())]
+    return F.create_map(*entries).cast("map<bigint, timestamp_ntz>")[F.col("run_id")]

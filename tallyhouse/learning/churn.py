@@ -5,42 +5,44 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.learning.logistic import Logistic
 
 # A customer is active with an invoice in the last ACTIVE_DAYS, and has churned with none in the next QUIET_DAYS.
 ACTIVE_DAYS = 365
 QUIET_DAYS = 90
 
-CHURN = Logistic(
-    outcome="churned",
-    features={
-        "silence": "log1p(recency_days)",
-        "frequency": "log1p(frequency)",
-        "recent_frequency": "log1p(recent_frequency)",
-        "orders_missed_at_usual_pace": "log1p(recency_days * frequency / (buying_days + 30))",
-    },
-)
+# Added to the span of a customer's invoices, so that a single day's orders do not pass for a fast pace.
+_PACE_DAMPING_DAYS = 30
+
+CHURN = Logistic("churned", ["log_silence", "log_frequency", "log_recent_frequency", "log_orders_missed"])
 
 
 def activity_at(headers: DataFrame, cutoff: date) -> DataFrame:
     """The customers active at the cutoff, described as of that day. Only `churned` looks beyond it."""
+    age = F.datediff(F.lit(cutoff), "transdate")
+    past_age = F.when(age >= 0, age)
+    usual_pace = F.col("frequency") / (F.col("buying_days") + _PACE_DAMPING_DAYS)
     return (
-        headers.selectExpr("customerid", f"datediff(DATE '{cutoff}', transdate) AS age")
-        .where(f"customerid IS NOT NULL AND age >= -{QUIET_DAYS} AND age < {ACTIVE_DAYS}")
-        .selectExpr("customerid", "if(age >= 0, age, NULL) AS age")
+        headers.where(F.isnotnull("customerid") & age.between(-QUIET_DAYS, ACTIVE_DAYS - 1))
         .groupBy("customerid")
         .agg(
-            *named(
-                recency_days="min(age)",
-                frequency="count(age)",
-                recent_frequency=f"count_if(age < {QUIET_DAYS})",
-                buying_days="max(age) - min(age)",
-                churned="count(age) = count(*)",
-            )
+            F.min(past_age).alias("recency_days"),
+            F.count(past_age).alias("frequency"),
+            F.count_if(past_age < QUIET_DAYS).alias("recent_frequency"),
+            (F.max(past_age) - F.min(past_age)).alias("buying_days"),
+            F.bool_and(age >= 0).alias("churned"),
         )
         .where("frequency > 0")
+        .withColumns(
+            {
+                "log_silence": F.log1p("recency_days"),
+                "log_frequency": F.log1p("frequency"),
+                "log_recent_frequency": F.log1p("recent_frequency"),
+                "log_orders_missed": F.log1p(F.col("recency_days") * usual_pace),
+            }
+        )
     )
 
 

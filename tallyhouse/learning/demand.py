@@ -10,9 +10,9 @@ from __future__ import annotations
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.functions.money import as_total, total, total_or_zero
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
@@ -36,53 +36,56 @@ def forecast_demand(headers: DataFrame, lines: DataFrame, cutoff: date, weeks: i
     (rate, factor), (items, forecasts) = run_together(
         demand.sparkSession, [lambda: _backtest(demand, weeks), lambda: _forecasts_from(demand, 0, weeks)]
     )
-    return items.selectExpr("*", "posexplode(actuals) AS (week, actual)").selectExpr(
+    return items.select("*", F.posexplode("actuals").alias("week", "actual")).select(
         "itemid",
-        f"date_add(DATE '{cutoff}', 7 * week) AS week_start",
+        F.date_add(F.lit(cutoff), 7 * F.col("week")).alias("week_start"),
         "actual",
         "baseline",
-        f"{factor}D * {forecasts[rate]} AS forecast",
+        (forecasts[rate] * factor).alias("forecast"),
     )
 
 
 def _weekly_demand(headers: DataFrame, lines: DataFrame, cutoff: date) -> DataFrame:
     """Base units bought per item and `week`, counted from week 0, which starts at the cutoff."""
-    weeks = headers.where("transdate IS NOT NULL").selectExpr(
-        "invoiceid", f"floor(datediff(transdate, DATE '{cutoff}') / 7) AS week"
+    week = F.floor(F.datediff("transdate", F.lit(cutoff)) / 7)
+    return (
+        lines.where("itemid IS NOT NULL AND quantity > 0")
+        .join(headers.where("transdate IS NOT NULL").select("invoiceid", week.alias("week")), "invoiceid")
+        .groupBy("itemid", "week")
+        .agg(total(F.col("quantity") * F.coalesce("unitratio", F.lit(1))).alias("demand"))
     )
-    bought = lines.where("itemid IS NOT NULL AND quantity > 0").join(weeks, "invoiceid")
-    return bought.groupBy("itemid", "week").agg(*named(demand=total("quantity * coalesce(unitratio, 1)")))
 
 
-def _forecasts_from(demand: DataFrame, origin: int, weeks: int) -> tuple[DataFrame, dict[float, str]]:
-    """The items sold before week `origin`, and for each smoothing rate the expression of their weekly forecast."""
-
-    # Sums are decimal, so that they do not depend on the order in which rows arrive.
-    def summed(condition: str, value: str = "demand") -> str:
-        return f"double({total_or_zero(f'if({condition}, {as_total(value)}, NULL)')})"
-
+def _forecasts_from(weekly: DataFrame, origin: int, weeks: int) -> tuple[DataFrame, dict[float, Column]]:
+    """The items sold before week `origin`, and for each smoothing rate their weekly forecast."""
+    week, demand = F.col("week") - origin, F.col("demand")
     levels = {
-        f"level_{place}": summed(f"week < {origin}", f"demand * pow({1 - rate}, {origin} - 1 - week)")
+        f"level_{place}": _stable_sum(F.when(week < 0, demand * F.pow(1 - rate, -1 - week)))
         for place, rate in enumerate(SMOOTHING_RATES)
     }
-    figures = named(
-        first_week="min(week)",
-        baseline=f"{summed(f'week BETWEEN {origin - weeks} AND {origin - 1}')} / {weeks}",
-        actuals=f"array({', '.join(summed(f'week = {origin + ahead}') for ahead in range(weeks))})",
-        **levels,
+    per_item = weekly.groupBy("itemid").agg(
+        F.min(week).alias("first_week"),
+        (_stable_sum(F.when(week.between(-weeks, -1), demand)) / weeks).alias("baseline"),
+        F.array(*(_stable_sum(F.when(week == ahead, demand)) for ahead in range(weeks))).alias("actuals"),
+        *(level.alias(name) for name, level in levels.items()),
     )
-    items = materialize(demand.groupBy("itemid").agg(*figures).where(f"first_week < {origin}"))
-    volume, *level_totals = items.selectExpr(*(summed("true", column) for column in ["baseline", *levels])).first()
+    items = materialize(per_item.where("first_week < 0"))
+    volume, *level_totals = items.agg(*(_stable_sum(F.col(name)) for name in ["baseline", *levels])).first()
     return items, {
-        rate: f"{level} * {volume / level_total if level_total else 0.0!r}D"
+        rate: F.col(level) * (volume / level_total if level_total else 0.0)
         for rate, level, level_total in zip(SMOOTHING_RATES, levels, level_totals, strict=True)
     }
 
 
-def _backtest(demand: DataFrame, weeks: int) -> tuple[float, float]:
+def _backtest(weekly: DataFrame, weeks: int) -> tuple[float, float]:
     """The smoothing rate and volume factor that best forecast the last `weeks` before the cutoff."""
-    items, forecasts = _forecasts_from(demand, -weeks, weeks)
+    items, forecasts = _forecasts_from(weekly, -weeks, weeks)
     candidates = list(product(SMOOTHING_RATES, VOLUME_FACTORS))
-    misses = (total_or_zero(as_total(f"abs(actual - {factor}D * {forecasts[rate]})")) for rate, factor in candidates)
-    errors = list(items.selectExpr("*", "explode(actuals) AS actual").selectExpr(*misses).first())
+    misses = (_stable_sum(F.abs(forecasts[rate] * factor - F.col("actual"))) for rate, factor in candidates)
+    errors = list(items.withColumn("actual", F.explode("actuals")).agg(*misses).first())
     return candidates[errors.index(min(errors))]
+
+
+def _stable_sum(value: Column) -> Column:
+    """A sum in decimals, so that it does not depend on the order in which rows arrive."""
+    return total_or_zero(as_total(value)).cast("double")

@@ -1,16 +1,17 @@
-"""Logistic regression on features written as SQL, kept in a folder between training and scoring."""
+"""Logistic regression whose model is kept in a folder between training and scoring."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import local_frame
+from tallyhouse.operators.frames import local_frame, union_all
 from tallyhouse.sources.scratch import materialize
 
 _PRIOR_WEIGHT = 0.01
@@ -18,39 +19,30 @@ _PRIOR_WEIGHT = 0.01
 
 @dataclass(frozen=True)
 class Logistic:
-    """The chance that the boolean column `outcome` is true, given `features` that are never null."""
+    """The chance that the boolean column `outcome` is true, given numeric `features` that are never null."""
 
     outcome: str
-    features: Mapping[str, str]
+    features: Sequence[str]
     penalty: float = 0.01
 
     def train(self, examples: DataFrame, model_dir: str) -> None:
         """Fit the model and store it in `model_dir`, which must not exist yet."""
-        weighted = examples.selectExpr(
-            f"{self._feature_array()} AS values", f"double({self.outcome}) AS label", "1D AS weight"
-        )
+        label = F.col(self.outcome).cast("double")
+        weighted = examples.select(*self.features, label.alias("label"), F.lit(1.0).alias("weight"))
         # A faint prior of even odds keeps the fit defined where history shows only one outcome, or none.
-        origin = [0.0] * len(self.features)
         prior = local_frame(
-            examples.sparkSession,
-            [(origin, label, _PRIOR_WEIGHT) for label in (0.0, 1.0)],
-            "values array<double>, label double, weight double",
+            examples.sparkSession, [(0.0, _PRIOR_WEIGHT), (1.0, _PRIOR_WEIGHT)], "label double, weight double"
         )
-        rows = materialize(weighted.unionByName(prior)).withColumn("features", array_to_vector(F.col("values")))
+        rows = materialize(union_all([weighted, prior]).fillna(0))
         estimator = LogisticRegression(
             family="binomial", weightCol="weight", regParam=self.penalty, maxIter=50, tol=1e-5
         )
-        estimator.fit(rows).save(model_dir)
+        estimator.fit(self._assembled(rows)).save(model_dir)
 
     def score(self, rows: DataFrame, model_dir: str, score_as: str) -> DataFrame:
         """Add the chance that the stored model gives each row."""
-        predictions = LogisticRegressionModel.load(model_dir).transform(
-            rows.withColumn("features", self._feature_vector())
-        )
+        predictions = LogisticRegressionModel.load(model_dir).transform(self._assembled(rows))
         return predictions.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(score_as))
 
-    def _feature_array(self) -> str:
-        return f"array({', '.join(f'double({feature})' for feature in self.features.values())})"
-
-    def _feature_vector(self) -> Column:
-        return array_to_vector(F.expr(self._feature_array()))
+    def _assembled(self, rows: DataFrame) -> DataFrame:
+        return VectorAssembler(inputCols=list(self.features), outputCol="features").transform(rows)

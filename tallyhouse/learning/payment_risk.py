@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.learning.logistic import Logistic
 from tallyhouse.operators.joins import lookup
 from tallyhouse.periods import Period
@@ -12,15 +12,11 @@ from tallyhouse.sources.scratch import materialize
 
 _FOLDS = 8
 
-UNPAID = Logistic(
-    outcome="unpaid",
-    features={
-        "customer_record": "ln(customer_share / (1 - customer_share))",
-        "category_record": "ln(category_share / (1 - category_share))",
-        "term": "log1p(greatest(term_days, 0))",
-        "size": "log1p(totalamount)",
-    },
-)
+# How many invoices' worth of weight the wider record has in a category's share, and in a customer's.
+_CATEGORY_PRIOR_INVOICES = 200
+_CUSTOMER_PRIOR_INVOICES = 3
+
+UNPAID = Logistic("unpaid", ["customer_log_odds", "category_log_odds", "log_term", "log_amount"])
 
 
 def risk_scores(headers: DataFrame, customers: DataFrame, due_in: Period, model_dir: str) -> DataFrame:
@@ -29,46 +25,57 @@ def risk_scores(headers: DataFrame, customers: DataFrame, due_in: Period, model_
     The strongest sign is the customer's own record. Where that is short, the record of the customer's
     category fills in, and behind that the overall one.
     """
+    training_fold = F.when(F.col("duedate") < due_in.start, F.pmod(F.hash("invoiceid"), F.lit(_FOLDS)))
     invoices = materialize(
-        headers.where(f"totalamount > 0 AND outstanding IS NOT NULL AND duedate <= DATE '{due_in.end}'")
-        .join(customers.selectExpr("id AS customerid", "lower(trim(categoryname)) AS category"), "customerid", "left")
+        headers.where("totalamount > 0 AND outstanding IS NOT NULL")
+        .where(F.col("duedate") <= due_in.end)
+        .join(customers.selectExpr("id AS customerid", "categoryname"), "customerid", "left")
         .selectExpr(
             "invoiceid",
             "customerid",
-            "category",
-            "totalamount",
-            "datediff(duedate, transdate) AS term_days",
+            "categoryname",
+            "duedate",
+            "log1p(totalamount) AS log_amount",
+            "log1p(greatest(datediff(duedate, transdate), 0)) AS log_term",
             "outstanding > 0 AS unpaid",
-            f"if(duedate < DATE '{due_in.start}', pmod(hash(invoiceid), {_FOLDS}), NULL) AS fold",
         )
+        .withColumn("fold", training_fold)
     )
     training = invoices.where("fold IS NOT NULL")
-    (overall_share,) = training.selectExpr("(count_if(unpaid) + 1) / (count(*) + 2)").first()
-    described = _with_unpaid_share(
-        invoices, training, "category", "category_share", f"{overall_share!r}D", prior_invoices=200
-    )
-    described = _with_unpaid_share(
-        described, training, "customerid", "customer_share", "category_share", prior_invoices=3
-    )
+    seen, missed = training.agg(F.count("*"), F.count_if("unpaid")).first()
+    described = invoices.withColumn("share", F.lit((missed + 1) / (seen + 2)))
+    described = _refine_share(described, training, "categoryname", _CATEGORY_PRIOR_INVOICES, "category_log_odds")
+    described = _refine_share(described, training, "customerid", _CUSTOMER_PRIOR_INVOICES, "customer_log_odds")
 
     UNPAID.train(described.where("fold IS NOT NULL"), model_dir)
     scored = UNPAID.score(described.where("fold IS NULL"), model_dir, "risk_score")
     return scored.select("invoiceid", "customerid", "unpaid", "risk_score")
 
 
-def _with_unpaid_share(
-    invoices: DataFrame, training: DataFrame, key: str, share_as: str, prior: str, prior_invoices: int
-) -> DataFrame:
-    """Add the unpaid share of the training invoices with the same `key`, pulled towards the share `prior`.
+def _refine_share(invoices: DataFrame, training: DataFrame, key: str, prior_invoices: int, odds_as: str) -> DataFrame:
+    """Move each invoice's expected unpaid `share` towards that of the training invoices with the same `key`.
 
     A training invoice's own fold is left out, so that its outcome does not leak into its features.
     """
+    unpaid, share = F.col("unpaid"), F.col("share")
+    in_fold = [F.col("fold") == fold for fold in range(_FOLDS)]
+    records = (
+        training.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("seen"),
+            F.count_if(unpaid).alias("missed"),
+            F.array(*(F.count_if(is_in) for is_in in in_fold)).alias("seen_by_fold"),
+            F.array(*(F.count_if(is_in & unpaid) for is_in in in_fold)).alias("missed_by_fold"),
+        )
+    )
 
-    def per_fold(condition: str) -> str:
-        return f"array({', '.join(f'count_if(fold = {fold} AND {condition})' for fold in range(_FOLDS))})"
+    def in_other_folds(count: str) -> Column:
+        return F.zeroifnull(count) - F.zeroifnull(F.get(f"{count}_by_fold", "fold"))
 
-    counts = named(seen="count(*)", missed="count_if(unpaid)", seen_in=per_fold("true"), missed_in=per_fold("unpaid"))
-    records = training.where(f"{key} IS NOT NULL").groupBy(key).agg(*counts)
-    missed, seen = (f"coalesce({count} - coalesce(get({count}_in, fold), 0), 0)" for count in ("missed", "seen"))
-    share = f"({missed} + {prior_invoices} * {prior}) / ({seen} + {prior_invoices})"
-    return lookup(invoices, records, [key], "left").selectExpr(*invoices.columns, f"{share} AS {share_as}")
+    refined = (in_other_folds("missed") + share * prior_invoices) / (in_other_folds("seen") + prior_invoices)
+    return (
+        lookup(invoices, records, [key], "left")
+        .withColumn("share", refined)
+        .select(*invoices.columns, F.log(share / (1 - share)).alias(odds_as))
+    )

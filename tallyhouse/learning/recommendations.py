@@ -11,8 +11,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.operators.frames import repeat_rows, union_all
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.ordered import number_rows, top_rows
@@ -30,18 +30,18 @@ def learn_rules(contents: DataFrame) -> DataFrame:
     """From distinct (`basket`, `item`) rows: the `confidence` with which buying `source` leads to `itemid`."""
     singles, pairs = frequent_sets(contents, MIN_RULE_BASKETS, max_size=2)
     # Decimal, so that sums of confidences, and with them ties, do not depend on the order of rows.
-    confidence = f"CAST(basket_count / (baskets + {DAMPING_BASKETS}) AS decimal(8,7))"
+    confidence = (F.col("basket_count") / (F.col("baskets") + DAMPING_BASKETS)).cast("decimal(8,7)")
     return (
         pairs.selectExpr("stack(2, item_1, item_2, item_2, item_1) AS (source, itemid)", "basket_count")
         .join(singles.toDF("source", "baskets"), "source")
-        .selectExpr("source", "itemid", f"{confidence} AS confidence")
-        .where(f"confidence >= {MIN_RULE_CONFIDENCE}")
+        .select("source", "itemid", confidence.alias("confidence"))
+        .where(F.col("confidence") >= MIN_RULE_CONFIDENCE)
     )
 
 
 def recommend(headers: DataFrame, lines: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     """For each customer with a purchase before the cutoff, the best `offers` items they had not bought by then."""
-    known = headers.where(f"customerid IS NOT NULL AND transdate < DATE '{cutoff}'").select("invoiceid", "customerid")
+    known = headers.where(F.isnotnull("customerid") & (F.col("transdate") < cutoff)).select("invoiceid", "customerid")
     purchases = materialize(
         lines.where("itemid IS NOT NULL AND quantity > 0")
         .select("invoiceid", "itemid")
@@ -57,28 +57,23 @@ def recommend(headers: DataFrame, lines: DataFrame, cutoff: date, offers: int =
     )
 
     by_rule = bought.withColumnRenamed("itemid", "source").join(rules, "source")
-    shortlists = ranges.selectExpr("customerid", f"items_bought + {offers:d} AS places")
+    shortlists = ranges.select("customerid", (F.col("items_bought") + offers).alias("places"))
     by_popularity = repeat_rows(shortlists, "places", "place").join(popular, "place")
     candidates = (
-        union_all([by_rule, by_popularity, bought.selectExpr("*", "true AS owned")])
+        union_all([by_rule, by_popularity, bought.withColumn("owned", F.lit(True))])
         .groupBy("customerid", "itemid")
-        .agg(*named(evidence="coalesce(sum(confidence), 0)", owned="any(owned)"))
+        .agg(F.zeroifnull(F.sum("confidence")).cast("double").alias("evidence"), F.bool_or("owned").alias("owned"))
         .where("owned IS NULL")
     )
-    score = f"buyers / {ranges.count()} + {RULE_WEIGHT} * double(evidence) / items_bought"
-    scored = (
-        candidates.join(popular, "itemid")
-        .join(ranges, "customerid")
-        .selectExpr("customerid", "itemid", f"{score} AS score")
-    )
-    return top_rows(scored, ["customerid"], "score DESC, itemid", offers, "item_rank").select(
-        "customerid", "item_rank", "itemid", "score"
-    )
+    score = F.col("buyers") / ranges.count() + RULE_WEIGHT * F.col("evidence") / F.col("items_bought")
+    scored = candidates.join(popular, "itemid").join(ranges, "customerid").withColumn("score", score)
+    ranked = top_rows(scored, ["customerid"], [F.desc("score"), "itemid"], offers, "item_rank")
+    return ranked.select("customerid", "item_rank", "itemid", "score")
 
 
 def _ownership(purchases: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Who bought what, each customer's `items_bought`, and each item's `buyers` with its `place` by them."""
     bought = materialize(purchases.select("customerid", "itemid").distinct())
-    ranges = materialize(bought.groupBy("customerid").agg(*named(items_bought="count(*)")))
-    popular = number_rows(bought.groupBy("itemid").agg(*named(buyers="count(*)")), ["-buyers", "itemid"], "place")
-    return bought, ranges, popular
+    ranges = materialize(bought.groupBy("customerid").agg(F.count("*").alias("items_bought")))
+    buyers = bought.groupBy("itemid").agg(F.count("*").alias("buyers"))
+    return bought, ranges, number_rows(buyers, [F.desc("buyers"), "itemid"], "place")

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.reports.customers import buying_habits
 from tallyhouse.sources.scratch import materialize
 
-# Logarithms keep a few very large customers from claiming segments of their own.
-_FEATURES = ", ".join(f"log1p(greatest({habit}, 0))" for habit in ("recency_days", "frequency", "monetary"))
+_HABITS = ("recency_days", "frequency", "monetary")
 
 
 def segment_customers(headers: DataFrame, as_of: date, model_dir: str, segments: int = 5, seed: int = 7) -> DataFrame:
@@ -25,13 +24,12 @@ def segment_customers(headers: DataFrame, as_of: date, model_dir: str, segments:
     """
     habits = materialize(buying_habits(headers, as_of))
     if habits.isEmpty():
-        return habits.selectExpr("*", "0 AS segment")
-    points = habits.withColumn("logs", array_to_vector(F.expr(f"array({_FEATURES})")))
+        return habits.withColumn("segment", F.lit(0))
+    # Logarithms keep a few very large customers from claiming segments of their own.
+    logs = F.array(*(F.log1p(F.greatest(habit, F.lit(0))) for habit in _HABITS))
+    points = habits.withColumn("logs", array_to_vector(logs))
     scaler = StandardScaler(withMean=True, withStd=True, inputCol="logs", outputCol="features")
-    model = (
-        Pipeline(
-            stages=[scaler, KMeans(k=segments, seed=seed, tol=0.005, maxIter=50, predictionCol="segment")]
-        ).fit(points)
-    )
+    clustering = KMeans(k=segments, seed=seed, tol=0.005, maxIter=50, predictionCol="segment")
+    model = Pipeline(stages=[scaler, clustering]).fit(points)
     model.save(model_dir)
     return model.transform(points).select(*habits.columns, "segment")

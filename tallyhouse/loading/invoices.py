@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.dates import NO_MONTH, month_key
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import is_true
+from tallyhouse.functions.dates import NO_MONTH, in_period, month_key
 from tallyhouse.operators.frames import distinct_values, union_all
 from tallyhouse.operators.joins import having_keys
 from tallyhouse.periods import Period
@@ -20,12 +24,22 @@ class LoadRefused(Exception):
     """A batch may not be loaded. Nothing has been written."""
 
 
+class Invoices(NamedTuple):
+    headers: DataFrame
+    lines: DataFrame
+
+    def in_months(self, months: Collection[int]) -> Invoices:
+        """The stored rows that are filed under the given months."""
+        is_wanted = F.col(MONTH).isin(*months)
+        return Invoices(self.headers.where(is_wanted), self.lines.where(is_wanted))
+
+
 class InvoiceStore:
     """Headers and lines, both filed by the month of the header's date.
 
     Undated headers, their lines and lines without a header share the partition `NO_MONTH`. A change
     rewrites only the months that it touches and returns them. It reaches both tables or neither: lines are
-    published first, and opening the store completes a change that was stopped half way.
+    published first, and every use of the store begins by settling a change that was stopped half way.
     """
 
     def __init__(self, warehouse: Dataset):
@@ -34,118 +48,140 @@ class InvoiceStore:
         self._lines = warehouse.stored(INVOICE_DETAIL)
         self._rewrite = Rewrite(warehouse, INVOICE_DETAIL, INVOICE)
         self._header_rewrite = Rewrite(warehouse, INVOICE)
+
+    def recover(self) -> None:
+        """Settle a change that was stopped half way, so that headers and lines agree again."""
         self._rewrite.finish()
         self._header_rewrite.finish()
 
+    def read(self) -> Invoices:
+        """All stored rows, each with its month."""
+        self.recover()
+        return Invoices(self._headers.read(), self._lines.read())
+
+    def read_period(self, period: Period) -> Invoices:
+        """The headers dated in the period, and their lines. Other months are not read."""
+        stored = self.read()
+        headers = _dated_in(stored.headers, period)
+        lines = stored.lines.where(_in_months_of(period)).join(headers, "invoiceid", "left_semi")
+        return Invoices(headers.drop(MONTH), lines.select(*INVOICE_DETAIL.columns))
+
     def fill(self, headers: DataFrame, lines: DataFrame) -> None:
         """Replace both tables whole by rows from elsewhere."""
+        self.recover()
         filed = _filed(headers)
         filed_lines = lines.join(filed.select("invoiceid", MONTH), "invoiceid", "left").fillna(NO_MONTH, MONTH)
         run_together(self._spark, [lambda: self._lines.overwrite(filed_lines), lambda: self._headers.overwrite(filed)])
 
-    def read_period(self, period: Period) -> tuple[DataFrame, DataFrame]:
-        """The headers dated in the period, and their lines. Other months are not read."""
-        headers = self._dated_in(period).drop(MONTH)
-        lines = self._lines.read().where(_in_months_of(period)).drop(MONTH)
-        return headers, lines.join(headers, "invoiceid", "left_semi").selectExpr(*INVOICE_DETAIL.columns)
-
     def replace_window(self, window: Period, headers: DataFrame, lines: DataFrame) -> list[int]:
         """Let a batch take the place of the invoices dated in the window.
 
         An invoice of the batch also replaces its stored version outside the window, so a redated one is
         not kept twice. Raises `LoadRefused` if a line's key belongs to a stored line that would stay.
         """
+        stored, batch = self.read(), Invoices(headers, lines)
         with scratch_scope(self._spark):
             touched, same_keys = run_together(
                 self._spark,
                 [
-                    lambda: self._touched(headers, lines, replace=True, window=window),
-                    lambda: having_keys(self._lines.read(), lines, INVOICE_DETAIL.key),
+                    lambda: _touched(stored, batch, replace=True, window=window),
+                    lambda: having_keys(stored.lines, lines, INVOICE_DETAIL.key),
                 ],
             )
             staying = same_keys.join(touched.where("dropped"), "invoiceid", "left_anti")
             clashes, months = run_together(self._spark, [staying.count, lambda: _months_of(touched)])
             if clashes:
                 raise LoadRefused(f"{INVOICE_DETAIL.entity}: {clashes} keys belong to stored lines that would stay")
-            return self._apply(touched, months, headers, lines)
+            return self._apply(stored, batch, touched, months)
 
     def upsert(self, headers: DataFrame, lines: DataFrame) -> list[int]:
         """Let each incoming invoice replace the stored header and all stored lines with its id."""
-        with scratch_scope(self._spark):
-            touched = self._touched(headers, lines, replace=True)
-            return self._apply(touched, _months_of(touched), headers, lines)
+        return self._add(Invoices(headers, lines), replace=True)
 
     def append(self, headers: DataFrame, lines: DataFrame) -> list[int]:
         """Add rows whose keys are not stored. Stored lines that now have a header move to its month."""
-        with scratch_scope(self._spark):
-            touched = self._touched(headers, lines, replace=False)
-            return self._apply(touched, _months_of(touched), headers, lines)
+        return self._add(Invoices(headers, lines), replace=False)
 
     def purge(self, period: Period) -> list[int]:
         """Delete the headers dated in the period together with their lines."""
-        purged = self._dated_in(period)
+        stored = self.read()
+        purged = _dated_in(stored.headers, period)
         months = distinct_values(purged, MONTH)
-        lines = self._lines.read(months).join(purged, "invoiceid", "left_anti")
-        headers = self._headers.read(months).where(f"NOT {period.contains('transdate')}")
-        self._rewrite.apply(lines, headers, partitions=months)
+        headers, lines = stored.in_months(months)
+        self._rewrite.apply(
+            lines.join(purged, "invoiceid", "left_anti"),
+            headers.where(~in_period("transdate", period)),
+            partitions=months,
+        )
         return months
 
-    def update_headers(self, headers: DataFrame) -> None:
-        """Store new values for all headers. Their ids and dates must be the stored ones, so no line moves."""
-        self._header_rewrite.apply(_filed(headers))
+    def update_headers(self, update: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Store the headers that `update` makes of the stored headers and lines. It must keep ids and dates."""
+        self._header_rewrite.apply(_filed(update(*self.read())))
 
-    def _dated_in(self, period: Period) -> DataFrame:
-        return self._headers.read().where(f"{_in_months_of(period)} AND {period.contains('transdate')}")
-
-    def _touched(self, headers: DataFrame, lines: DataFrame, replace: bool, window: Period | None = None) -> DataFrame:
-        """One row per invoice id that a change concerns.
-
-        `dropped` tells whether its stored rows go, `old_month` where they lie, and `new_month` where its
-        rows lie afterwards. Each month is null if there are no such rows.
-        """
-        incoming = union_all(
-            [
-                _filed(headers).selectExpr("invoiceid", f"{MONTH} AS header_month", f"{replace} AS dropped"),
-                lines.select("invoiceid"),
-            ]
-        )
-        stored = union_all(
-            rows.select("invoiceid", MONTH) for rows in (self._headers.read(), self._lines.read([NO_MONTH]))
-        )
-        mentions = [incoming.selectExpr("*", "true AS incoming"), having_keys(stored, incoming, INVOICE.key)]
-        if window:
-            mentions.append(self._dated_in(window).selectExpr("invoiceid", MONTH, "true AS dropped"))
-        month_of_kept_header = f"if(any(dropped), NULL, max({MONTH}))"
-        plan = named(
-            dropped="coalesce(any(dropped), false)",
-            old_month=f"max({MONTH})",
-            new_month=f"if(any(incoming), coalesce(max(header_month), {month_of_kept_header}, {NO_MONTH}), NULL)",
-        )
-        return materialize(union_all(mentions).groupBy("invoiceid").agg(*plan))
+    def _add(self, batch: Invoices, replace: bool) -> list[int]:
+        stored = self.read()
+        with scratch_scope(self._spark):
+            touched = _touched(stored, batch, replace)
+            return self._apply(stored, batch, touched, _months_of(touched))
 
-    def _apply(self, touched: DataFrame, months: list[int], headers: DataFrame, lines: DataFrame) -> list[int]:
-        kept_headers = self._headers.read(months).join(touched.where("dropped"), "invoiceid", "left_anti")
+    def _apply(self, stored: Invoices, batch: Invoices, touched: DataFrame, months: list[int]) -> list[int]:
+        headers, lines = stored.in_months(months)
+        kept_headers = headers.join(touched.where("dropped"), "invoiceid", "left_anti")
         kept_lines = (
-            self._lines.read(months)
-            .join(touched, "invoiceid", "left")
+            lines.join(touched, "invoiceid", "left")
             .where("dropped IS NOT true")
-            .selectExpr(*INVOICE_DETAIL.columns, f"coalesce(new_month, {MONTH}) AS {MONTH}")
+            .withColumn(MONTH, F.coalesce("new_month", MONTH))
+            .drop("dropped", "old_month", "new_month")
         )
-        new_lines = lines.join(touched, "invoiceid").selectExpr(*INVOICE_DETAIL.columns, f"new_month AS {MONTH}")
+        new_lines = batch.lines.join(touched.select("invoiceid", F.col("new_month").alias(MONTH)), "invoiceid")
         self._rewrite.apply(
-            kept_lines.unionByName(new_lines), kept_headers.unionByName(_filed(headers)), partitions=months
+            kept_lines.unionByName(new_lines.to(kept_lines.schema)),
+            kept_headers.unionByName(_filed(batch.headers).to(kept_headers.schema)),
+            partitions=months,
         )
         return months
 
 
+def _touched(stored: Invoices, batch: Invoices, replace: bool, window: Period | None = None) -> DataFrame:
+    """One row per invoice id that a change concerns.
+
+    `dropped` tells whether its stored rows go, `old_month` where they lie, and `new_month` where its
+    rows lie afterwards. Each month is null if there are no such rows.
+    """
+    new_headers = batch.headers.select("invoiceid", month_key("transdate").alias("header_month"))
+    incoming = union_all([new_headers.withColumn("dropped", F.lit(replace)), batch.lines.select("invoiceid")])
+    # Lines lie in their header's month, so only those that may lack a header need looking at.
+    places = union_all(rows.select("invoiceid", MONTH) for rows in (stored.headers, stored.in_months([NO_MONTH]).lines))
+    mentions = [incoming.withColumn("incoming", F.lit(True)), having_keys(places, incoming, INVOICE.key)]
+    if window:
+        in_window = _dated_in(stored.headers, window).select("invoiceid", MONTH)
+        mentions.append(in_window.withColumn("dropped", F.lit(True)))
+
+    dropped = is_true(F.bool_or("dropped"))
+    new_month = F.coalesce(F.max("header_month"), F.when(~dropped, F.max(MONTH)), F.lit(NO_MONTH))
+    return materialize(
+        union_all(mentions)
+        .groupBy("invoiceid")
+        .agg(
+            dropped.alias("dropped"),
+            F.max(MONTH).alias("old_month"),
+            F.when(F.bool_or("incoming"), new_month).alias("new_month"),
+        )
+    )
+
+
+def _dated_in(headers: DataFrame, period: Period) -> DataFrame:
+    return headers.where(_in_months_of(period) & in_period("transdate", period))
+
+
 def _filed(headers: DataFrame) -> DataFrame:
-    return headers.selectExpr(*INVOICE.columns, f"{month_key('transdate')} AS {MONTH}")
+    return headers.withColumn(MONTH, month_key("transdate"))
 
 
 def _months_of(touched: DataFrame) -> list[int]:
-    return distinct_values(touched, "explode(array(old_month, new_month))")
+    return distinct_values(touched, "old_month", "new_month")
 
 
-def _in_months_of(period: Period) -> str:
-    first, last = (month_key(f"DATE '{day}'") for day in (period.start, period.end))
-    return f"{MONTH} BETWEEN {first} AND {last}"
+def _in_months_of(period: Period) -> Column:
+    return F.col(MONTH).between(month_key(F.lit(period.start)), month_key(F.lit(period.end)))

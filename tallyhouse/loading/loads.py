@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.columns import in_range
 from tallyhouse.ingest import documents
 from tallyhouse.ingest.batches import Batches
 from tallyhouse.ingest.runs import Run
 from tallyhouse.loading.invoices import InvoiceStore, LoadRefused
-from tallyhouse.operators.frames import persisted
-from tallyhouse.operators.joins import having_keys
+from tallyhouse.operators.frames import persisted, row_counts
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.scratch import materialize
@@ -62,29 +62,32 @@ def replace_invoices(warehouse: Dataset, batches: Batches, run: Run) -> Outcome:
         return _refused(run, str(refusal))
 
 
+def count_stored_keys(warehouse: Dataset, batches: Batches, run: Run) -> dict[RawTable, int]:
+    """For each of the run's batches, how many of its keys are stored already."""
+
+    def colliding(table: RawTable) -> DataFrame:
+        check = batches.check(run, table)
+        in_span = warehouse.read(table).where(in_range(table.key, check.min_key, check.max_key))
+        return in_span.join(batches.batch(run, table), table.key, "left_semi")
+
+    return row_counts({table: colliding(table) for table in batches.rows})
+
+
 def append_batches(
-    warehouse: Dataset, batches: Batches, run: Run, tables: Sequence[RawTable]
-) -> tuple[Outcome, dict[RawTable, int]]:
+    warehouse: Dataset, batches: Batches, run: Run, tables: Sequence[RawTable], stored_keys: Mapping[RawTable, int]
+) -> Outcome:
     """Append the run's batch to one master, or to both invoice tables, if it is valid and its keys are new.
 
-    Also returns, for each table, how many of the batch's keys were stored already.
+    `stored_keys` is the result of `count_stored_keys`.
     """
-    store = InvoiceStore(warehouse) if tuple(tables) == INVOICE_TABLES else None
-    incoming = {table: batches.batch(run, table) for table in tables}
-
-    def count_stored(table: RawTable) -> int:
-        return having_keys(warehouse.read(table), incoming[table], table.key).count()
-
-    counts = run_together(warehouse.spark, [partial(count_stored, table) for table in tables])
-    stored_keys = dict(zip(tables, counts, strict=True))
-    clashes = "; ".join(f"{table.entity}: {count} keys are stored" for table, count in stored_keys.items() if count)
-    if objection := batches.objection(run, *tables) or clashes:
-        return _refused(run, objection), stored_keys
-    if store:
-        return Outcome(months=store.append(*incoming.values())), stored_keys
-    for table, rows in incoming.items():
-        warehouse.stored(table).append(rows)
-    return Outcome(), stored_keys
+    clashes = (f"{table.entity}: {stored_keys[table]} keys are stored" for table in tables if stored_keys[table])
+    if objection := batches.objection(run, *tables) or "; ".join(clashes):
+        return _refused(run, objection)
+    if tuple(tables) == INVOICE_TABLES:
+        return Outcome(months=InvoiceStore(warehouse).append(*(batches.batch(run, table) for table in tables)))
+    for table in tables:
+        warehouse.stored(table).append(batches.batch(run, table))
+    return Outcome()
 
 
 def upsert_documents(warehouse: Dataset, responses: DataFrame) -> DataFrame:
@@ -93,8 +96,9 @@ def upsert_documents(warehouse: Dataset, responses: DataFrame) -> DataFrame:
     This catches edits to old invoices without reloading their windows. Nothing is validated, and a row's
     `extractedat` is the time of its fetch.
     """
-    stamp = ["fetched_at AS extractedat"]
-    with persisted(documents.latest_documents(documents.parse_responses(responses))) as latest:
+    stamp = ["extractedat"]
+    parsed = documents.parse_responses(responses).withColumnRenamed("fetched_at", "extractedat")
+    with persisted(documents.latest_documents(parsed)) as latest:
         headers, lines = run_together(
             warehouse.spark,
             [

@@ -1,14 +1,16 @@
-"""Planning reloads: which intervals cover an invoice, and what reloading one would change."""
+"""Planning reloads: which intervals cover an invoice, and what loading a batch would change."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_tag, week_start
+from tallyhouse.functions.dates import day_tag, in_period, week_start
 from tallyhouse.ingest.batches import Batches
-from tallyhouse.sources.tables import INVOICE, INVOICE_TABLES
+from tallyhouse.sources.tables import INVOICE, INVOICE_TABLES, RawTable
 
-_WATCHED = "struct(customerid, status, totalamount, outstanding)"
+# An invoice counts as edited if one of these differs.
+_WATCHED = ("customerid", "status", "totalamount", "outstanding")
 
 
 def weekly_intervals(headers: DataFrame) -> DataFrame:
@@ -16,15 +18,13 @@ def weekly_intervals(headers: DataFrame) -> DataFrame:
 
     Intervals run from Sunday to Sunday with both ends included, so a Sunday's invoice is in two.
     """
-    sundays = f"array_distinct(array({week_start('transdate')}, {week_start('date_sub(transdate, 1)')}))"
+    sundays = F.array_distinct(F.array(week_start("transdate"), week_start(F.date_sub("transdate", 1))))
+    batch_name = F.concat_ws("_", F.lit(INVOICE.entity), day_tag("interval_start"), day_tag("interval_end"))
     return (
         headers.where("transdate IS NOT NULL")
-        .selectExpr("invoiceid", "transdate", f"explode({sundays}) AS interval_start")
-        .selectExpr("invoiceid", "interval_start", "date_add(interval_start, 7) AS interval_end", "transdate")
-        .selectExpr(
-            "*",
-            f"concat_ws('_', '{INVOICE.entity}', {day_tag('interval_start')}, {day_tag('interval_end')}) AS batch_name",
-        )
+        .withColumn("interval_start", F.explode(sundays))
+        .withColumn("interval_end", F.date_add("interval_start", 7))
+        .select("invoiceid", "interval_start", "interval_end", "transdate", batch_name.alias("batch_name"))
     )
 
 
@@ -35,22 +35,48 @@ def header_changes(stored: DataFrame, batches: Batches) -> DataFrame:
     its date differs, and `edited` if its customer, status, total or open amount does.
     """
     runs = batches.valid_runs(*INVOICE_TABLES)
-    new = batches.as_given(runs, INVOICE).selectExpr(
-        "run_id", "invoiceid", "transdate AS new_date", "totalamount AS new_total", f"{_WATCHED} AS new"
+    compared = ["invoiceid", "transdate", "totalamount", F.struct(*_WATCHED)]
+    old = stored.select(*compared).toDF("invoiceid", "old_date", "old_total", "old")
+    new = batches.as_given(runs, INVOICE).select("run_id", *compared)
+    new = new.toDF("run_id", "invoiceid", "new_date", "new_total", "new")
+
+    change = (
+        F.when(F.isnull("old"), "late")
+        .when(~F.equal_null("old_date", "new_date"), "redated")
+        .when(~F.equal_null("old", "new"), "edited")
+    )
+    changed = new.join(old, "invoiceid", "left").withColumn("change", change).where("change IS NOT NULL")
+
+    covering_runs = F.array(*(F.when(in_period("old_date", run.interval), run.run_id) for run in runs))
+    deleted = (
+        old.withColumn("run_id", F.explode(covering_runs.cast("array<bigint>")))
+        .where("run_id IS NOT NULL")
+        .join(new, ["run_id", "invoiceid"], "left_anti")
+        .withColumn("change", F.lit("deleted"))
+    )
+    return changed.unionByName(deleted, allowMissingColumns=True).select(
+        "run_id", "invoiceid", "change", "old_date", "new_date", "old_total", "new_total"
     )
-    old = stored.selectExpr("invoiceid", "transdate AS old_date", "totalamount AS old_total", f"{_WATCHED} AS old")
 
-    change = """
-        CASE WHEN old IS NULL THEN 'late'
-             WHEN NOT old_date <=> new_date THEN 'redated'
-             WHEN NOT old <=> new THEN 'edited' END"""
-    changed = new.join(old, "invoiceid", "left").selectExpr("*", f"{change} AS change").where("change IS NOT NULL")
 
-    covering = ", ".join(f"if({run.interval.contains('old_date')}, {run.run_id:d}, NULL)" for run in runs)
-    in_any_window = " OR ".join(run.interval.contains("old_date") for run in runs) or "false"
-    expected = old.where(in_any_window).selectExpr("*", f"explode(CAST(array({covering}) AS array<bigint>)) AS run_id")
-    deleted = expected.where("run_id IS NOT NULL").join(new, ["run_id", "invoiceid"], "left_anti")
+def snapshot_changes(stored: DataFrame, snapshot: DataFrame, table: RawTable) -> DataFrame:
+    """The master rows that a full refresh from `snapshot` would have `added`, `removed` or `edited`.
 
-    return changed.unionByName(deleted.selectExpr("*", "'deleted' AS change"), allowMissingColumns=True).selectExpr(
-        "run_id", "invoiceid", "change", "old_date", "new_date", "old_total", "new_total"
+    An edited row names its `changed_columns`. A new extraction time alone is no change.
+    """
+    compared = [column for column in table.columns if column not in (table.key, "extractedat")]
+    old = stored.select(table.key, F.struct(*compared).alias("old"))
+    new = snapshot.select(table.key, F.struct(*compared).alias("new"))
+    differing = F.concat_ws(",", *(F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in compared))
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("edited")
+    return (
+        old.join(new, table.key, "full")
+        .where(~F.equal_null("old", "new"))
+        .select(
+            F.lit(table.entity).alias("entity"),
+            table.key,
+            F.coalesce("new.name", "old.name").alias("name"),
+            change.alias("change"),
+            F.when(change == "edited", differing).alias("changed_columns"),
+        )
     )

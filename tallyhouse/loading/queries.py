@@ -6,10 +6,13 @@ from collections.abc import Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.billing.totals import with_line_summary
+from tallyhouse.functions.columns import is_true
 from tallyhouse.ingest.batches import Batches
 from tallyhouse.ingest.landing import manual_batches
+from tallyhouse.ingest.responses import master_snapshots
 from tallyhouse.loading import loads, preview
 from tallyhouse.loading.invoices import InvoiceStore
 from tallyhouse.loading.warehouse import working_copy
@@ -36,12 +39,12 @@ def load_masters(spark: SparkSession, data_dir: str) -> DataFrame:
     for run in batches.runs:
         loads.refresh_masters(warehouse, batches, run)
     rows = union_all(
-        warehouse.read(table).selectExpr(
-            f"'{table.entity}' AS entity", "id", "name", "extractedat", *_SPOT_CHECKS.get(table, ())
-        )
+        warehouse.read(table)
+        .selectExpr("id", "name", "extractedat", *_SPOT_CHECKS.get(table, ()))
+        .withColumn("entity", F.lit(table.entity))
         for table in tables.MASTER_TABLES
     )
-    return rows.selectExpr("entity", "id", "name", "code", "amount", "extractedat")
+    return rows.select("entity", "id", "name", "code", "amount", "extractedat")
 
 
 def load_invoice_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,19 +52,13 @@ def load_invoice_window(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, batches = _copy_and_batches(spark, data_dir, tables.INVOICE_TABLES)
     for run in batches.runs:
         loads.replace_invoices(warehouse, batches, run)
-    headers = warehouse.read(tables.INVOICE).selectExpr(
-        "invoiceid", "transdate", "printedtime", "totalamount", "extractedat"
-    )
-    lines = warehouse.read(tables.INVOICE_DETAIL).selectExpr("invoiceid", "detailid", "quantity", "salesamount")
+    of_header = ["transdate", "printedtime", "totalamount", "extractedat"]
+    headers = warehouse.read(tables.INVOICE).select("invoiceid", *of_header)
+    lines = warehouse.read(tables.INVOICE_DETAIL).select("invoiceid", "detailid", "quantity", "salesamount")
     # Two one-sided joins instead of a full one, which could not split an invoice with very many lines.
     empty_invoices = lookup(headers, lines.select("invoiceid").distinct(), ["invoiceid"], "left_anti")
-    return union_all([lines.join(headers, "invoiceid", "left"), empty_invoices]).selectExpr(
-        "invoiceid",
-        "detailid",
-        "extractedat IS NOT NULL AS has_header",
-        *headers.columns[1:],
-        "quantity",
-        "salesamount",
+    return union_all([lines.join(headers, "invoiceid", "left"), empty_invoices]).select(
+        "invoiceid", "detailid", F.isnotnull("extractedat").alias("has_header"), *of_header, "quantity", "salesamount"
     )
 
 
@@ -70,16 +67,15 @@ def upsert_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = working_copy(data, tables.INVOICE_TABLES)
     merged = loads.upsert_documents(warehouse, data.read(tables.INVOICE_DOCS))
-    actions = merged.join(data.read(tables.INVOICE), "invoiceid", "left").selectExpr(
-        "invoiceid", "if(extractedat IS NULL, 'inserted', 'updated') AS action"
-    )
-    headers = warehouse.read(tables.INVOICE).join(actions, "invoiceid", "left")
-    return with_line_summary(
-        headers.selectExpr(
-            "invoiceid", "coalesce(action, 'kept') AS action", "transdate", "status", "totalamount", "outstanding"
-        ),
-        warehouse.read(tables.INVOICE_DETAIL),
+    action = F.when(F.isnull("extractedat"), "inserted").otherwise("updated")
+    actions = merged.join(data.read(tables.INVOICE), "invoiceid", "left").select("invoiceid", action.alias("action"))
+    headers = (
+        warehouse.read(tables.INVOICE)
+        .join(actions, "invoiceid", "left")
+        .select("invoiceid", "action", "transdate", "status", "totalamount", "outstanding")
+        .fillna({"action": "kept"})
     )
+    return with_line_summary(headers, warehouse.read(tables.INVOICE_DETAIL))
 
 
 def scan_date_range(
@@ -99,9 +95,9 @@ def cascade_delete(
     warehouse = working_copy(Dataset(spark, data_dir), tables.INVOICE_TABLES)
     InvoiceStore(warehouse).purge(period)
     return union_all(
-        warehouse.read(table).selectExpr(
-            f"'{table.entity}' AS entity", f"{table.key} AS row_id", "invoiceid", f"{amount} AS amount"
-        )
+        warehouse.read(table)
+        .select(F.lit(table.entity), table.key, "invoiceid", amount)
+        .toDF("entity", "row_id", "invoiceid", "amount")
         for table, amount in ((tables.INVOICE, "totalamount"), (tables.INVOICE_DETAIL, "salesamount"))
     )
 
@@ -112,6 +108,18 @@ def window_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview.header_changes(data.read(tables.INVOICE), manual_batches(data, tables.INVOICE_TABLES))
 
 
+def master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the rows that refreshing each master from its newest valid snapshot would add, remove or edit."""
+    data = Dataset(spark, data_dir)
+    batches = master_snapshots(data, *tables.MASTER_TABLES)
+
+    def changes(table: tables.RawTable) -> DataFrame:
+        stored, runs = data.read(table), batches.valid_runs(table)
+        return preview.snapshot_changes(stored, batches.batch(runs[-1], table) if runs else stored, table)
+
+    return union_all(changes(table) for table in tables.MASTER_TABLES)
+
+
 def assign_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each invoice with the weekly load intervals that cover it, to know which weeks to rerun."""
     return preview.weekly_intervals(Dataset(spark, data_dir).read(tables.INVOICE))
@@ -126,10 +134,10 @@ def write_database(
     `database`, a throwaway embedded one is used, which works in local mode only.
     """
     headers = Dataset(spark, data_dir).read(tables.INVOICE)
-    is_recent = f"(transdate >= DATE '{parse_day(append_from)}') IS true"
+    is_recent = is_true(F.col("transdate") >= parse_day(append_from))
     with nullcontext(database) if database else embedded_database(spark) as target:
         for _ in range(2):
-            target.replace(tables.INVOICE, headers.where(f"NOT ({is_recent})"))
+            target.replace(tables.INVOICE, headers.where(~is_recent))
         target.append(tables.INVOICE, headers.where(is_recent))
         return materialize(target.read(spark, tables.INVOICE))
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.dates import iso_week
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.marts.staging import stage
@@ -14,78 +16,86 @@ from tallyhouse.periods import CALENDAR, Period
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import BRANCH, CUSTOMER, ITEM, WAREHOUSE, Table
 
-# The masters are snapshots, so each row is the current and only version. `marts.history` keeps earlier ones.
-_ALWAYS_CURRENT = {"effective_date": "extracted_at", "end_date": "CAST(NULL AS date)", "is_current": "true"}
-
 
 def branch_dimension(branches: DataFrame) -> DataFrame:
     return _project(branches, DIM_BRANCH, id=surrogate_key("branch_id"), branch_nk="branch_id", branch_name="name")
 
 
 def warehouse_dimension(warehouses: DataFrame) -> DataFrame:
-    """Warehouses with their flags as labels. A null flag reads as false."""
+    """Warehouses with their flags as labels."""
     return _project(
         warehouses,
         DIM_WAREHOUSE,
         id=surrogate_key("warehouse_id"),
         warehouse_nk="warehouse_id",
-        warehouse_type="if(scrap_warehouse, 'Scrap Warehouse', 'Regular Warehouse')",
-        warehouse_status="if(suspended, 'Suspended', 'Active')",
+        warehouse_type=_label("scrap_warehouse", "Scrap Warehouse", "Regular Warehouse"),
+        warehouse_status=_label("suspended", "Suspended", "Active"),
     )
 
 
 def customer_dimension(customers: DataFrame) -> DataFrame:
     """Customers at their billing address. The two limit columns say whether a limit applies, not its size."""
     return _project(
-        customers,
+        as_current_versions(customers, "extracted_at"),
         DIM_CUSTOMER,
         id=surrogate_key("customer_id"),
         customer_nk="customer_id",
-        **{column: f"bill_{column}" for column in ("city", "province", "country", "zip_code")},
-        **_ALWAYS_CURRENT,
+        city="bill_city",
+        province="bill_province",
+        country="bill_country",
+        zip_code="bill_zip_code",
     )
 
 
 def item_dimension(items: DataFrame) -> DataFrame:
     """Items with prices, ledger accounts and a label that says whether value-added tax (PPN) applies."""
     return _project(
-        items,
+        as_current_versions(items, "extracted_at"),
         DIM_ITEM,
         id=surrogate_key("item_id"),
         item_nk="item_id",
-        ppn_status="if(use_ppn, 'PPN Applied', 'No PPN')",
-        **_ALWAYS_CURRENT,
+        ppn_status=_label("use_ppn", "PPN Applied", "No PPN"),
+    )
+
+
+def as_current_versions(rows: DataFrame, since: str) -> DataFrame:
+    """Add the validity columns of rows that are the current and only version. `marts.history` keeps more."""
+    return rows.withColumns(
+        {"effective_date": F.col(since), "end_date": F.lit(None).cast("date"), "is_current": F.lit(True)}
     )
 
 
 def date_spine(spark: SparkSession, period: Period) -> DataFrame:
     """One row per `date_day` of the period."""
-    return spark.range(period.days).selectExpr(f"date_add(DATE '{period.start}', CAST(id AS int)) AS date_day")
+    days = spark.range(period.days, numPartitions=1)
+    return days.select(F.date_add(F.lit(period.start), F.col("id").cast("int")).alias("date_day"))
 
 
 def date_dimension(days: DataFrame) -> DataFrame:
     """Calendar attributes for each `date_day`. Sunday is day 0; weeks are ISO weeks, years calendar years."""
+    day, next_day = F.col("date_day"), F.date_add("date_day", 1)
+    is_weekend = F.dayofweek(day).isin(1, 7)
     boundaries = {}
     for unit in ("month", "quarter", "year"):
-        boundaries[f"is_{unit}_start"] = f"date_day = trunc(date_day, '{unit}')"
-        boundaries[f"is_{unit}_end"] = f"date_day + 1 = trunc(date_day + 1, '{unit}')"
+        boundaries[f"is_{unit}_start"] = day == F.trunc(day, unit)
+        boundaries[f"is_{unit}_end"] = next_day == F.trunc(next_day, unit)
     return _project(
         days,
         DIM_DATE,
-        id=surrogate_key("date_day"),
-        day_of_week="dayofweek(date_day) - 1",
-        day_of_week_name="date_format(date_day, 'EEEE')",
-        day_of_month="day(date_day)",
-        day_of_year="dayofyear(date_day)",
-        week_of_year="weekofyear(date_day)",
-        iso_week_of_year=iso_week("date_day"),
-        month="month(date_day)",
-        month_name="date_format(date_day, 'MMMM')",
-        month_name_short="date_format(date_day, 'MMM')",
-        quarter="quarter(date_day)",
-        year="year(date_day)",
-        is_weekend="weekday(date_day) >= 5",
-        is_weekday="weekday(date_day) < 5",
+        id=surrogate_key(day),
+        day_of_week=F.dayofweek(day) - 1,
+        day_of_week_name=F.date_format(day, "EEEE"),
+        day_of_month=F.dayofmonth(day),
+        day_of_year=F.dayofyear(day),
+        week_of_year=F.weekofyear(day),
+        iso_week_of_year=iso_week(day),
+        month=F.month(day),
+        month_name=F.date_format(day, "MMMM"),
+        month_name_short=F.monthname(day),
+        quarter=F.quarter(day),
+        year=F.year(day),
+        is_weekend=is_weekend,
+        is_weekday=~is_weekend,
         **boundaries,
     )
 
@@ -112,6 +122,11 @@ def derive_dimensions(
     return derived
 
 
-def _project(rows: DataFrame, table: Table, **derived: str) -> DataFrame:
+def _label(flag: str, if_true: str, otherwise: str) -> Column:
+    """One of two labels for a flag. A null flag takes the second."""
+    return F.when(F.col(flag), if_true).otherwise(otherwise)
+
+
+def _project(rows: DataFrame, table: Table, **derived: ColumnOrName) -> DataFrame:
     """The table's columns: computed where `derived` names them, otherwise copied."""
-    return rows.selectExpr(*(f"{derived.get(column, column)} AS {column}" for column in table.columns))
+    return rows.select(*(derived.get(column, column) for column in table.columns)).toDF(*table.columns)

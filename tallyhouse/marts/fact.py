@@ -65,34 +65,41 @@ def sales_fact(
     A key is null if its dimension has no current row for it, or is not among `dimensions`; a report that
     needs only some dimensions need not pay for the others. Amounts stay in the invoice's currency.
     """
-    headers = stage(headers.selectExpr(*HEADER_COLUMNS), INVOICE)
-    lines = stage(lines.selectExpr(*LINE_COLUMNS), INVOICE_DETAIL)
+    headers = stage(headers.select(*HEADER_COLUMNS), INVOICE)
+    lines = stage(lines.select(*LINE_COLUMNS), INVOICE_DETAIL)
     # Customers and items may be too many to broadcast. The customer is looked up once per header, the item
-    # next, and the small dimensions last, so that their wide keys travel through no shuffle.
+    # next, and the small dimensions last, so that their wide keys travel through none of these shuffles.
     rows = lines.join(_with_key(headers, "customer_id", dimensions), "invoice_id")
     for key in ("item_id", "branch_id", "warehouse_id", "inv_date_id", "due_date_id", "ship_date_id"):
         rows = _with_key(rows, key, dimensions)
 
-    now = f"TIMESTAMP '{(built_at or datetime.now(UTC)).astimezone(UTC).isoformat()}'"
-    return rows.selectExpr(
-        f"{surrogate_key('detail_id')} AS id",
-        "detail_id AS detail_nk",
-        *(f"_{key} AS {key}" for key in FACT_KEYS),
+    now = F.lit(built_at or datetime.now(UTC))
+    return rows.select(
+        surrogate_key("detail_id").alias("id"),
+        F.col("detail_id").alias("detail_nk"),
+        *(F.col(f"_{key}").alias(key) for key in FACT_KEYS),
         *FACT_MEASURES,
-        f"{now} AS created_at",
-        f"{now} AS updated_at",
-        f"{month_key('trans_date')} AS {MONTH}",
+        now.alias("created_at"),
+        now.alias("updated_at"),
+        month_key("trans_date").alias(MONTH),
     )
 
 
+def join_dimension(rows: DataFrame, dimension: Table, members: DataFrame, on: str) -> DataFrame:
+    """Add columns of a dimension's `members`, or nulls where it has no row.
+
+    The calendar has one row per day and is always broadcast. Others are if Spark measures them as small.
+    """
+    return rows.join(F.broadcast(members) if dimension is DIM_DATE else members, on, "left")
+
+
 def _with_key(rows: DataFrame, key: str, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """Add the surrogate key `key`, under that name with a leading underscore."""
     link = LINKS[key]
     members = dimensions.get(link.dimension)
     if members is None:
-        return rows.selectExpr("*", f"CAST(NULL AS string) AS _{key}")
+        return rows.withColumn(f"_{key}", F.lit(None).cast("string"))
     if "is_current" in link.dimension.columns:
         members = members.where("is_current")
-    keys = members.selectExpr(f"{link.natural_key} AS {link.source}", f"id AS _{key}")
-    # The calendar has one row per day. Other dimensions are broadcast only if Spark measures them as small.
-    return rows.join(F.broadcast(keys) if link.dimension is DIM_DATE else keys, link.source, "left")
+    keys = members.select(link.natural_key, "id").toDF(link.source, f"_{key}")
+    return join_dimension(rows, link.dimension, keys, link.source)

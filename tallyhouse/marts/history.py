@@ -2,36 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.ingest import documents
 from tallyhouse.ingest.batches import Batches
+from tallyhouse.ingest.responses import master_snapshots
+from tallyhouse.ingest.runs import Run
+from tallyhouse.marts.dimensions import as_current_versions
 from tallyhouse.marts.tables import CUSTOMER_HISTORY
 from tallyhouse.operators.frames import local_frame, union_all
 from tallyhouse.operators.joins import as_of_join
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.rewrite import Rewrite
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import CUSTOMER, ITEM
 
-# A change in any of these raw customer columns starts a new version.
-_TRACKED = {"customer_name": "name", "category_name": "categoryname", "city": "billcity", "term_name": "termname"}
-_AS_VERSION = [
-    "id AS customer_nk",
-    *(f"{raw} AS {name}" for name, raw in _TRACKED.items()),
-    "extractedat AS effective_date",
-]
+# A change in any of these raw customer columns starts a new version. The history has them under these names.
+_TRACKED = {"name": "customer_name", "categoryname": "category_name", "billcity": "city", "termname": "term_name"}
+_AS_VERSION = {"id": "customer_nk", **_TRACKED}
+
+
+def update_customer_history(extracts: Dataset, warehouse: Dataset) -> None:
+    """Bring the history up to the newest snapshot. The first time, it starts from the stored customers."""
+    Rewrite(warehouse, CUSTOMER_HISTORY).finish()
+    if not warehouse.stored(CUSTOMER_HISTORY).is_written():
+        start_customer_history(warehouse, warehouse.read(CUSTOMER))
+    merged_run = _last_merged_run(warehouse.read(CUSTOMER_HISTORY))
+    with scratch_scope(warehouse.spark):
+        merge_customer_snapshots(warehouse, master_snapshots(extracts, CUSTOMER, after_run=merged_run))
 
 
 def start_customer_history(marts: Dataset, customers: DataFrame) -> None:
     """Begin the history with one current version of each raw customer."""
-    first = [
-        "1 AS version",
-        "CAST(NULL AS date) AS end_date",
-        "true AS is_current",
-        "CAST(NULL AS bigint) AS merged_run",
-    ]
-    marts.stored(CUSTOMER_HISTORY).overwrite(customers.selectExpr(*_AS_VERSION, *first))
+    versions = as_current_versions(customers.withColumnsRenamed(_AS_VERSION), "extractedat")
+    first = {"version": F.lit(1), "merged_run": F.lit(None).cast("bigint")}
+    marts.stored(CUSTOMER_HISTORY).overwrite(versions.withColumns(first))
 
 
 def merge_customer_snapshots(marts: Dataset, batches: Batches) -> None:
@@ -43,38 +51,17 @@ def merge_customer_snapshots(marts: Dataset, batches: Batches) -> None:
     rewrite = Rewrite(marts, CUSTOMER_HISTORY)
     rewrite.finish()
     history = marts.read(CUSTOMER_HISTORY)
-    (merged_run,) = history.selectExpr("max(merged_run)").first()
+    merged_run = _last_merged_run(history)
     runs = [run for run in batches.valid_runs(CUSTOMER) if merged_run is None or run.run_id > merged_run]
     if not runs:
         return
 
-    # Step 0 is the stored state. A valid snapshot has each customer once, so the windows below stay short.
-    steps = local_frame(
-        marts.spark,
-        [(run.run_id, step, run.extracted_at.date()) for step, run in enumerate(runs, start=1)],
-        "run_id bigint, step int, day date",
-    )
-    snapshots = batches.as_given(runs, CUSTOMER).join(steps, "run_id").selectExpr(*_AS_VERSION, "step")
-    sightings = union_all(
-        [snapshots, history.where("is_current").selectExpr("customer_nk", *_TRACKED, "effective_date", "0 AS step")]
-    )
-
-    # Within an unbroken stretch, the step and the count of equal sightings rise together.
-    alike = f"PARTITION BY customer_nk, {', '.join(_TRACKED)} ORDER BY step"
-    stretches = (
-        sightings.selectExpr("*", f"step - row_number() OVER ({alike}) AS stretch")
-        .groupBy("customer_nk", *_TRACKED, "stretch")
-        .agg(*named(effective_date="min_by(effective_date, step)", step="max(step) + 1"))
-        .join(steps.selectExpr("step", "day AS end_date"), "step", "left")
-        .selectExpr("*", "end_date IS NULL AS is_current", f"{runs[-1].run_id:d}L AS merged_run")
-    )
-    in_order = "row_number() OVER (PARTITION BY customer_nk ORDER BY step NULLS FIRST, version)"
-    versions = union_all([history.where("NOT is_current"), stretches])
-    rewrite.apply(
-        versions.selectExpr(
-            *(f"{in_order if name == 'version' else name} AS {name}" for name in CUSTOMER_HISTORY.columns)
-        )
-    )
+    stretches = _unchanged_stretches(history.where("is_current"), batches.as_given(runs, CUSTOMER), runs)
+    still_open = {"is_current": F.isnull("end_date"), "merged_run": F.lit(runs[-1].run_id)}
+    versions = union_all([history.where("NOT is_current"), stretches.withColumns(still_open)])
+    # Versions that were closed before have no step, and so come first.
+    in_order = Window.partitionBy("customer_nk").orderBy("step", "version")
+    rewrite.apply(versions.withColumn("version", F.row_number().over(in_order)))
 
 
 def price_observations(items: DataFrame, batches: Batches) -> DataFrame:
@@ -88,11 +75,40 @@ def at_list_price(responses: DataFrame, observations: DataFrame) -> DataFrame:
     latest = documents.latest_documents(documents.parse_responses(responses))
     lines = documents.flatten_lines(documents.with_invoice_date(latest), ["position", "transdate"])
     priced = as_of_join(
-        lines.selectExpr("invoiceid", "position", "itemid", "transdate", "unitprice"),
+        lines.select("invoiceid", "position", "itemid", "transdate", "unitprice"),
         observations,
         key="itemid",
-        at="transdate",
-        valid_from="CAST(observed_at AS date)",
-        order=["observed_at", "run_id NULLS FIRST"],
+        at=F.col("transdate"),
+        valid_from=F.to_date("observed_at"),
+        order=["observed_at", F.asc_nulls_first("run_id")],
     )
     return priced.drop("run_id")
+
+
+def _unchanged_stretches(current: DataFrame, snapshots: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Each stretch of snapshots that show a customer alike, with the `step` and the `end_date` that follow it.
+
+    Step 0 is the stored state. A valid snapshot has each customer once, so the windows stay short.
+    """
+    steps = local_frame(
+        current.sparkSession,
+        [(run.run_id, step, run.extracted_at.date()) for step, run in enumerate(runs, start=1)],
+        "run_id bigint, step int, day date",
+    )
+    seen = snapshots.join(steps, "run_id").withColumnsRenamed({**_AS_VERSION, "extractedat": "effective_date"})
+    version = list(_AS_VERSION.values())
+    sightings = union_all(
+        rows.select(*version, "effective_date", "step") for rows in (current.withColumn("step", F.lit(0)), seen)
+    )
+    # Within an unbroken stretch, the step and the count of equal sightings rise together.
+    stretch = F.col("step") - F.row_number().over(Window.partitionBy(*version).orderBy("step"))
+    return (
+        sightings.withColumn("stretch", stretch)
+        .groupBy(*version, "stretch")
+        .agg(F.min_by("effective_date", "step").alias("effective_date"), (F.max("step") + 1).alias("step"))
+        .join(steps.selectExpr("step", "day AS end_date"), "step", "left")
+    )
+
+
+def _last_merged_run(history: DataFrame) -> int | None:
+    return history.agg(F.max("merged_run")).first()[0]

@@ -14,18 +14,17 @@ def register_warehouse(warehouse: Dataset, database: str) -> None:
 
     No data is copied. Run it after each load, so that the catalog learns of new months.
     """
+    if not (database.isascii() and database.isidentifier()):
+        raise ValueError(f"not a plain database name: {database!r}")
     spark = warehouse.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table in (*RAW_TABLES, *DIMENSIONS, FACT_SALES):
-        stored = warehouse.stored(table)
-        name = f"{database}.{table.name}"
+        stored, name = warehouse.stored(table), f"{database}.{table.name}"
         layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({stored.schema}) USING parquet {layout} LOCATION :path",
-            {"name": name, "path": qualified(spark, stored.path)},
-        )
+        statement = f"CREATE TABLE IF NOT EXISTS {name} ({stored.schema}) USING parquet {layout} LOCATION :path"
+        spark.sql(statement, {"path": qualified(spark, stored.path)})
         if table.partition:
-            spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+            spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         spark.catalog.refreshTable(name)
     for table in RAW_TABLES:
         columns = ", ".join(f"{field.name} AS {field.staged_name}" for field in table.fields)

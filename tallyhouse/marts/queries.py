@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.audit.profile import column_profile
-from tallyhouse.ingest.batches import Batches
 from tallyhouse.ingest.landing import manual_batches
-from tallyhouse.ingest.responses import SavedResponses
-from tallyhouse.ingest.runs import BACKFILL, MANUAL, WEEKLY, list_runs
+from tallyhouse.ingest.responses import master_snapshots
+from tallyhouse.ingest.runs import MANUAL, list_runs
 from tallyhouse.loading.loads import replace_invoices
 from tallyhouse.loading.warehouse import import_tables
 from tallyhouse.marts import history, star
@@ -65,8 +64,8 @@ def build_marts(
         "item_id": ["item_name", "ppn_status"],
         "warehouse_id": ["warehouse_name", "warehouse_status"],
     }
-    names = [expression.split()[-1] for expressions in attributes.values() for expression in expressions]
-    return built.with_attributes(attributes).selectExpr("detail_nk", *names, "quantity", "sales_amount")
+    names = [star.attribute_name(column) for columns in attributes.values() for column in columns]
+    return built.with_attributes(attributes).select("detail_nk", *names, "quantity", "sales_amount")
 
 
 def fact_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,20 +90,16 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     marts = Dataset.in_scratch(spark, "marts")
     history.start_customer_history(marts, data.read(tables.CUSTOMER))
-    history.merge_customer_snapshots(marts, _snapshots(data, tables.CUSTOMER))
+    history.merge_customer_snapshots(marts, master_snapshots(data, tables.CUSTOMER))
     return marts.read(CUSTOMER_HISTORY).drop("merged_run")
 
 
 def lines_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each fetched invoice line the list price that was known on its invoice date."""
     data = Dataset(spark, data_dir)
-    observations = history.price_observations(data.read(tables.ITEM), _snapshots(data, tables.ITEM))
+    observations = history.price_observations(data.read(tables.ITEM), master_snapshots(data, tables.ITEM))
     return history.at_list_price(data.read(tables.INVOICE_DOCS), observations)
 
 
 def _written_dimension(spark: SparkSession, data_dir: str, dimension: tables.Table) -> DataFrame:
     return star.write_dimensions(Dataset(spark, data_dir), Dataset.in_scratch(spark, "marts"), [dimension])[dimension]
-
-
-def _snapshots(data: Dataset, master: tables.RawTable) -> Batches:
-    return SavedResponses(data, list_runs(data.read(tables.EXTRACT_RUNS), BACKFILL, WEEKLY), [master]).batches()

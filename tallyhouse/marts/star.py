@@ -8,13 +8,14 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.money import total
+from tallyhouse.functions.columns import all_equal
+from tallyhouse.functions.money import sums_of, total
 from tallyhouse.marts.dimensions import derive_dimensions
-from tallyhouse.marts.fact import LINKS, sales_fact
+from tallyhouse.marts.fact import LINKS, join_dimension, sales_fact
 from tallyhouse.marts.staging import publish_views
-from tallyhouse.marts.tables import DIMENSIONS, FACT_KEYS, FACT_MEASURES, FACT_SALES
+from tallyhouse.marts.tables import DIM_DATE, DIMENSIONS, FACT_KEYS, FACT_MEASURES, FACT_SALES
 from tallyhouse.operators.frames import distinct_values
 from tallyhouse.periods import CALENDAR, Period
 from tallyhouse.session import run_together
@@ -25,6 +26,8 @@ from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, MONTH, Table
 
 DATE_ROLES = {"invoice": "inv_date_id", "due": "due_date_id", "ship": "ship_date_id"}
 
+_SUMMED = ("quantity", "gross_amount", "sales_amount")
+
 
 @dataclass(frozen=True)
 class Star:
@@ -45,13 +48,8 @@ class Star:
         return cls(sales_fact(raw.read(INVOICE), raw.read(INVOICE_DETAIL), members), members)
 
     def with_attributes(self, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
-        """The fact with, for each given key, some expressions over the dimension row that it points to."""
-        rows = self.fact
-        for key, expressions in attributes.items():
-            rows = rows.join(
-                self.dimensions[LINKS[key].dimension].selectExpr(f"id AS {key}", *expressions), key, "left"
-            )
-        return rows
+        """The fact with, for each given key, some columns of the dimension row that it points to."""
+        return self._described(self.fact, attributes)
 
     def sales_by(self, attributes: Sequence[str], date_role: str = "invoice") -> DataFrame:
         """Line count, quantity and amounts for each combination of dimension attributes.
@@ -59,10 +57,36 @@ class Star:
         Attributes are written like `date.year` or `customer.city AS customer_city`. `date_role` chooses the
         invoice, due or ship date. Lines without a dimension row count under nulls, so totals always agree.
         """
-        names = [attribute.replace(".", " ").split()[-1] for attribute in attributes]
-        sums = {measure: total(measure) for measure in ("quantity", "gross_amount", "sales_amount")}
-        rows = self.with_attributes(attributes_by_key(attributes, date_role))
-        return rows.groupBy(*names).agg(*named(line_count="count(*)", **sums))
+        by_key = attributes_by_key(attributes, date_role)
+        of_date = by_key.pop(DATE_ROLES[date_role], [])
+        # Lines are summed per key first, so a dimension that is too large to broadcast meets only the sums.
+        partial_sums = (
+            self._described(self.fact, {DATE_ROLES[date_role]: of_date})
+            .groupBy(*map(attribute_name, of_date), *by_key)
+            .agg(F.count("*").alias("line_count"), *(total(measure).alias(measure) for measure in _SUMMED))
+        )
+        described = self._described(partial_sums, by_key)
+        return described.groupBy(*map(attribute_name, attributes)).agg(*sums_of("line_count", *_SUMMED))
+
+    def daily_sales(self, date_role: str = "invoice") -> DataFrame:
+        """The whole date dimension with the figures of `sales_by` for each day, which are 0 on idle days."""
+        calendar = self.dimensions[DIM_DATE]
+        return calendar.join(self.sales_by(["date.date_day"], date_role), "date_day", "left").select(
+            *calendar.columns, *(F.zeroifnull(name).alias(name) for name in ("line_count", *_SUMMED))
+        )
+
+    def _described(self, rows: DataFrame, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
+        for key, columns in attributes.items():
+            if columns:
+                dimension = LINKS[key].dimension
+                members = self.dimensions[dimension].withColumnRenamed("id", key).selectExpr(key, *columns)
+                rows = join_dimension(rows, dimension, members, key)
+        return rows
+
+
+def attribute_name(attribute: str) -> str:
+    """The name of the column that an attribute gives, such as `year` for `date.year`."""
+    return attribute.replace(".", " ").split()[-1]
 
 
 def attributes_by_key(attributes: Sequence[str], date_role: str) -> dict[str, list[str]]:
@@ -121,31 +145,37 @@ def refresh_fact(
     rewrite.finish()
     headers, lines = (warehouse.stored(table).read(months) for table in (INVOICE, INVOICE_DETAIL))
     dimensions = {dimension: warehouse.read(dimension) for dimension in DIMENSIONS}
-    new = sales_fact(headers, lines, dimensions, built_at).selectExpr("detail_nk", "struct(*) AS new")
-    old = warehouse.stored(FACT_SALES).read(months).selectExpr("detail_nk", "struct(*) AS old")
-
-    same_content = " AND ".join(f"old.{column} <=> new.{column}" for column in (*FACT_KEYS, *FACT_MEASURES))
-    change = f"""
-        CASE WHEN old IS NULL THEN 'inserted'
-             WHEN new IS NULL THEN 'deleted'
-             WHEN NOT ({same_content}) THEN 'updated' END"""
-    merged = materialize(
-        old.join(new, "detail_nk", "full")
-        .selectExpr("*", f"{change} AS change")
-        .selectExpr(
+    new = sales_fact(headers, lines, dimensions, built_at)
+    merged = materialize(_merge_facts(warehouse.stored(FACT_SALES).read(months), new))
+
+    # A date outside the calendar has no key, so a row can move to another month without changing.
+    differing = merged.where(F.isnotnull("change") | (F.col("old_month") != F.col(MONTH)))
+    stale_months = distinct_values(differing, "old_month", MONTH)
+    content = merged.where(F.col(MONTH).isin(stale_months)).select(*FACT_SALES.columns, MONTH)
+    rewrite.apply(content, partitions=stale_months)
+    return merged.where("change IS NOT NULL").select(
+        "detail_nk", "change", "old_sales_amount", F.col("sales_amount").alias("new_sales_amount")
+    )
+
+
+def _merge_facts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per line in either fact, with its new content and its `change`, if any."""
+    content = (*FACT_KEYS, *FACT_MEASURES)
+    change = (
+        F.when(F.isnull("old.id"), "inserted")
+        .when(F.isnull("new.id"), "deleted")
+        .when(~all_equal((f"old.{column}", f"new.{column}") for column in content), "updated")
+    )
+    return (
+        old.alias("old")
+        .join(new.alias("new"), "detail_nk", "full")
+        .select(
             "detail_nk",
-            "change",
-            *(f"new.{column}" for column in ("id", *FACT_KEYS, *FACT_MEASURES, MONTH)),
-            "coalesce(old.created_at, new.created_at) AS created_at",
-            "if(change IS NULL, old.updated_at, new.updated_at) AS updated_at",
-            "old.sales_amount AS old_sales_amount",
-            f"old.{MONTH} AS old_month",
+            change.alias("change"),
+            *(f"new.{column}" for column in ("id", *content, MONTH)),
+            F.coalesce("old.created_at", "new.created_at").alias("created_at"),
+            F.when(change.isNull(), F.col("old.updated_at")).otherwise(F.col("new.updated_at")).alias("updated_at"),
+            F.col("old.sales_amount").alias("old_sales_amount"),
+            F.col(f"old.{MONTH}").alias("old_month"),
         )
     )
-    differing = merged.where(f"change IS NOT NULL OR old_month <> {MONTH}")
-    stale_months = distinct_values(differing, f"explode(array(old_month, {MONTH}))")
-    content = merged.where(merged[MONTH].isin(stale_months)).selectExpr(*FACT_SALES.columns, MONTH)
-    rewrite.apply(content, partitions=stale_months)
-    return merged.where("change IS NOT NULL").selectExpr(
-        "detail_nk", "change", "old_sales_amount", "sales_amount AS new_sales_amount"
-    )

@@ -5,16 +5,11 @@ from __future__ import annotations
 from tallyhouse.functions.money import AMOUNT_TYPE
 from tallyhouse.sources.tables import MONTH, Table
 
-
-def _typed(sql_type: str, *columns: str) -> dict[str, str]:
-    return dict.fromkeys(columns, sql_type)
-
-
-_LOCATION = _typed("string", "city", "province", "country", "zip_code")
+_LOCATION = {"city": "string", "province": "string", "country": "string", "zip_code": "string"}
 _VALIDITY = {"effective_date": "timestamp_ntz", "end_date": "date", "is_current": "boolean"}
 
 DIM_BRANCH = Table(
-    "dim_branch", {"id": "string", "branch_nk": "bigint", **_typed("string", "branch_name", "street"), **_LOCATION}
+    "dim_branch", {"id": "string", "branch_nk": "bigint", "branch_name": "string", "street": "string", **_LOCATION}
 )
 
 DIM_WAREHOUSE = Table(
@@ -24,7 +19,9 @@ DIM_WAREHOUSE = Table(
         "warehouse_nk": "bigint",
         "warehouse_name": "string",
         **_LOCATION,
-        **_typed("string", "pic", "warehouse_type", "warehouse_status"),
+        "pic": "string",
+        "warehouse_type": "string",
+        "warehouse_status": "string",
     },
 )
 
@@ -33,12 +30,19 @@ DIM_CUSTOMER = Table(
     {
         "id": "string",
         "customer_nk": "bigint",
-        **_typed(
-            "string", "customer_name", "customer_no", "category_name", "npwp_no", "pkp_no", "email", "mobile_phone"
-        ),
+        "customer_name": "string",
+        "customer_no": "string",
+        "category_name": "string",
+        "npwp_no": "string",
+        "pkp_no": "string",
+        "email": "string",
+        "mobile_phone": "string",
         **_LOCATION,
-        **_typed("boolean", "customer_limit_amount", "customer_limit_age", "default_inc_tax"),
-        **_typed("string", "term_name", "currency_code"),
+        "customer_limit_amount": "boolean",
+        "customer_limit_age": "boolean",
+        "default_inc_tax": "boolean",
+        "term_name": "string",
+        "currency_code": "string",
         **_VALIDITY,
     },
 )
@@ -48,9 +52,16 @@ DIM_ITEM = Table(
     {
         "id": "string",
         "item_nk": "bigint",
-        **_typed("string", "item_number", "item_name", "item_type", "item_category_name", "unit_name"),
-        **_typed(AMOUNT_TYPE, "unit_price", "vendor_price"),
-        **_typed("string", "ppn_status", "sales_gl_account_no", "cogs_gl_account_no"),
+        "item_number": "string",
+        "item_name": "string",
+        "item_type": "string",
+        "item_category_name": "string",
+        "unit_name": "string",
+        "unit_price": AMOUNT_TYPE,
+        "vendor_price": AMOUNT_TYPE,
+        "ppn_status": "string",
+        "sales_gl_account_no": "string",
+        "cogs_gl_account_no": "string",
         **_VALIDITY,
     },
 )
@@ -62,11 +73,23 @@ DIM_DATE = Table(
         "date_day": "date",
         "day_of_week": "int",
         "day_of_week_name": "string",
-        **_typed("int", "day_of_month", "day_of_year", "week_of_year", "iso_week_of_year", "month"),
-        **_typed("string", "month_name", "month_name_short"),
-        **_typed("int", "quarter", "year"),
-        **_typed("boolean", "is_weekend", "is_weekday", "is_month_start", "is_month_end"),
-        **_typed("boolean", "is_quarter_start", "is_quarter_end", "is_year_start", "is_year_end"),
+        "day_of_month": "int",
+        "day_of_year": "int",
+        "week_of_year": "int",
+        "iso_week_of_year": "int",
+        "month": "int",
+        "month_name": "string",
+        "month_name_short": "string",
+        "quarter": "int",
+        "year": "int",
+        "is_weekend": "boolean",
+        "is_weekday": "boolean",
+        "is_month_start": "boolean",
+        "is_month_end": "boolean",
+        "is_quarter_start": "boolean",
+        "is_quarter_end": "boolean",
+        "is_year_start": "boolean",
+        "is_year_end": "boolean",
     },
 )
 
@@ -80,9 +103,10 @@ FACT_SALES = Table(
     {
         "id": "string",
         "detail_nk": "bigint",
-        **_typed("string", *FACT_KEYS),
-        **_typed(AMOUNT_TYPE, *FACT_MEASURES),
-        **_typed("timestamp", "created_at", "updated_at"),
+        **dict.fromkeys(FACT_KEYS, "string"),
+        **dict.fromkeys(FACT_MEASURES, AMOUNT_TYPE),
+        "created_at": "timestamp",
+        "updated_at": "timestamp",
     },
     partition=MONTH,
     key="detail_nk",
@@ -94,7 +118,10 @@ CUSTOMER_HISTORY = Table(
     {
         "customer_nk": "bigint",
         "version": "int",
-        **_typed("string", "customer_name", "category_name", "city", "term_name"),
+        "customer_name": "string",
+        "category_name": "string",
+        "city": "string",
+        "term_name": "string",
         **_VALIDITY,
         "merged_run": "bigint",
     },

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,16 +31,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def distinct_values(rows: DataFrame, expression: str) -> list[Any]:
-    """The sorted non-null values of an expression known to have few, such as months or run ids."""
-    values = rows.selectExpr(f"{expression} AS value").distinct().collect()
-    return sorted(row.value for row in values if row.value is not None)
+def distinct_values(rows: DataFrame, *columns: str) -> list[Any]:
+    """The sorted non-null values in columns that are known to have few, such as months or run ids."""
+    values = rows.select(F.explode(F.array(*columns))).distinct().collect()
+    return sorted(value for (value,) in values if value is not None)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small file scan out to all cores ahead of costly work per row. A large one is left as it is."""
+def row_counts[K](frames: Mapping[K, DataFrame]) -> dict[K, int]:
+    """The number of rows in each frame, counted by one query."""
+    tagged = union_all(rows.select(F.lit(place).alias("place")) for place, rows in enumerate(frames.values()))
+    counts = dict(tagged.groupBy("place").count().collect())
+    return {name: counts.get(place, 0) for place, name in enumerate(frames)}
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a small file scan out by `key` ahead of costly work per row. A large one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores * _SPLITS_PER_CORE else scan
+    return scan.hint("rebalance", key) if scan.rdd.getNumPartitions() < cores * _SPLITS_PER_CORE else scan
 
 
 @contextmanager
@@ -51,9 +59,9 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that later filters use its value instead of each evaluating it again."""
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def repeat_rows(rows: DataFrame, count: str, number_as: str) -> DataFrame:
@@ -61,10 +69,11 @@ def repeat_rows(rows: DataFrame, count: str, number_as: str) -> DataFrame:
 
     A null count or one below 1 gives no rows. A large count is cut into blocks that different tasks expand.
     """
-    few = rows.where(f"{count} BETWEEN 1 AND {_COPIES_PER_BLOCK}").selectExpr("*", "1 AS _first")
-    many = rows.where(f"{count} > {_COPIES_PER_BLOCK}").selectExpr(
-        "*", f"explode(sequence(1, {count}, {_COPIES_PER_BLOCK})) AS _first"
+    copies, first = F.col(count), F.col("_first")
+    few = rows.where(copies.between(1, _COPIES_PER_BLOCK)).withColumn("_first", F.lit(1))
+    many = rows.where(copies > _COPIES_PER_BLOCK).withColumn(
+        "_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BLOCK)))
     )
     blocks = few.unionByName(many.repartition(rows.sparkSession.sparkContext.defaultParallelism))
-    last = f"_first + least({count} - _first, {_COPIES_PER_BLOCK - 1})"
-    return blocks.selectExpr("*", f"explode(sequence(_first, {last})) AS {number_as}").drop("_first")
+    last = first + F.least(copies - first, F.lit(_COPIES_PER_BLOCK - 1))
+    return blocks.withColumn(number_as, F.explode(F.sequence(first, last))).drop("_first")

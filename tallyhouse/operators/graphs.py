@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -15,13 +15,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Each pass doubles the known distances: a longer shortest path is one of exactly the current reach,
     followed by a known one. Loops add no shorter paths, so they end the search by themselves.
     """
-    paths = materialize(edges.selectExpr("source", "target", "1 AS distance").dropna().distinct())
+    paths = materialize(edges.select("source", "target").dropna().distinct().withColumn("distance", F.lit(1)))
     reach = 1
-    while not (longest := paths.where(f"distance = {reach}")).isEmpty():
-        onward = paths.withColumnRenamed("source", "via")
-        extended = longest.selectExpr("source", "target AS via").join(onward, "via")
-        found = paths.unionByName(extended.selectExpr("source", "target", f"distance + {reach} AS distance"))
-        paths = materialize(found.groupBy("source", "target").agg(*named(distance="min(distance)")))
+    while not (longest := paths.where(F.col("distance") == reach)).isEmpty():
+        extended = (
+            longest.selectExpr("source", "target AS via")
+            .join(paths.withColumnRenamed("source", "via"), "via")
+            .select("source", "target", (F.col("distance") + reach).alias("distance"))
+        )
+        found = paths.unionByName(extended)
+        paths = materialize(found.groupBy("source", "target").agg(F.min("distance").alias("distance")))
         reach *= 2
     return paths
 
@@ -33,23 +36,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     et al., "Connected Components in MapReduce and Beyond" (2014). It never adds to the number of edges, and
     a node's neighbours are only aggregated and joined, never gathered.
     """
-    ends = ", ".join(links.columns)
-    edges = materialize(
-        links.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low").where("high > low").distinct()
-    )
+    downward = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    edges = materialize(downward.where("high > low").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges.selectExpr("high AS node", "low AS component")
+    return edges.toDF("node", "component")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(*named(lowest="min(low)"))
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its lowest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return lookup(edges, lowest, ["low"], "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -60,6 +61,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other edge."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points_down)")
-    nodes = ends.groupBy("node").agg(*named(unsettled="any(points_down) AND count(*) > 1"))
-    return nodes.where("unsettled").isEmpty()
+    ends = edges.unpivot([], ["high", "low"], "end", "node")
+    unsettled = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

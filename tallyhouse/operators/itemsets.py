@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named, one_of
 from tallyhouse.operators.frames import local_frame
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
@@ -28,50 +27,52 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> list[
     `contents` has distinct whole-number (`basket`, `item`) rows and is read several times. The frame for
     size k has the ascending items `item_1` to `item_k` and their `basket_count`.
     """
-    counts = contents.groupBy(F.expr("item AS item_1")).agg(*named(basket_count="count(*)"))
-    levels = [materialize(counts.where(f"basket_count >= {min_baskets:d}"))]
-    common = contents.withColumnRenamed("item", "item_1").join(levels[0], "item_1", "left_semi")
-    occurrences = _hold_out_largest(common, min(min_baskets - 1, _MASK_BITS))
+    contents = contents.withColumnRenamed("item", "item_1")
+    is_frequent = F.col("basket_count") >= min_baskets
+    levels = [materialize(contents.groupBy("item_1").agg(F.count("*").alias("basket_count")).where(is_frequent))]
+    occurrences = _hold_out_largest(contents.join(levels[0], "item_1", "left_semi"), min(min_baskets - 1, _MASK_BITS))
 
+    basket_count = (F.count("*") + F.bit_count(F.max("held_out"))).alias("basket_count")
     for size in range(2, max_size + 1):
         items = [f"item_{place}" for place in range(1, size + 1)]
         candidates = _extend(materialize(occurrences), items)
         if size > 2:
             candidates = candidates.join(levels[-1].toDF(*items[1:], "basket_count"), items[1:], "left_semi")
-        counts = candidates.groupBy(*items).agg(*named(basket_count="count(*) + bit_count(max(held_out))"))
-        levels.append(materialize(counts.where(f"basket_count >= {min_baskets:d}")))
+        levels.append(materialize(candidates.groupBy(*items).agg(basket_count).where(is_frequent)))
         occurrences = candidates.join(levels[-1], items, "left_semi")
     return levels
 
 
 def _hold_out_largest(contents: DataFrame, count: int) -> DataFrame:
     """The contents of all but the `count` largest baskets, with each item's mask and each basket's stripes."""
-    sizes = materialize(contents.groupBy("basket").agg(*named(size="count(*)")).where("size > 1"))
-    largest = [row.basket for row in sizes.orderBy(F.desc("size"), "basket").limit(count).collect()]
-    bits = local_frame(
-        contents.sparkSession,
-        [(basket, 1 << place) for place, basket in enumerate(largest)],
-        "basket bigint, bit bigint",
+    sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1"))
+    largest = [row.basket for row in sizes.orderBy(F.desc("size"), "basket").take(count)]
+    bits = [(basket, 1 << place) for place, basket in enumerate(largest)]
+    masks = (
+        contents.join(F.broadcast(local_frame(contents.sparkSession, bits, "basket bigint, bit bigint")), "basket")
+        .groupBy("item_1")
+        .agg(F.bit_or("bit").alias("mask"))
     )
-    masks = contents.join(F.broadcast(bits), "basket").groupBy("item_1").agg(*named(mask="bit_or(bit)"))
-    remaining = contents.join(sizes.where(f"NOT {one_of('basket', largest)}"), "basket")
-    return lookup(remaining, masks, ["item_1"], "left").selectExpr(
-        "basket", "item_1", "coalesce(mask, 0) AS held_out", f"CAST(ceil(size / {_ITEMS_PER_STRIPE}) AS int) AS stripes"
+    remaining = contents.join(sizes.where(~F.col("basket").isin(largest)), "basket")
+    return lookup(remaining, masks, ["item_1"], "left").select(
+        "basket",
+        "item_1",
+        F.zeroifnull("mask").alias("held_out"),
+        F.ceil(F.col("size") / _ITEMS_PER_STRIPE).cast("int").alias("stripes"),
     )
 
 
 def _extend(occurrences: DataFrame, items: list[str]) -> DataFrame:
     """Combine frequent sets of one basket that differ only in their last item into sets with `items` columns."""
     *shared, last, added = items
-    keys = ["basket", *shared, "stripe"]
-    shorter = occurrences.selectExpr("*", "explode(sequence(0, stripes - 1)) AS stripe")
-    partners = occurrences.selectExpr(
+    shorter = occurrences.withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
+    partners = occurrences.select(
         "basket",
         *shared,
-        f"pmod(hash({last}), stripes) AS stripe",
-        f"{last} AS {added}",
-        "held_out AS partner_held_out",
+        F.pmod(F.hash(last), "stripes").alias("stripe"),
+        F.col(last).alias(added),
+        F.col("held_out").alias("partner_held_out"),
     )
     # The join gives out far more than it takes in, so it is shuffled even when one side could be broadcast.
-    combined = shorter.join(partners.hint("merge"), keys).where(f"{last} < {added}")
-    return combined.selectExpr("basket", *items, "held_out & partner_held_out AS held_out", "stripes")
+    combined = shorter.join(partners.hint("merge"), ["basket", *shared, "stripe"]).where(F.col(last) < F.col(added))
+    return combined.select("basket", *items, F.expr("held_out & partner_held_out").alias("held_out"), "stripes")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName, all_equal, in_range
+
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a `summary` that was grouped by the same keys. Null keys match each other.
@@ -16,8 +18,7 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     is shuffled anew and the split can happen.
     """
     renamed = {key: f"_other_{key}" for key in keys}
-    same_keys = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return rows.join(summary.withColumnsRenamed(renamed), F.expr(same_keys), how).drop(*renamed.values())
+    return rows.join(summary.withColumnsRenamed(renamed), all_equal(renamed.items()), how).drop(*renamed.values())
 
 
 def within_key_span(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -25,8 +26,8 @@ def within_key_span(stored: DataFrame, incoming: DataFrame, key: str) -> DataFra
 
     Ids rise over time, so with this filter Parquet statistics skip most of a long history unread.
     """
-    low, high = incoming.selectExpr(f"min({key})", f"max({key})").first()
-    return stored.where("false" if low is None else f"{key} BETWEEN {low:d} AND {high:d}")
+    low, high = incoming.agg(F.min(key), F.max(key)).first()
+    return stored.where(in_range(key, low, high))
 
 
 def having_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -35,7 +36,7 @@ def having_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str, order: Sequence[str]
+    rows: DataFrame, versions: DataFrame, key: str, at: Column, valid_from: Column, order: Sequence[ColumnOrName]
 ) -> DataFrame:
     """Add to each row the last version of its key that is valid at the row's time, or nulls if none is.
 
@@ -43,11 +44,11 @@ def as_of_join(
     Each version is turned into a validity range, so the rows are never sorted by time and a key with very
     many rows can be split. A key's versions are ordered in one task and must be few, as snapshots are.
     """
-    ranges = versions.selectExpr(
-        "*",
-        f"{valid_from} AS _from",
-        f"lead({valid_from}) OVER (PARTITION BY {key} ORDER BY {', '.join(order)}) AS _until",
+    valid_until = F.lead(valid_from).over(Window.partitionBy(key).orderBy(*order))
+    ranges = (
+        versions.where(F.isnotnull(key))
+        .withColumns({"_from": valid_from, "_until": valid_until})
+        .withColumnRenamed(key, "_key")
     )
-    ranges = ranges.where(f"{key} IS NOT NULL").withColumnRenamed(key, "_key")
-    is_valid = F.expr(f"{key} <=> _key AND {at} >= _from AND ({at} < _until OR _until IS NULL)")
-    return rows.join(ranges, is_valid, "left").drop("_key", "_from", "_until")
+    is_valid = (at >= F.col("_from")) & ((at < F.col("_until")) | F.isnull("_until"))
+    return rows.join(ranges, F.equal_null(key, "_key") & is_valid, "left").drop("_key", "_from", "_until")

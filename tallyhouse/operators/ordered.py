@@ -10,90 +10,95 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.operators.frames import local_frame
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
-_ROWS_PER_BLOCK = 65_536
+# Numbered rows are cut into blocks of 2 to the power of this many.
+_BLOCK_BITS = 16
 
 
-def top_rows(rows: DataFrame, by: Sequence[str], order: str, limit: int, rank_as: str) -> DataFrame:
-    """The first `limit` rows of each group in the SQL `order`, ranked from 1.
+def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank_as: str) -> DataFrame:
+    """The first `limit` rows of each group in the given order, ranked from 1.
 
     Spark applies such a limit in every map task, so a hot group sends only `limit` rows from each.
     """
-    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {order}) AS {rank_as}")
-    return ranked.where(f"{rank_as} <= {limit:d}")
+    ranked = rows.withColumn(rank_as, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return ranked.where(F.col(rank_as) <= limit)
 
 
 def last_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each group that comes last in ascending `order`. Tied rows must be copies of each other."""
-    return top_rows(rows, by, ", ".join(f"{column} DESC" for column in order), 1, "_rank").drop("_rank")
+    return top_rows(rows, by, [F.desc(column) for column in order], 1, "_rank").drop("_rank")
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], number_as: str) -> DataFrame:
-    """Number all rows from 1, without gaps, in ascending order of the given expressions."""
-    keys = [F.expr(expression) for expression in order]
-    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], number_as: str) -> DataFrame:
+    """Number all rows from 1, without gaps, in the given order."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # Range bounds are sampled, so the slices are stored before anything relies on them twice.
     sliced = materialize(
-        in_order.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id")
+        in_order.withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
 
-    slices = sorted(sliced.groupBy("_slice").agg(F.expr("min(_id)"), F.expr("count(*)")).collect())
+    slices = sorted(sliced.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect())
     first_numbers = accumulate((size for _, _, size in slices), initial=1)
     shifts = [(index, number - first_id) for (index, first_id, _), number in zip(slices, first_numbers, strict=False)]
     one_per_slice = F.broadcast(local_frame(rows.sparkSession, shifts, "_slice int, _shift bigint"))
-    return sliced.join(one_per_slice, "_slice").selectExpr(*rows.columns, f"_id + _shift AS {number_as}")
+    return sliced.join(one_per_slice, "_slice").select(*rows.columns, F.expr("_id + _shift").alias(number_as))
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add `previous`, a struct of `columns` from the preceding row of the group; null for a group's first."""
     numbered = number_rows(rows, [*by, *order], "_number")
-    own_block = f"_number DIV {_ROWS_PER_BLOCK}"
+    own_block = F.shiftright("_number", _BLOCK_BITS)
+    block_of_next_row = F.shiftright(F.col("_number") + 1, _BLOCK_BITS)
     # The last row of a block also visits the next block, to precede its first row.
-    blocks = numbered.selectExpr("*", f"explode(sequence({own_block}, (_number + 1) DIV {_ROWS_PER_BLOCK})) AS _block")
-    previous = f"lag(struct({', '.join(columns)})) OVER (PARTITION BY _block, {', '.join(by)} ORDER BY _number)"
-    linked = blocks.selectExpr("*", f"{previous} AS previous")
-    return linked.where(f"_block = {own_block}").drop("_number", "_block")
+    blocks = numbered.withColumn("_block", F.explode(F.sequence(own_block, block_of_next_row)))
+    previous = F.lag(F.struct(*columns)).over(Window.partitionBy("_block", *by).orderBy("_number"))
+    return blocks.withColumn("previous", previous).where(F.col("_block") == own_block).drop("_number", "_block")
 
 
-def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], measures: Sequence[str]
+) -> DataFrame:
     """Add for each measure `running_<measure>`, its sum up to and including the row, and `total_<measure>`.
 
-    Sums run within the groups of `by`, which may be empty, in ascending order of the `order` expressions.
+    Sums run in the given order within the groups of `by`, which may be empty. Measures must not be null.
     """
-    in_ranges = rows.repartitionByRange(*(F.expr(expression) for expression in [*by, *order]))
-    sliced = materialize(in_ranges.selectExpr("*", "spark_partition_id() AS _slice", "true AS _all"))
+    in_ranges = rows.repartitionByRange(*by, *order)
+    sliced = materialize(in_ranges.withColumns({"_slice": F.spark_partition_id(), "_all": F.lit(True)}))
     group = list(by) or ["_all"]
-    over_group = f"PARTITION BY {', '.join(group)}"
-    over_part = f"{over_group}, _slice"
 
-    parts = sliced.groupBy("_slice", *group).agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
-    carried = parts.selectExpr(
+    # A part is what one slice holds of one group.
+    whole_group = Window.partitionBy(*group)
+    earlier_parts = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    parts = sliced.groupBy("_slice", *group).agg(*(F.sum(name).alias(name) for name in measures))
+    carried = parts.select(
         "_slice",
         *group,
-        f"count(*) OVER ({over_group}) AS _parts",
-        *(f"sum({name}) OVER ({over_group} ORDER BY _slice) - {name} AS _before_{name}" for name in measures),
-        *(f"sum({name}) OVER ({over_group}) AS _total_{name}" for name in measures),
+        F.count("*").over(whole_group).alias("_parts"),
+        *(F.sum(name).over(earlier_parts).alias(f"_before_{name}") for name in measures),
+        *(F.sum(name).over(whole_group).alias(f"_total_{name}") for name in measures),
     )
     # Only the first and the last group of a slice can reach beyond it.
     two_per_slice = F.broadcast(carried.where("_parts > 1"))
 
-    so_far = f"{over_part} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    return lookup(sliced, two_per_slice, ["_slice", *group], "left").selectExpr(
-        *rows.columns,
-        *(f"coalesce(_before_{name}, 0) + sum({name}) OVER ({so_far}) AS running_{name}" for name in measures),
-        *(f"coalesce(_total_{name}, sum({name}) OVER ({over_part})) AS total_{name}" for name in measures),
-    )
+    whole_part = Window.partitionBy("_slice", *group)
+    so_far = whole_part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {}
+    for name in measures:
+        sums[f"running_{name}"] = F.zeroifnull(f"_before_{name}") + F.sum(name).over(so_far)
+        sums[f"total_{name}"] = F.coalesce(f"_total_{name}", F.sum(name).over(whole_part))
+    return lookup(sliced, two_per_slice, ["_slice", *group], "left").withColumns(sums).select(*rows.columns, *sums)
 
 
 def lower_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each group's `size` and exact `median`: its value at place size / 2, rounded up."""
-    counts = rows.groupBy(*by, value).agg(F.expr("count(*) AS rows"))
+    counts = rows.groupBy(*by, value).agg(F.count("*").alias("rows"))
     places = running_totals(counts, by, [value], ["rows"])
     middle = places.where("(total_rows + 1) DIV 2 BETWEEN running_rows - rows + 1 AND running_rows")
-    return middle.selectExpr(*by, f"{value} AS median", "total_rows AS size")
+    return middle.select(*by, F.col(value).alias("median"), F.col("total_rows").alias("size"))

@@ -36,10 +36,6 @@ class Period:
     def days(self) -> int:
         return (self.end - self.start).days + 1
 
-    def contains(self, day: str) -> str:
-        """SQL condition that the date expression `day` lies in the period; null for a null date."""
-        return f"({day} BETWEEN DATE '{self.start}' AND DATE '{self.end}')"
-
     def __str__(self) -> str:
         return f"{self.start} to {self.end}"
 

@@ -7,16 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.ingest.batches import Batches
-from tallyhouse.ingest.responses import QUARANTINE, SavedResponses
+from tallyhouse.ingest.quarantine import QUARANTINE
+from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import BACKFILL, Run, find_run
-from tallyhouse.loading.loads import append_batches
+from tallyhouse.loading.invoices import InvoiceStore
+from tallyhouse.loading.loads import append_batches, count_stored_keys
 from tallyhouse.loading.warehouse import create_tables
-from tallyhouse.operators.frames import local_frame
+from tallyhouse.operators.frames import local_frame, row_counts
 from tallyhouse.periods import Bound, Period
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.tables import EXTRACT_RUNS, EXTRACTED_TABLES, INVOICE_TABLES, MASTER_TABLES, RawTable
+from tallyhouse.sources.tables import EXTRACT_RUNS, EXTRACTED_TABLES, INVOICE_TABLES, MASTER_TABLES
 
 REPORT_SCHEMA = (
     "entity string, status string, batch_rows bigint, colliding_keys bigint, stored_rows bigint, refusal string"
@@ -42,22 +44,24 @@ def append_run(warehouse: Dataset, batches: Batches, run: Run) -> DataFrame:
 
     One batch's failure does not stop the others, but headers and lines are `loaded` or `failed` together.
     """
-
-    def append(*tables: RawTable) -> list[tuple]:
-        outcome, stored_keys = append_batches(warehouse, batches, run, tables)
-        status = "loaded" if outcome.loaded else "failed"
-        return [
-            (
-                table.entity,
-                status,
-                batches.check(run, table).batch_rows,
-                stored_keys[table],
-                warehouse.read(table).count(),
-                outcome.refusal,
-            )
-            for table in tables
-        ]
-
-    actions = [partial(append, *INVOICE_TABLES), *(partial(append, table) for table in MASTER_TABLES)]
-    reports = run_together(warehouse.spark, actions)
-    return local_frame(warehouse.spark, [row for report in reports for row in report], REPORT_SCHEMA)
+    # Rows of an append that was stopped half way must not count as stored.
+    InvoiceStore(warehouse).recover()
+    stored_keys = count_stored_keys(warehouse, batches, run)
+    groups = [INVOICE_TABLES, *((table,) for table in MASTER_TABLES)]
+    outcomes = run_together(
+        warehouse.spark, [partial(append_batches, warehouse, batches, run, tables, stored_keys) for tables in groups]
+    )
+    stored_rows = row_counts({table: warehouse.read(table) for table in EXTRACTED_TABLES})
+    report = [
+        (
+            table.entity,
+            "loaded" if outcome.loaded else "failed",
+            batches.check(run, table).batch_rows,
+            stored_keys[table],
+            stored_rows[table],
+            outcome.refusal,
+        )
+        for tables, outcome in zip(groups, outcomes, strict=True)
+        for table in tables
+    ]
+    return local_frame(warehouse.spark, report, REPORT_SCHEMA)

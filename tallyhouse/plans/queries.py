@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.money import TOTAL_TYPE, total
-from tallyhouse.ingest.responses import QUARANTINE, SavedResponses
+from tallyhouse.functions.money import total
+from tallyhouse.ingest.quarantine import QUARANTINE
+from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import BACKFILL, WEEKLY, Run, list_runs
 from tallyhouse.loading.warehouse import import_tables, working_copy
 from tallyhouse.marts.tables import FACT_SALES
 from tallyhouse.operators.frames import local_frame, union_all
-from tallyhouse.plans import weekly
+from tallyhouse.plans import reloads, weekly
 from tallyhouse.plans.backfill import append_run, backfill_range
 from tallyhouse.session import run_together
 from tallyhouse.sources import tables
@@ -32,7 +33,20 @@ def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _first_run(data, WEEKLY)
     warehouse = working_copy(data)
     outcome = weekly.run_interval(data, warehouse, run.interval.start, run.interval.end, run.run_id)
-    return warehouse.read(FACT_SALES) if outcome.marts_rebuilt else local_frame(spark, [], FACT_SALES.schema)
+    return weekly.rebuilt_fact(warehouse, outcome)
+
+
+def weekly_run_via_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the first weekly interval in two steps, landing it as CSV files and loading those, and return the fact."""
+    data = Dataset(spark, data_dir)
+    run = _first_run(data, WEEKLY)
+    landing = Dataset.in_scratch(spark, "landing")
+    objection = reloads.extract_interval(data, landing, run.interval.start, run.interval.end, run.run_id)
+    if objection:
+        return local_frame(spark, [], FACT_SALES.schema)
+    warehouse = working_copy(data)
+    outcome = reloads.load_landed_interval(landing, warehouse, run.interval.start, run.interval.end)
+    return weekly.rebuilt_fact(warehouse, outcome)
 
 
 def weekly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +62,14 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Dataset.in_scratch(spark, "warehouse")
     report = backfill_range(data, warehouse, run.interval.start, run.interval.end, run.run_id)
     contents = union_all(
-        warehouse.read(table).selectExpr(
-            f"'{table.entity}' AS entity",
-            f"{table.key} AS id",
-            f"CAST({_CONTROL_AMOUNTS.get(table, 'NULL')} AS {TOTAL_TYPE}) AS amount",
-        )
+        warehouse.read(table)
+        .select(F.lit(table.entity), table.key, _CONTROL_AMOUNTS.get(table, F.lit(None)))
+        .toDF("entity", "id", "amount")
         for table in tables.EXTRACTED_TABLES
     )
-    controls = contents.groupBy("entity").agg(*named(min_id="min(id)", max_id="max(id)", amount=total("amount")))
+    controls = contents.groupBy("entity").agg(
+        F.min("id").alias("min_id"), F.max("id").alias("max_id"), total("amount").alias("amount")
+    )
     return report.select("entity", "status", "stored_rows").join(controls, "entity", "left")
 
 
@@ -71,7 +85,7 @@ def backfill_append(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: import_tables(data, warehouse, tables.EXTRACTED_TABLES),
         ],
     )
-    attempts = [append_run(warehouse, batches, run).selectExpr(f"{attempt} AS attempt", "*") for attempt in (1, 2)]
+    attempts = [append_run(warehouse, batches, run).select(F.lit(attempt).alias("attempt"), "*") for attempt in (1, 2)]
     return union_all(attempts).drop("refusal")
 
 

@@ -15,11 +15,17 @@ from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import EXTRACT_RUNS, EXTRACTED_TABLES, INVOICE_TABLES
 
 
-def extract_interval(extracts: Dataset, landing: Dataset, start: Bound, end: Bound, run_id: int | None = None) -> None:
-    """Land a weekly interval's masters and invoices as CSV, where they can be looked at before they are loaded."""
+def extract_interval(
+    extracts: Dataset, landing: Dataset, start: Bound, end: Bound, run_id: int | None = None
+) -> str | None:
+    """Land a weekly interval's masters and invoices as CSV, where they can be looked at before they are loaded.
+
+    Returns what speaks against loading them, if anything. The files alone cannot always tell: a value that
+    does not fit its column lands as empty, and a listing that was cut off leaves the earlier files in place.
+    """
     run = find_run(extracts.read(EXTRACT_RUNS), WEEKLY, Period.parse(start, end), run_id)
     with scratch_scope(extracts.spark):
-        land_extracts(extracts, [run], EXTRACTED_TABLES, landing)
+        return land_extracts(extracts, [run], EXTRACTED_TABLES, landing).objection(run, *EXTRACTED_TABLES)
 
 
 def load_landed_interval(

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL_TYPE, total
 from tallyhouse.ingest.batches import Batches
-from tallyhouse.ingest.responses import QUARANTINE, SavedResponses
+from tallyhouse.ingest.quarantine import QUARANTINE
+from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import WEEKLY, Run, find_run, list_runs
 from tallyhouse.loading.loads import Outcome, refresh_masters, replace_invoices
 from tallyhouse.marts.star import build_marts
@@ -66,7 +68,9 @@ def run_interval(
     Running it again leaves the same tables. Unreadable bounds, or an interval never extracted, are errors.
     """
     run = find_run(extracts.read(EXTRACT_RUNS), WEEKLY, Period.parse(start, end), run_id)
-    (outcome,) = _apply_runs(extracts, warehouse, [run], calendar)
+    with scratch_scope(warehouse.spark):
+        outcome = apply_run(warehouse, _read_runs(extracts, warehouse, [run]), run, calendar)
+    _log_run(warehouse, run, outcome)
     return outcome
 
 
@@ -79,7 +83,10 @@ def catch_up(extracts: Dataset, warehouse: Dataset, calendar: Period = CALENDAR)
     finished = set(distinct_values(run_log.read(), "run_id"))
     pending = [run for run in list_runs(extracts.read(EXTRACT_RUNS), WEEKLY) if run.run_id not in finished]
     if pending:
-        _apply_runs(extracts, warehouse, pending, calendar)
+        with scratch_scope(warehouse.spark):
+            batches = _read_runs(extracts, warehouse, pending)
+            for run in pending:
+                _log_run(warehouse, run, apply_run(warehouse, batches, run, calendar))
     return run_log.read().selectExpr("run_id", *RUN_LOG.columns)
 
 
@@ -92,23 +99,25 @@ def apply_run(warehouse: Dataset, batches: Batches, run: Run, calendar: Period =
     return outcome
 
 
-def _apply_runs(extracts: Dataset, warehouse: Dataset, runs: Sequence[Run], calendar: Period) -> list[RunOutcome]:
-    outcomes = []
-    with scratch_scope(warehouse.spark):
-        batches = SavedResponses(extracts, runs, EXTRACTED_TABLES).batches(warehouse.stored(QUARANTINE))
-        for run in runs:
-            outcomes.append(apply_run(warehouse, batches, run, calendar))
-            _log_run(warehouse, run, outcomes[-1])
-    return outcomes
+def rebuilt_fact(warehouse: Dataset, outcome: RunOutcome) -> DataFrame:
+    """The fact that a run has just rebuilt; no rows if it did not."""
+    return warehouse.read(FACT_SALES) if outcome.marts_rebuilt else local_frame(warehouse.spark, [], FACT_SALES.schema)
+
+
+def _read_runs(extracts: Dataset, warehouse: Dataset, runs: Sequence[Run]) -> Batches:
+    return SavedResponses(extracts, runs, EXTRACTED_TABLES).batches(warehouse.stored(QUARANTINE))
 
 
 def _log_run(warehouse: Dataset, run: Run, outcome: RunOutcome) -> None:
-    def fact_totals() -> Sequence:
-        if not outcome.marts_rebuilt:
-            return None, None
-        return warehouse.read(FACT_SALES).selectExpr("count(*)", total("sales_amount")).first()
-
-    counts = [warehouse.read(table).count for table in _COUNTED.values()]
-    *sizes, totals = run_together(warehouse.spark, [*counts, fact_totals])
-    entry = (outcome.masters.loaded, outcome.invoices.loaded, *sizes, *totals, outcome.refusals)
-    warehouse.stored(RUN_LOG).overwrite_partition(run.run_id, local_frame(warehouse.spark, [entry], RUN_LOG.schema))
+    counted = {name: warehouse.read(table).select() for name, table in _COUNTED.items()}
+    counted["fact_rows"] = rebuilt_fact(warehouse, outcome).select("sales_amount")
+    rows = union_all(frame.withColumn(name, F.lit(True)) for name, frame in counted.items())
+    entry = rows.agg(
+        F.lit(outcome.masters.loaded).alias("masters_loaded"),
+        F.lit(outcome.invoices.loaded).alias("invoices_loaded"),
+        *(F.count(name).alias(name) for name in _COUNTED),
+        F.when(F.lit(outcome.marts_rebuilt), F.count("fact_rows")).alias("fact_rows"),
+        total("sales_amount").alias("fact_sales_amount"),
+        F.lit(outcome.refusals).cast("string").alias("refusals"),
+    )
+    warehouse.stored(RUN_LOG).overwrite_partition(run.run_id, entry)

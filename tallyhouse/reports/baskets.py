@@ -6,6 +6,7 @@ from fractions import Fraction
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.itemsets import frequent_sets
@@ -16,19 +17,13 @@ def item_pairs(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The pairs of items that share at least `min_baskets` baskets, with their confidence and lift."""
     contents, baskets = _basket_contents(lines)
     singles, pairs = frequent_sets(contents, min_baskets, max_size=2)
+    confidence = F.col("together") / F.col("baskets_a")
     return (
         pairs.toDF("item_a", "item_b", "together")
         .join(singles.toDF("item_a", "baskets_a"), "item_a")
         .join(singles.toDF("item_b", "baskets_b"), "item_b")
-        .selectExpr(
-            "item_a",
-            "item_b",
-            "together",
-            "baskets_a",
-            "baskets_b",
-            "together / baskets_a AS confidence",
-            f"double(together) * {baskets} / (double(baskets_a) * baskets_b) AS lift",
-        )
+        .select("item_a", "item_b", "together", "baskets_a", "baskets_b")
+        .withColumns({"confidence": confidence, "lift": confidence * baskets / F.col("baskets_b")})
     )
 
 
@@ -39,11 +34,11 @@ def bundles(
     contents, baskets = _basket_contents(lines)
     levels = frequent_sets(contents, max(min_baskets, ceil(baskets * min_support)), max_size)
     return union_all(
-        sets.selectExpr(
-            f"concat_ws(',', {', '.join(sets.columns[:size])}) AS item_set",
-            f"{size} AS set_size",
+        sets.select(
+            F.concat_ws(",", *sets.columns[:size]).alias("item_set"),
+            F.lit(size).alias("set_size"),
             "basket_count",
-            f"basket_count / {baskets} AS support",
+            (F.col("basket_count") / baskets).alias("support"),
         )
         for size, sets in enumerate(levels, start=1)
     )

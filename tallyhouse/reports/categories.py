@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.money import total_or_zero
+from tallyhouse.functions.money import sums_of, total_or_zero
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.graphs import shortest_paths
 from tallyhouse.operators.joins import lookup
@@ -22,7 +22,7 @@ def ancestors(categories: DataFrame) -> DataFrame:
             above_parent.selectExpr("id", "target AS ancestor_name", "distance + 1 AS distance"),
         ]
     )
-    nearest = reached.groupBy("id", "ancestor_name").agg(*named(distance="min(distance)"))
+    nearest = reached.groupBy("id", "ancestor_name").agg(F.min("distance").alias("distance"))
     names = categories.selectExpr("name AS ancestor_name", "true AS has_row").distinct()
     return lookup(nearest, names, ["ancestor_name"], "left").selectExpr(
         "id AS category_id", "ancestor_name", "distance", "has_row IS NOT NULL AS has_row"
@@ -35,17 +35,21 @@ def tree_sales(headers: DataFrame, lines: DataFrame, items: DataFrame, categorie
         item_sales(headers, lines)
         .join(items.selectExpr("id AS itemid", "itemcategoryname AS source").dropna(), "itemid")
         .groupBy("source")
-        .agg(*named(line_count="sum(line_count)", sales_amount="sum(sales_amount)"))
+        .agg(*sums_of("line_count", "sales_amount"))
     )
     itself = items.selectExpr("itemcategoryname AS source", "itemcategoryname AS target")
     counts_under = itself.unionByName(_names_above(categories).drop("distance")).distinct()
-    sums = named(
-        own_lines="sum(if(source = target, line_count, 0))",
-        total_lines="sum(line_count)",
-        own_sales=total_or_zero("if(source = target, sales_amount, NULL)"),
-        total_sales=total_or_zero("sales_amount"),
+    is_own = F.col("source") == F.col("category_name")
+    return (
+        own.join(counts_under.withColumnRenamed("target", "category_name"), "source")
+        .groupBy("category_name")
+        .agg(
+            F.sum(F.when(is_own, F.col("line_count")).otherwise(0)).alias("own_lines"),
+            F.sum("line_count").alias("total_lines"),
+            total_or_zero(F.when(is_own, F.col("sales_amount"))).alias("own_sales"),
+            total_or_zero("sales_amount").alias("total_sales"),
+        )
     )
-    return own.join(counts_under, "source").groupBy(*named(category_name="target")).agg(*sums)
 
 
 def _names_above(categories: DataFrame) -> DataFrame:

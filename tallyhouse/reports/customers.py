@@ -4,59 +4,39 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.dates import month_index, month_start
-from tallyhouse.functions.money import as_total, total, total_or_zero
+from tallyhouse.functions.dates import in_period, month_index, month_start
+from tallyhouse.functions.money import as_total, sums_of, total, total_or_zero
 from tallyhouse.operators.ordered import running_totals, top_rows
 from tallyhouse.periods import Period
 from tallyhouse.sources.scratch import materialize
 
 _SCORE_LEVELS = 5
 
-# The value behind each score, turned so that greater is better.
-_SCORED = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
-
 
 def summaries(customers: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per customer, with or without invoices: activity, sales, range bought and open balance."""
     billed = headers.groupBy("customerid").agg(
-        *named(
-            invoice_count="count(*)",
-            first_date="min(transdate)",
-            last_date="max(transdate)",
-            outstanding=total("outstanding"),
-        )
+        F.count("*").alias("invoice_count"),
+        F.min("transdate").alias("first_date"),
+        F.max("transdate").alias("last_date"),
+        total("outstanding").alias("outstanding"),
     )
     bought = (
         _purchases_by_item(headers, lines)
         .groupBy("customerid")
-        .agg(
-            *named(
-                line_count="sum(line_count)",
-                item_count="count(itemid)",
-                gross_amount="sum(gross_amount)",
-                sales_amount="sum(sales_amount)",
-            )
-        )
+        .agg(F.count("itemid").alias("item_count"), *sums_of("line_count", "gross_amount", "sales_amount"))
     )
+    figures = ("line_count", "item_count", "gross_amount", "sales_amount", "outstanding")
     return (
-        customers.selectExpr("id AS customerid", "name", "categoryname")
+        customers.selectExpr("id AS customerid", "name AS customer_name", "categoryname AS category_name")
         .join(billed, "customerid", "left")
         .join(bought, "customerid", "left")
-        .selectExpr(
-            "customerid AS customer_nk",
-            "name AS customer_name",
-            "categoryname AS category_name",
-            "coalesce(invoice_count, 0) AS invoice_count",
-            "first_date",
-            "last_date",
-            *(
-                f"coalesce({name}, 0) AS {name}"
-                for name in ("line_count", "item_count", "gross_amount", "sales_amount", "outstanding")
-            ),
-        )
+        .withColumns({name: F.zeroifnull(name) for name in ("invoice_count", *figures)})
+        .withColumnRenamed("customerid", "customer_nk")
+        .select("customer_nk", "customer_name", "category_name", "invoice_count", "first_date", "last_date", *figures)
     )
 
 
@@ -64,23 +44,25 @@ def best_items(
     headers: DataFrame, lines: DataFrame, customers: DataFrame, items: DataFrame, limit: int = 5
 ) -> DataFrame:
     """Each known customer's `limit` best-selling items of the catalogue."""
-    known = (
-        _purchases_by_item(headers.join(customers.selectExpr("id AS customerid"), "customerid", "left_semi"), lines)
-        .join(items.selectExpr("id AS itemid", "name AS item_name"), "itemid")
-    )
-    return top_rows(known, ["customerid"], "sales_amount DESC, itemid", limit, "item_rank").selectExpr(
+    of_known_customers = headers.join(customers.selectExpr("id AS customerid"), "customerid", "left_semi")
+    names = items.selectExpr("id AS itemid", "name AS item_name")
+    purchases = _purchases_by_item(of_known_customers, lines).join(names, "itemid")
+    return top_rows(purchases, ["customerid"], [F.desc("sales_amount"), "itemid"], limit, "item_rank").selectExpr(
         "customerid AS customer_nk", "item_rank", "itemid AS item_nk", "item_name", "line_count", "sales_amount"
     )
 
 
 def buying_habits(headers: DataFrame, as_of: date) -> DataFrame:
     """Per customer with an invoice up to `as_of`: `recency_days`, `frequency` and `monetary` value."""
-    measures = named(
-        recency_days=f"datediff(DATE '{as_of}', max(transdate))",
-        frequency="count(*)",
-        monetary=total_or_zero("totalamount"),
+    return (
+        headers.where(F.isnotnull("customerid") & (F.col("transdate") <= as_of))
+        .groupBy("customerid")
+        .agg(
+            F.datediff(F.lit(as_of), F.max("transdate")).alias("recency_days"),
+            F.count("*").alias("frequency"),
+            total_or_zero("totalamount").alias("monetary"),
+        )
     )
-    return headers.where(f"customerid IS NOT NULL AND transdate <= DATE '{as_of}'").groupBy("customerid").agg(*measures)
 
 
 def rfm_scores(headers: DataFrame, as_of: date) -> DataFrame:
@@ -89,51 +71,56 @@ def rfm_scores(headers: DataFrame, as_of: date) -> DataFrame:
     Scores come from a histogram of the values, so equal values always score alike.
     """
     habits = materialize(buying_habits(headers, as_of))
-    values = ", ".join(f"'{score}', {as_total(value)}" for score, value in _SCORED.items())
+    # The value behind each score, turned so that greater is better.
+    values = {
+        "r_score": as_total(F.negative("recency_days")),
+        "f_score": as_total("frequency"),
+        "m_score": as_total("monetary"),
+    }
     histogram = (
-        habits.selectExpr(f"stack({len(_SCORED)}, {values}) AS (measure, value)")
+        habits.withColumns(values)
+        .unpivot([], list(values), "measure", "value")
         .groupBy("measure", "value")
-        .agg(*named(customers="count(*)"))
-    )
-    score = f"int(1 + {_SCORE_LEVELS} * (running_customers - customers) DIV total_customers)"
-    scores = materialize(
-        running_totals(histogram, ["measure"], ["value"], ["customers"]).selectExpr(
-            "measure", "value", f"{score} AS score"
-        )
+        .agg(F.count("*").alias("customers"))
     )
+    worse = F.col("running_customers") - F.col("customers")
+    score = (1 + _SCORE_LEVELS * worse / F.col("total_customers")).cast("int")
+    places = running_totals(histogram, ["measure"], ["value"], ["customers"])
+    scores = materialize(places.select("measure", "value", score.alias("score")))
 
     scored = habits
-    for name, value in _SCORED.items():
-        of_measure = scores.where(f"measure = '{name}'").selectExpr("value", f"score AS {name}")
-        scored = scored.selectExpr("*", f"{as_total(value)} AS value").join(of_measure, "value").drop("value")
+    for name, value in values.items():
+        of_measure = scores.where(F.col("measure") == name).select("value", F.col("score").alias(name))
+        scored = scored.withColumn("value", value).join(of_measure, "value").drop("value")
     return scored
 
 
 def cohorts(headers: DataFrame, period: Period) -> DataFrame:
     """How many of the customers who first bought in a month are active in each later month of the period."""
     active_months = (
-        headers.where(f"customerid IS NOT NULL AND {period.contains('transdate')}")
-        .groupBy("customerid", *named(month=month_start("transdate")))
-        .agg(*named(invoices="count(*)"))
+        headers.where(F.isnotnull("customerid") & in_period("transdate", period))
+        .groupBy("customerid", month_start("transdate").alias("month"))
+        .agg(F.count("*").alias("invoices"))
     )
     activity = (
-        active_months.selectExpr("*", "min(month) OVER (PARTITION BY customerid) AS cohort_month")
-        .groupBy("cohort_month", *named(months_since=f"{month_index('month')} - {month_index('cohort_month')}"))
-        .agg(*named(active_customers="count(*)", invoice_count="sum(invoices)"))
+        active_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customerid")))
+        .groupBy("cohort_month", (month_index("month") - month_index("cohort_month")).alias("months_since"))
+        .agg(F.count("*").alias("active_customers"), F.sum("invoices").alias("invoice_count"))
     )
     # Everyone in a cohort is active in its first month.
-    return activity.selectExpr("*", "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size").selectExpr(
-        "cohort_month",
-        "months_since",
-        "cohort_size",
-        "active_customers",
-        "invoice_count",
-        "active_customers / cohort_size AS retention",
-    )
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return activity.select(
+        "cohort_month", "months_since", cohort_size.alias("cohort_size"), "active_customers", "invoice_count"
+    ).withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
 
 
 def _purchases_by_item(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    sums = named(
-        line_count="count(*)", gross_amount=total_or_zero("grossamount"), sales_amount=total_or_zero("salesamount")
+    return (
+        lines.join(headers.select("invoiceid", "customerid"), "invoiceid")
+        .groupBy("customerid", "itemid")
+        .agg(
+            F.count("*").alias("line_count"),
+            total_or_zero("grossamount").alias("gross_amount"),
+            total_or_zero("salesamount").alias("sales_amount"),
+        )
     )
-    return lines.join(headers.select("invoiceid", "customerid"), "invoiceid").groupBy("customerid", "itemid").agg(*sums)

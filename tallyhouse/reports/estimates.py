@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import month_start, week_start
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.tables import Table
@@ -30,47 +30,47 @@ def weekly_buyer_sketches(headers: DataFrame) -> DataFrame:
     """Per branch and week from Sunday: the invoice count, and a HyperLogLog sketch of the `buyers`."""
     return (
         headers.where("transdate IS NOT NULL AND customerid IS NOT NULL")
-        .groupBy("branchid", *named(week_start=week_start("transdate")))
-        .agg(*named(invoice_count="count(*)", buyers=f"hll_sketch_agg(customerid, {_HLL_REGISTER_BITS})"))
+        .groupBy("branchid", week_start("transdate").alias("week_start"))
+        .agg(F.count("*").alias("invoice_count"), F.hll_sketch_agg("customerid", _HLL_REGISTER_BITS).alias("buyers"))
     )
 
 
 def active_customers(sketches: DataFrame, weeks: int = 13) -> DataFrame:
     """Distinct buyers of each week, and of the `weeks` that end with it, from the sketches alone."""
-    trailing = f"PARTITION BY branchid ORDER BY unix_date(week_start) RANGE {7 * (weeks - 1)} PRECEDING"
-    return sketches.selectExpr(
+    trailing = Window.partitionBy("branchid").orderBy(F.unix_date("week_start")).rangeBetween(-7 * (weeks - 1), 0)
+    return sketches.select(
         "branchid",
         "week_start",
         "invoice_count",
-        "hll_sketch_estimate(buyers) AS week_customers",
-        f"hll_sketch_estimate(hll_union_agg(buyers) OVER ({trailing})) AS quarter_customers",
+        F.hll_sketch_estimate("buyers").alias("week_customers"),
+        F.hll_sketch_estimate(F.hll_union_agg("buyers").over(trailing)).alias("quarter_customers"),
     )
 
 
 def invoice_quantiles(headers: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of the invoice total per month and currency. Each is a total that occurs."""
     group = ["month_start", "currencycode"]
-    amounts = headers.where("transdate IS NOT NULL AND totalamount IS NOT NULL").selectExpr(
-        f"{month_start('transdate')} AS month_start", "currencycode", "totalamount", "double(totalamount) AS rounded"
-    )
-    fractions = ", ".join(f"{percent:d} / 100" for percent in percents)
-    sketched = amounts.groupBy(*group).agg(
-        *named(estimates=f"approx_percentile(rounded, array({fractions}), {_QUANTILE_ACCURACY})")
+    amounts = headers.where("transdate IS NOT NULL AND totalamount IS NOT NULL").select(
+        month_start("transdate").alias("month_start"), "currencycode", "totalamount"
     )
+    amount = F.col("totalamount")
+    rounded = amount.cast("double")
+    estimates = F.approx_percentile(rounded, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    sketched = amounts.groupBy(*group).agg(estimates.alias("estimates"))
     # The sketch holds doubles, which lose digits of large totals. A second pass finds the totals behind them.
-    exact = {
-        f"p{percent}": f"min(if(rounded = estimates[{place}], totalamount, NULL))"
+    exact = (
+        F.min(F.when(rounded == F.get("estimates", place), amount)).alias(f"p{percent}")
         for place, percent in enumerate(percents)
-    }
-    return lookup(amounts, sketched, group).groupBy(*group).agg(*named(invoice_count="count(*)", **exact))
+    )
+    return lookup(amounts, sketched, group).groupBy(*group).agg(F.count("*").alias("invoice_count"), *exact)
 
 
 def frequent_items(lines: DataFrame, least_share: float = 0.003) -> DataFrame:
     """The items estimated to be on at least `least_share` of the lines that name an item."""
-    sketch = f"approx_top_k(itemid, {ceil(2 / least_share)}, {_ITEM_COUNTERS})"
+    leaders = F.call_function("approx_top_k", "itemid", F.lit(ceil(2 / least_share)), F.lit(_ITEM_COUNTERS))
     return (
         lines.where("itemid IS NOT NULL")
-        .agg(*named(leaders=sketch, total_lines="count(*)"))
-        .selectExpr("inline(leaders) AS (itemid, estimated_lines)", "total_lines")
-        .where(f"estimated_lines >= {least_share} * total_lines")
+        .agg(leaders.alias("leaders"), F.count("*").alias("total_lines"))
+        .select(F.inline("leaders").alias("itemid", "estimated_lines"), "total_lines")
+        .where(F.col("estimated_lines") >= F.col("total_lines") * least_share)
     )

@@ -2,43 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.money import as_total, total
+from tallyhouse.functions.money import as_total, product, total
 from tallyhouse.operators.ordered import running_totals
 
 
 def item_sales(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per `itemid`, known or not: its `line_count` and `sales_amount`."""
     billed = lines.join(headers, "invoiceid", "left_semi")
-    return billed.groupBy("itemid").agg(*named(line_count="count(*)", sales_amount=total("salesamount")))
+    return billed.groupBy("itemid").agg(F.count("*").alias("line_count"), total("salesamount").alias("sales_amount"))
 
 
 def abc_classes(
     headers: DataFrame, lines: DataFrame, items: DataFrame, a_percent: int = 80, b_percent: int = 95
 ) -> DataFrame:
     """Rank the items with positive sales, and class each by the share that the better ones already hold."""
+    # An inner join, because Spark would move a semi join ahead of the sum, where it shuffles every line.
     selling = (
         item_sales(headers, lines)
         .where("sales_amount > 0")
-        .join(items.selectExpr("id AS itemid"), "itemid", "left_semi")
-        .selectExpr("itemid AS item_nk", "sales_amount", "1L AS items")
+        .join(items.selectExpr("id AS itemid"), "itemid")
+        .selectExpr("itemid AS item_nk", "sales_amount", "1 AS items")
     )
+    so_far, overall = F.col("running_sales_amount"), F.col("total_sales_amount")
 
-    def better_items_hold_under(percent: int) -> str:
-        return f"(running_sales_amount - sales_amount) * 100 < total_sales_amount * {percent:d}"
+    def better_items_hold_under(percent: int) -> Column:
+        return (so_far - F.col("sales_amount")) * 100 < overall * percent
 
-    abc_class = f"""
-        CASE WHEN {better_items_hold_under(a_percent)} THEN 'A'
-             WHEN {better_items_hold_under(b_percent)} THEN 'B'
-             ELSE 'C' END"""
-    return running_totals(selling, [], ["-sales_amount", "item_nk"], ["items", "sales_amount"]).selectExpr(
+    abc_class = F.when(better_items_hold_under(a_percent), "A").when(better_items_hold_under(b_percent), "B")
+    return running_totals(selling, [], [F.desc("sales_amount"), "item_nk"], ["items", "sales_amount"]).select(
         "item_nk",
         "sales_amount",
-        "running_items AS sales_rank",
-        "double(running_sales_amount) / double(total_sales_amount) AS cumulative_share",
-        f"{abc_class} AS abc_class",
+        F.col("running_items").alias("sales_rank"),
+        (so_far.cast("double") / overall.cast("double")).alias("cumulative_share"),
+        abc_class.otherwise("C").alias("abc_class"),
     )
 
 
@@ -49,15 +48,18 @@ def margins(headers: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame
     """
     valued = (
         lines.join(headers.select("invoiceid", "rate"), "invoiceid")
-        .selectExpr(
-            "itemid AS item_nk",
-            f"{as_total('salesamount * rate')} AS revenue",
-            f"{as_total('quantity * unitratio')} AS base_quantity",
+        .select(
+            F.col("itemid").alias("item_nk"),
+            product("salesamount", "rate").alias("revenue"),
+            product("quantity", "unitratio").alias("base_quantity"),
         )
         .join(items.selectExpr("id AS item_nk", "vendorprice"), "item_nk")
-        .selectExpr("*", f"{as_total('base_quantity * vendorprice')} AS cost")
-        .selectExpr("*", "revenue IS NOT NULL AND cost IS NOT NULL AS costed")
+        .withColumn("cost", product("base_quantity", "vendorprice"))
     )
-    sums = {measure: total(f"if(costed, {measure}, NULL)") for measure in ("base_quantity", "revenue", "cost")}
-    per_item = valued.groupBy("item_nk").agg(*named(line_count="count(*)", costed_lines="count_if(costed)", **sums))
-    return per_item.selectExpr("*", f"{as_total('revenue - cost')} AS margin")
+    is_costed = F.isnotnull("revenue") & F.isnotnull("cost")
+    per_item = valued.groupBy("item_nk").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_costed).alias("costed_lines"),
+        *(total(F.when(is_costed, F.col(name))).alias(name) for name in ("base_quantity", "revenue", "cost")),
+    )
+    return per_item.withColumn("margin", as_total(F.col("revenue") - F.col("cost")))

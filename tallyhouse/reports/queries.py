@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.marts.fact import LINKS
 from tallyhouse.marts.star import Star, attributes_by_key
+from tallyhouse.marts.tables import DIM_DATE
 from tallyhouse.operators.frames import union_all
 from tallyhouse.periods import CALENDAR, Bound, Period, parse_day
-from tallyhouse.reports import baskets, categories, customers, estimates, items, receivables, sales
+from tallyhouse.reports import baskets, categories, customers, estimates, items, ledger, receivables, sales
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import (
@@ -40,6 +41,11 @@ def monthly_sales_by_customer_category(
     return Star.derived(Dataset(spark, data_dir), needed).sales_by(attributes, date_role)
 
 
+def sales_calendar(spark: SparkSession, data_dir: str, date_role: str = "invoice") -> DataFrame:
+    """Give every day of the date dimension, with all its attributes, the sales of that day."""
+    return Star.derived(Dataset(spark, data_dir), [DIM_DATE]).daily_sales(date_role)
+
+
 def sales_by_date_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare weekly sales by when they were invoiced, fall due and were shipped."""
     return sales.weekly_by_date_role(*Dataset(spark, data_dir).read_all(INVOICE, INVOICE_DETAIL))
@@ -65,6 +71,11 @@ def base_currency_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.in_home_currency(*Dataset(spark, data_dir).read_all(INVOICE, INVOICE_DETAIL))
 
 
+def sales_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post monthly revenue and cost of goods to the items' ledger accounts, to reconcile with the books."""
+    return ledger.sales_journal(*Dataset(spark, data_dir).read_all(INVOICE, INVOICE_DETAIL, ITEM))
+
+
 def shipping_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the days from invoice to shipment per branch and month, with exact percentiles."""
     return sales.lead_times(Dataset(spark, data_dir).read(INVOICE))
@@ -129,6 +140,11 @@ def receivables_aging(spark: SparkSession, data_dir: str, as_of: Bound = CLOSING
     return receivables.aging(Dataset(spark, data_dir).read(INVOICE), parse_day(as_of))
 
 
+def customer_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each customer's invoices in date order with a running balance, as on a statement of account."""
+    return receivables.statements(Dataset(spark, data_dir).read(INVOICE))
+
+
 def credit_limit_breaches(spark: SparkSession, data_dir: str, as_of: Bound = CLOSING_DATE) -> DataFrame:
     """Find the customers whose open invoices exceed their credit limit by amount or by age."""
     return receivables.limit_breaches(*Dataset(spark, data_dir).read_all(CUSTOMER, INVOICE), parse_day(as_of))

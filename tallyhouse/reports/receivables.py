@@ -4,29 +4,33 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.money import as_total, total, total_or_zero
-
-_AGING_BUCKETS = {
-    "not_due": "days_overdue <= 0",
-    "days_1_30": "days_overdue BETWEEN 1 AND 30",
-    "days_31_60": "days_overdue BETWEEN 31 AND 60",
-    "days_61_90": "days_overdue BETWEEN 61 AND 90",
-    "days_over_90": "days_overdue > 90",
-    "no_due_date": "days_overdue IS NULL",
-}
+from tallyhouse.functions.columns import is_true
+from tallyhouse.functions.money import as_total, product, total, total_or_zero
+from tallyhouse.operators.ordered import running_totals
 
 
 def aging(headers: DataFrame, as_of: date) -> DataFrame:
     """The open balance per customer and currency, split by days overdue. Overpayments are not netted."""
-    buckets = {name: total_or_zero(f"if({condition}, outstanding, NULL)") for name, condition in _AGING_BUCKETS.items()}
+    days, outstanding = F.datediff(F.lit(as_of), "duedate"), F.col("outstanding")
+    buckets = {
+        "not_due": days <= 0,
+        "days_1_30": days.between(1, 30),
+        "days_31_60": days.between(31, 60),
+        "days_61_90": days.between(61, 90),
+        "days_over_90": days > 90,
+        "no_due_date": days.isNull(),
+    }
     return (
-        headers.where("outstanding > 0")
-        .selectExpr("*", f"datediff(DATE '{as_of}', duedate) AS days_overdue")
+        headers.where(outstanding > 0)
         .groupBy("customerid", "currencycode")
-        .agg(*named(open_invoices="count(*)", total_open=total("outstanding"), **buckets))
+        .agg(
+            F.count("*").alias("open_invoices"),
+            total(outstanding).alias("total_open"),
+            *(total_or_zero(F.when(in_bucket, outstanding)).alias(name) for name, in_bucket in buckets.items()),
+        )
     )
 
 
@@ -35,21 +39,44 @@ def limit_breaches(customers: DataFrame, headers: DataFrame, as_of: date) -> Dat
 
     Limits are in home currency, so each invoice is converted at its rate; a missing rate counts as 1.
     """
-    owed = named(
-        exposure=total(as_total("outstanding * coalesce(rate, 1)")),
-        oldest_days=f"datediff(DATE '{as_of}', min(transdate))",
-    )
+
+    def exceeds(figure: str, limit: str, switch: str) -> Column:
+        return is_true(F.col(switch) & (F.col(figure) > F.col(limit)))
+
     return (
         headers.where("outstanding > 0")
-        .groupBy(*named(id="customerid"))
-        .agg(*owed)
-        .join(customers, "id")
-        .selectExpr(
-            "id AS customer_nk",
+        .groupBy(F.col("customerid").alias("customer_nk"))
+        .agg(
+            total(product("outstanding", F.coalesce("rate", F.lit(1)))).alias("exposure"),
+            F.datediff(F.lit(as_of), F.min("transdate")).alias("oldest_days"),
+        )
+        .join(customers.withColumnRenamed("id", "customer_nk"), "customer_nk")
+        .select(
+            "customer_nk",
             "exposure",
             "oldest_days",
-            "(customerlimitamount AND exposure > customerlimitamountvalue) IS true AS over_amount",
-            "(customerlimitage AND oldest_days > customerlimitagevalue) IS true AS over_age",
+            exceeds("exposure", "customerlimitamountvalue", switch="customerlimitamount").alias("over_amount"),
+            exceeds("oldest_days", "customerlimitagevalue", switch="customerlimitage").alias("over_age"),
         )
         .where("over_amount OR over_age")
     )
+
+
+def statements(headers: DataFrame) -> DataFrame:
+    """Each customer's dated invoices per currency, with what was billed and is still open up to each of them.
+
+    Credit notes and overpayments are netted, and a missing amount counts as 0.
+    """
+    account = ["customerid", "currencycode"]
+    entries = headers.where("customerid IS NOT NULL AND transdate IS NOT NULL").select(
+        *account,
+        "transdate",
+        "invoiceid",
+        F.zeroifnull("totalamount").alias("billed"),
+        F.zeroifnull("outstanding").alias("outstanding"),
+    )
+    return running_totals(entries, account, ["transdate", "invoiceid"], ["billed", "outstanding"]).select(
+        *entries.columns,
+        as_total("running_billed").alias("billed_to_date"),
+        as_total("running_outstanding").alias("balance"),
+    )

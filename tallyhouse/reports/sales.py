@@ -7,28 +7,27 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyhouse.billing.totals import line_sums
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.dates import iso_week, month_index, month_start
-from tallyhouse.functions.money import as_total, total, total_or_zero
+from tallyhouse.functions.dates import in_period, iso_week, month_index, month_start
+from tallyhouse.functions.money import product, sums_of, total, total_or_zero
 from tallyhouse.periods import CALENDAR, Period
 
-_ROLE_DATES = {"invoice": "transdate", "due": "duedate", "ship": "shipdate"}
+_DATE_ROLES = {"transdate": "invoice", "duedate": "due", "shipdate": "ship"}
+_TRAILING_DAYS = (7, 28)
 
 
 def weekly_by_date_role(headers: DataFrame, lines: DataFrame, calendar: Period = CALENDAR) -> DataFrame:
     """Sales per ISO week by invoice, due and ship date. Dates outside the calendar count under a null week."""
-    weeks = ", ".join(
-        f"'{role}', if({calendar.contains(day)}, {iso_week(day)}, NULL)" for role, day in _ROLE_DATES.items()
-    )
-    sums = {measure: total(measure) for measure in ("quantity", "gross_amount", "sales_amount")}
+    figures = ["line_count", "quantity", "gross_amount", "sales_amount"]
     return (
-        headers.join(line_sums(lines), "invoiceid")
-        .selectExpr("line_count", *sums, f"stack({len(_ROLE_DATES)}, {weeks}) AS (date_role, iso_week)")
-        .groupBy("date_role", "iso_week")
-        .agg(*named(line_count="sum(line_count)", **sums))
+        headers.withColumnsRenamed(_DATE_ROLES)
+        .join(line_sums(lines), "invoiceid")
+        .unpivot(figures, list(_DATE_ROLES.values()), "date_role", "day")
+        .groupBy("date_role", F.when(in_period("day", calendar), iso_week("day")).alias("iso_week"))
+        .agg(*sums_of(*figures))
     )
 
 
@@ -49,38 +48,30 @@ def cube(
     per_invoice = (
         lines.join(items.selectExpr("id AS itemid", "itemcategoryname AS item_category"), "itemid", "left")
         .groupingSets([["invoiceid", "item_category"], ["invoiceid"]], "invoiceid", "item_category")
-        .agg(*named(all_categories="grouping(item_category)", line_count="count(*)", sales_amount="sum(salesamount)"))
+        .agg(
+            F.grouping("item_category").alias("all_categories"),
+            F.count("*").alias("line_count"),
+            F.lit(1).alias("invoice_count"),
+            total("salesamount").alias("sales_amount"),
+        )
     )
+    year = F.when(in_period("transdate", calendar), F.year("transdate"))
     described = (
-        headers.selectExpr(
-            "invoiceid",
-            "customerid",
-            "branchid",
-            f"if({calendar.contains('transdate')}, year(transdate), NULL) AS year",
-        )
+        headers.select("invoiceid", "customerid", "branchid", year.alias("year"))
         .join(customers.selectExpr("id AS customerid", "billprovince AS province"), "customerid", "left")
         .join(branches.selectExpr("id AS branchid", "name AS branch_name"), "branchid", "left")
     )
     of_invoice = ["year", "branch_name", "province"]
     of_line = ["item_category", "all_categories"]
-    sums = {
-        "line_count": "sum(line_count)",
-        "invoice_count": "sum(invoice_count)",
-        "sales_amount": total("sales_amount"),
-    }
-    cells = (
-        per_invoice.join(described, "invoiceid")
-        .selectExpr("*", "1 AS invoice_count")
-        .groupBy(*of_invoice, *of_line)
-        .agg(*named(**sums))
-    )
+    figures = ["line_count", "invoice_count", "sales_amount"]
+    cells = per_invoice.join(described, "invoiceid").groupBy(*of_invoice, *of_line).agg(*sums_of(*figures))
 
     subsets = [[*kept, *of_line] for size in range(len(of_invoice) + 1) for kept in combinations(of_invoice, size)]
-    rolled_up = "8 * grouping(year) + 4 * grouping(branch_name) + 2 * grouping(province) + all_categories"
+    rolled_up = F.expr("8 * grouping(year) + 4 * grouping(branch_name) + 2 * grouping(province) + all_categories")
     return (
         cells.groupingSets(subsets, *of_invoice, *of_line)
-        .agg(*named(rolled_up=rolled_up, **sums))
-        .selectExpr("rolled_up", *of_invoice, "item_category", *sums)
+        .agg(rolled_up.alias("rolled_up"), *sums_of(*figures))
+        .select("rolled_up", *of_invoice, "item_category", *figures)
     )
 
 
@@ -90,22 +81,21 @@ def branch_trend(headers: DataFrame, lines: DataFrame, branches: DataFrame, cale
     Unknown branches count together as null. A month without sales stays null as a comparison.
     """
     monthly = (
-        headers.where(calendar.contains("transdate"))
+        headers.where(in_period("transdate", calendar))
         .join(line_sums(lines), "invoiceid")
         .join(branches.selectExpr("id AS branchid", "id AS branch_nk"), "branchid", "left")
-        .groupBy("branch_nk", *named(month_start=month_start("transdate")))
-        .agg(*named(sales_amount=total_or_zero("sales_amount")))
+        .groupBy("branch_nk", month_start("transdate").alias("month_start"))
+        .agg(total_or_zero("sales_amount").alias("sales_amount"))
     )
-
-    def months_before(months: int) -> str:
-        frame = f"RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING"
-        return f"max(sales_amount) OVER (PARTITION BY branch_nk ORDER BY {month_index('month_start')} {frame})"
-
-    return monthly.selectExpr(
-        "*",
-        f"{months_before(1)} AS previous_month",
-        f"{months_before(12)} AS previous_year",
-        "sum(sales_amount) OVER (PARTITION BY branch_nk, year(month_start) ORDER BY month_start) AS year_to_date",
+    by_month = Window.partitionBy("branch_nk").orderBy(month_index("month_start"))
+    within_year = Window.partitionBy("branch_nk", F.year("month_start")).orderBy("month_start")
+    sales = F.sum("sales_amount")
+    return monthly.withColumns(
+        {
+            "previous_month": sales.over(by_month.rangeBetween(-1, -1)),
+            "previous_year": sales.over(by_month.rangeBetween(-12, -12)),
+            "year_to_date": sales.over(within_year),
+        }
     )
 
 
@@ -114,25 +104,27 @@ def daily_shipments(
 ) -> DataFrame:
     """Each warehouse's shipped sales for every day from its first shipment to its last, with trailing totals."""
     busy_days = (
-        lines.join(headers.where(calendar.contains("shipdate")).select("invoiceid", "shipdate"), "invoiceid")
-        .groupBy("warehouseid", "shipdate")
-        .agg(*named(lines="count(*)", sales=total_or_zero("salesamount")))
-        .join(warehouses.selectExpr("id AS warehouseid"), "warehouseid", "left_semi")
+        lines.join(headers.where(in_period("shipdate", calendar)).select("invoiceid", "shipdate"), "invoiceid")
+        .groupBy(F.col("warehouseid").alias("warehouse_nk"), "shipdate")
+        .agg(F.count("*").alias("lines"), total_or_zero("salesamount").alias("sales"))
+        .join(warehouses.selectExpr("id AS warehouse_nk"), "warehouse_nk")
     )
     # Each busy day brings the idle days up to the next one along.
+    of_warehouse = Window.partitionBy("warehouse_nk")
+    days_to_next = F.datediff(F.lead("shipdate").over(of_warehouse.orderBy("shipdate")), "shipdate")
     all_days = (
-        busy_days.selectExpr("*", "lead(shipdate) OVER (PARTITION BY warehouseid ORDER BY shipdate) AS next_day")
-        .selectExpr("*", "explode(sequence(0, coalesce(datediff(next_day, shipdate), 1) - 1)) AS days_idle")
+        busy_days.withColumn("idle_days", F.zeroifnull(days_to_next - 1))
+        .withColumn("days_since", F.explode(F.sequence(F.lit(0), "idle_days")))
         .selectExpr(
-            "warehouseid AS warehouse_nk",
-            "date_add(shipdate, days_idle) AS date_day",
-            "if(days_idle = 0, lines, 0) AS line_count",
-            "if(days_idle = 0, sales, 0) AS sales_amount",
+            "warehouse_nk",
+            "date_add(shipdate, days_since) AS date_day",
+            "if(days_since = 0, lines, 0) AS line_count",
+            "if(days_since = 0, sales, 0) AS sales_amount",
         )
     )
-    by_day = "PARTITION BY warehouse_nk ORDER BY date_day"
-    return all_days.selectExpr(
-        "*", *(f"sum(sales_amount) OVER ({by_day} ROWS {days - 1} PRECEDING) AS sales_{days}_days" for days in (7, 28))
+    by_day = of_warehouse.orderBy("date_day")
+    return all_days.withColumns(
+        {f"sales_{days}_days": F.sum("sales_amount").over(by_day.rowsBetween(1 - days, 0)) for days in _TRAILING_DAYS}
     )
 
 
@@ -141,17 +133,21 @@ def in_home_currency(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     Lines without a positive rate are counted as unconverted and add nothing to the home amounts.
     """
-    rates = headers.selectExpr(
-        "invoiceid", f"{month_start('transdate')} AS month_start", "currencycode", "if(rate > 0, rate, NULL) AS rate"
+    usable_rate = F.when(F.col("rate") > 0, F.col("rate"))
+    rates = headers.select(
+        "invoiceid", month_start("transdate").alias("month_start"), "currencycode", usable_rate.alias("rate")
     )
-    sums = named(
-        line_count="count(*)",
-        unconverted_lines="count_if(rate IS NULL)",
-        sales_amount=total("salesamount"),
-        home_sales=total(as_total("salesamount * rate")),
-        home_discount=total(as_total("(grossamount - salesamount) * rate")),
+    return (
+        lines.join(rates, "invoiceid")
+        .groupBy("month_start", "currencycode")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.isnull("rate")).alias("unconverted_lines"),
+            total("salesamount").alias("sales_amount"),
+            total(product("salesamount", "rate")).alias("home_sales"),
+            total(product(F.col("grossamount") - F.col("salesamount"), "rate")).alias("home_discount"),
+        )
     )
-    return lines.join(rates, "invoiceid").groupBy("month_start", "currencycode").agg(*sums)
 
 
 def lead_times(headers: DataFrame) -> DataFrame:
@@ -159,27 +155,28 @@ def lead_times(headers: DataFrame) -> DataFrame:
 
     The percentiles are exact, and are read off a histogram of whole days instead of the sorted invoices.
     """
+    group = ["branchid", "month_start"]
+    days = F.col("days")
+
+    def invoices_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("invoices")).otherwise(0))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when((days >= 0) & (F.col("place") * 100 >= F.col("places") * percent), days))
+
+    shipped, in_group = invoices_where(days >= 0), Window.partitionBy(*group)
     histogram = (
         headers.where("transdate IS NOT NULL")
-        .groupBy("branchid", *named(month_start=month_start("transdate"), days="datediff(shipdate, transdate)"))
-        .agg(*named(invoices="count(*)"))
-        .selectExpr("*", "if(days >= 0, invoices, 0) AS measured")
-    )
-    group = "PARTITION BY branchid, month_start"
-    places = histogram.selectExpr(
-        "*", f"sum(measured) OVER ({group} ORDER BY days) AS place", f"sum(measured) OVER ({group}) AS places"
-    )
-
-    def percentile(percent: int) -> str:
-        return f"min(if(days >= 0 AND place * 100 >= places * {percent}, days, NULL))"
-
-    return places.groupBy("branchid", "month_start").agg(
-        *named(
-            shipped="sum(measured)",
-            shipped_early="sum(if(days < 0, invoices, 0))",
-            unshipped="sum(if(days IS NULL, invoices, 0))",
-            mean_days="try_divide(sum(days * measured), sum(measured))",
-            median_days=percentile(50),
-            p90_days=percentile(90),
-        )
+        .withColumns({"month_start": month_start("transdate"), "days": F.datediff("shipdate", "transdate")})
+        .groupBy(*group, "days")
+        .agg(F.count("*").alias("invoices"))
+        .withColumns({"place": shipped.over(in_group.orderBy("days")), "places": shipped.over(in_group)})
+    )
+    return histogram.groupBy(*group).agg(
+        shipped.alias("shipped"),
+        invoices_where(days < 0).alias("shipped_early"),
+        invoices_where(days.isNull()).alias("unshipped"),
+        F.try_divide(F.sum(F.when(days >= 0, days * F.col("invoices"))), shipped).alias("mean_days"),
+        percentile(50).alias("median_days"),
+        percentile(90).alias("p90_days"),
     )

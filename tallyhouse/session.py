@@ -9,26 +9,38 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Options that can be set on a running session.
 SQL_DEFAULTS = {
     # A response that repeats a key is still JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Compressed JSON takes long to flatten for its size, so small shuffles of it must still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Fit the number of cached partitions to the data, as for any other shuffle.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-MAX_CONCURRENT_JOBS = 8
+# Options for a session that is started here.
+_START_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Loads and micro-batches repeat a few hundred plans. With these two, each is compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column operation takes longer than planning a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+MAX_CONCURRENT_JOBS = 12
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the warehouse jobs. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("tallyhouse").config(
-        map={
-            "spark.sql.session.timeZone": "UTC",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**_START_DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.periods import Period
 from tallyhouse.sources.files import exists
@@ -25,7 +26,7 @@ def run_folder(root: str, table: RawTable, run_id: int | None = None) -> str:
 
 def as_text(rows: DataFrame, table: RawTable) -> DataFrame:
     """Typed rows spelled the way a load reads them, with dates day first."""
-    return rows.selectExpr(*(f"{field.type.render(field.name)} AS {field.name}" for field in table.fields))
+    return rows.selectExpr(*(f"{field.type.write_sql(field.name)} AS {field.name}" for field in table.fields))
 
 
 def write_csv(texts: DataFrame, folder: str, *partition_by: str) -> None:
@@ -45,4 +46,4 @@ def read_csv(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
     schema = ", ".join(f"`{column}` string" for column in [*table.columns, "unsplit"])
     options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": "unsplit"}
     records = spark.read.schema(schema).options(**options).csv(folder)
-    return records.selectExpr(f"array({', '.join(table.columns)}) AS fields", "unsplit IS NOT NULL AS malformed")
+    return records.select(F.array(*table.columns).alias("fields"), F.isnotnull("unsplit").alias("malformed"))

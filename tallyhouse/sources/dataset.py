@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import one_of
 from tallyhouse.operators.frames import distinct_values, local_frame
 from tallyhouse.session import apply_defaults, run_together
 from tallyhouse.sources.files import exists, make_folder
@@ -74,7 +74,7 @@ class StoredTable:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or only those in the given partitions."""
         rows = self.spark.read.schema(self.schema).parquet(self.path)
-        return rows if partitions is None else rows.where(one_of(self.table.partition, partitions))
+        return rows if partitions is None else rows.where(F.col(self.table.partition).isin(*partitions))
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).parquet(self.path, mode="append")
@@ -85,26 +85,33 @@ class StoredTable:
 
     def overwrite_partition(self, partition: int, rows: DataFrame) -> None:
         """Make `rows` the content of one partition. Doing so twice equals doing it once."""
-        folder = f"{self.path}/{self.table.partition}={partition:d}"
-        rows.selectExpr(*self.table.columns).write.parquet(folder, mode="overwrite")
+        rows.select(*self.table.columns).write.parquet(self._folder_of(partition), mode="overwrite")
 
     def overwrite_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
-        """Make `rows`, which are read twice, the content of the given partitions."""
+        """Make `rows` the content of the given partitions. They are read twice if any of these exists."""
+        replaced = self.existing(partitions)
         _, filled = run_together(
             self.spark,
             [
                 lambda: self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite"),
-                lambda: distinct_values(rows, self.table.partition),
+                lambda: distinct_values(rows, self.table.partition) if replaced else [],
             ],
         )
         # A dynamic overwrite passes over partitions that receive no rows.
-        for emptied in set(partitions) - set(filled):
+        for emptied in replaced.difference(filled):
             self.overwrite_partition(emptied, rows.limit(0))
 
+    def existing(self, partitions: Collection[int]) -> set[int]:
+        """Those of the partitions that have ever been written."""
+        return {partition for partition in partitions if exists(self.spark, self._folder_of(partition))}
+
+    def _folder_of(self, partition: int) -> str:
+        return f"{self.path}/{self.table.partition}={partition:d}"
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partition = self.table.partition
         if partition is None:
-            return rows.selectExpr(*self.table.columns).write
+            return rows.select(*self.table.columns).write
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        arranged = rows.selectExpr(*self.table.columns, partition).hint("rebalance", partition)
+        arranged = rows.select(*self.table.columns, partition).hint("rebalance", partition)
         return arranged.sortWithinPartitions(partition, self.table.key).write.partitionBy(partition)

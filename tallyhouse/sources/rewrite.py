@@ -8,19 +8,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.frames import local_frame
 from tallyhouse.session import run_together
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.dataset import Dataset, StoredTable
 from tallyhouse.sources.files import read_note, write_note
 from tallyhouse.sources.tables import Table
 
 
 class Rewrite:
-    """Replaces the same partitions of one or more tables: first staged beside them, then published.
+    """Replaces the same partitions of one or more tables, so that a stop leaves all or none of them changed.
 
     Parquet has no transactions, and a table cannot safely be overwritten while it is read. So the new
-    content is staged, a note records that it is ready, the tables are published in order, and the note is
-    cleared. A stop before the note has changed nothing; after it, `finish` completes the work. One writer
-    at a time is assumed.
+    content is staged beside the tables, a note records that it is ready, the tables are published in order,
+    and the note is cleared. A stop before the note has changed nothing; after it, `finish` completes the work.
+
+    Partitions that are all new have no rows to protect. They are written directly, and after a stop
+    `finish` empties them again. One writer at a time is assumed.
     """
 
     def __init__(self, dataset: Dataset, *tables: Table):
@@ -34,29 +37,38 @@ class Rewrite:
 
         Call `finish` before reading the tables to compute that content.
         """
-        if partitions is not None and not partitions:
-            return
-        run_together(
-            self._spark,
-            [
-                partial(rows.write.parquet, f"{self._folder}/{target.table.name}", mode="overwrite")
-                for target, rows in zip(self._targets, contents, strict=True)
-            ],
-        )
-        write_note(self._spark, self._note, json.dumps({"partitions": partitions and sorted(partitions)}))
-        self.finish()
+        changes = list(zip(self._targets, contents, strict=True))
+        if partitions is None or any(target.existing(partitions) for target in self._targets):
+            run_together(self._spark, [partial(self._stage, target, rows) for target, rows in changes])
+            self._announce(partitions, staged=True)
+            self.finish()
+        elif partitions:
+            self._announce(partitions, staged=False)
+            writes = [partial(target.overwrite_partitions, partitions, rows) for target, rows in changes]
+            run_together(self._spark, writes)
+            write_note(self._spark, self._note, "")
 
     def finish(self) -> None:
-        """Publish the staged content, if any is waiting."""
+        """Settle the change that is under way, if there is one."""
         note = read_note(self._spark, self._note)
         # A note that was cut off had published nothing yet.
         if not note.endswith("}"):
             return
-        partitions = json.loads(note)["partitions"]
+        pending = json.loads(note)
         for target in self._targets:
-            staged = self._spark.read.schema(target.schema).parquet(f"{self._folder}/{target.table.name}")
-            if partitions is None:
-                target.overwrite(staged)
+            rows = self._staged(target) if pending["staged"] else local_frame(self._spark, [], target.schema)
+            if pending["partitions"] is None:
+                target.overwrite(rows)
             else:
-                target.overwrite_partitions(partitions, staged)
+                target.overwrite_partitions(pending["partitions"], rows)
         write_note(self._spark, self._note, "")
+
+    def _announce(self, partitions: Collection[int] | None, staged: bool) -> None:
+        listed = None if partitions is None else sorted(partitions)
+        write_note(self._spark, self._note, json.dumps({"partitions": listed, "staged": staged}))
+
+    def _stage(self, target: StoredTable, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self._folder}/{target.table.name}", mode="overwrite")
+
+    def _staged(self, target: StoredTable) -> DataFrame:
+        return self._spark.read.schema(target.schema).parquet(f"{self._folder}/{target.table.name}")

@@ -46,14 +46,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into scratch Parquet and read them from there.
 
     This cuts the lineage, lets several readers prune columns, and tells the planner the real size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder, mode="append", partitionBy=list(partition_by) or None)
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import month_key
-from tallyhouse.functions.money import TOTAL_TYPE, as_total, total, total_or_zero
+from tallyhouse.functions.money import TOTAL_TYPE, as_total, sums_of, total_or_zero
 from tallyhouse.ingest import documents
 from tallyhouse.ingest.documents import VERSION_ORDER
-from tallyhouse.ingest.responses import QUARANTINE
+from tallyhouse.ingest.quarantine import QUARANTINE
 from tallyhouse.operators.frames import persisted
 from tallyhouse.operators.joins import having_keys, lookup, within_key_span
 from tallyhouse.operators.ordered import last_rows, with_previous
@@ -37,13 +37,7 @@ LINE_LOG = Table(
 LINE_LOG_QUARANTINE = Table("invoice_line_log_quarantine", {**QUARANTINE.types, "run_id": "bigint"}, partition=BATCH)
 
 _ACCOUNT = INVOICE.types_of(["customerid", "currencycode"])
-_BALANCE = {
-    **_ACCOUNT,
-    "invoice_count": "bigint",
-    "open_invoices": "bigint",
-    "total_amount": TOTAL_TYPE,
-    "outstanding": TOTAL_TYPE,
-}
+_FIGURES = {"invoice_count": "bigint", "open_invoices": "bigint", "total_amount": TOTAL_TYPE, "outstanding": TOTAL_TYPE}
 _BALANCE_BUCKETS = 16
 
 COUNTED_VERSIONS = Table(
@@ -51,8 +45,8 @@ COUNTED_VERSIONS = Table(
     {**_VERSION, **_ACCOUNT, **INVOICE.types_of(["totalamount", "outstanding"])},
     partition=BATCH,
 )
-BALANCE_MOVEMENTS = Table("balance_movements", _BALANCE, partition=BATCH)
-CUSTOMER_BALANCES = Table("customer_balances", _BALANCE, partition="customer_bucket")
+BALANCE_MOVEMENTS = Table("balance_movements", _ACCOUNT | _FIGURES, partition=BATCH)
+CUSTOMER_BALANCES = Table("customer_balances", _ACCOUNT | _FIGURES, partition="customer_bucket")
 
 STATUS_VERSIONS = Table(
     "invoice_status_versions",
@@ -85,14 +79,10 @@ def log_lines(responses: DataFrame, target: Dataset) -> DataStreamWriter:
         fresh = documents.parse_responses(batch).join(earlier, "response_id", "left_anti")
         with persisted(last_rows(fresh, ["response_id"], ["run_id"])) as parsed:
             dated = documents.with_invoice_date(documents.all_documents(parsed))
+            flat = documents.flatten_lines(dated, ["response_id", "position", "run_id", "transdate"])
+            rejects = documents.document_rejects(parsed)
             run_together(
-                target.spark,
-                [
-                    lambda: lines.write(
-                        batch_id, documents.flatten_lines(dated, ["response_id", "position", "run_id", "transdate"])
-                    ),
-                    lambda: quarantine.write(batch_id, documents.document_rejects(parsed)),
-                ],
+                target.spark, [lambda: lines.write(batch_id, flat), lambda: quarantine.write(batch_id, rejects)]
             )
 
     return batch_sink(responses, target, "log_lines", apply_batch)
@@ -108,37 +98,16 @@ def update_balances(responses: DataFrame, target: Dataset) -> DataStreamWriter:
     movements = BatchLog(target, BALANCE_MOVEMENTS)
     target.stored(CUSTOMER_BALANCES).create()
 
-    def latest(versions: DataFrame) -> DataFrame:
-        return last_rows(versions, ["invoiceid"], VERSION_ORDER)
-
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = counted.write(batch_id, latest(_headers(batch, COUNTED_VERSIONS)))
+        arrived = counted.write(batch_id, _latest(_headers(batch, COUNTED_VERSIONS)))
         earlier = having_keys(counted.before(batch_id), arrived, "invoiceid")
-        entries = (
-            latest(earlier.unionByName(arrived))
-            .selectExpr("*", "1 AS sign")
-            .unionByName(latest(earlier).selectExpr("*", "-1 AS sign"))
-        )
-        signed_sums = named(
-            invoice_count="sum(sign)",
-            open_invoices="sum(if(outstanding > 0, sign, 0))",
-            total_amount=total_or_zero("sign * totalamount"),
-            outstanding=total_or_zero("sign * outstanding"),
-        )
-        accounts = movements.write(batch_id, entries.groupBy(*_ACCOUNT).agg(*signed_sums)).select(*_ACCOUNT)
-
-        sums = named(
-            invoice_count="sum(invoice_count)",
-            open_invoices="sum(open_invoices)",
-            total_amount=total("total_amount"),
-            outstanding=total("outstanding"),
-        )
+        accounts = movements.write(batch_id, _movements(earlier, arrived)).select(*_ACCOUNT)
         balances = (
             lookup(movements.through(batch_id), accounts, list(_ACCOUNT), "left_semi")
             .groupBy(*_ACCOUNT)
-            .agg(*sums)
+            .agg(*sums_of(*_FIGURES))
             .where("invoice_count > 0")
-            .selectExpr("*", f"pmod(xxhash64(customerid), {_BALANCE_BUCKETS}) AS customer_bucket")
+            .withColumn("customer_bucket", F.pmod(F.xxhash64("customerid"), F.lit(_BALANCE_BUCKETS)))
         )
         replace_groups(target, CUSTOMER_BALANCES, accounts, materialize(balances))
 
@@ -157,19 +126,7 @@ def track_status_changes(responses: DataFrame, target: Dataset) -> DataStreamWri
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         touched = versions.write(batch_id, _headers(batch, STATUS_VERSIONS)).select("invoiceid").distinct()
         history = having_keys(versions.through(batch_id), touched, "invoiceid").distinct()
-        changes = (
-            with_previous(history, ["invoiceid"], VERSION_ORDER, ["status", "outstanding"])
-            .where("previous IS NOT NULL AND NOT previous.status <=> status")
-            .selectExpr(
-                "invoiceid",
-                "response_id",
-                "fetched_at",
-                "previous.status AS old_status",
-                "status AS new_status",
-                f"{as_total('outstanding - previous.outstanding')} AS outstanding_change",
-                f"{month_key('fetched_at')} AS fetched_month",
-            )
-        )
+        changes = _status_changes(history).withColumn("fetched_month", month_key("fetched_at"))
         replace_groups(target, STATUS_CHANGES, touched, materialize(changes))
 
     return batch_sink(responses, target, "track_status_changes", apply_batch)
@@ -178,4 +135,40 @@ def track_status_changes(responses: DataFrame, target: Dataset) -> DataStreamWri
 def _headers(responses: DataFrame, table: Table) -> DataFrame:
     """The table's columns from every document among the responses."""
     found = documents.all_documents(documents.parse_responses(responses))
-    return documents.flatten_headers(found, [*VERSION_ORDER, "fetched_at"]).selectExpr(*table.columns)
+    return documents.flatten_headers(found, [*VERSION_ORDER, "fetched_at"]).select(*table.columns)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return last_rows(versions, ["invoiceid"], VERSION_ORDER)
+
+
+def _movements(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Per account, what the invoices' latest versions add now, less what their latest ones added before."""
+    booked = _latest(earlier.unionByName(arrived)).withColumn("sign", F.lit(1))
+    taken_back = _latest(earlier).withColumn("sign", F.lit(-1))
+    sign = F.col("sign")
+    return (
+        booked.unionByName(taken_back)
+        .groupBy(*_ACCOUNT)
+        .agg(
+            F.sum(sign).alias("invoice_count"),
+            F.sum(F.when(F.col("outstanding") > 0, sign).otherwise(0)).alias("open_invoices"),
+            total_or_zero(sign * F.col("totalamount")).alias("total_amount"),
+            total_or_zero(sign * F.col("outstanding")).alias("outstanding"),
+        )
+    )
+
+
+def _status_changes(versions: DataFrame) -> DataFrame:
+    return (
+        with_previous(versions, ["invoiceid"], VERSION_ORDER, ["status", "outstanding"])
+        .where(F.isnotnull("previous") & ~F.equal_null("previous.status", "status"))
+        .select(
+            "invoiceid",
+            "response_id",
+            "fetched_at",
+            F.col("previous.status").alias("old_status"),
+            F.col("status").alias("new_status"),
+            as_total(F.col("outstanding") - F.col("previous.outstanding")).alias("outstanding_change"),
+        )
+    )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.ingest.responses import QUARANTINE, SavedResponses
+from tallyhouse.ingest.quarantine import QUARANTINE
+from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import BACKFILL, WEEKLY, Run, list_runs
 from tallyhouse.loading.loads import replace_invoices
 from tallyhouse.operators.frames import distinct_values, local_frame
@@ -37,7 +39,7 @@ def load_intervals(announcements: DataFrame, extracts: Dataset, warehouse: Datas
         new_runs = list_runs(announced.write(batch_id, batch), WEEKLY)
         if not new_runs:
             return
-        done = distinct_values(attempts.read().where(f"{BATCH} = {batch_id:d}"), "run_id")
+        done = distinct_values(attempts.read().where(F.col(BATCH) == batch_id), "run_id")
         known_runs = list_runs(announced.through(batch_id), WEEKLY)
         runs = [run for run in known_runs if run.run_id >= new_runs[0].run_id and run.run_id not in done]
         batches = SavedResponses(extracts, runs, INVOICE_TABLES).batches(warehouse.stored(QUARANTINE))
@@ -74,7 +76,7 @@ def refresh_customers(pages: DataFrame, extracts: Dataset, warehouse: Dataset) -
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         touched = distinct_values(held.write(batch_id, batch), "run_id")
-        (current,) = published.of(batch_id - 1).selectExpr("max(run_id)").first()
+        (current,) = published.of(batch_id - 1).agg(F.max("run_id")).first()
         held_pages = held.through(batch_id)
         with_pages = distinct_values(held_pages, "run_id")
         runs = [run for run in list_runs(extracts.read(EXTRACT_RUNS), BACKFILL, WEEKLY) if run.run_id in with_pages]
@@ -88,4 +90,4 @@ def refresh_customers(pages: DataFrame, extracts: Dataset, warehouse: Dataset) -
             customers.overwrite(fallback.read())
         published.write(batch_id, local_frame(warehouse.spark, [(chosen,)], PUBLISHED_SNAPSHOTS.schema))
 
-    return batch_sink(pages.where(f"entity = '{CUSTOMER.entity}'"), warehouse, "refresh_customers", apply_batch)
+    return batch_sink(pages.where(F.col("entity") == CUSTOMER.entity), warehouse, "refresh_customers", apply_batch)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.money import TOTAL_TYPE, total_or_zero
 from tallyhouse.marts.fact import HEADER_COLUMNS, LINE_COLUMNS, sales_fact
 from tallyhouse.marts.tables import FACT_SALES
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import persisted, union_all
 from tallyhouse.operators.joins import within_key_span
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
@@ -51,31 +51,25 @@ def append_facts(
     seen = BatchLog(target, SEEN_HEADERS)
     waiting = target.stored(WAITING_LINES).create()
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        new_lines = batch.where("NOT is_header").selectExpr(*LINE_COLUMNS)
-        new_headers, earlier_headers = run_together(
-            target.spark,
-            [
-                lambda: seen.write(batch_id, batch.where("is_header")),
-                lambda: within_key_span(seen.before(batch_id), new_lines, "invoiceid"),
-            ],
-        )
-        known = new_headers.unionByName(earlier_headers)
-        open_lines = waiting.read([(batch_id - 1) % 2]).selectExpr(*LINE_COLUMNS).unionByName(new_lines)
+    def match(new_headers: DataFrame, new_lines: DataFrame, batch_id: int) -> None:
+        # Waiting lines have been tried against the earlier headers already, so only new lines need those.
+        known = new_headers.unionByName(within_key_span(seen.before(batch_id), new_lines, "invoiceid"))
+        open_lines = waiting.read([(batch_id - 1) % 2]).select(*LINE_COLUMNS).unionByName(new_lines)
         run_together(
             target.spark,
             [
                 lambda: fact.write(batch_id, sales_fact(known, open_lines, dimensions)),
                 lambda: waiting.overwrite_partition(batch_id % 2, open_lines.join(known, "invoiceid", "left_anti")),
+                lambda: seen.write(batch_id, new_headers),
             ],
         )
 
-    both = union_all(
-        [
-            headers.selectExpr(*HEADER_COLUMNS, "true AS is_header"),
-            lines.selectExpr(*LINE_COLUMNS, "false AS is_header"),
-        ]
-    )
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with persisted(batch) as rows:
+            new_headers = rows.where("detailid IS NULL").select(*HEADER_COLUMNS)
+            match(new_headers, rows.where("detailid IS NOT NULL").select(*LINE_COLUMNS), batch_id)
+
+    both = union_all([headers.select(*HEADER_COLUMNS), lines.select(*LINE_COLUMNS)])
     return batch_sink(both, target, "append_facts", apply_batch)
 
 
@@ -86,19 +80,17 @@ def update_weekly_sales(headers: DataFrame, target: Dataset) -> DataStreamWriter
     """
     totals = (
         headers.where("transdate IS NOT NULL")
-        .groupBy(*named(week_start=week_start("transdate")), "branchid", "currencycode")
+        .groupBy(week_start("transdate").alias("week_start"), "branchid", "currencycode")
         .agg(
-            *named(
-                invoice_count="count(*)",
-                total_amount=total_or_zero("totalamount"),
-                outstanding=total_or_zero("outstanding"),
-            )
+            F.count("*").alias("invoice_count"),
+            total_or_zero("totalamount").alias("total_amount"),
+            total_or_zero("outstanding").alias("outstanding"),
         )
     )
     target.stored(WEEKLY_SALES).create()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch.selectExpr("*", "bigint(year(week_start)) AS week_year"))
+        changed = materialize(batch.withColumn("week_year", F.year("week_start").cast("bigint")))
         replace_groups(target, WEEKLY_SALES, changed.select("week_start", "branchid", "currencycode"), changed)
 
     return batch_sink(totals, target, "update_weekly_sales", apply_batch).outputMode("update")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.frames import distinct_values
@@ -52,7 +53,7 @@ class BatchLog:
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows of earlier batches. They are the same on every replay of this one."""
-        return self._stored.read().where(f"{BATCH} < {batch_id:d}").drop(BATCH)
+        return self._stored.read().where(F.col(BATCH) < batch_id).drop(BATCH)
 
     def through(self, batch_id: int) -> DataFrame:
         return self.before(batch_id + 1)

@@ -191,7 +191,8 @@ def _fetch_valid_runs(data: Builder) -> None:
 
     data.run(2, "weekly", "2025-05-04", "2025-05-11")
     big_limit = (
-        '{"d": [{"id": 9007199254740993, "name": "[x]", "name": "{y}", "customerLimitAmountValue": 123456789012.123456}]}'
+        '{"d": [{"id": 9007199254740993, "name": "[x]", "name": "{y}", '
+        '"customerLimitAmountValue": 123456789012.123456}]}'
     )
     data.masters(2, customer=None, item=[item(None)])
     data.page(2, "customer", 1, "<html>busy</html>")

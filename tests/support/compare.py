@@ -26,7 +26,8 @@ def assert_rows(actual: DataFrame | Iterable[Sequence[Any]], expected: DataFrame
     surplus, lacking = found - wanted, wanted - found
     if surplus or lacking:
         raise AssertionError(
-            f"{surplus.total()} surplus rows, such as {list(surplus)[:3]}; {lacking.total()} lacking rows, such as {list(lacking)[:3]}"
+            f"{surplus.total()} surplus rows, such as {list(surplus)[:3]}; "
+            f"{lacking.total()} lacking rows, such as {list(lacking)[:3]}"
         )
 
 

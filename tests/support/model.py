@@ -505,6 +505,9 @@ class Model:
         stored, run = self.stored(), self.runs("weekly")[0]
         return fact_rows(stored) if self.refresh_masters(stored, run) and self.replace_window(stored, run) else []
 
+    def weekly_run_via_csv(self) -> list[Record]:
+        return self.weekly_run()
+
     def weekly_catch_up(self) -> list[Record]:
         stored, log = self.stored(), []
         for run in self.runs("weekly"):
@@ -614,6 +617,19 @@ class Model:
                     found.append({"run_id": run["run_id"], "invoiceid": invoiceid, "change": change, **dates, **totals})
         return found
 
+    def master_changes(self) -> list[Record]:
+        changes = []
+        for table in tables.MASTER_TABLES:
+            snapshots = [{row["id"]: row for row in rows} for _, rows in self.snapshots(table)]
+            old, new = snapshots[0], snapshots[-1]
+            for key, row in (old | new).items():
+                described = {"entity": table.entity, "id": key, "name": row["name"], "changed_columns": None}
+                if key not in old or key not in new:
+                    changes.append({**described, "change": "added" if key in new else "removed"})
+                elif differing := [column for column in table.columns[:-1] if old[key][column] != row[column]]:
+                    changes.append({**described, "change": "edited", "changed_columns": ",".join(differing)})
+        return changes
+
     def fact_sales(self) -> list[Record]:
         return fact_rows(self.stored())
 

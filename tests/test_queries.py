@@ -1,37 +1,56 @@
 """Every query with an exact result, against its plain SQL or the plain Python model."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.catalog import all_queries, plain_sql
-from tests.support.compare import assert_records, assert_rows, sql_over
+from tests.support.compare import AUDIT_TIMES, assert_rows, sql_over
 from tests.support.model import Model
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 WITH_MODEL = [name for name in QUERIES if hasattr(Model, name)]
+DATASETS = ["awkward", "sample", "empty"]
 
 model_of = cache(Model)
 
 
-@pytest.fixture(params=["awkward", "sample", "empty"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The schema and rows of each selected case. They are computed side by side, as one alone leaves cores idle."""
 
+    def run(name, folder):
+        result = QUERIES[name](spark.newSession(), folder)
+        return result.schema, result.collect()
 
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(f"{case['data']}_dir"))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", DATASETS)
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    expected = sql_over(data_dir).sql(plain_sql(QUERIES[name])).to_arrow_table()
-    actual = QUERIES[name](spark, data_dir)
-    assert actual.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
-    assert_rows(actual, [row.values() for row in expected.to_pylist()])
+def test_query_agrees_with_its_sql(request, results, name, data):
+    expected = sql_over(request.getfixturevalue(f"{data}_dir")).sql(plain_sql(QUERIES[name])).to_arrow_table()
+    schema, rows = results[name, data].result()
+    assert schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
+    assert_rows(rows, [row.values() for row in expected.to_pylist()])
 
 
+@pytest.mark.parametrize("data", DATASETS)
 @pytest.mark.parametrize("name", WITH_MODEL)
-def test_query_agrees_with_the_model(spark, data_dir, name):
-    assert_records(QUERIES[name](spark, data_dir), getattr(model_of(data_dir), name)())
+def test_query_agrees_with_the_model(request, results, name, data):
+    expected = getattr(model_of(request.getfixturevalue(f"{data}_dir")), name)()
+    schema, rows = results[name, data].result()
+    columns = [column for column in schema.names if column not in AUDIT_TIMES]
+    assert_rows(*([[row[column] for column in columns] for row in side] for side in (rows, expected)))
 
 
 def test_only_estimates_and_learned_results_lack_an_exact_check():
