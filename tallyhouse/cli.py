@@ -17,6 +17,7 @@ from tallyhouse.loading.loads import upsert_documents
 from tallyhouse.loading.warehouse import import_tables
 from tallyhouse.marts import history, star
 from tallyhouse.marts.metastore import register_warehouse
+from tallyhouse.marts.refresh import refresh_fact
 from tallyhouse.marts.tables import DIMENSIONS, FACT_SALES
 from tallyhouse.periods import CALENDAR, Period, parse_day
 from tallyhouse.plans import reloads, weekly
@@ -181,13 +182,14 @@ def _sync_totals(spark: SparkSession, args: Namespace) -> None:
 def _build_marts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the dimensions and the fact from the raw tables."""
     warehouse = Dataset(spark, args.warehouse)
+    InvoiceStore(warehouse).recover()
     star.build_marts(warehouse, warehouse, Period.parse(*args.calendar))
 
 
 @_command("refresh-fact", "--warehouse")
 def _refresh_fact(spark: SparkSession, args: Namespace) -> None:
     """Merge whatever has changed in the invoices into the fact, keeping the audit times of the rest."""
-    star.refresh_fact(Dataset(spark, args.warehouse)).groupBy("change").count().show()
+    refresh_fact(Dataset(spark, args.warehouse)).groupBy("change").count().show()
 
 
 @_command("customer-history", "--extracts", "--warehouse")

@@ -26,7 +26,7 @@ class Listings:
     """
 
     def __init__(self, pages: DataFrame):
-        self._pages = parse_bodies(spread(pages.where("page_no >= 1"), "page_id"))
+        self._pages = spread(pages.where("page_no >= 1"), "page_id")
         slots = materialize(_page_slots(self._pages))
         stops = (
             slots.where("state <> 'filled'")
@@ -40,7 +40,7 @@ class Listings:
         is_read = F.col("page_no") < F.col("stop_page")
         return self._slots.groupBy(*LISTING, "status", F.col("stop_page").cast("int").alias("stop_page")).agg(
             F.sum(F.when(is_read, F.col("elements")).otherwise(0)).alias("element_count"),
-            F.sum(F.when(is_read, F.col("records")).otherwise(0)).alias("record_count"),
+            F.sum(F.when(is_read, F.col("elements") - F.size("strays")).otherwise(0)).alias("record_count"),
             F.count(F.when(F.col("page_no") > F.col("stop_page"), F.col("page_id"))).alias("ignored_pages"),
         )
 
@@ -49,9 +49,11 @@ class Listings:
         return self._slots.where("page_no = stop_page").select(*LISTING, "status")
 
     def records(self, entity: str) -> DataFrame:
-        """The objects before each stop of the entity's listings, as `record`, with their place of origin."""
+        """The objects before each stop of the entity's listings, as `record`, with their `run_id` and `page_id`."""
         of_entity = F.col("entity") == entity
-        return self._elements(self._pages.where(of_entity), of_entity).where(is_object("record"))
+        read_pages = self._pages.where(of_entity).join(self._read_slots().where(of_entity), "page_id", "left_semi")
+        element = F.explode(array_at("json", "d")).alias("record")
+        return parse_bodies(read_pages).select("run_id", "page_id", element).where(is_object("record"))
 
     def invoice_ids(self) -> DataFrame:
         """The `invoiceid` of every invoice record that has one, as often as it is listed."""
@@ -63,29 +65,24 @@ class Listings:
         )
 
     def rejects(self) -> DataFrame:
-        """Quarantine rows for the elements that are not objects. Only pages that have one are parsed again."""
-        strays = self._elements(self._pages, F.expr("records < elements")).where(~is_object("record"))
-        return as_rejects(strays, "record", "page_id", F.to_json("record"), "position")
+        """Quarantine rows for the elements before each stop that are not objects."""
+        strays = self._read_slots().select("run_id", "page_id", F.inline("strays"))
+        return as_rejects(strays, "record", "page_id", "text", "position")
 
-    def _elements(self, pages: DataFrame, wanted: Column) -> DataFrame:
-        live = self._slots.where("page_no < stop_page").where(wanted).select("page_id")
-        return (
-            pages.join(live, "page_id", "left_semi")
-            .select("run_id", "page_id", F.posexplode(array_at("json", "d")).alias("place", "record"))
-            .selectExpr("run_id", "page_id", "place + 1 AS position", "record")
-        )
+    def _read_slots(self) -> DataFrame:
+        return self._slots.where("page_no < stop_page")
 
 
 def _page_slots(pages: DataFrame) -> DataFrame:
     """One row per page number that was fetched or should have been, with the state of its last fetch."""
     is_empty = F.isnotnull("json") & (F.isnotnull("d") | F.isnull(text_at("json", "d")))
-    fetches = computed_once(pages, "d", array_at("json", "d")).select(
+    fetches = computed_once(parse_bodies(pages), "d", array_at("json", "d")).select(
         *LISTING,
         "page_id",
         F.col("page_no").cast("bigint").alias("fetched_no"),
         F.when(F.size("d") > 0, "filled").when(is_empty, "complete").otherwise("corrupt").alias("state"),
         F.size("d").alias("elements"),
-        F.size(F.filter("d", is_object)).alias("records"),
+        F.array_compact(F.transform("d", _as_stray)).alias("strays"),
     )
     # Besides its own slot, each fetch calls for page 1 and for its successor. A slot no fetch fills is a gap.
     claims = fetches.selectExpr("*", "explode(array(fetched_no, fetched_no + 1, 1)) AS page_no")
@@ -94,5 +91,10 @@ def _page_slots(pages: DataFrame) -> DataFrame:
         F.max(own_id).alias("page_id"),
         F.coalesce(F.max_by("state", own_id), F.lit("gap")).alias("state"),
         F.max_by("elements", own_id).alias("elements"),
-        F.max_by("records", own_id).alias("records"),
+        F.max_by("strays", own_id).alias("strays"),
     )
+
+
+def _as_stray(element: Column, place: Column) -> Column:
+    """The position and text of an element that is not an object; null for one that is."""
+    return F.when(~is_object(element), F.struct((place + 1).alias("position"), F.to_json(element).alias("text")))

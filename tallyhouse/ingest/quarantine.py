@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.sources.tables import Table
 
 # `source_id` is the page or response. `position` is the place in its array from 1, or 0 if there is none.
@@ -17,6 +16,6 @@ QUARANTINE = Table(
 )
 
 
-def as_rejects(rows: DataFrame, kind: str, source: str, text: ColumnOrName, position: str | None = None) -> DataFrame:
+def as_rejects(rows: DataFrame, kind: str, source: str, text: str, position: str | None = None) -> DataFrame:
     """Rows with a `run_id` as quarantine rows of one kind."""
     return rows.select(F.lit(kind), source, position or F.lit(0), text, "run_id").toDF(*QUARANTINE.columns, "run_id")

@@ -13,7 +13,6 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import as_total, total, total_or_zero
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import materialize
 
@@ -52,7 +51,7 @@ def _weekly_demand(headers: DataFrame, lines: DataFrame, cutoff: date) -> DataFr
         lines.where("itemid IS NOT NULL AND quantity > 0")
         .join(headers.where("transdate IS NOT NULL").select("invoiceid", week.alias("week")), "invoiceid")
         .groupBy("itemid", "week")
-        .agg(total(F.col("quantity") * F.coalesce("unitratio", F.lit(1))).alias("demand"))
+        .agg(_stable_sum(F.col("quantity").cast("double") * F.coalesce("unitratio", F.lit(1))).alias("demand"))
     )
 
 
@@ -88,4 +87,4 @@ def _backtest(weekly: DataFrame, weeks: int) -> tuple[float, float]:
 
 def _stable_sum(value: Column) -> Column:
     """A sum in decimals, so that it does not depend on the order in which rows arrive."""
-    return total_or_zero(as_total(value)).cast("double")
+    return F.zeroifnull(F.sum(value.cast("decimal(38,12)"))).cast("double")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import is_true
 from tallyhouse.functions.dates import NO_MONTH, in_period, month_key
-from tallyhouse.operators.frames import distinct_values, union_all
+from tallyhouse.operators.edits import Edit
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import having_keys
 from tallyhouse.periods import Period
 from tallyhouse.session import run_together
@@ -81,92 +82,81 @@ class InvoiceStore:
         """
         stored, batch = self.read(), Invoices(headers, lines)
         with scratch_scope(self._spark):
-            touched, same_keys = run_together(
+            moves, same_keys = run_together(
                 self._spark,
-                [
-                    lambda: _touched(stored, batch, replace=True, window=window),
-                    lambda: having_keys(stored.lines, lines, INVOICE_DETAIL.key),
-                ],
+                [lambda: _moves(stored, batch, window), lambda: having_keys(stored.lines, lines, INVOICE_DETAIL.key)],
             )
-            staying = same_keys.join(touched.where("dropped"), "invoiceid", "left_anti")
-            clashes, months = run_together(self._spark, [staying.count, lambda: _months_of(touched)])
+            staying = same_keys.join(moves.where("leaving IS NOT NULL"), "invoiceid", "left_anti")
+            clashes, edit = run_together(self._spark, [staying.count, lambda: Edit(moves, INVOICE.key, MONTH)])
             if clashes:
                 raise LoadRefused(f"{INVOICE_DETAIL.entity}: {clashes} keys belong to stored lines that would stay")
-            return self._apply(stored, batch, touched, months)
+            return self._apply(stored, batch, moves, edit)
 
     def upsert(self, headers: DataFrame, lines: DataFrame) -> list[int]:
         """Let each incoming invoice replace the stored header and all stored lines with its id."""
-        return self._add(Invoices(headers, lines), replace=True)
+        stored, batch = self.read(), Invoices(headers, lines)
+        with scratch_scope(self._spark):
+            moves = _moves(stored, batch)
+            return self._apply(stored, batch, moves, Edit(moves, INVOICE.key, MONTH))
 
     def append(self, headers: DataFrame, lines: DataFrame) -> list[int]:
         """Add rows whose keys are not stored. Stored lines that now have a header move to its month."""
-        return self._add(Invoices(headers, lines), replace=False)
+        adopted = self.read().in_months([NO_MONTH]).lines.drop(MONTH).join(headers, "invoiceid", "left_semi")
+        return self.upsert(headers, lines.unionByName(adopted))
 
     def purge(self, period: Period) -> list[int]:
         """Delete the headers dated in the period together with their lines."""
         stored = self.read()
-        purged = _dated_in(stored.headers, period)
-        months = distinct_values(purged, MONTH)
-        headers, lines = stored.in_months(months)
-        self._rewrite.apply(
-            lines.join(purged, "invoiceid", "left_anti"),
-            headers.where(~in_period("transdate", period)),
-            partitions=months,
+        is_purged = in_period("transdate", period)
+        affected = (
+            stored.headers.where(_in_months_of(period))
+            .groupBy(MONTH)
+            .agg(F.bool_or(is_purged).alias("any_purged"), F.bool_and(is_purged).alias("all_purged"))
+            .where("any_purged")
+            .collect()
         )
+        # The lines of a month that goes whole are not even read.
+        headers, lines = stored.in_months([month[MONTH] for month in affected if not month.all_purged])
+        months = sorted(month[MONTH] for month in affected)
+        kept_lines = lines.join(headers.where(is_purged), "invoiceid", "left_anti")
+        self._rewrite.apply(kept_lines, headers.where(~is_purged), partitions=months)
         return months
 
     def update_headers(self, update: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store the headers that `update` makes of the stored headers and lines. It must keep ids and dates."""
         self._header_rewrite.apply(_filed(update(*self.read())))
 
-    def _add(self, batch: Invoices, replace: bool) -> list[int]:
-        stored = self.read()
-        with scratch_scope(self._spark):
-            touched = _touched(stored, batch, replace)
-            return self._apply(stored, batch, touched, _months_of(touched))
-
-    def _apply(self, stored: Invoices, batch: Invoices, touched: DataFrame, months: list[int]) -> list[int]:
-        headers, lines = stored.in_months(months)
-        kept_headers = headers.join(touched.where("dropped"), "invoiceid", "left_anti")
-        kept_lines = (
-            lines.join(touched, "invoiceid", "left")
-            .where("dropped IS NOT true")
-            .withColumn(MONTH, F.coalesce("new_month", MONTH))
-            .drop("dropped", "old_month", "new_month")
-        )
-        new_lines = batch.lines.join(touched.select("invoiceid", F.col("new_month").alias(MONTH)), "invoiceid")
+    def _apply(self, stored: Invoices, batch: Invoices, moves: DataFrame, edit: Edit) -> list[int]:
+        filed_lines = batch.lines.join(moves.select("invoiceid", F.col("entering").alias(MONTH)), "invoiceid")
         self._rewrite.apply(
-            kept_lines.unionByName(new_lines.to(kept_lines.schema)),
-            kept_headers.unionByName(_filed(batch.headers).to(kept_headers.schema)),
-            partitions=months,
+            edit.content(stored.lines, filed_lines),
+            edit.content(stored.headers, _filed(batch.headers)),
+            partitions=edit.partitions,
+            gathered=True,
         )
-        return months
-
+        return edit.partitions
 
-def _touched(stored: Invoices, batch: Invoices, replace: bool, window: Period | None = None) -> DataFrame:
-    """One row per invoice id that a change concerns.
 
-    `dropped` tells whether its stored rows go, `old_month` where they lie, and `new_month` where its
-    rows lie afterwards. Each month is null if there are no such rows.
-    """
+def _moves(stored: Invoices, batch: Invoices, window: Period | None = None) -> DataFrame:
+    """Per invoice that a change concerns: the month its stored rows are `leaving`, and its new ones `entering`."""
     new_headers = batch.headers.select("invoiceid", month_key("transdate").alias("header_month"))
-    incoming = union_all([new_headers.withColumn("dropped", F.lit(replace)), batch.lines.select("invoiceid")])
+    incoming = union_all([new_headers.withColumn("replaced", F.lit(True)), batch.lines.select("invoiceid")])
     # Lines lie in their header's month, so only those that may lack a header need looking at.
     places = union_all(rows.select("invoiceid", MONTH) for rows in (stored.headers, stored.in_months([NO_MONTH]).lines))
     mentions = [incoming.withColumn("incoming", F.lit(True)), having_keys(places, incoming, INVOICE.key)]
     if window:
         in_window = _dated_in(stored.headers, window).select("invoiceid", MONTH)
-        mentions.append(in_window.withColumn("dropped", F.lit(True)))
+        mentions.append(in_window.withColumn("replaced", F.lit(True)))
 
-    dropped = is_true(F.bool_or("dropped"))
-    new_month = F.coalesce(F.max("header_month"), F.when(~dropped, F.max(MONTH)), F.lit(NO_MONTH))
+    is_replaced, stored_month = is_true(F.bool_or("replaced")), F.max(MONTH)
+    # A line that comes without its header joins the stored header, if that stays.
+    new_month = F.coalesce(F.max("header_month"), F.when(~is_replaced, stored_month), F.lit(NO_MONTH))
     return materialize(
         union_all(mentions)
         .groupBy("invoiceid")
         .agg(
-            dropped.alias("dropped"),
-            F.max(MONTH).alias("old_month"),
-            F.when(F.bool_or("incoming"), new_month).alias("new_month"),
+            F.when(is_replaced, stored_month).alias("leaving"),
+            F.when(F.bool_or("incoming"), new_month).alias("entering"),
         )
     )
 
@@ -179,9 +169,5 @@ def _filed(headers: DataFrame) -> DataFrame:
     return headers.withColumn(MONTH, month_key("transdate"))
 
 
-def _months_of(touched: DataFrame) -> list[int]:
-    return distinct_values(touched, "old_month", "new_month")
-
-
 def _in_months_of(period: Period) -> Column:
     return F.col(MONTH).between(month_key(F.lit(period.start)), month_key(F.lit(period.end)))

@@ -21,6 +21,7 @@ from tallyhouse.marts.tables import (
     FACT_KEYS,
     FACT_MEASURES,
 )
+from tallyhouse.operators.frames import gather
 from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, MONTH, Table
 
 # The raw columns that the fact is made from.
@@ -58,19 +59,26 @@ LINKS = {
 
 
 def sales_fact(
-    headers: DataFrame, lines: DataFrame, dimensions: Mapping[Table, DataFrame], built_at: datetime | None = None
+    headers: DataFrame,
+    lines: DataFrame,
+    dimensions: Mapping[Table, DataFrame],
+    built_at: datetime | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
-    """Fact rows for raw headers and lines, with the month they are filed under.
+    """Fact rows for raw headers and lines, with the month they are filed under, and `gathered` by it if asked.
 
     A key is null if its dimension has no current row for it, or is not among `dimensions`; a report that
     needs only some dimensions need not pay for the others. Amounts stay in the invoice's currency.
     """
-    headers = stage(headers.select(*HEADER_COLUMNS), INVOICE)
+    headers = stage(headers.select(*HEADER_COLUMNS), INVOICE).withColumn(MONTH, month_key("trans_date"))
     lines = stage(lines.select(*LINE_COLUMNS), INVOICE_DETAIL)
-    # Customers and items may be too many to broadcast. The customer is looked up once per header, the item
-    # next, and the small dimensions last, so that their wide keys travel through none of these shuffles.
+    # Customers and items may be too many to broadcast, and the customer is looked up only once per header.
     rows = lines.join(_with_key(headers, "customer_id", dimensions), "invoice_id")
-    for key in ("item_id", "branch_id", "warehouse_id", "inv_date_id", "due_date_id", "ship_date_id"):
+    rows = _with_key(rows, "item_id", dimensions)
+    if gathered:
+        rows = gather(rows, MONTH)
+    # The keys of the small dimensions make up half of a row, so they are added after the last shuffle.
+    for key in ("branch_id", "warehouse_id", "inv_date_id", "due_date_id", "ship_date_id"):
         rows = _with_key(rows, key, dimensions)
 
     now = F.lit(built_at or datetime.now(UTC))
@@ -81,7 +89,7 @@ def sales_fact(
         *FACT_MEASURES,
         now.alias("created_at"),
         now.alias("updated_at"),
-        month_key("trans_date").alias(MONTH),
+        MONTH,
     )
 
 

@@ -11,6 +11,7 @@ from tallyhouse.ingest.runs import MANUAL, list_runs
 from tallyhouse.loading.loads import replace_invoices
 from tallyhouse.loading.warehouse import import_tables
 from tallyhouse.marts import history, star
+from tallyhouse.marts.refresh import refresh_fact
 from tallyhouse.marts.staging import publish_views
 from tallyhouse.marts.tables import CUSTOMER_HISTORY, DIM_BRANCH, DIM_CUSTOMER, DIM_ITEM, DIM_WAREHOUSE
 from tallyhouse.periods import CALENDAR, Bound, Period
@@ -81,8 +82,9 @@ def fact_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: star.write_star(data, warehouse),
         ],
     )
-    months = [month for run in runs for month in replace_invoices(warehouse, batches, run).months]
-    return star.refresh_fact(warehouse, months)
+    if runs and (outcome := replace_invoices(warehouse, batches, runs[0])).loaded:
+        return refresh_fact(warehouse, outcome.months, batches.batch(runs[0], tables.INVOICE_DETAIL))
+    return refresh_fact(warehouse, months=[])
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

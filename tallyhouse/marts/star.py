@@ -1,8 +1,8 @@
-"""Building, refreshing and querying the stored star schema."""
+"""Building and querying the stored star schema."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -10,19 +10,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_equal
 from tallyhouse.functions.money import sums_of, total
 from tallyhouse.marts.dimensions import derive_dimensions
 from tallyhouse.marts.fact import LINKS, join_dimension, sales_fact
 from tallyhouse.marts.staging import publish_views
-from tallyhouse.marts.tables import DIM_DATE, DIMENSIONS, FACT_KEYS, FACT_MEASURES, FACT_SALES
-from tallyhouse.operators.frames import distinct_values
+from tallyhouse.marts.tables import DIM_DATE, DIMENSIONS, FACT_SALES
 from tallyhouse.periods import CALENDAR, Period
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.rewrite import Rewrite
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, MONTH, Table
+from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, Table
 
 DATE_ROLES = {"invoice": "inv_date_id", "due": "due_date_id", "ship": "ship_date_id"}
 
@@ -121,7 +118,8 @@ def write_star(raw: Dataset, marts: Dataset, calendar: Period = CALENDAR, built_
     dimensions = write_dimensions(raw, marts, DIMENSIONS, calendar)
     # A refresh that was stopped must not be completed on top of the new fact.
     Rewrite(marts, FACT_SALES).finish()
-    marts.stored(FACT_SALES).overwrite(sales_fact(raw.read(INVOICE), raw.read(INVOICE_DETAIL), dimensions, built_at))
+    fact = sales_fact(raw.read(INVOICE), raw.read(INVOICE_DETAIL), dimensions, built_at, gathered=True)
+    marts.stored(FACT_SALES).overwrite(fact, gathered=True)
     return Star(marts.read(FACT_SALES), dimensions)
 
 
@@ -131,51 +129,3 @@ def build_marts(raw: Dataset, marts: Dataset, calendar: Period = CALENDAR, built
     for table, rows in {**star.dimensions, FACT_SALES: star.fact}.items():
         rows.createOrReplaceTempView(table.name)
     return star
-
-
-def refresh_fact(
-    warehouse: Dataset, months: Collection[int] | None = None, built_at: datetime | None = None
-) -> DataFrame:
-    """Bring the stored fact in line with the invoices of the `months` that a load has rewritten, or of all.
-
-    Unchanged rows keep both audit times, and updated rows keep `created_at`. Months in which nothing
-    differs are not written. Returns the rows that were `inserted`, `updated` or `deleted`.
-    """
-    rewrite = Rewrite(warehouse, FACT_SALES)
-    rewrite.finish()
-    headers, lines = (warehouse.stored(table).read(months) for table in (INVOICE, INVOICE_DETAIL))
-    dimensions = {dimension: warehouse.read(dimension) for dimension in DIMENSIONS}
-    new = sales_fact(headers, lines, dimensions, built_at)
-    merged = materialize(_merge_facts(warehouse.stored(FACT_SALES).read(months), new))
-
-    # A date outside the calendar has no key, so a row can move to another month without changing.
-    differing = merged.where(F.isnotnull("change") | (F.col("old_month") != F.col(MONTH)))
-    stale_months = distinct_values(differing, "old_month", MONTH)
-    content = merged.where(F.col(MONTH).isin(stale_months)).select(*FACT_SALES.columns, MONTH)
-    rewrite.apply(content, partitions=stale_months)
-    return merged.where("change IS NOT NULL").select(
-        "detail_nk", "change", "old_sales_amount", F.col("sales_amount").alias("new_sales_amount")
-    )
-
-
-def _merge_facts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per line in either fact, with its new content and its `change`, if any."""
-    content = (*FACT_KEYS, *FACT_MEASURES)
-    change = (
-        F.when(F.isnull("old.id"), "inserted")
-        .when(F.isnull("new.id"), "deleted")
-        .when(~all_equal((f"old.{column}", f"new.{column}") for column in content), "updated")
-    )
-    return (
-        old.alias("old")
-        .join(new.alias("new"), "detail_nk", "full")
-        .select(
-            "detail_nk",
-            change.alias("change"),
-            *(f"new.{column}" for column in ("id", *content, MONTH)),
-            F.coalesce("old.created_at", "new.created_at").alias("created_at"),
-            F.when(change.isNull(), F.col("old.updated_at")).otherwise(F.col("new.updated_at")).alias("updated_at"),
-            F.col("old.sales_amount").alias("old_sales_amount"),
-            F.col(f"old.{MONTH}").alias("old_month"),
-        )
-    )

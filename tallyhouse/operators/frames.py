@@ -50,6 +50,11 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.hint("rebalance", key) if scan.rdd.getNumPartitions() < cores * _SPLITS_PER_CORE else scan
 
 
+def gather(rows: DataFrame, partition: str) -> DataFrame:
+    """Shuffle rows for writing, so that a small partition makes one file and a large one is split over many tasks."""
+    return rows.hint("rebalance", partition)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the block. The lineage stays, so what a lost executor held is computed again."""

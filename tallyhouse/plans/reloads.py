@@ -7,12 +7,12 @@ from datetime import datetime
 from tallyhouse.ingest.landing import land_extracts, manual_batches, read_extracted
 from tallyhouse.ingest.runs import MANUAL, WEEKLY, Run, find_run
 from tallyhouse.loading.loads import Outcome, replace_invoices
-from tallyhouse.marts.star import refresh_fact
+from tallyhouse.marts.refresh import refresh_fact
 from tallyhouse.periods import CALENDAR, Bound, Period
 from tallyhouse.plans.weekly import RunOutcome, apply_run
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.tables import EXTRACT_RUNS, EXTRACTED_TABLES, INVOICE_TABLES
+from tallyhouse.sources.tables import EXTRACT_RUNS, EXTRACTED_TABLES, INVOICE_DETAIL, INVOICE_TABLES
 
 
 def extract_interval(
@@ -61,6 +61,8 @@ def correct_window(
     """
     run = find_run(extracts.read(EXTRACT_RUNS), MANUAL, Period.parse(start, end), run_id)
     with scratch_scope(warehouse.spark):
-        outcome = replace_invoices(warehouse, manual_batches(extracts, INVOICE_TABLES, [run]), run)
-        refresh_fact(warehouse, outcome.months)
+        batches = manual_batches(extracts, INVOICE_TABLES, [run])
+        outcome = replace_invoices(warehouse, batches, run)
+        if outcome.loaded:
+            refresh_fact(warehouse, outcome.months, batches.batch(run, INVOICE_DETAIL))
     return outcome

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, week_start
+from tallyhouse.functions.money import as_amount, as_total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.tables import Table
 
@@ -21,6 +22,8 @@ _HLL_REGISTER_BITS = 14
 
 # A quantile's rank is off by at most the group's size divided by this.
 _QUANTILE_ACCURACY = 5000
+# Amounts that a sketch cannot tell apart are ranked in this many steps, which adds at most 0.1% of them.
+_TIE_STEPS = 500
 
 # With this many counters, an item's count is off by less than 0.03% of all lines.
 _ITEM_COUNTERS = 10_000
@@ -53,16 +56,29 @@ def invoice_quantiles(headers: DataFrame, percents: Sequence[int] = (50, 90, 99)
     amounts = headers.where("transdate IS NOT NULL AND totalamount IS NOT NULL").select(
         month_start("transdate").alias("month_start"), "currencycode", "totalamount"
     )
-    amount = F.col("totalamount")
-    rounded = amount.cast("double")
-    estimates = F.approx_percentile(rounded, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    shares = [percent / 100 for percent in percents]
+    estimates = F.approx_percentile(F.col("totalamount").cast("double"), shares, _QUANTILE_ACCURACY)
     sketched = amounts.groupBy(*group).agg(estimates.alias("estimates"))
-    # The sketch holds doubles, which lose digits of large totals. A second pass finds the totals behind them.
-    exact = (
-        F.min(F.when(rounded == F.get("estimates", place), amount)).alias(f"p{percent}")
+    quantiles = (
+        _amount_behind(F.get("estimates", place), F.col("totalamount"), percent / 100).alias(f"p{percent}")
         for place, percent in enumerate(percents)
     )
-    return lookup(amounts, sketched, group).groupBy(*group).agg(F.count("*").alias("invoice_count"), *exact)
+    return lookup(amounts, sketched, group).groupBy(*group).agg(F.count("*").alias("invoice_count"), *quantiles)
+
+
+def _amount_behind(estimate: Column, amount: Column, share: float) -> Column:
+    """Aggregate a group's amounts into the one that an `estimate` of their quantile `share` stands for.
+
+    Sketches hold doubles, and large amounts that differ in their last digits have the same one. What such
+    amounts lose in rounding is small enough to be sketched exactly, and their rank decides between them.
+    """
+    rounded, base = amount.cast("double"), as_total(estimate)
+    is_tied = rounded == estimate
+    steps = F.expr(f"array({', '.join(f'{step / _TIE_STEPS}D' for step in range(_TIE_STEPS + 1))})")
+    losses = F.approx_percentile(F.when(is_tied, amount - base), steps, _QUANTILE_ACCURACY)
+    share_of_ties = (F.count("*") * share - F.count_if(rounded < estimate)) / F.count_if(is_tied)
+    step = F.least(F.greatest(F.round(share_of_ties * _TIE_STEPS), F.lit(0)), F.lit(_TIE_STEPS))
+    return as_amount(F.max(base) + F.get(losses, step.cast("int")))
 
 
 def frequent_items(lines: DataFrame, least_share: float = 0.003) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # A response that repeats a key is still JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split a hot join key even when the next step then needs a shuffle of its own.
+    # Split a hot join key early, and even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import distinct_values, local_frame
+from tallyhouse.operators.frames import distinct_values, gather, local_frame
 from tallyhouse.session import apply_defaults, run_together
 from tallyhouse.sources.files import exists, make_folder
 from tallyhouse.sources.scratch import scratch_folder
@@ -51,7 +52,10 @@ class Dataset:
 
 
 class StoredTable:
-    """A Parquet table that jobs write. Its rows carry the partition column, if it declares one."""
+    """A Parquet table that jobs write. Its rows carry the partition column, if it declares one.
+
+    Writers first `gather` rows by partition, unless they are told that the rows are `gathered` already.
+    """
 
     def __init__(self, spark: SparkSession, path: str, table: Table):
         self.spark = spark
@@ -79,27 +83,28 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).parquet(self.path, mode="append")
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
         """Replace the table whole. `rows` must not be read from it."""
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        self._writer(rows, gathered).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
     def overwrite_partition(self, partition: int, rows: DataFrame) -> None:
         """Make `rows` the content of one partition. Doing so twice equals doing it once."""
         rows.select(*self.table.columns).write.parquet(self._folder_of(partition), mode="overwrite")
 
-    def overwrite_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
+    def overwrite_partitions(self, partitions: Collection[int], rows: DataFrame, gathered: bool = False) -> None:
         """Make `rows` the content of the given partitions. They are read twice if any of these exists."""
         replaced = self.existing(partitions)
+        writer = self._writer(rows, gathered).option("partitionOverwriteMode", "dynamic")
         _, filled = run_together(
             self.spark,
             [
-                lambda: self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite"),
+                lambda: writer.parquet(self.path, mode="overwrite"),
                 lambda: distinct_values(rows, self.table.partition) if replaced else [],
             ],
         )
         # A dynamic overwrite passes over partitions that receive no rows.
-        for emptied in replaced.difference(filled):
-            self.overwrite_partition(emptied, rows.limit(0))
+        emptied = replaced.difference(filled)
+        run_together(self.spark, [partial(self.overwrite_partition, partition, rows.limit(0)) for partition in emptied])
 
     def existing(self, partitions: Collection[int]) -> set[int]:
         """Those of the partitions that have ever been written."""
@@ -108,10 +113,10 @@ class StoredTable:
     def _folder_of(self, partition: int) -> str:
         return f"{self.path}/{self.table.partition}={partition:d}"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, gathered: bool = False) -> DataFrameWriter:
         partition = self.table.partition
         if partition is None:
-            return rows.select(*self.table.columns).write
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        arranged = rows.select(*self.table.columns, partition).hint("rebalance", partition)
-        return arranged.sortWithinPartitions(partition, self.table.key).write.partitionBy(partition)
+            return rows.selectExpr(*self.table.columns).write
+        rows = rows.selectExpr(*self.table.columns, partition)
+        rows = rows if gathered else gather(rows, partition)
+        return rows.sortWithinPartitions(partition, self.table.key).write.partitionBy(partition)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,24 +28,25 @@ class Rewrite:
 
     def __init__(self, dataset: Dataset, *tables: Table):
         self._spark = dataset.spark
+        folder = f"{dataset.folder}/_staged"
         self._targets = [dataset.stored(table) for table in tables]
-        self._folder = f"{dataset.folder}/_staged"
-        self._note = f"{self._folder}/{tables[0].name}.pending"
+        self._staged = [StoredTable(self._spark, f"{folder}/{table.name}", table) for table in tables]
+        self._note = f"{folder}/{tables[0].name}.pending"
 
-    def apply(self, *contents: DataFrame, partitions: Collection[int] | None = None) -> None:
+    def apply(self, *contents: DataFrame, partitions: Collection[int] | None = None, gathered: bool = False) -> None:
         """Give each table its new content for `partitions`, or for the whole table if they are left out.
 
         Call `finish` before reading the tables to compute that content.
         """
-        changes = list(zip(self._targets, contents, strict=True))
         if partitions is None or any(target.existing(partitions) for target in self._targets):
-            run_together(self._spark, [partial(self._stage, target, rows) for target, rows in changes])
+            writes = [partial(staged.overwrite, gathered=gathered) for staged in self._staged]
+            self._write_all(writes, contents)
             self._announce(partitions, staged=True)
             self.finish()
         elif partitions:
             self._announce(partitions, staged=False)
-            writes = [partial(target.overwrite_partitions, partitions, rows) for target, rows in changes]
-            run_together(self._spark, writes)
+            writes = [partial(target.overwrite_partitions, partitions, gathered=gathered) for target in self._targets]
+            self._write_all(writes, contents)
             write_note(self._spark, self._note, "")
 
     def finish(self) -> None:
@@ -55,20 +56,17 @@ class Rewrite:
         if not note.endswith("}"):
             return
         pending = json.loads(note)
-        for target in self._targets:
-            rows = self._staged(target) if pending["staged"] else local_frame(self._spark, [], target.schema)
+        for target, staged in zip(self._targets, self._staged, strict=True):
+            rows = staged.read() if pending["staged"] else local_frame(self._spark, [], target.schema)
             if pending["partitions"] is None:
-                target.overwrite(rows)
+                target.overwrite(rows, gathered=True)
             else:
-                target.overwrite_partitions(pending["partitions"], rows)
+                target.overwrite_partitions(pending["partitions"], rows, gathered=True)
         write_note(self._spark, self._note, "")
 
+    def _write_all(self, writes: Sequence[Callable[[DataFrame], None]], contents: Sequence[DataFrame]) -> None:
+        run_together(self._spark, [partial(write, rows) for write, rows in zip(writes, contents, strict=True)])
+
     def _announce(self, partitions: Collection[int] | None, staged: bool) -> None:
         listed = None if partitions is None else sorted(partitions)
         write_note(self._spark, self._note, json.dumps({"partitions": listed, "staged": staged}))
-
-    def _stage(self, target: StoredTable, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self._folder}/{target.table.name}", mode="overwrite")
-
-    def _staged(self, target: StoredTable) -> DataFrame:
-        return self._spark.read.schema(target.schema).parquet(f"{self._folder}/{target.table.name}")

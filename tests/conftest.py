@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import build_session
+from tallyhouse.session import apply_defaults, build_session
 from tallyhouse.sources.dataset import Dataset
 from tests.support.awkward import awkward_tables
 from tests.support.builder import Builder
@@ -57,6 +57,18 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return data.write(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def cluster_like(spark: SparkSession) -> SparkSession:
+    """A session that plans small tables as if they were large: no broadcasts, no merging of partitions."""
+    session = spark.newSession()
+    apply_defaults(session)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    return session
+
+
 @pytest.fixture
 def dataset(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Dataset]:
     """Makes a new dataset: with a builder's tables, or an empty folder."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -44,3 +46,11 @@ def sql_over(folder: str) -> duckdb.DuckDBPyConnection:
     for table in Path(folder).glob("*.parquet"):
         connection.read_parquet(str(table)).create_view(table.stem)
     return connection
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run the query and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
