@@ -1,7 +1,8 @@
 """Expressions over JSON held as `variant`.
 
 `from_json` sends numbers through floating point and drops a whole array for one stray element. A variant
-keeps decimals exact and lets each element be judged on its own.
+keeps decimals exact and lets each element be judged on its own. A path such as `$.item.id` gives null
+if one of its steps is missing or not an object.
 """
 
 from __future__ import annotations
@@ -14,24 +15,39 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import ColumnOrName
 
 
-def is_object(value: ColumnOrName) -> Column:
-    """Whether the variant is a JSON object; never null."""
-    return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
+def is_object(value: ColumnOrName, path: str = "$") -> Column:
+    """Whether a JSON object stands at the path; never null."""
+    return F.isnotnull(F.try_variant_get(value, path, "struct<>"))
 
 
 def member(value: ColumnOrName, path: str) -> Column:
-    """The variant at a dotted path; null if a step is missing or not an object."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+    """A copy of what stands at the path. For large values, prefer reading through a longer path."""
+    return F.try_variant_get(value, path, "variant")
 
 
 def text_at(value: ColumnOrName, path: str) -> Column:
     """The text of whatever stands at the path; null for a JSON null."""
-    return F.try_variant_get(value, f"$.{path}", "string")
+    return F.try_variant_get(value, path, "string")
 
 
 def array_at(value: ColumnOrName, path: str) -> Column:
-    """The elements of the array at the path; null if anything else stands there."""
-    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+    """Copies of the elements of the array at the path; null if anything else stands there."""
+    return F.try_variant_get(value, path, "array<variant>")
+
+
+def outline_at(value: ColumnOrName, path: str) -> Column:
+    """The array at the path without its content: an empty struct for each object, and null for other elements."""
+    return F.try_variant_get(value, path, "array<struct<>>")
+
+
+def strays_at(value: ColumnOrName, path: str) -> Column:
+    """The `position`, from 1, and the `text` of the array's elements that are not objects; null if there are none."""
+
+    def as_stray(element: Column, place: Column) -> Column:
+        return F.when(~is_object(element), F.struct((place + 1).alias("position"), F.to_json(element).alias("text")))
+
+    has_strays = F.exists(outline_at(value, path), F.isnull)
+    return F.when(has_strays, F.array_compact(F.transform(array_at(value, path), as_stray)))
 
 
 def texts_at(value: ColumnOrName, paths: Iterable[str]) -> Column:

@@ -6,40 +6,48 @@ The expressions for a table's fields are generated from its declaration, as SQL
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import TEXT
-from tallyhouse.functions.variants import is_object, texts_at
+from tallyhouse.functions.variants import is_object, text_at, texts_at
 from tallyhouse.operators.frames import computed_once
 from tallyhouse.sources.tables import Field, RawTable
 
+# Spark's parser stops after the first value. So a body is parsed inside an array, where a marker behind it
+# shows whether anything else followed.
+BODY = "$[0]"
 _END_OF_BODY = "end of body"
 
+# Typing a whole record in one projection generates a method too long for the JVM to compile.
+_FIELDS_PER_STEP = 8
+
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add `json`: the `body` as a variant if it is exactly one JSON object, else null."""
-    # Spark's parser stops after the first value. A marker behind the body shows whether anything followed it.
+    """Add the variant `json`, with the `body` at the path `BODY` if it is exactly one JSON object, else null."""
     marked = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]')))
-    value = F.try_variant_get("_marked", "$[0]", "variant")
-    is_whole = F.try_variant_get("_marked", "$[1]", "string") == _END_OF_BODY
-    parsed = computed_once(responses, "_marked", marked)
-    return computed_once(parsed, "json", F.when(is_whole & is_object(value), value)).drop("_marked")
+    is_one_object = is_object("json", BODY) & (text_at("json", "$[1]") == _END_OF_BODY)
+    return computed_once(responses, "json", marked).withColumn("json", F.when(is_one_object, F.col("json")))
 
 
 def conform_json(
-    rows: DataFrame, table: RawTable, value: str, keep: Sequence[str], inherited: Mapping[str, str] | None = None
+    rows: DataFrame,
+    fields: Sequence[Field],
+    value: str,
+    keep: Sequence[str],
+    inherited: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Flatten the JSON objects in the variant column `value` into the columns of the table that JSON holds.
+    """Flatten the JSON objects in the variant column `value` into those of the fields that JSON holds.
 
-    `inherited` gives further columns by name, each with a variant column of its own. The result has the
+    `inherited` gives further fields by name, each with a variant column of its own. The result has the
     `keep` columns, the typed columns and the fault flags of `conform`.
     """
-    own = [field for field in table.fields if field.in_json]
+    own = [field for field in fields if field.in_json]
     variants = {field: f"try_variant_get({value}, '$.{field.json_path}')" for field in own}
     texts = {field: f"_texts.{field.json_path}" for field in own}
-    for field in table.fields:
+    for field in fields:
         if variant := (inherited or {}).get(field.name):
             variants[field], texts[field] = variant, f"CAST({variant} AS string)"
     # An object's text would pass for a string; every other type refuses it by itself.
@@ -69,7 +77,9 @@ def conform(
     values = {field: field.type.read_sql(text) for field, text in texts.items()}
     for field, condition in (refused or {}).items():
         values[field] = f"if({condition}, NULL, {values[field]})"
-    typed = rows.selectExpr("*", *(f"{value} AS _{field.name}" for field, value in values.items()))
+    typed = rows
+    for step in batched((f"{value} AS _{field.name}" for field, value in values.items()), _FIELDS_PER_STEP):
+        typed = typed.selectExpr("*", f"inline(array(struct({', '.join(step)})))")
 
     missing = _any(f"_{field.name} IS NULL" for field in texts if field.required)
     too_long = _any(f"length(_{field.name}) > {field.limit}" for field in texts if field.limit)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import DAY, ID
-from tallyhouse.functions.variants import array_at, is_object, member, text_at
-from tallyhouse.ingest.conform import conform_json, parse_bodies
+from tallyhouse.functions.variants import array_at, is_object, member, strays_at, text_at
+from tallyhouse.ingest.conform import BODY, conform_json, parse_bodies
 from tallyhouse.ingest.quarantine import as_rejects
 from tallyhouse.operators.frames import computed_once, spread, union_all
 from tallyhouse.operators.ordered import last_rows
@@ -18,16 +18,18 @@ from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL
 # The versions of an invoice are ordered by these columns, never by when they arrive.
 VERSION_ORDER = ["run_id", "response_id"]
 
+_LINES = "$.detailItem"
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace each `body` by its `document` and `invoiceid`, or keep it as `unreadable` if it holds none.
 
     A document is a JSON object with a whole-number id. It may stand alone or be wrapped in `d`.
     """
-    wrapped = member("json", "d")
-    parsed = parse_bodies(spread(responses, "response_id"))
-    unwrapped = computed_once(parsed, "document", F.when(is_object(wrapped), wrapped).otherwise(F.col("json")))
-    with_id_text = unwrapped.withColumn("id_text", text_at("document", "id"))
+    wrapped = f"{BODY}.d"
+    document = F.when(is_object("json", wrapped), member("json", wrapped)).otherwise(member("json", BODY))
+    unwrapped = computed_once(parse_bodies(spread(responses, "response_id")), "document", document)
+    with_id_text = unwrapped.withColumn("id_text", text_at("document", "$.id"))
     return computed_once(with_id_text, "invoiceid", ID.read("id_text")).selectExpr(
         "response_id",
         "run_id",
@@ -43,6 +45,11 @@ def all_documents(parsed: DataFrame) -> DataFrame:
     return parsed.where("invoiceid IS NOT NULL").drop("unreadable")
 
 
+def without_copies(parsed: DataFrame) -> DataFrame:
+    """Each response once, however often it was saved."""
+    return last_rows(parsed, ["response_id"], ["run_id"])
+
+
 def latest_documents(parsed: DataFrame) -> DataFrame:
     """Each invoice's last document over all runs."""
     return last_rows(all_documents(parsed), ["invoiceid"], VERSION_ORDER)
@@ -86,9 +93,9 @@ def lookup_problems(listed_ids: DataFrame, parsed: DataFrame) -> DataFrame:
     return judged.where("problem IS NOT NULL")
 
 
-def flatten_headers(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One typed header per document, after the `keep` columns."""
-    return conform_json(documents, INVOICE, "document", keep)
+def flatten_headers(documents: DataFrame, keep: Sequence[str], only: Sequence[str] = INVOICE.columns) -> DataFrame:
+    """One typed header per document, after the `keep` columns. Fields outside `only` are not read."""
+    return conform_json(documents, INVOICE.fields_among(only), "document", keep)
 
 
 def with_age_at_extraction(headers: DataFrame) -> DataFrame:
@@ -98,31 +105,30 @@ def with_age_at_extraction(headers: DataFrame) -> DataFrame:
 
 def with_invoice_date(documents: DataFrame) -> DataFrame:
     """Add each document's `transdate`, for lines that are to carry it."""
-    with_text = documents.withColumn("date_text", text_at("document", "transDate"))
+    with_text = documents.withColumn("date_text", text_at("document", "$.transDate"))
     return computed_once(with_text, "transdate", DAY.read("date_text"))
 
 
-def flatten_lines(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One typed line per object in a document's `detailItem`. `keep` may name its `position` there."""
-    lines = _line_elements(documents.withColumn("number", member("document", "number"))).where(is_object("line"))
-    return conform_json(lines, INVOICE_DETAIL, "line", [*keep, "invoiceid"], {"invoicenumber": "number"})
+def line_objects(documents: DataFrame) -> DataFrame:
+    """One row per object in a document's `detailItem`, as `line`, with its `position` there from 1."""
+    elements = documents.select("*", F.posexplode(array_at("document", _LINES)).alias("place", "line"))
+    return elements.where(is_object("line")).withColumn("position", F.col("place") + 1)
+
+
+def flatten_lines(documents: DataFrame, keep: Sequence[str], only: Sequence[str] = INVOICE_DETAIL.columns) -> DataFrame:
+    """The `line_objects` as typed lines, after the `keep` columns. Fields outside `only` are not read."""
+    lines = line_objects(documents.withColumn("number", member("document", "$.number")))
+    fields = INVOICE_DETAIL.fields_among(only)
+    return conform_json(lines, fields, "line", [*keep, "invoiceid"], {"invoicenumber": "number"})
 
 
 def document_rejects(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows for responses without a document and for lines that are not objects."""
-    # Both kinds are found in one pass, so that the responses are parsed only once.
-    elements = F.when(F.isnotnull("invoiceid"), array_at("document", "detailItem"))
-    exploded = parsed.select("*", F.posexplode_outer(elements).alias("place", "line"))
-    is_stray_line = F.isnotnull("place") & ~is_object("line")
-    return exploded.where(F.isnull("invoiceid") | is_stray_line).selectExpr(
-        "if(place IS NULL, 'invoice', 'line') AS kind",
-        "response_id AS source_id",
-        "coalesce(place + 1, 0) AS position",
-        "if(place IS NULL, unreadable, to_json(line)) AS text",
+    """Quarantine rows for responses without a document and for lines that are not objects, found in one pass."""
+    is_document = F.isnotnull("invoiceid")
+    whole_response = F.array(F.struct(F.lit(0).alias("position"), F.col("unreadable").alias("text")))
+    return parsed.select(
+        F.when(is_document, "line").otherwise("invoice").alias("kind"),
+        F.col("response_id").alias("source_id"),
+        F.inline(F.when(is_document, strays_at("document", _LINES)).otherwise(whole_response)),
         "run_id",
     )
-
-
-def _line_elements(documents: DataFrame) -> DataFrame:
-    elements = documents.select("*", F.posexplode(array_at("document", "detailItem")).alias("place", "line"))
-    return elements.withColumn("position", F.col("place") + 1)

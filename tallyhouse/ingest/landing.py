@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.ingest.batches import Batches, Coverage
@@ -17,14 +17,14 @@ from tallyhouse.ingest.conform import conform_csv, csv_texts
 from tallyhouse.ingest.quarantine import QUARANTINE
 from tallyhouse.ingest.records import split_records
 from tallyhouse.ingest.responses import SavedResponses
-from tallyhouse.ingest.runs import MANUAL, Run, list_runs
+from tallyhouse.ingest.runs import Run
 from tallyhouse.operators.frames import union_all
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import as_text, interval_folder, read_csv, run_folder, write_csv
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.files import exists
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import EXTRACT_RUNS, LANDED_CSV, RawTable, Table
+from tallyhouse.sources.tables import LANDED_CSV, RawTable, Table
 
 # An open quote would swallow the records after it, so malformed records are kept out of the CSV files.
 MALFORMED_RECORDS = Table("malformed_records", LANDED_CSV.types)
@@ -58,7 +58,7 @@ def read_extracted(landing: Dataset, run: Run, tables: Sequence[RawTable]) -> Ba
         source = folder if exists(landing.spark, folder) else f"{folder}.csv"
         return read_csv(landing.spark, source, table).withColumn("run_id", _run_id(run.run_id))
 
-    return _csv_batches(landing, [run], tables, records)
+    return _csv_batches(landing.spark, [run], tables, records)
 
 
 def land_records(records: DataFrame, run_ids: Sequence[int], tables: Sequence[RawTable], landing: Dataset) -> None:
@@ -96,25 +96,28 @@ def read_landed(landing: Dataset, run_ids: Sequence[int], table: RawTable) -> Da
     return union_all([*in_files, set_aside])
 
 
-def manual_batches(extracts: Dataset, tables: Sequence[RawTable], runs: Sequence[Run] | None = None) -> Batches:
-    """Land the records of manual runs, by default all of them, in scratch and read them as batches."""
-    if runs is None:
-        runs = list_runs(extracts.read(EXTRACT_RUNS), MANUAL)
+def landed_batches(landing: Dataset, runs: Sequence[Run], tables: Sequence[RawTable]) -> Batches:
+    """The batches of manual runs, from the files that `land_records` has written."""
     run_ids = [run.run_id for run in runs]
-    landing = Dataset.in_scratch(extracts.spark, "landing")
-    land_records(extracts.read(LANDED_CSV), run_ids, tables, landing)
-    return _csv_batches(landing, runs, tables, partial(read_landed, landing, run_ids))
+    return _csv_batches(landing.spark, runs, tables, partial(read_landed, landing, run_ids))
+
+
+def delivered_batches(extracts: Dataset, runs: Sequence[Run], tables: Sequence[RawTable]) -> Batches:
+    """The batches of manual runs, straight from their delivered records."""
+    records = extracts.read(LANDED_CSV).where(F.col("run_id").isin([run.run_id for run in runs]))
+    return _csv_batches(extracts.spark, runs, tables, partial(split_records, records))
 
 
 def _csv_batches(
-    landing: Dataset, runs: Sequence[Run], tables: Sequence[RawTable], records: Callable[[RawTable], DataFrame]
+    spark: SparkSession, runs: Sequence[Run], tables: Sequence[RawTable], records: Callable[[RawTable], DataFrame]
 ) -> Batches:
     def store(table: RawTable) -> DataFrame:
-        return materialize(conform_csv(records(table), table, ["run_id", "malformed", "1L AS copies"]))
+        each_once = records(table).withColumn("copies", F.lit(1))
+        return materialize(conform_csv(each_once, table, ["run_id", "malformed", "copies"]))
 
-    stored_rows = run_together(landing.spark, [partial(store, table) for table in tables])
-    one_folder_each = {(run, table): Coverage(listings=1) for run in runs for table in tables}
-    return Batches(runs, dict(zip(tables, stored_rows, strict=True)), one_folder_each)
+    stored_rows = run_together(spark, [partial(store, table) for table in tables])
+    one_source_each = {(run, table): Coverage(listings=1) for run in runs for table in tables}
+    return Batches(runs, dict(zip(tables, stored_rows, strict=True)), one_source_each)
 
 
 def _run_id(run_id: int) -> Column:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import ID
-from tallyhouse.functions.variants import array_at, is_object, text_at
-from tallyhouse.ingest.conform import parse_bodies
+from tallyhouse.functions.variants import array_at, is_object, outline_at, strays_at, text_at
+from tallyhouse.ingest.conform import BODY, parse_bodies
 from tallyhouse.ingest.quarantine import as_rejects
 from tallyhouse.operators.frames import computed_once, spread
 from tallyhouse.operators.joins import lookup
@@ -16,6 +16,8 @@ from tallyhouse.sources.tables import INVOICE
 
 LISTING = ["run_id", "entity", "listing_id"]
 
+_ELEMENTS = f"{BODY}.d"
+
 
 class Listings:
     """The listings among some saved pages.
@@ -38,9 +40,10 @@ class Listings:
     def summary(self) -> DataFrame:
         """One row per listing: where and why it stops, what came before that, and how many pages came after."""
         is_read = F.col("page_no") < F.col("stop_page")
+        records = F.col("elements") - F.zeroifnull(F.array_size("strays"))
         return self._slots.groupBy(*LISTING, "status", F.col("stop_page").cast("int").alias("stop_page")).agg(
             F.sum(F.when(is_read, F.col("elements")).otherwise(0)).alias("element_count"),
-            F.sum(F.when(is_read, F.col("elements") - F.size("strays")).otherwise(0)).alias("record_count"),
+            F.sum(F.when(is_read, records).otherwise(0)).alias("record_count"),
             F.count(F.when(F.col("page_no") > F.col("stop_page"), F.col("page_id"))).alias("ignored_pages"),
         )
 
@@ -48,18 +51,18 @@ class Listings:
         """One row per listing, with its `status`."""
         return self._slots.where("page_no = stop_page").select(*LISTING, "status")
 
-    def records(self, entity: str) -> DataFrame:
-        """The objects before each stop of the entity's listings, as `record`, with their `run_id` and `page_id`."""
-        of_entity = F.col("entity") == entity
-        read_pages = self._pages.where(of_entity).join(self._read_slots().where(of_entity), "page_id", "left_semi")
-        element = F.explode(array_at("json", "d")).alias("record")
-        return parse_bodies(read_pages).select("run_id", "page_id", element).where(is_object("record"))
+    def records(self, entity: str | None = None) -> DataFrame:
+        """The objects before each stop, of one entity or of all, as `record` with their run, entity and page."""
+        is_wanted = F.col("entity") == entity if entity else F.lit(True)
+        read_pages = self._pages.where(is_wanted).join(self._read_slots().where(is_wanted), "page_id", "left_semi")
+        element = F.explode(array_at("json", _ELEMENTS)).alias("record")
+        return parse_bodies(read_pages).select("run_id", "entity", "page_id", element).where(is_object("record"))
 
     def invoice_ids(self) -> DataFrame:
         """The `invoiceid` of every invoice record that has one, as often as it is listed."""
         return (
             self.records(INVOICE.entity)
-            .withColumn("id_text", text_at("record", "id"))
+            .withColumn("id_text", text_at("record", "$.id"))
             .select("run_id", "page_id", ID.read("id_text").alias("invoiceid"))
             .where("invoiceid IS NOT NULL")
         )
@@ -75,14 +78,14 @@ class Listings:
 
 def _page_slots(pages: DataFrame) -> DataFrame:
     """One row per page number that was fetched or should have been, with the state of its last fetch."""
-    is_empty = F.isnotnull("json") & (F.isnotnull("d") | F.isnull(text_at("json", "d")))
-    fetches = computed_once(parse_bodies(pages), "d", array_at("json", "d")).select(
+    is_empty = F.isnotnull("json") & (F.isnotnull("d") | F.isnull(text_at("json", _ELEMENTS)))
+    fetches = computed_once(parse_bodies(pages), "d", outline_at("json", _ELEMENTS)).select(
         *LISTING,
         "page_id",
         F.col("page_no").cast("bigint").alias("fetched_no"),
         F.when(F.size("d") > 0, "filled").when(is_empty, "complete").otherwise("corrupt").alias("state"),
         F.size("d").alias("elements"),
-        F.array_compact(F.transform("d", _as_stray)).alias("strays"),
+        strays_at("json", _ELEMENTS).alias("strays"),
     )
     # Besides its own slot, each fetch calls for page 1 and for its successor. A slot no fetch fills is a gap.
     claims = fetches.selectExpr("*", "explode(array(fetched_no, fetched_no + 1, 1)) AS page_no")
@@ -93,8 +96,3 @@ def _page_slots(pages: DataFrame) -> DataFrame:
         F.max_by("elements", own_id).alias("elements"),
         F.max_by("strays", own_id).alias("strays"),
     )
-
-
-def _as_stray(element: Column, place: Column) -> Column:
-    """The position and text of an element that is not an object; null for one that is."""
-    return F.when(~is_object(element), F.struct((place + 1).alias("position"), F.to_json(element).alias("text")))

@@ -11,6 +11,7 @@ from tallyhouse.ingest.listings import Listings
 from tallyhouse.ingest.quarantine import QUARANTINE
 from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import BACKFILL, WEEKLY, list_runs
+from tallyhouse.ingest.triage import split_responses
 from tallyhouse.operators.frames import distinct_values, union_all
 from tallyhouse.sources import tables
 from tallyhouse.sources.dataset import Dataset
@@ -65,13 +66,10 @@ def missing_invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the list elements, invoice responses and lines that flattening skips, with their text."""
-    extracts = Dataset(spark, data_dir)
-    in_lists = Listings(extracts.read(tables.LIST_PAGES)).rejects()
-    in_documents = documents.document_rejects(documents.parse_responses(extracts.read(tables.INVOICE_DOCS)))
-    quarantine = Dataset.in_scratch(spark, "quarantine").stored(QUARANTINE)
-    quarantine.overwrite(in_lists.unionByName(in_documents.distinct()))
-    return quarantine.read().drop("text")
+    """Quarantine unreadable list elements, invoice responses and lines, and pass their good neighbours on."""
+    target = Dataset.in_scratch(spark, "triage")
+    split_responses(Dataset(spark, data_dir), target)
+    return target.stored(QUARANTINE).read().drop("text")
 
 
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ class SavedResponses:
         keep = ["run_id", "copies", *self._stamps]
         if table not in INVOICE_TABLES:
             records = self._listings.records(table.entity).withColumns({"copies": F.lit(1), **self._stamps})
-            return materialize(conform_json(records, table, "record", keep))
+            return materialize(conform_json(records, table.fields, "record", keep))
 
         found = lookups.where("copies IS NOT NULL AND invoiceid IS NOT NULL").withColumns(self._stamps)
         if table is INVOICE:

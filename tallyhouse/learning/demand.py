@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 from itertools import product
+from math import isclose
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,36 +41,39 @@ def forecast_demand(headers: DataFrame, lines: DataFrame, cutoff: date, weeks: i
         F.date_add(F.lit(cutoff), 7 * F.col("week")).alias("week_start"),
         "actual",
         "baseline",
-        (forecasts[rate] * factor).alias("forecast"),
+        F.round(forecasts[rate] * factor, 9).alias("forecast"),
     )
 
 
 def _weekly_demand(headers: DataFrame, lines: DataFrame, cutoff: date) -> DataFrame:
     """Base units bought per item and `week`, counted from week 0, which starts at the cutoff."""
     week = F.floor(F.datediff("transdate", F.lit(cutoff)) / 7)
+    quantity, ratio = F.col("quantity"), F.coalesce("unitratio", F.lit(1))
+    # Spark keeps all twelve places of the product only if the ratio is narrowed, as any real one can be.
+    units = F.coalesce(quantity * ratio.try_cast("decimal(15,6)"), (quantity * ratio).cast("decimal(38,12)"))
     return (
         lines.where("itemid IS NOT NULL AND quantity > 0")
         .join(headers.where("transdate IS NOT NULL").select("invoiceid", week.alias("week")), "invoiceid")
         .groupBy("itemid", "week")
-        .agg(_stable_sum(F.col("quantity").cast("double") * F.coalesce("unitratio", F.lit(1))).alias("demand"))
+        .agg(F.sum(units).alias("demand"))
     )
 
 
 def _forecasts_from(weekly: DataFrame, origin: int, weeks: int) -> tuple[DataFrame, dict[float, Column]]:
     """The items sold before week `origin`, and for each smoothing rate their weekly forecast."""
     week, demand = F.col("week") - origin, F.col("demand")
+    past_demand = F.when(week < 0, demand).cast("double")
     levels = {
-        f"level_{place}": _stable_sum(F.when(week < 0, demand * F.pow(1 - rate, -1 - week)))
-        for place, rate in enumerate(SMOOTHING_RATES)
+        f"level_{place}": _sum(past_demand * F.pow(1 - rate, -1 - week)) for place, rate in enumerate(SMOOTHING_RATES)
     }
     per_item = weekly.groupBy("itemid").agg(
         F.min(week).alias("first_week"),
-        (_stable_sum(F.when(week.between(-weeks, -1), demand)) / weeks).alias("baseline"),
-        F.array(*(_stable_sum(F.when(week == ahead, demand)) for ahead in range(weeks))).alias("actuals"),
+        (_sum(F.when(week.between(-weeks, -1), demand)) / weeks).alias("baseline"),
+        F.array(*(_sum(F.when(week == ahead, demand)) for ahead in range(weeks))).alias("actuals"),
         *(level.alias(name) for name, level in levels.items()),
     )
     items = materialize(per_item.where("first_week < 0"))
-    volume, *level_totals = items.agg(*(_stable_sum(F.col(name)) for name in ["baseline", *levels])).first()
+    volume, *level_totals = items.agg(*(_sum(F.col(name)) for name in ["baseline", *levels])).first()
     return items, {
         rate: F.col(level) * (volume / level_total if level_total else 0.0)
         for rate, level, level_total in zip(SMOOTHING_RATES, levels, level_totals, strict=True)
@@ -80,11 +84,10 @@ def _backtest(weekly: DataFrame, weeks: int) -> tuple[float, float]:
     """The smoothing rate and volume factor that best forecast the last `weeks` before the cutoff."""
     items, forecasts = _forecasts_from(weekly, -weeks, weeks)
     candidates = list(product(SMOOTHING_RATES, VOLUME_FACTORS))
-    misses = (_stable_sum(F.abs(forecasts[rate] * factor - F.col("actual"))) for rate, factor in candidates)
-    errors = list(items.withColumn("actual", F.explode("actuals")).agg(*misses).first())
-    return candidates[errors.index(min(errors))]
+    misses = (_sum(F.abs(forecasts[rate] * factor - F.col("actual"))) for rate, factor in candidates)
+    errors = items.withColumn("actual", F.explode("actuals")).agg(*misses).first()
+    return next(candidate for candidate, error in zip(candidates, errors, strict=True) if isclose(error, min(errors)))
 
 
-def _stable_sum(value: Column) -> Column:
-    """A sum in decimals, so that it does not depend on the order in which rows arrive."""
-    return F.zeroifnull(F.sum(value.cast("decimal(38,12)"))).cast("double")
+def _sum(value: Column) -> Column:
+    return F.zeroifnull(F.sum(value)).cast("double")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tallyhouse.billing.totals import with_line_summary
 from tallyhouse.functions.columns import is_true
 from tallyhouse.ingest.batches import Batches
-from tallyhouse.ingest.landing import manual_batches
+from tallyhouse.ingest.landing import delivered_batches, land_records, landed_batches
 from tallyhouse.ingest.responses import master_snapshots
+from tallyhouse.ingest.runs import MANUAL, Run, list_runs
 from tallyhouse.loading import loads, preview
 from tallyhouse.loading.invoices import InvoiceStore
-from tallyhouse.loading.warehouse import working_copy
+from tallyhouse.loading.warehouse import import_tables, working_copy
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.periods import Bound, Period, parse_day
@@ -23,7 +24,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources import tables
 from tallyhouse.sources.database import Database, embedded_database
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 
 # The code and the amount by which a loaded master row is spot-checked, where it has them.
 _SPOT_CHECKS = {
@@ -35,9 +36,7 @@ _SPOT_CHECKS = {
 
 def load_masters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the five masters from each manual run's CSV snapshots, keeping the stored rows if one is bad."""
-    warehouse, batches = _copy_and_batches(spark, data_dir, tables.MASTER_TABLES)
-    for run in batches.runs:
-        loads.refresh_masters(warehouse, batches, run)
+    warehouse = _after_manual_runs(Dataset(spark, data_dir), tables.MASTER_TABLES, loads.refresh_masters)
     rows = union_all(
         warehouse.read(table)
         .selectExpr("id", "name", "extractedat", *_SPOT_CHECKS.get(table, ()))
@@ -49,9 +48,7 @@ def load_masters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_invoice_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each manual run's date window of invoices and lines from its CSV files."""
-    warehouse, batches = _copy_and_batches(spark, data_dir, tables.INVOICE_TABLES)
-    for run in batches.runs:
-        loads.replace_invoices(warehouse, batches, run)
+    warehouse = _after_manual_runs(Dataset(spark, data_dir), tables.INVOICE_TABLES, loads.replace_invoices)
     of_header = ["transdate", "printedtime", "totalamount", "extractedat"]
     headers = warehouse.read(tables.INVOICE).select("invoiceid", *of_header)
     lines = warehouse.read(tables.INVOICE_DETAIL).select("invoiceid", "detailid", "quantity", "salesamount")
@@ -105,7 +102,8 @@ def cascade_delete(
 def window_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the late, deleted, redated and edited invoices that reloading each manual run's window would bring."""
     data = Dataset(spark, data_dir)
-    return preview.header_changes(data.read(tables.INVOICE), manual_batches(data, tables.INVOICE_TABLES))
+    batches = delivered_batches(data, list_runs(data.read(tables.EXTRACT_RUNS), MANUAL), tables.INVOICE_TABLES)
+    return preview.header_changes(data.read(tables.INVOICE), batches)
 
 
 def master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +140,20 @@ def write_database(
         return materialize(target.read(spark, tables.INVOICE))
 
 
-def _copy_and_batches(spark: SparkSession, data_dir: str, loaded: Sequence[tables.RawTable]) -> tuple[Dataset, Batches]:
-    data = Dataset(spark, data_dir)
-    warehouse, batches = run_together(spark, [lambda: working_copy(data, loaded), lambda: manual_batches(data, loaded)])
-    return warehouse, batches
+def _after_manual_runs(
+    data: Dataset, loaded: Sequence[tables.RawTable], load: Callable[[Dataset, Batches, Run], loads.Outcome]
+) -> Dataset:
+    """A scratch copy of the tables, with every manual run landed as CSV files and applied to it in turn."""
+    runs = list_runs(data.read(tables.EXTRACT_RUNS), MANUAL)
+    warehouse = Dataset.in_scratch(data.spark, "warehouse")
+
+    def land_and_read() -> Batches:
+        landing = Dataset.in_scratch(data.spark, "landing")
+        land_records(data.read(tables.LANDED_CSV), [run.run_id for run in runs], loaded, landing)
+        return landed_batches(landing, runs, loaded)
+
+    with scratch_scope(data.spark):
+        batches, _ = run_together(data.spark, [land_and_read, lambda: import_tables(data, warehouse, loaded)])
+        for run in runs:
+            load(warehouse, batches, run)
+    return warehouse

@@ -72,8 +72,8 @@ def price_observations(items: DataFrame, batches: Batches) -> DataFrame:
 
 def at_list_price(responses: DataFrame, observations: DataFrame) -> DataFrame:
     """The lines of each invoice's latest document, with the list price last observed by its invoice date."""
-    latest = documents.latest_documents(documents.parse_responses(responses))
-    lines = documents.flatten_lines(documents.with_invoice_date(latest), ["position", "transdate"])
+    latest = documents.with_invoice_date(documents.latest_documents(documents.parse_responses(responses)))
+    lines = documents.flatten_lines(latest, keep=["position", "transdate"], only=["itemid", "unitprice"])
     priced = as_of_join(
         lines.select("invoiceid", "position", "itemid", "transdate", "unitprice"),
         observations,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.audit.profile import column_profile
-from tallyhouse.ingest.landing import manual_batches
+from tallyhouse.ingest.landing import delivered_batches
 from tallyhouse.ingest.responses import master_snapshots
 from tallyhouse.ingest.runs import MANUAL, list_runs
 from tallyhouse.loading.loads import replace_invoices
@@ -77,7 +77,7 @@ def fact_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     batches, *_ = run_together(
         spark,
         [
-            lambda: manual_batches(data, tables.INVOICE_TABLES, runs),
+            lambda: delivered_batches(data, runs, tables.INVOICE_TABLES),
             lambda: import_tables(data, warehouse, tables.INVOICE_TABLES),
             lambda: star.write_star(data, warehouse),
         ],

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# A scan with fewer splits per core than this is small enough for a shuffle to cost less than idle cores do.
-_SPLITS_PER_CORE = 2
+# A scan with fewer splits than this is small enough for a shuffle to cost less than idle cores do.
+_FEW_SPLITS = 16
 
 _COPIES_PER_BLOCK = 4096
 
@@ -46,8 +46,7 @@ def row_counts[K](frames: Mapping[K, DataFrame]) -> dict[K, int]:
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal a small file scan out by `key` ahead of costly work per row. A large one is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.hint("rebalance", key) if scan.rdd.getNumPartitions() < cores * _SPLITS_PER_CORE else scan
+    return scan.hint("rebalance", key) if scan.rdd.getNumPartitions() < _FEW_SPLITS else scan
 
 
 def gather(rows: DataFrame, partition: str) -> DataFrame:

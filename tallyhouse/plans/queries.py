@@ -9,11 +9,11 @@ from tallyhouse.functions.money import total
 from tallyhouse.ingest.quarantine import QUARANTINE
 from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import BACKFILL, WEEKLY, Run, list_runs
-from tallyhouse.loading.warehouse import import_tables, working_copy
+from tallyhouse.loading.warehouse import create_tables, import_tables, working_copy
 from tallyhouse.marts.tables import FACT_SALES
 from tallyhouse.operators.frames import local_frame, union_all
 from tallyhouse.plans import reloads, weekly
-from tallyhouse.plans.backfill import append_run, backfill_range
+from tallyhouse.plans.backfill import REPORT_SCHEMA, append_run, backfill_range
 from tallyhouse.session import run_together
 from tallyhouse.sources import tables
 from tallyhouse.sources.dataset import Dataset
@@ -30,7 +30,8 @@ _CONTROL_AMOUNTS = {
 def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first weekly interval and return the rebuilt fact, or no rows if a load was refused."""
     data = Dataset(spark, data_dir)
-    run = _first_run(data, WEEKLY)
+    if not (run := _first_run(data, WEEKLY)):
+        return local_frame(spark, [], FACT_SALES.schema)
     warehouse = working_copy(data)
     outcome = weekly.run_interval(data, warehouse, run.interval.start, run.interval.end, run.run_id)
     return weekly.rebuilt_fact(warehouse, outcome)
@@ -39,7 +40,8 @@ def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_run_via_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first weekly interval in two steps, landing it as CSV files and loading those, and return the fact."""
     data = Dataset(spark, data_dir)
-    run = _first_run(data, WEEKLY)
+    if not (run := _first_run(data, WEEKLY)):
+        return local_frame(spark, [], FACT_SALES.schema)
     landing = Dataset.in_scratch(spark, "landing")
     objection = reloads.extract_interval(data, landing, run.interval.start, run.interval.end, run.run_id)
     if objection:
@@ -58,9 +60,12 @@ def weekly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first backfill run into empty raw tables, and describe each table with a control total."""
     data = Dataset(spark, data_dir)
-    run = _first_run(data, BACKFILL)
     warehouse = Dataset.in_scratch(spark, "warehouse")
-    report = backfill_range(data, warehouse, run.interval.start, run.interval.end, run.run_id)
+    if run := _first_run(data, BACKFILL):
+        report = backfill_range(data, warehouse, run.interval.start, run.interval.end, run.run_id)
+    else:
+        create_tables(warehouse)
+        report = local_frame(spark, [], REPORT_SCHEMA)
     contents = union_all(
         warehouse.read(table)
         .select(F.lit(table.entity), table.key, _CONTROL_AMOUNTS.get(table, F.lit(None)))
@@ -76,7 +81,8 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the first backfill run to tables that hold data, twice, to show that stored keys are refused."""
     data = Dataset(spark, data_dir)
-    run = _first_run(data, BACKFILL)
+    if not (run := _first_run(data, BACKFILL)):
+        return local_frame(spark, [], f"attempt int, {REPORT_SCHEMA}").drop("refusal")
     warehouse = Dataset.in_scratch(spark, "warehouse")
     batches, _ = run_together(
         spark,
@@ -89,8 +95,5 @@ def backfill_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(attempts).drop("refusal")
 
 
-def _first_run(data: Dataset, kind: str) -> Run:
-    runs = list_runs(data.read(tables.EXTRACT_RUNS), kind)
-    if not runs:
-        raise LookupError(f"{data.folder} holds no {kind} run")
-    return runs[0]
+def _first_run(data: Dataset, kind: str) -> Run | None:
+    return next(iter(list_runs(data.read(tables.EXTRACT_RUNS), kind)), None)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from tallyhouse.ingest.landing import land_extracts, manual_batches, read_extracted
+from tallyhouse.ingest.landing import delivered_batches, land_extracts, read_extracted
 from tallyhouse.ingest.runs import MANUAL, WEEKLY, Run, find_run
 from tallyhouse.loading.loads import Outcome, replace_invoices
 from tallyhouse.marts.refresh import refresh_fact
@@ -49,7 +49,7 @@ def load_manual_run(
     """Load the masters and the invoice window of a manual delivery, and rebuild the marts."""
     run = find_run(extracts.read(EXTRACT_RUNS), MANUAL, Period.parse(start, end), run_id)
     with scratch_scope(warehouse.spark):
-        return apply_run(warehouse, manual_batches(extracts, EXTRACTED_TABLES, [run]), run, calendar)
+        return apply_run(warehouse, delivered_batches(extracts, [run], EXTRACTED_TABLES), run, calendar)
 
 
 def correct_window(
@@ -61,7 +61,7 @@ def correct_window(
     """
     run = find_run(extracts.read(EXTRACT_RUNS), MANUAL, Period.parse(start, end), run_id)
     with scratch_scope(warehouse.spark):
-        batches = manual_batches(extracts, INVOICE_TABLES, [run])
+        batches = delivered_batches(extracts, [run], INVOICE_TABLES)
         outcome = replace_invoices(warehouse, batches, run)
         if outcome.loaded:
             refresh_fact(warehouse, outcome.months, batches.batch(run, INVOICE_DETAIL))

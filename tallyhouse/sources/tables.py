@@ -7,7 +7,7 @@ enforces and its name in the staging view. Nothing is ever inferred from data.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from tallyhouse.functions.values import AMOUNT, COUNT, DAY, DAY_AND_TIME, FLAG, ID, STAMP, TEXT, ValueType
@@ -72,6 +72,9 @@ class RawTable(Table):
         self.fields = (*fields, Field("extractedAt", STAMP, required=True, in_json=False))
         super().__init__(name, {field.name: field.type.sql_type for field in self.fields}, partition)
 
+    def fields_among(self, columns: Collection[str]) -> list[Field]:
+        return [field for field in self.fields if field.name in columns]
+
 
 def _category_fields(staged_id: str) -> tuple[Field, ...]:
     return (

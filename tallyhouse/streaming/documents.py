@@ -77,9 +77,9 @@ def log_lines(responses: DataFrame, target: Dataset) -> DataStreamWriter:
         arrived = seen.write(batch_id, batch.select("response_id").distinct())
         earlier = within_key_span(seen.before(batch_id), arrived, "response_id")
         fresh = documents.parse_responses(batch).join(earlier, "response_id", "left_anti")
-        with persisted(last_rows(fresh, ["response_id"], ["run_id"])) as parsed:
+        with persisted(documents.without_copies(fresh)) as parsed:
             dated = documents.with_invoice_date(documents.all_documents(parsed))
-            flat = documents.flatten_lines(dated, ["response_id", "position", "run_id", "transdate"])
+            flat = documents.flatten_lines(dated, ["response_id", "position", "run_id", "transdate"], LINE_LOG.columns)
             rejects = documents.document_rejects(parsed)
             run_together(
                 target.spark, [lambda: lines.write(batch_id, flat), lambda: quarantine.write(batch_id, rejects)]
@@ -135,7 +135,7 @@ def track_status_changes(responses: DataFrame, target: Dataset) -> DataStreamWri
 def _headers(responses: DataFrame, table: Table) -> DataFrame:
     """The table's columns from every document among the responses."""
     found = documents.all_documents(documents.parse_responses(responses))
-    return documents.flatten_headers(found, [*VERSION_ORDER, "fetched_at"]).select(*table.columns)
+    return documents.flatten_headers(found, [*VERSION_ORDER, "fetched_at"], table.columns).select(*table.columns)
 
 
 def _latest(versions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tallyhouse.ingest.landing import MALFORMED_RECORDS, land_extracts, land_rec
 from tallyhouse.ingest.quarantine import QUARANTINE
 from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import WEEKLY, list_runs
+from tallyhouse.ingest.triage import READABLE_LINES, READABLE_RECORDS, split_responses
 from tallyhouse.sources.tables import CUSTOMER, EXTRACT_RUNS, INVOICE_DETAIL, INVOICE_TABLES, ITEM, LANDED_CSV
 from tests.support.builder import Builder, document
 from tests.support.compare import assert_rows
@@ -54,6 +55,19 @@ def test_whatever_is_skipped_is_quarantined_once_with_its_text(dataset):
     )
 
 
+def test_good_neighbours_of_rejects_are_passed_on_once(dataset):
+    data = Builder()
+    data.listing(1, "item", [{"id": 1, "colour": "red"}, 7, {"id": 2}])
+    data.response(1, document(1, None, detailItem=[[], {"id": 10}]), copies=2)
+    target = dataset()
+
+    split_responses(dataset(data), target)
+
+    assert_rows(target.read(READABLE_RECORDS).select("record"), [('{"colour":"red","id":1}',), ('{"id":2}',)])
+    assert_rows(target.read(READABLE_LINES).select("invoiceid", "position", "line"), [(1, 2, '{"id":10}')])
+    assert_rows(target.read(QUARANTINE).select("kind", "text"), [("record", "7"), ("line", "[]")])
+
+
 def test_a_malformed_record_is_set_aside_and_cannot_swallow_the_next(dataset):
     data = Builder()
     data.csv_text(1, "item", '1,"never closed')

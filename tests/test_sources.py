@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from tallyhouse.ingest.conform import conform_csv
 from tallyhouse.periods import Period
 from tallyhouse.sources.csv_files import as_text, interval_folder, read_csv, write_csv
-from tallyhouse.sources.database import embedded_database
+from tallyhouse.sources.database import Database, embedded_database
 from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.tables import BRANCH, CUSTOMER_CATEGORY, INVOICE, INVOICE_DETAIL, ITEM
 from tests.support.awkward import TRICKY_TEXT
@@ -47,20 +47,36 @@ def test_a_csv_file_with_other_columns_is_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path / "swapped.csv"), CUSTOMER_CATEGORY).collect()
 
 
-def test_replacing_a_database_table_keeps_its_definition(spark, dataset):
+@pytest.fixture
+def branches(dataset):
     data = Builder()
     data.store(BRANCH, 1, zipcode="00101")
     data.store(BRANCH, 2, city=TRICKY_TEXT)
-    branches = dataset(data).read(BRANCH)
-    with embedded_database(spark) as database:
-        database.append(BRANCH, branches.where("id = 1"))
-        connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
-        connection.createStatement().execute(f'CREATE UNIQUE INDEX one_per_id ON {BRANCH.name} ("id")')
-        connection.close()
+    return dataset(data).read(BRANCH).repartitionByRange(2, "id")
+
 
-        database.replace(BRANCH, branches)
+def test_a_database_table_keeps_its_definition_and_a_failed_append_adds_nothing(spark, branches):
+    first, second = branches.where("id = 1"), branches.where("id = 2")
+    with embedded_database(spark) as database:
+        database.append(BRANCH, first)
+        database.execute(spark, f'CREATE UNIQUE INDEX one_per_id ON {BRANCH.name} ("id")')
+        database.replace(BRANCH, second)
         with pytest.raises(Py4JJavaError, match="duplicate key"):
             database.append(BRANCH, branches)
+        assert_rows(database.read(spark, BRANCH), second)
+
+
+@pytest.mark.parametrize("deliver", [Database.replace, Database.append])
+def test_rows_that_a_repeated_task_sends_twice_are_stored_once(spark, branches, monkeypatch, deliver):
+    write, repeats = Database._write, [branches.where("id = 1")]
+
+    def write_with_one_repeat(database, table, rows, mode):
+        write(database, table, rows.union(repeats.pop()) if repeats and not rows.isEmpty() else rows, mode)
+
+    monkeypatch.setattr(Database, "_write", write_with_one_repeat)
+    with embedded_database(spark) as database:
+        deliver(database, BRANCH, branches)
+        assert not repeats
         assert_rows(database.read(spark, BRANCH), branches)
 
 
