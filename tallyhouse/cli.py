@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from inspect import getdoc
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.billing.totals import sync_totals
 from tallyhouse.catalog import all_queries
+from tallyhouse.ingest.intake import add_run
+from tallyhouse.ingest.runs import BACKFILL, WEEKLY
 from tallyhouse.loading.invoices import InvoiceStore
 from tallyhouse.loading.loads import upsert_documents
 from tallyhouse.loading.warehouse import import_tables
@@ -57,6 +60,9 @@ _OPTIONS = {
     "--extracts": {"required": True, "help": "the folder in which extracts arrive"},
     "--warehouse": {"required": True, "help": "the folder of the stored tables"},
     "--landing": {"required": True, "help": "the folder of the CSV files"},
+    "--files": {"required": True, "help": "the folder with <entity>/page_<n>.json and invoice_docs/*.jsonl"},
+    "--kind": {"choices": [WEEKLY, BACKFILL], "default": WEEKLY},
+    "--extracted-at": {"type": datetime.fromisoformat, "help": "the local time of the extraction; by default now"},
     "--start": {"required": True, "type": parse_day, "help": "the first day, as yyyy-mm-dd"},
     "--end": {"required": True, "type": parse_day, "help": "the last day, which is included"},
     "--run-id": {"type": int, "help": "which extraction of the interval to use; by default the newest"},
@@ -105,6 +111,13 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     import_tables(Dataset(spark, args.data), Dataset(spark, args.warehouse), wanted)
 
 
+@_command("add-run", "--files", "--extracts", "--kind", "--start", "--end", "--extracted-at")
+def _add_run(spark: SparkSession, args: Namespace) -> None:
+    """Take the JSON files that an extraction has saved into the extract tables, and print the new run's id."""
+    interval, extracted_at = Period.parse(args.start, args.end), args.extracted_at or datetime.now()
+    print(add_run(Dataset(spark, args.extracts), args.files, args.kind, interval, extracted_at).run_id)
+
+
 @_command("backfill", "--extracts", "--warehouse", "--start", "--end", "--run-id")
 def _backfill(spark: SparkSession, args: Namespace) -> bool:
     """Append the masters and a date range of invoices to the raw tables."""

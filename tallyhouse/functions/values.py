@@ -48,8 +48,9 @@ class ValueType:
         return self.writer.replace(_SLOT, value)
 
 
-def _cast_match(pattern: str, group: int, sql_type: str) -> str:
-    return f"try_cast(regexp_extract({_SLOT}, r'{pattern}', {group}) AS {sql_type})"
+def _cast_match(pattern: str, sql_type: str) -> str:
+    # A cast that fails costs an exception, so the many empty fields must not reach it.
+    return f"CASE WHEN {_SLOT} <> '' THEN try_cast(regexp_extract({_SLOT}, r'{pattern}') AS {sql_type}) END"
 
 
 def _cast_if(pattern: str, sql_type: str, text: str = _SLOT) -> str:
@@ -63,8 +64,8 @@ def _cast_reordered(pattern: str, iso_layout: str, sql_type: str) -> str:
 _DAY_PARTS = f"day({_SLOT}), month({_SLOT}), year({_SLOT})"
 
 TEXT = ValueType("string", f"CASE WHEN {_SLOT} <> '' THEN {_SLOT} END")
-ID = ValueType("bigint", _cast_match(_WHOLE, 1, "bigint"))
-COUNT = ValueType("int", _cast_match(_WHOLE, 1, "int"))
+ID = ValueType("bigint", _cast_match(_WHOLE, "bigint"))
+COUNT = ValueType("int", _cast_match(_WHOLE, "int"))
 AMOUNT = ValueType(AMOUNT_TYPE, _cast_if(_NUMBER, AMOUNT_TYPE))
 FLAG = ValueType("boolean", _cast_if(_FLAG, "boolean"))
 STAMP = ValueType("timestamp_ntz", _cast_if(_STAMP, "timestamp_ntz"))

@@ -94,16 +94,20 @@ def conform(
 
 
 def broken_rules(table: RawTable) -> Column:
-    """For each of a CSV record's `fields`, the rule that it breaks: `required`, `length`, `type` or null."""
-    return F.expr(f"array({', '.join(_broken_rule(field, text) for field, text in csv_texts(table).items())})")
+    """The `column_name` and `rule` for each of a CSV record's `fields` that the table refuses."""
+    return F.array_compact(F.array(*(F.expr(_broken_rule(field, text)) for field, text in csv_texts(table).items())))
 
 
 def _broken_rule(field: Field, text: str) -> str:
-    cases = [f"WHEN {text} = '' THEN if({field.required}, 'required', NULL)"]
+    conditions = {"required": f"{field.required} AND {text} = ''"}
     if field.limit:
-        cases.append(f"WHEN length({text}) > {field.limit} THEN 'length'")
+        conditions["length"] = f"length({text}) > {field.limit}"
     if field.type is not TEXT and not field.type.lenient:
-        cases.append(f"WHEN {field.type.read_sql(text)} IS NULL THEN 'type'")
+        conditions["type"] = f"{text} <> '' AND {field.type.read_sql(text)} IS NULL"
+    cases = (
+        f"WHEN {condition} THEN struct('{field.name}' AS column_name, '{rule}' AS rule)"
+        for rule, condition in conditions.items()
+    )
     return f"CASE {' '.join(cases)} END"
 
 

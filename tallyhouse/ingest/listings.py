@@ -28,7 +28,7 @@ class Listings:
     """
 
     def __init__(self, pages: DataFrame):
-        self._pages = spread(pages.where("page_no >= 1"), "page_id")
+        self._pages = spread(pages, "page_id")
         slots = materialize(_page_slots(self._pages))
         stops = (
             slots.where("state <> 'filled'")
@@ -88,7 +88,7 @@ def _page_slots(pages: DataFrame) -> DataFrame:
         strays_at("json", _ELEMENTS).alias("strays"),
     )
     # Besides its own slot, each fetch calls for page 1 and for its successor. A slot no fetch fills is a gap.
-    claims = fetches.selectExpr("*", "explode(array(fetched_no, fetched_no + 1, 1)) AS page_no")
+    claims = fetches.selectExpr("*", "explode(array(fetched_no, fetched_no + 1, 1)) AS page_no").where("page_no >= 1")
     own_id = F.expr("if(page_no = fetched_no, page_id, NULL)")
     return claims.groupBy(*LISTING, "page_no").agg(
         F.max(own_id).alias("page_id"),

@@ -43,18 +43,11 @@ def split_records(records: DataFrame, *tables: RawTable) -> DataFrame:
 
 def find_violations(records: DataFrame) -> DataFrame:
     """One row per malformed record, and per field that is `required`, over its `length` or of the wrong `type`."""
-    rules = F.when(F.col("malformed"), F.array(F.lit("malformed")))
-    names = F.when(F.col("malformed"), F.array(F.lit("*")))
+    whole_record = F.struct(F.lit("*").alias("column_name"), F.lit("malformed").alias("rule"))
+    violations = F.when(F.col("malformed"), F.array(whole_record))
     for table in EXTRACTED_TABLES:
-        rules = rules.when(F.col("entity") == table.entity, broken_rules(table))
-        names = names.when(F.col("entity") == table.entity, F.lit(table.columns))
-    return (
-        split_records(records, *EXTRACTED_TABLES)
-        .select("*", F.posexplode(rules).alias("place", "rule"))
-        .where("rule IS NOT NULL")
-        .withColumn("column_name", F.get(names, "place"))
-        .select(*VIOLATIONS.columns)
-    )
+        violations = violations.when(F.col("entity") == table.entity, broken_rules(table))
+    return split_records(records, *EXTRACTED_TABLES).select("*", F.inline(violations)).select(*VIOLATIONS.columns)
 
 
 def refused_batches(violations: DataFrame) -> DataFrame:

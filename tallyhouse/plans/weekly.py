@@ -26,7 +26,7 @@ from tallyhouse.sources.tables import CUSTOMER, EXTRACT_RUNS, EXTRACTED_TABLES,
 
 _COUNTED = {"customer_rows": CUSTOMER, "item_rows": ITEM, "invoice_rows": INVOICE, "line_rows": INVOICE_DETAIL}
 
-# One row per finished run, with the size of the tables after it. The fact's are null if it was not rebuilt.
+# One row per run that was caught up, with the size of the tables after it. The fact's are null unless rebuilt.
 RUN_LOG = Table(
     "weekly_run_log",
     {
@@ -70,15 +70,15 @@ def run_interval(
     """
     run = find_run(extracts.read(EXTRACT_RUNS), WEEKLY, Period.parse(start, end), run_id)
     with scratch_scope(warehouse.spark):
-        outcome = apply_run(warehouse, _read_runs(extracts, warehouse, [run]), run, calendar)
-    _log_run(warehouse, run, outcome)
-    return outcome
+        return apply_run(warehouse, _read_runs(extracts, warehouse, [run]), run, calendar)
 
 
 def catch_up(extracts: Dataset, warehouse: Dataset, calendar: Period = CALENDAR) -> DataFrame:
     """Apply, oldest first, every weekly run that the run log does not have yet, and return the log.
 
     A run is logged last and can be applied twice, so a job that stops anywhere is simply started again.
+    Only this job writes the log. It applies a run that was loaded on its own again in its turn, so that an
+    older run never has the last word.
     """
     run_log = warehouse.stored(RUN_LOG).create()
     finished = set(distinct_values(run_log.read(), "run_id"))

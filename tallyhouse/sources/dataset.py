@@ -16,7 +16,10 @@ from tallyhouse.sources.tables import Table
 
 
 class Dataset:
-    """The tables in one folder: delivered extracts, the warehouse itself, or the state of a stream."""
+    """The tables in one folder: delivered extracts, the warehouse itself, or the state of a stream.
+
+    Opening one gives the session the `SQL_DEFAULTS` that it does not set itself.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         apply_defaults(spark)

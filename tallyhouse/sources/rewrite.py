@@ -21,6 +21,7 @@ class Rewrite:
     Parquet has no transactions, and a table cannot safely be overwritten while it is read. So the new
     content is staged beside the tables, a note records that it is ready, the tables are published in order,
     and the note is cleared. A stop before the note has changed nothing; after it, `finish` completes the work.
+    The staged copy stays until the next change overwrites it.
 
     Partitions that are all new have no rows to protect. They are written directly, and after a stop
     `finish` empties them again. One writer at a time is assumed.

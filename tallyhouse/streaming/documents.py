@@ -11,14 +11,14 @@ from tallyhouse.functions.money import TOTAL_TYPE, as_total, sums_of, total_or_z
 from tallyhouse.ingest import documents
 from tallyhouse.ingest.documents import VERSION_ORDER
 from tallyhouse.ingest.quarantine import QUARANTINE
-from tallyhouse.operators.frames import persisted
+from tallyhouse.operators.frames import persisted, union_all
 from tallyhouse.operators.joins import having_keys, lookup, within_key_span
 from tallyhouse.operators.ordered import last_rows, with_previous
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, Table
-from tallyhouse.streaming.sinks import BATCH, BatchLog, batch_sink, replace_groups
+from tallyhouse.streaming.sinks import BATCH, BatchLog, KeyedTable, batch_sink
 
 _VERSION = {"invoiceid": "bigint", "run_id": "bigint", "response_id": "bigint"}
 
@@ -45,8 +45,8 @@ COUNTED_VERSIONS = Table(
     {**_VERSION, **_ACCOUNT, **INVOICE.types_of(["totalamount", "outstanding"])},
     partition=BATCH,
 )
-BALANCE_MOVEMENTS = Table("balance_movements", _ACCOUNT | _FIGURES, partition=BATCH)
-CUSTOMER_BALANCES = Table("customer_balances", _ACCOUNT | _FIGURES, partition="customer_bucket")
+# Each balance names the last micro-batch that moved it, so that a replay does not move it again.
+CUSTOMER_BALANCES = Table("customer_balances", {**_ACCOUNT, **_FIGURES, BATCH: "bigint"}, partition="customer_bucket")
 
 STATUS_VERSIONS = Table(
     "invoice_status_versions",
@@ -92,24 +92,25 @@ def update_balances(responses: DataFrame, target: Dataset) -> DataStreamWriter:
     """Keep the billed and open amounts per customer and currency equal to those of the latest documents.
 
     A newer version books a movement that takes back the version counted so far and adds its own amounts.
-    Balances are summed from these movements, so a large customer's other invoices are never read again.
+    Movements are added to the stored balances, so a large customer's other invoices are never read again.
     """
     counted = BatchLog(target, COUNTED_VERSIONS)
-    movements = BatchLog(target, BALANCE_MOVEMENTS)
-    target.stored(CUSTOMER_BALANCES).create()
+    balances = KeyedTable(target, CUSTOMER_BALANCES)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = counted.write(batch_id, _latest(_headers(batch, COUNTED_VERSIONS)))
         earlier = having_keys(counted.before(batch_id), arrived, "invoiceid")
-        accounts = movements.write(batch_id, _movements(earlier, arrived)).select(*_ACCOUNT)
-        balances = (
-            lookup(movements.through(batch_id), accounts, list(_ACCOUNT), "left_semi")
+        stored = balances.read()
+        moved_already = stored.where(F.col(BATCH) == batch_id)
+        movements = materialize(lookup(_movements(earlier, arrived), moved_already, list(_ACCOUNT), "left_anti"))
+        moved = (
+            union_all([lookup(stored, movements, list(_ACCOUNT), "left_semi"), movements])
             .groupBy(*_ACCOUNT)
-            .agg(*sums_of(*_FIGURES))
+            .agg(*sums_of(*_FIGURES), F.lit(batch_id).cast("bigint").alias(BATCH))
             .where("invoice_count > 0")
             .withColumn("customer_bucket", F.pmod(F.xxhash64("customerid"), F.lit(_BALANCE_BUCKETS)))
         )
-        replace_groups(target, CUSTOMER_BALANCES, accounts, materialize(balances))
+        balances.replace(movements.select(*_ACCOUNT), materialize(moved))
 
     return batch_sink(responses, target, "update_balances", apply_batch)
 
@@ -121,13 +122,13 @@ def track_status_changes(responses: DataFrame, target: Dataset) -> DataStreamWri
     worked out anew from all its versions.
     """
     versions = BatchLog(target, STATUS_VERSIONS)
-    target.stored(STATUS_CHANGES).create()
+    stored_changes = KeyedTable(target, STATUS_CHANGES)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         touched = versions.write(batch_id, _headers(batch, STATUS_VERSIONS)).select("invoiceid").distinct()
         history = having_keys(versions.through(batch_id), touched, "invoiceid").distinct()
         changes = _status_changes(history).withColumn("fetched_month", month_key("fetched_at"))
-        replace_groups(target, STATUS_CHANGES, touched, materialize(changes))
+        stored_changes.replace(touched, materialize(changes))
 
     return batch_sink(responses, target, "track_status_changes", apply_batch)
 

@@ -18,7 +18,7 @@ from tallyhouse.sources.tables import (
     LIST_PAGES,
 )
 from tallyhouse.streaming import documents, loads, sales
-from tallyhouse.streaming.sinks import drain
+from tallyhouse.streaming.sinks import BATCH, drain
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_customer_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's billed and open amounts current as new invoice versions replace old ones."""
     target = Dataset.in_scratch(spark, "stream")
     drain(documents.update_balances(Dataset(spark, data_dir).stream(INVOICE_DOCS), target))
-    return target.read(documents.CUSTOMER_BALANCES)
+    return target.read(documents.CUSTOMER_BALANCES).drop(BATCH)
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:

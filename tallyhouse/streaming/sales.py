@@ -18,7 +18,7 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, Table
-from tallyhouse.streaming.sinks import BATCH, BatchLog, batch_sink, replace_groups
+from tallyhouse.streaming.sinks import BATCH, BatchLog, KeyedTable, batch_sink
 
 STREAMED_FACT = Table("streamed_fact_sales", FACT_SALES.types, partition=BATCH)
 SEEN_HEADERS = Table("seen_headers", INVOICE.types_of(HEADER_COLUMNS), partition=BATCH)
@@ -87,10 +87,10 @@ def update_weekly_sales(headers: DataFrame, target: Dataset) -> DataStreamWriter
             total_or_zero("outstanding").alias("outstanding"),
         )
     )
-    target.stored(WEEKLY_SALES).create()
+    stored_totals = KeyedTable(target, WEEKLY_SALES)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch.withColumn("week_year", F.year("week_start").cast("bigint")))
-        replace_groups(target, WEEKLY_SALES, changed.select("week_start", "branchid", "currencycode"), changed)
+        stored_totals.replace(changed.select("week_start", "branchid", "currencycode"), changed)
 
     return batch_sink(totals, target, "update_weekly_sales", apply_batch).outputMode("update")

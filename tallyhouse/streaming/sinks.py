@@ -59,15 +59,25 @@ class BatchLog:
         return self.before(batch_id + 1)
 
 
-def replace_groups(target: Dataset, table: Table, groups: DataFrame, rows: DataFrame) -> None:
-    """Make `rows` the table's only rows for the keys in `groups`, rewriting just the partitions concerned.
-
-    Both frames are read more than once, and `rows` carries the partition column.
-    """
-    rewrite = Rewrite(target, table)
-    rewrite.finish()
-    stored = target.stored(table)
-    outgoing = lookup(stored.read(), groups, groups.columns, "left_semi")
-    partitions = distinct_values(outgoing.unionByName(rows), table.partition)
-    kept = lookup(stored.read(partitions), groups, groups.columns, "left_anti")
-    rewrite.apply(kept.unionByName(rows), partitions=partitions)
+class KeyedTable:
+    """A partitioned table in which micro-batches replace the rows of some keys, all of them or none."""
+
+    def __init__(self, target: Dataset, table: Table):
+        self._partition = table.partition
+        self._stored = target.stored(table).create()
+        self._rewrite = Rewrite(target, table)
+
+    def read(self) -> DataFrame:
+        self._rewrite.finish()
+        return self._stored.read()
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` the only rows with the given `keys`, rewriting just the partitions concerned.
+
+        Both frames are read more than once, and `rows` carries the partition column.
+        """
+        stored = self.read()
+        outgoing = lookup(stored, keys, keys.columns, "left_semi")
+        partitions = distinct_values(outgoing.unionByName(rows), self._partition)
+        kept = lookup(stored.where(F.col(self._partition).isin(partitions)), keys, keys.columns, "left_anti")
+        self._rewrite.apply(kept.unionByName(rows), partitions=partitions)

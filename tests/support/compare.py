@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -51,6 +49,8 @@ def sql_over(folder: str) -> duckdb.DuckDBPyConnection:
 def executed_plan(rows: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution ended up with."""
     rows.collect()
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    return physical_plan(rows).split("== Initial Plan ==")[0]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -3,17 +3,33 @@
 The broken responses and records in these tests are made up.
 """
 
+from datetime import datetime
 from pathlib import Path
 
+from tallyhouse.ingest.intake import add_run
 from tallyhouse.ingest.landing import MALFORMED_RECORDS, land_extracts, land_records, read_extracted, read_landed
+from tallyhouse.ingest.listings import Listings
 from tallyhouse.ingest.quarantine import QUARANTINE
 from tallyhouse.ingest.responses import SavedResponses
-from tallyhouse.ingest.runs import WEEKLY, list_runs
+from tallyhouse.ingest.runs import WEEKLY, Run, list_runs
 from tallyhouse.ingest.triage import READABLE_LINES, READABLE_RECORDS, split_responses
-from tallyhouse.sources.tables import CUSTOMER, EXTRACT_RUNS, INVOICE_DETAIL, INVOICE_TABLES, ITEM, LANDED_CSV
+from tallyhouse.periods import Period
+from tallyhouse.sources.tables import (
+    CUSTOMER,
+    EXTRACT_RUNS,
+    INVOICE,
+    INVOICE_DETAIL,
+    INVOICE_TABLES,
+    ITEM,
+    ITEM_CATEGORY,
+    LANDED_CSV,
+    LIST_PAGES,
+)
 from tests.support.builder import Builder, document
 from tests.support.compare import assert_rows
 
+WEEK = Period.parse("2026-03-01", "2026-03-08")
+
 
 def test_the_last_complete_run_of_an_interval_is_what_stays_landed(dataset):
     data = Builder()
@@ -79,3 +95,44 @@ def test_a_malformed_record_is_set_aside_and_cannot_swallow_the_next(dataset):
     assert_rows(landing.read(MALFORMED_RECORDS).select("csv_text"), [('1,"never closed',)])
     records = read_landed(landing, [1, 2], ITEM)
     assert_rows(records.selectExpr("run_id", "fields[0]", "malformed"), [(1, None, True), (1, "2", False)])
+
+
+def test_a_listing_without_a_first_page_has_a_gap(dataset):
+    data = Builder()
+    data.page(1, "item", 0, [{"id": 1}])
+    data.page(2, "item", 2**31 - 1, [])
+    summary = Listings(dataset(data).read(LIST_PAGES)).summary()
+    assert_rows(summary, [(1, "item", 1, "gap", 1, 0, 0, 0), (2, "item", 1, "gap", 1, 0, 0, 1)])
+
+
+def test_a_single_csv_file_from_another_tool_is_read_like_a_landed_folder(dataset):
+    landing = dataset()
+    Path(landing.folder, "itemCategory_20260301.csv").write_text(
+        "id,name,defaultCategory,parentName,extractedAt\n12.0,007,True,,2026-03-08 01:02:03.5\n"
+    )
+    run = Run(1, WEEK, datetime(2026, 3, 9))
+    batches = read_extracted(landing, run, [ITEM_CATEGORY])
+    assert batches.objection(run, ITEM_CATEGORY) is None
+    assert_rows(batches.batch(run, ITEM_CATEGORY), [(12, "007", True, None, datetime(2026, 3, 8, 1, 2, 3, 500000))])
+
+
+def test_saved_files_become_runs_in_which_the_last_response_counts(dataset, tmp_path):
+    files = {
+        "first/invoice/page_1.json": '{"d": [\n{"id": 7}\n]}',
+        "first/invoice/page_2.json": '{"d": []}',
+        "first/invoice_docs/a.jsonl": '{"id": 7, "status": "DRAFT"}\n',
+        "first/invoice_docs/b.jsonl": '{"id": 7, "status": "OPEN"}\n{"d": {"id": 7, "status": "PAID"}}\n',
+        "second/invoice/page_1.json": '{"d": []}',
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    extracts, extracted_at = dataset(), datetime(2026, 3, 8, 2, 30)
+
+    runs = [add_run(extracts, str(tmp_path / name), WEEKLY, WEEK, extracted_at) for name in ("first", "second")]
+
+    assert list_runs(extracts.read(EXTRACT_RUNS), WEEKLY) == runs
+    assert_rows(extracts.read(LIST_PAGES).select("run_id", "page_id"), [(1, 1), (1, 2), (2, 3)])
+    batches = SavedResponses(extracts, runs, [INVOICE]).batches()
+    assert batches.valid_runs(INVOICE) == runs
+    assert_rows(batches.as_given(runs, INVOICE).select("run_id", "status", "extractedat"), [(1, "PAID", extracted_at)])

@@ -1,5 +1,6 @@
 """Every query with an exact result, against its plain SQL or the plain Python model."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
@@ -7,13 +8,14 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.catalog import all_queries, plain_sql
-from tests.support.compare import AUDIT_TIMES, assert_rows, sql_over
+from tests.support.compare import AUDIT_TIMES, assert_rows, physical_plan, sql_over
 from tests.support.model import Model
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 WITH_MODEL = [name for name in QUERIES if hasattr(Model, name)]
 DATASETS = ["awkward", "sample", "empty"]
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|collect_list|collect_set")
 
 model_of = cache(Model)
 
@@ -24,6 +26,7 @@ def results(request, spark):
 
     def run(name, folder):
         result = QUERIES[name](spark.newSession(), folder)
+        assert not UNSCALABLE_STEPS.findall(physical_plan(result))
         return result.schema, result.collect()
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]

@@ -20,7 +20,7 @@ from tallyhouse.sources.tables import (
     LIST_PAGES,
 )
 from tallyhouse.streaming import documents, loads, sales
-from tallyhouse.streaming.sinks import drain
+from tallyhouse.streaming.sinks import BATCH, drain
 from tests.support.builder import Builder, arrow_table, document
 from tests.support.compare import assert_records, assert_rows
 from tests.support.faults import stopped_at
@@ -71,7 +71,7 @@ def test_document_streams(awkward, inbox, dataset, job, result, expected):
     target = dataset()
     stream_in_pieces(awkward, inbox, [INVOICE_DOCS], lambda responses: job(responses, target), result)
     model = Model(awkward.folder)
-    assert_records(target.read(result), expected(model))
+    assert_records(target.read(result).drop(BATCH), expected(model))
     if job is documents.log_lines:
         rejects = [reject for reject in model.split_bad_records() if reject["kind"] != "record"]
         assert_records(target.read(documents.LINE_LOG_QUARANTINE).drop("text"), rejects)
