@@ -6,13 +6,13 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from inspect import getdoc
+from inspect import getdoc, signature
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.billing.totals import sync_totals
-from tallyhouse.catalog import all_queries
+from tallyhouse.catalog import Query, all_queries
 from tallyhouse.ingest.intake import add_run
 from tallyhouse.ingest.runs import BACKFILL, WEEKLY
 from tallyhouse.loading.invoices import InvoiceStore
@@ -49,7 +49,7 @@ _STREAMS: dict[str, Callable[[Dataset, Dataset], DataStreamWriter]] = {
     "statuses": lambda source, target: documents.track_status_changes(source.stream(tables.INVOICE_DOCS), target),
     "weekly-sales": lambda source, target: sales.update_weekly_sales(source.stream(tables.INVOICE), target),
     "facts": lambda source, target: sales.append_facts(
-        source.stream(tables.INVOICE), source.stream(tables.INVOICE_DETAIL), star.Star.stored(target).dimensions, target
+        source.stream(tables.INVOICE), source.stream(tables.INVOICE_DETAIL), masters=target, target=target
     ),
 }
 
@@ -79,7 +79,7 @@ _OPTIONS = {
     "--url": {"required": True, "help": "the JDBC URL of the target"},
     "--append": {"action": "store_true", "help": "add to the target's rows instead of replacing them"},
     "--every": {"help": "keep running with this trigger interval, such as '5 minutes'"},
-    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a date or text parameter"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--output": {"help": "a new folder for the result as Parquet; without it, the first rows are shown"},
 }
 
@@ -97,7 +97,8 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 @_command("query", "query", "--data", "--set", "--output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query. It never changes the folder that it reads."""
-    result = all_queries()[args.query](spark, args.data, **dict(setting.split("=", 1) for setting in args.set))
+    query = all_queries()[args.query]
+    result = query(spark, args.data, **_parameters(query, args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -261,5 +262,12 @@ def _folders(spark: SparkSession, args: Namespace) -> tuple[Dataset, Dataset]:
     return Dataset(spark, args.extracts), Dataset(spark, args.warehouse)
 
 
+def _parameters(query: Query, settings: Sequence[str]) -> dict[str, str | list[str]]:
+    """A query's arguments from NAME=VALUE texts. Where it takes several values, commas separate them."""
+    lists = {name for name, parameter in signature(query).parameters.items() if isinstance(parameter.default, tuple)}
+    pairs = (setting.split("=", 1) for setting in settings)
+    return {name: value.split(",") if name in lists else value for name, value in pairs}
+
+
 def _summary(function: Callable) -> str:
     return getdoc(function).splitlines()[0]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.billing.totals import with_line_summary
 from tallyhouse.loading.warehouse import working_copy
-from tallyhouse.marts.dimensions import derive_dimensions
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import (
     CUSTOMER,
@@ -67,7 +66,7 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build fact rows from separate header and line streams, whichever side arrives first."""
     data = Dataset(spark, data_dir)
     target = Dataset.in_scratch(spark, "stream")
-    drain(sales.append_facts(data.stream(INVOICE), data.stream(INVOICE_DETAIL), derive_dimensions(data), target))
+    drain(sales.append_facts(data.stream(INVOICE), data.stream(INVOICE_DETAIL), data, target))
     return target.read(sales.STREAMED_FACT).select(
         "detail_nk", "inv_date_id", "item_id", "customer_id", "branch_id", "warehouse_id", "quantity", "sales_amount"
     )

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import week_start
 from tallyhouse.functions.money import TOTAL_TYPE, total_or_zero
+from tallyhouse.marts.dimensions import derive_dimensions
 from tallyhouse.marts.fact import HEADER_COLUMNS, LINE_COLUMNS, sales_fact
 from tallyhouse.marts.tables import FACT_SALES
 from tallyhouse.operators.frames import persisted, union_all
@@ -39,13 +38,11 @@ WEEKLY_SALES = Table(
 )
 
 
-def append_facts(
-    headers: DataFrame, lines: DataFrame, dimensions: Mapping[Table, DataFrame], target: Dataset
-) -> DataStreamWriter:
+def append_facts(headers: DataFrame, lines: DataFrame, masters: Dataset, target: Dataset) -> DataStreamWriter:
     """Append a fact row for each line as soon as both it and its header have arrived, in either order.
 
     A stream-to-stream join without a watermark would hold every line for ever. Here a line is kept only
-    while it waits for its header.
+    while it waits for its header. Keys come from the `masters` as they are when the row is built.
     """
     fact = BatchLog(target, STREAMED_FACT)
     seen = BatchLog(target, SEEN_HEADERS)
@@ -58,7 +55,7 @@ def append_facts(
         run_together(
             target.spark,
             [
-                lambda: fact.write(batch_id, sales_fact(known, open_lines, dimensions)),
+                lambda: fact.write(batch_id, sales_fact(known, open_lines, derive_dimensions(masters))),
                 lambda: waiting.overwrite_partition(batch_id % 2, open_lines.join(known, "invoiceid", "left_anti")),
                 lambda: seen.write(batch_id, new_headers),
             ],

@@ -9,6 +9,7 @@ from tallyhouse.cli import main
 from tallyhouse.marts.tables import CUSTOMER_HISTORY, FACT_SALES
 from tallyhouse.plans.weekly import RUN_LOG
 from tallyhouse.sources.tables import BRANCH, CUSTOMER, EXTRACTED_TABLES, INVOICE, INVOICE_DETAIL
+from tallyhouse.streaming.sales import STREAMED_FACT
 from tests.support.builder import Builder, document
 from tests.support.compare import assert_records, assert_rows, bag
 from tests.support.faults import stopped_at
@@ -135,9 +136,11 @@ def test_a_manual_delivery_without_masters_empties_them_but_not_their_history(fo
     assert_rows(versions, [("name 5", False), ("customer of run 1", False), ("customer of run 2", True)])
 
 
-def test_a_stream_runs_until_it_has_caught_up(spark, folders, warehouse):
-    assert main(["stream", "weekly-sales", *folders]) == 0
-    assert spark.read.parquet(f"{warehouse.folder}/weekly_sales.parquet").count() == 2
+@pytest.mark.usefixtures("imported")
+def test_a_stream_runs_until_it_has_caught_up(folders, warehouse):
+    assert main(["stream", "facts", *folders]) == 0
+    keys = warehouse.read(STREAMED_FACT).selectExpr("detail_nk", "customer_id IS NOT NULL")
+    assert_rows(keys, [(101, True), (201, False)])
 
 
 def test_bad_bounds_and_unknown_intervals_write_nothing(folders, warehouse):
@@ -150,11 +153,17 @@ def test_bad_bounds_and_unknown_intervals_write_nothing(folders, warehouse):
     assert not any(Path(warehouse.folder).iterdir())
 
 
-def test_a_query_takes_parameters_and_writes_its_result(spark, extracts, tmp_path):
-    output = str(tmp_path / "ages")
-    options = ["--data", extracts.folder, "--set", "as_of=2026-02-20", "--output", output]
-    assert main(["query", "invoice_age", *options]) == 0
-    assert_rows(spark.read.parquet(output), [(1, 10, 10), (2, -9, 0)])
+@pytest.mark.parametrize(
+    ("name", "setting", "expected"),
+    [
+        ("invoice_age", "as_of=2026-02-20", [(1, 10, 10), (2, -9, 0)]),
+        ("monthly_sales_by_customer_category", "attributes=date.month,branch.branch_nk", [(2, 1, 1), (3, None, 1)]),
+    ],
+)
+def test_a_query_takes_parameters_and_writes_its_result(spark, extracts, tmp_path, name, setting, expected):
+    output = str(tmp_path / "result")
+    assert main(["query", name, "--data", extracts.folder, "--set", setting, "--output", output]) == 0
+    assert_rows([row[:3] for row in spark.read.parquet(output).collect()], expected)
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

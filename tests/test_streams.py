@@ -8,7 +8,6 @@ import pytest
 
 from tallyhouse.billing.totals import with_line_summary
 from tallyhouse.loading.warehouse import working_copy
-from tallyhouse.marts.dimensions import derive_dimensions
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import (
     CUSTOMER,
@@ -78,10 +77,10 @@ def test_document_streams(awkward, inbox, dataset, job, result, expected):
 
 
 def test_lines_wait_for_their_headers(awkward, inbox, dataset):
-    target, dimensions = dataset(), derive_dimensions(awkward)
+    target = dataset()
 
     def sink(headers, lines):
-        return sales.append_facts(headers, lines, dimensions, target)
+        return sales.append_facts(headers, lines, awkward, target)
 
     stream_in_pieces(awkward, inbox, INVOICE_TABLES, sink, sales.WAITING_LINES)
     assert_records(target.read(sales.STREAMED_FACT), Model(awkward.folder).fact_sales())
