@@ -143,7 +143,7 @@ def _moves(stored: Invoices, batch: Invoices, window: Period | None = None) -> D
     incoming = union_all([new_headers.withColumn("replaced", F.lit(True)), batch.lines.select("invoiceid")])
     # Lines lie in their header's month, so only those that may lack a header need looking at.
     places = union_all(rows.select("invoiceid", MONTH) for rows in (stored.headers, stored.in_months([NO_MONTH]).lines))
-    mentions = [incoming.withColumn("incoming", F.lit(True)), having_keys(places, incoming, INVOICE.key)]
+    mentions = [incoming.withColumn("incoming", F.lit(True)), having_keys(places, incoming, INVOICE.key, repeat=True)]
     if window:
         in_window = _dated_in(stored.headers, window).select("invoiceid", MONTH)
         mentions.append(in_window.withColumn("replaced", F.lit(True)))

@@ -68,7 +68,8 @@ def count_stored_keys(warehouse: Dataset, batches: Batches, run: Run) -> dict[Ra
     def colliding(table: RawTable) -> DataFrame:
         check = batches.check(run, table)
         in_span = warehouse.read(table).where(in_range(table.key, check.min_key, check.max_key))
-        return in_span.join(batches.batch(run, table), table.key, "left_semi")
+        keys = batches.batch(run, table).select(table.key)
+        return in_span.join(keys.distinct() if check.repeated_keys else keys, table.key, "left_semi")
 
     return row_counts({table: colliding(table) for table in batches.rows})
 

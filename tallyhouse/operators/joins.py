@@ -30,9 +30,13 @@ def within_key_span(stored: DataFrame, incoming: DataFrame, key: str) -> DataFra
     return stored.where(in_range(key, low, high))
 
 
-def having_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose whole-number key occurs in a batch."""
-    return within_key_span(stored, incoming, key).join(incoming.select(key), key, "left_semi")
+def having_keys(stored: DataFrame, incoming: DataFrame, key: str, repeat: bool = False) -> DataFrame:
+    """The rows of a large table whose whole-number key occurs in a batch.
+
+    Spark cannot split a hot key on the batch's side, so a batch that may have one must say that keys `repeat`.
+    """
+    keys = incoming.select(key)
+    return lookup(within_key_span(stored, keys, key), keys.distinct() if repeat else keys, [key], "left_semi")
 
 
 def as_of_join(

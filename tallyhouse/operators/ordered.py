@@ -19,7 +19,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
 # Numbered rows are cut into blocks of 2 to the power of this many.
-_BLOCK_BITS = 16
+_BLOCK_BITS = 12
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank_as: str) -> DataFrame:

@@ -10,7 +10,14 @@ from tallyhouse.sources.files import exists
 from tallyhouse.sources.tables import INVOICE_TABLES, RawTable
 
 # Quotes are doubled inside quotes, backslashes are ordinary characters, and spaces belong to the value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left at its default, this makes the reader drop NUL characters.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def interval_folder(root: str, table: RawTable, interval: Period) -> str:

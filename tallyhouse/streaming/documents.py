@@ -75,9 +75,10 @@ def log_lines(responses: DataFrame, target: Dataset) -> DataStreamWriter:
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = seen.write(batch_id, batch.select("response_id").distinct())
-        earlier = within_key_span(seen.before(batch_id), arrived, "response_id")
-        fresh = documents.parse_responses(batch).join(earlier, "response_id", "left_anti")
-        with persisted(documents.without_copies(fresh)) as parsed:
+        earlier = within_key_span(seen.before(batch_id), arrived, "response_id").withColumn("seen", F.lit(True))
+        # Not an anti join, which Spark would move to where a response still has all its copies.
+        marked = documents.without_copies(documents.parse_responses(batch)).join(earlier, "response_id", "left")
+        with persisted(marked.where("seen IS NULL")) as parsed:
             dated = documents.with_invoice_date(documents.all_documents(parsed))
             flat = documents.flatten_lines(dated, ["response_id", "position", "run_id", "transdate"], LINE_LOG.columns)
             rejects = documents.document_rejects(parsed)
@@ -125,10 +126,10 @@ def track_status_changes(responses: DataFrame, target: Dataset) -> DataStreamWri
     stored_changes = KeyedTable(target, STATUS_CHANGES)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = versions.write(batch_id, _headers(batch, STATUS_VERSIONS)).select("invoiceid").distinct()
-        history = having_keys(versions.through(batch_id), touched, "invoiceid").distinct()
+        arrived = versions.write(batch_id, _headers(batch, STATUS_VERSIONS).distinct())
+        history = having_keys(versions.through(batch_id), arrived, "invoiceid", repeat=True).distinct()
         changes = _status_changes(history).withColumn("fetched_month", month_key("fetched_at"))
-        stored_changes.replace(touched, materialize(changes))
+        stored_changes.replace(arrived.select("invoiceid").distinct(), materialize(changes))
 
     return batch_sink(responses, target, "track_status_changes", apply_batch)
 
