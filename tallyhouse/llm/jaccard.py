@@ -25,7 +25,6 @@ from tallyhouse.llm.storage import keeps_only_result, store
 from tallyhouse.llm.words import even_batches, members, scramble, split_words, totals_before
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import run_together
 
 # The first step reads this many times the share of n-grams that a linked document may own alone.
 _SCREEN_MARGIN = 1.6
@@ -155,9 +154,7 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
 
 def _components(sets: DataFrame, percent: int, fragments: int) -> DataFrame:
     """The `component` of every `node` that is linked to a lesser one."""
-    segments, entries = run_together(
-        sets.sparkSession, [lambda: store(_segments(sets, fragments)), lambda: _buckets(sets, percent)]
-    )
+    segments, entries = store(_segments(sets, fragments)), _buckets(sets, percent)
     labels = sets.selectExpr("node", "node AS component").limit(0)
     outside_pivots = 0
     while not (entries := _choose_pivots(entries, labels, outside_pivots)).isEmpty():
