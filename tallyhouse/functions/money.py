@@ -26,6 +26,11 @@ def product(left: ColumnOrName, right: ColumnOrName) -> Column:
     return as_total(to_column(left) * to_column(right))
 
 
+def usable_rate() -> Column:
+    """An invoice's `rate` to home currency, or null unless it is positive."""
+    return F.when(F.col("rate") > 0, F.col("rate"))
+
+
 def total(value: ColumnOrName) -> Column:
     """Sum that skips nulls, and is null if no value is left."""
     return as_total(F.sum(value))

@@ -70,10 +70,11 @@ def _forecasts_from(weekly: DataFrame, origin: int, weeks: int) -> tuple[DataFra
         F.min(week).alias("first_week"),
         (_sum(F.when(week.between(-weeks, -1), demand)) / weeks).alias("baseline"),
         F.array(*(_sum(F.when(week == ahead, demand)) for ahead in range(weeks))).alias("actuals"),
-        *(level.alias(name) for name, level in levels.items()),
+        # A negative unit ratio makes negative demand, which is reported but never forecast.
+        *(F.greatest(level, F.lit(0.0)).alias(name) for name, level in levels.items()),
     )
     items = materialize(per_item.where("first_week < 0"))
-    volume, *level_totals = items.agg(*(_sum(F.col(name)) for name in ["baseline", *levels])).first()
+    volume, *level_totals = items.agg(*(_sum(F.greatest(name, F.lit(0.0))) for name in ["baseline", *levels])).first()
     return items, {
         rate: F.col(level) * (volume / level_total if level_total else 0.0)
         for rate, level, level_total in zip(SMOOTHING_RATES, levels, level_totals, strict=True)

@@ -1,79 +1,68 @@
-"""Items to offer each customer next, from association rules learned on past baskets.
+"""Items to offer each customer next, from what customers with the same favourite item have bought.
 
-An item's score for a customer is the share of all customers who bought it, plus a weight times the mean
-confidence with which the customer's own items lead to it. Without a rule the score is popularity alone, so
-the best offers are among those that a rule reaches and the most popular ones not yet bought. Scoring only
-these gives exactly the ranking that scoring the whole catalogue for everyone would.
+Customers are grouped by the item that they buy most often. An item's score for a customer is the share of that
+group who bought it, drawn towards its share among all customers, the more so the smaller the group. The model has
+at most one row per purchase, however large a basket or popular an item is.
+
+The best offers are among the group's best items and everyone's best items. Taking as many of each as the customer
+has bought, plus the offers wanted, gives exactly the ranking that scoring the whole catalogue would.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import repeat_rows, union_all
-from tallyhouse.operators.itemsets import frequent_sets
-from tallyhouse.operators.ordered import number_rows, top_rows
-from tallyhouse.session import run_together
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import number_rows, running_totals, top_rows
 from tallyhouse.sources.scratch import materialize
 
-RULE_WEIGHT = 10
-MIN_RULE_BASKETS = 3
-MIN_RULE_CONFIDENCE = 0.05
-# Confidence is damped by this many further baskets, so that rules of rare items do not look certain.
-DAMPING_BASKETS = 10
-
-
-def learn_rules(contents: DataFrame) -> DataFrame:
-    """From distinct (`basket`, `item`) rows: the `confidence` with which buying `source` leads to `itemid`."""
-    singles, pairs = frequent_sets(contents, MIN_RULE_BASKETS, max_size=2)
-    # Decimal, so that sums of confidences, and with them ties, do not depend on the order of rows.
-    confidence = (F.col("basket_count") / (F.col("baskets") + DAMPING_BASKETS)).cast("decimal(8,7)")
-    return (
-        pairs.selectExpr("stack(2, item_1, item_2, item_2, item_1) AS (source, itemid)", "basket_count")
-        .join(singles.toDF("source", "baskets"), "source")
-        .select("source", "itemid", confidence.alias("confidence"))
-        .where(F.col("confidence") >= MIN_RULE_CONFIDENCE)
-    )
+# A group counts as if it had this many further members, who buy like the average customer.
+AVERAGE_MEMBERS = 50
 
 
 def recommend(headers: DataFrame, lines: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     """For each customer with a purchase before the cutoff, the best `offers` items they had not bought by then."""
     known = headers.where(F.isnotnull("customerid") & (F.col("transdate") < cutoff)).select("invoiceid", "customerid")
-    purchases = materialize(
-        lines.where("itemid IS NOT NULL AND quantity > 0")
-        .select("invoiceid", "itemid")
-        .distinct()
-        .join(known, "invoiceid")
-    )
-    rules, (bought, ranges, popular) = run_together(
-        purchases.sparkSession,
-        [
-            lambda: materialize(learn_rules(purchases.selectExpr("invoiceid AS basket", "itemid AS item"))),
-            lambda: _ownership(purchases),
-        ],
-    )
+    purchases = lines.where("itemid IS NOT NULL AND quantity > 0").join(known, "invoiceid")
+    bought = materialize(purchases.groupBy("customerid", "itemid").agg(F.count("*").alias("times")))
+    customers, popular, tastes = learn_tastes(bought)
 
-    by_rule = bought.withColumnRenamed("itemid", "source").join(rules, "source")
-    shortlists = ranges.select("customerid", (F.col("items_bought") + offers).alias("places"))
-    by_popularity = repeat_rows(shortlists, "places", "place").join(popular, "place")
-    candidates = (
-        union_all([by_rule, by_popularity, bought.withColumn("owned", F.lit(True))])
-        .groupBy("customerid", "itemid")
-        .agg(F.zeroifnull(F.sum("confidence")).cast("double").alias("evidence"), F.bool_or("owned").alias("owned"))
-        .where("owned IS NULL")
-    )
-    score = F.col("buyers") / ranges.count() + RULE_WEIGHT * F.col("evidence") / F.col("items_bought")
-    scored = candidates.join(popular, "itemid").join(ranges, "customerid").withColumn("score", score)
-    ranked = top_rows(scored, ["customerid"], [F.desc("score"), "itemid"], offers, "item_rank")
+    shortlists = repeat_rows(customers.withColumn("places", F.col("items_bought") + offers), "places", "place")
+    candidates = [
+        shortlists.join(tastes, ["favourite", "place"]),
+        shortlists.join(popular, "place").withColumn("score", _score(F.lit(0))),
+        bought,
+    ]
+    scored = union_all(candidates).groupBy("customerid", "itemid")
+    unbought = scored.agg(F.max("score").alias("score"), F.max("times").alias("times")).where("times IS NULL")
+    ranked = top_rows(unbought, ["customerid"], [F.desc("score"), "itemid"], offers, "item_rank")
     return ranked.select("customerid", "item_rank", "itemid", "score")
 
 
-def _ownership(purchases: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Who bought what, each customer's `items_bought`, and each item's `buyers` with its `place` by them."""
-    bought = materialize(purchases.select("customerid", "itemid").distinct())
-    ranges = materialize(bought.groupBy("customerid").agg(F.count("*").alias("items_bought")))
-    buyers = bought.groupBy("itemid").agg(F.count("*").alias("buyers"))
-    return bought, ranges, number_rows(buyers, [F.desc("buyers"), "itemid"], "place")
+def learn_tastes(bought: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The model, from how many `times` each customer bought each item.
+
+    It has three tables: each customer's `favourite` with that group's `members`; each item's `share` of all
+    customers and its `place` by it; and per group the `score` and `place` of the items that it bought.
+    """
+    favourite = F.min_by("itemid", F.struct(-F.col("times"), "itemid")).alias("favourite")
+    customers = materialize(bought.groupBy("customerid").agg(favourite, F.count("*").alias("items_bought")))
+    shares = bought.groupBy("itemid").agg((F.count("*") / max(customers.count(), 1)).alias("share"))
+    popular = number_rows(shares, [F.desc("share"), "itemid"], "place")
+
+    sizes = customers.groupBy("favourite").agg(F.count("*").alias("members"))
+    customers = materialize(lookup(customers, sizes, ["favourite"]))
+    in_groups = bought.join(customers, "customerid").groupBy("favourite", "members", "itemid").count()
+    scores = in_groups.join(popular, "itemid").select(
+        "favourite", "itemid", _score(F.col("count")).alias("score"), F.lit(1).alias("rows")
+    )
+    placed = running_totals(scores, ["favourite"], [F.desc("score"), "itemid"], ["rows"])
+    return customers, popular, placed.selectExpr("favourite", "itemid", "score", "running_rows AS place")
+
+
+def _score(buyers_in_group: Column) -> Column:
+    return (buyers_in_group + AVERAGE_MEMBERS * F.col("share")) / (F.col("members") + AVERAGE_MEMBERS)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import SQLTransformer, StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,9 @@ def segment_customers(headers: DataFrame, as_of: date, model_dir: str, segments:
     points = habits.withColumn("logs", array_to_vector(logs))
     scaler = StandardScaler(withMean=True, withStd=True, inputCol="logs", outputCol="features")
     clustering = KMeans(k=segments, seed=seed, tol=0.005, maxIter=50, predictionCol="segment")
+    if habits.select(logs).distinct().limit(2).count() == 1:
+        # K-means needs two points. The only centre is then the mean that the scaling stores.
+        clustering = SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")
     model = Pipeline(stages=[scaler, clustering]).fit(points)
     model.save(model_dir)
     return model.transform(points).select(*habits.columns, "segment")

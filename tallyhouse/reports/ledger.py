@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.money import product, total, total_or_zero
+from tallyhouse.functions.money import product, total, total_or_zero, usable_rate
+
+_ENTRY = "account_role, account_no, currencycode, debit, credit, open_lines, open_amount"
+_ENTRIES = (
+    "'receivable', NULL, NULL, revenue, NULL, NULL, NULL",
+    "'sales', salesglaccountno, NULL, NULL, revenue, NULL, NULL",
+    "'cogs', cogsglaccountno, NULL, cost, NULL, NULL, NULL",
+    "'inventory', inventoryglaccountno, NULL, NULL, cost, NULL, NULL",
+    "'unconverted', NULL, currencycode, NULL, NULL, if(is_converted, NULL, lines), billed",
+    "'uncosted', NULL, NULL, NULL, NULL, if(is_converted AND cost IS NULL, lines, NULL), revenue",
+)
 
 
 def sales_journal(headers: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
@@ -15,39 +25,39 @@ def sales_journal(headers: DataFrame, lines: DataFrame, items: DataFrame) -> Dat
     Revenue is debited to `receivable` and credited to the item's `sales` account. Cost, at today's vendor
     price, is debited to its `cogs` account and credited to its `inventory` account. So each month balances.
     Receivables, and items without an account, post under a null `account_no`.
+
+    Two more roles show what could not be posted, as `open_lines` and `open_amount`. `unconverted` lines have no
+    positive rate and post neither revenue nor cost; their sales are given in their own `currencycode`.
+    `uncosted` lines post revenue but lack a quantity, unit ratio or vendor price; their revenue is given.
     """
+    rates = headers.select("invoiceid", "transdate", "currencycode", usable_rate().alias("rate"))
+    base_quantity = product("quantity", "unitratio")
     per_item = (
-        lines.join(headers.select("invoiceid", "transdate", "rate"), "invoiceid")
-        .groupBy(month_start("transdate").alias("month_start"), F.col("itemid").alias("id"))
+        lines.join(rates, "invoiceid")
+        .groupBy(
+            month_start("transdate").alias("month_start"),
+            F.col("itemid").alias("id"),
+            F.isnotnull("rate").alias("is_converted"),
+            F.when(F.isnull("rate"), F.col("currencycode")).alias("currencycode"),
+            base_quantity.isNotNull().alias("has_quantity"),
+        )
         .agg(
+            F.count("*").alias("lines"),
+            total("salesamount").alias("billed"),
             total(product("salesamount", "rate")).alias("revenue"),
-            total(product("quantity", "unitratio")).alias("base_quantity"),
+            total(base_quantity).alias("base_quantity"),
         )
         .join(items, "id", "left")
-        .withColumn("cost", product("base_quantity", "vendorprice"))
-    )
-    postings = F.array(
-        _posting("receivable", F.lit(None).cast("string"), "revenue", is_debit=True),
-        _posting("sales", F.col("salesglaccountno"), "revenue", is_debit=False),
-        _posting("cogs", F.col("cogsglaccountno"), "cost", is_debit=True),
-        _posting("inventory", F.col("inventoryglaccountno"), "cost", is_debit=False),
+        .withColumn("cost", F.when(F.col("is_converted"), product("base_quantity", "vendorprice")))
     )
-    is_debit, amount = F.col("is_debit"), F.col("amount")
     return (
-        per_item.select("month_start", F.inline(postings))
-        .where("amount IS NOT NULL")
-        .groupBy("month_start", "account_role", "account_no")
+        per_item.selectExpr("month_start", f"stack({len(_ENTRIES)}, {', '.join(_ENTRIES)}) AS ({_ENTRY})")
+        .where("debit IS NOT NULL OR credit IS NOT NULL OR open_lines IS NOT NULL")
+        .groupBy("month_start", "account_role", "account_no", "currencycode")
         .agg(
-            total_or_zero(F.when(is_debit, amount)).alias("debit"),
-            total_or_zero(F.when(~is_debit, amount)).alias("credit"),
+            total_or_zero("debit").alias("debit"),
+            total_or_zero("credit").alias("credit"),
+            F.zeroifnull(F.sum("open_lines")).alias("open_lines"),
+            total_or_zero("open_amount").alias("open_amount"),
         )
     )
-
-
-def _posting(role: str, account: Column, amount: str, is_debit: bool) -> Column:
-    return F.struct(
-        F.lit(role).alias("account_role"),
-        account.alias("account_no"),
-        F.col(amount).alias("amount"),
-        F.lit(is_debit).alias("is_debit"),
-    )

@@ -63,19 +63,20 @@ def limit_breaches(customers: DataFrame, headers: DataFrame, as_of: date) -> Dat
 
 
 def statements(headers: DataFrame) -> DataFrame:
-    """Each customer's dated invoices per currency, with what was billed and is still open up to each of them.
+    """Each customer's invoices per currency, with what was billed and is still open up to each of them.
 
-    Credit notes and overpayments are netted, and a missing amount counts as 0.
+    Credit notes and overpayments are netted, and a missing amount counts as 0. Undated invoices come last.
     """
     account = ["customerid", "currencycode"]
-    entries = headers.where("customerid IS NOT NULL AND transdate IS NOT NULL").select(
+    entries = headers.where("customerid IS NOT NULL").select(
         *account,
         "transdate",
         "invoiceid",
         F.zeroifnull("totalamount").alias("billed"),
         F.zeroifnull("outstanding").alias("outstanding"),
     )
-    return running_totals(entries, account, ["transdate", "invoiceid"], ["billed", "outstanding"]).select(
+    order = [F.asc_nulls_last("transdate"), "invoiceid"]
+    return running_totals(entries, account, order, ["billed", "outstanding"]).select(
         *entries.columns,
         as_total("running_billed").alias("billed_to_date"),
         as_total("running_outstanding").alias("balance"),

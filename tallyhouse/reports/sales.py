@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.billing.totals import line_sums
 from tallyhouse.functions.dates import in_period, iso_week, month_index, month_start
-from tallyhouse.functions.money import product, sums_of, total, total_or_zero
+from tallyhouse.functions.money import product, sums_of, total, total_or_zero, usable_rate
 from tallyhouse.periods import CALENDAR, Period
 
 _DATE_ROLES = {"transdate": "invoice", "duedate": "due", "shipdate": "ship"}
@@ -133,9 +133,8 @@ def in_home_currency(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     Lines without a positive rate are counted as unconverted and add nothing to the home amounts.
     """
-    usable_rate = F.when(F.col("rate") > 0, F.col("rate"))
     rates = headers.select(
-        "invoiceid", month_start("transdate").alias("month_start"), "currencycode", usable_rate.alias("rate")
+        "invoiceid", month_start("transdate").alias("month_start"), "currencycode", usable_rate().alias("rate")
     )
     return (
         lines.join(rates, "invoiceid")

@@ -3,5 +3,5 @@ SELECT customerid, currencycode, transdate, invoiceid,
        sum(coalesce(totalamount, 0)) OVER so_far AS billed_to_date,
        sum(coalesce(outstanding, 0)) OVER so_far AS balance
 FROM raw_invoice
-WHERE customerid IS NOT NULL AND transdate IS NOT NULL
-WINDOW so_far AS (PARTITION BY customerid, currencycode ORDER BY transdate, invoiceid)
+WHERE customerid IS NOT NULL
+WINDOW so_far AS (PARTITION BY customerid, currencycode ORDER BY transdate NULLS LAST, invoiceid)

@@ -15,9 +15,11 @@ from tallyhouse.learning import queries
 from tallyhouse.learning.churn import churn_scores
 from tallyhouse.learning.demand import forecast_demand
 from tallyhouse.learning.payment_risk import risk_scores
+from tallyhouse.learning.recommendations import learn_tastes
 from tallyhouse.periods import Period
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import CUSTOMER, INVOICE, INVOICE_DETAIL
+from tests.support.builder import Builder
 from tests.support.compare import assert_rows, sql_over
 
 
@@ -166,3 +168,25 @@ def test_forecasts_ignore_later_sales(spark, awkward_dir):
         for known in (headers, headers.where("transdate < '2026-01-04'"))
     )
     assert_rows(with_future, without)
+
+
+@pytest.mark.parametrize("amounts", [["5"], ["5", "5"], ["5", "5", "900"]])
+def test_customers_who_are_all_alike_share_a_segment(spark, dataset, tmp_path, amounts):
+    data = Builder()
+    for customer, amount in enumerate(amounts):
+        data.invoice(customer, "2026-01-05", customerid=customer, totalamount=amount)
+    rows = queries.customer_segments(spark, dataset(data).folder, model_dir=str(tmp_path / "model")).collect()
+    assert (len(rows), len({row.segment for row in rows})) == (len(amounts), len(set(amounts)))
+    assert len(PipelineModel.load(str(tmp_path / "model")).stages[0].mean) == 3
+
+
+def test_negative_demand_is_reported_but_not_forecast(spark, dataset):
+    data = Builder()
+    data.invoice(1, "2026-01-02", {"itemid": 1, "quantity": "8", "unitratio": "-1"}, {"itemid": 2, "quantity": "16"})
+    forecasts = queries.demand_forecast(spark, dataset(data).folder).select("itemid", "baseline", "forecast")
+    assert_rows(forecasts, [(1, -1.0, 0.0), (2, 2.0, 2.0)] * 8)
+
+
+def test_the_model_of_tastes_is_no_larger_than_the_purchases(spark):
+    bought = spark.range(3000).selectExpr("id % 3 AS customerid", "id DIV 3 AS itemid", "1 AS times")
+    assert [table.count() for table in learn_tastes(bought)] == [3, 1000, 1000]
