@@ -43,7 +43,9 @@ _DELIVERABLE = {**_RAW_TABLES, **{table.name: table for table in (*DIMENSIONS, F
 # Each stream, given the folder in which its input arrives and the warehouse.
 _STREAMS: dict[str, Callable[[Dataset, Dataset], DataStreamWriter]] = {
     "intervals": lambda source, target: loads.load_intervals(source.stream(tables.EXTRACT_RUNS), source, target),
-    "customers": lambda source, target: loads.refresh_customers(source.stream(tables.LIST_PAGES), source, target),
+    "customers": lambda source, target: loads.refresh_customers(
+        source.stream(tables.LIST_PAGES), source.stream(tables.EXTRACT_RUNS), target
+    ),
     "line-log": lambda source, target: documents.log_lines(source.stream(tables.INVOICE_DOCS), target),
     "balances": lambda source, target: documents.update_balances(source.stream(tables.INVOICE_DOCS), target),
     "statuses": lambda source, target: documents.track_status_changes(source.stream(tables.INVOICE_DOCS), target),
@@ -75,7 +77,7 @@ _OPTIONS = {
     },
     "--tables": {"nargs": "+", "choices": list(_RAW_TABLES), "default": list(_RAW_TABLES)},
     "--table": {"required": True, "choices": list(_DELIVERABLE)},
-    "--database": {"required": True, "help": "a database in Spark's catalog"},
+    "--database": {"help": "the database in Spark's catalog that shows the tables; by default named as their folder"},
     "--url": {"required": True, "help": "the JDBC URL of the target"},
     "--append": {"action": "store_true", "help": "add to the target's rows instead of replacing them"},
     "--every": {"help": "keep running with this trigger interval, such as '5 minutes'"},
@@ -119,7 +121,7 @@ def _add_run(spark: SparkSession, args: Namespace) -> None:
     print(add_run(Dataset(spark, args.extracts), args.files, args.kind, interval, extracted_at).run_id)
 
 
-@_command("backfill", "--extracts", "--warehouse", "--start", "--end", "--run-id")
+@_command("backfill", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--database")
 def _backfill(spark: SparkSession, args: Namespace) -> bool:
     """Append the masters and a date range of invoices to the raw tables."""
     report = backfill_range(*_folders(spark, args), args.start, args.end, args.run_id)
@@ -127,14 +129,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> bool:
     return report.where("status = 'failed'").isEmpty()
 
 
-@_command("weekly", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--calendar")
+@_command("weekly", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--calendar", "--database")
 def _weekly(spark: SparkSession, args: Namespace) -> bool:
     """Load one weekly interval and rebuild the marts."""
     calendar = Period.parse(*args.calendar)
     return weekly.run_interval(*_folders(spark, args), args.start, args.end, args.run_id, calendar).marts_rebuilt
 
 
-@_command("catch-up", "--extracts", "--warehouse", "--calendar")
+@_command("catch-up", "--extracts", "--warehouse", "--calendar", "--database")
 def _catch_up(spark: SparkSession, args: Namespace) -> bool:
     """Load every weekly run that is not in the run log yet. Fails if the newest was refused."""
     newest_first = weekly.catch_up(*_folders(spark, args), Period.parse(*args.calendar)).sort("run_id", ascending=False)
@@ -152,7 +154,7 @@ def _extract(spark: SparkSession, args: Namespace) -> bool:
     return objection is None
 
 
-@_command("load", "--landing", "--warehouse", "--start", "--end", "--calendar")
+@_command("load", "--landing", "--warehouse", "--start", "--end", "--calendar", "--database")
 def _load(spark: SparkSession, args: Namespace) -> bool:
     """Load one interval's CSV files and rebuild the marts."""
     landing, warehouse = Dataset(spark, args.landing), Dataset(spark, args.warehouse)
@@ -160,27 +162,27 @@ def _load(spark: SparkSession, args: Namespace) -> bool:
     return reloads.load_landed_interval(landing, warehouse, args.start, args.end, calendar).marts_rebuilt
 
 
-@_command("load-manual", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--calendar")
+@_command("load-manual", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--calendar", "--database")
 def _load_manual(spark: SparkSession, args: Namespace) -> bool:
     """Load a manual delivery of CSV records and rebuild the marts."""
     calendar = Period.parse(*args.calendar)
     return reloads.load_manual_run(*_folders(spark, args), args.start, args.end, args.run_id, calendar).marts_rebuilt
 
 
-@_command("correct-window", "--extracts", "--warehouse", "--start", "--end", "--run-id")
+@_command("correct-window", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--database")
 def _correct_window(spark: SparkSession, args: Namespace) -> bool:
     """Load only the invoices of a manual delivery, and merge the changes into the fact."""
     return reloads.correct_window(*_folders(spark, args), args.start, args.end, args.run_id).loaded
 
 
-@_command("upsert", "--extracts", "--warehouse")
+@_command("upsert", "--extracts", "--warehouse", "--database")
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge the latest fetched version of every invoice into the raw tables."""
     extracts, warehouse = _folders(spark, args)
     upsert_documents(warehouse, extracts.read(tables.INVOICE_DOCS))
 
 
-@_command("purge", "--warehouse", "--start", "--end")
+@_command("purge", "--warehouse", "--start", "--end", "--database")
 def _purge(spark: SparkSession, args: Namespace) -> None:
     """Delete a period of invoices with their lines from the raw tables."""
     InvoiceStore(Dataset(spark, args.warehouse)).purge(Period.parse(args.start, args.end))
@@ -192,7 +194,7 @@ def _sync_totals(spark: SparkSession, args: Namespace) -> None:
     InvoiceStore(Dataset(spark, args.warehouse)).update_headers(sync_totals)
 
 
-@_command("build-marts", "--warehouse", "--calendar")
+@_command("build-marts", "--warehouse", "--calendar", "--database")
 def _build_marts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the dimensions and the fact from the raw tables."""
     warehouse = Dataset(spark, args.warehouse)
@@ -200,7 +202,7 @@ def _build_marts(spark: SparkSession, args: Namespace) -> None:
     star.build_marts(warehouse, warehouse, Period.parse(*args.calendar))
 
 
-@_command("refresh-fact", "--warehouse")
+@_command("refresh-fact", "--warehouse", "--database")
 def _refresh_fact(spark: SparkSession, args: Namespace) -> None:
     """Merge whatever has changed in the invoices into the fact, keeping the audit times of the rest."""
     refresh_fact(Dataset(spark, args.warehouse)).groupBy("change").count().show()
@@ -244,7 +246,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     command, _ = _COMMANDS[args.command]
-    return 1 if command(SparkSession.getActiveSession() or build_session(), args) is False else 0
+    spark = SparkSession.getActiveSession() or build_session()
+    succeeded = command(spark, args) is not False
+    # Even a job with a refused load may have changed other tables.
+    if "database" in args and command is not _register:
+        _register(spark, args)
+    return 0 if succeeded else 1
 
 
 def _parser() -> ArgumentParser:

@@ -12,26 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import TEXT
-from tallyhouse.functions.variants import is_object, text_at, texts_at
+from tallyhouse.functions.variants import texts_at
 from tallyhouse.operators.frames import computed_once
 from tallyhouse.sources.tables import Field, RawTable
 
-# Spark's parser stops after the first value. So a body is parsed inside an array, where a marker behind it
-# shows whether anything else followed.
-BODY = "$[0]"
-_END_OF_BODY = "end of body"
-
 # Typing a whole record in one projection generates a method too long for the JVM to compile.
 _FIELDS_PER_STEP = 8
 
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add the variant `json`, with the `body` at the path `BODY` if it is exactly one JSON object, else null."""
-    marked = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_OF_BODY}"]')))
-    is_one_object = is_object("json", BODY) & (text_at("json", "$[1]") == _END_OF_BODY)
-    return computed_once(responses, "json", marked).withColumn("json", F.when(is_one_object, F.col("json")))
-
-
 def conform_json(
     rows: DataFrame,
     fields: Sequence[Field],

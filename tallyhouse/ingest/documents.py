@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import DAY, ID
 from tallyhouse.functions.variants import array_at, is_object, member, strays_at, text_at
-from tallyhouse.ingest.conform import BODY, conform_json, parse_bodies
+from tallyhouse.ingest.bodies import BODY, parse_bodies
+from tallyhouse.ingest.conform import conform_json
 from tallyhouse.ingest.quarantine import as_rejects
 from tallyhouse.operators.frames import computed_once, spread, union_all
 from tallyhouse.operators.ordered import last_rows

@@ -18,7 +18,6 @@ from tallyhouse.ingest.quarantine import QUARANTINE
 from tallyhouse.ingest.records import split_records
 from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import Run
-from tallyhouse.operators.frames import union_all
 from tallyhouse.session import run_together
 from tallyhouse.sources.csv_files import as_text, interval_folder, read_csv, run_folder, write_csv
 from tallyhouse.sources.dataset import Dataset
@@ -56,7 +55,7 @@ def read_extracted(landing: Dataset, run: Run, tables: Sequence[RawTable]) -> Ba
     def records(table: RawTable) -> DataFrame:
         folder = interval_folder(landing.folder, table, run.interval)
         source = folder if exists(landing.spark, folder) else f"{folder}.csv"
-        return read_csv(landing.spark, source, table).withColumn("run_id", _run_id(run.run_id))
+        return read_csv(landing.spark, source, table, run.extracted_at).withColumn("run_id", _run_id(run.run_id))
 
     return _csv_batches(landing.spark, [run], tables, records)
 
@@ -83,17 +82,14 @@ def land_records(records: DataFrame, run_ids: Sequence[int], tables: Sequence[Ra
 
 def read_landed(landing: Dataset, run_ids: Sequence[int], table: RawTable) -> DataFrame:
     """The table's records in the runs' folders: their `run_id`, `fields` and whether they are `malformed`."""
-    folders = {run_id: run_folder(landing.folder, table, run_id) for run_id in run_ids}
-    in_files = [
-        read_csv(landing.spark, folder, table).withColumn("run_id", _run_id(run_id))
-        for run_id, folder in folders.items()
-    ]
+    records = read_csv(landing.spark, [run_folder(landing.folder, table, run_id) for run_id in run_ids], table)
+    run_of_file = F.regexp_extract("file", r"/run_id=(-?\d+)/[^/]+$", 1).cast("bigint").alias("run_id")
     set_aside = (
         landing.read(MALFORMED_RECORDS)
         .where((F.col("entity") == table.entity) & F.col("run_id").isin(*run_ids))
         .selectExpr("CAST(NULL AS array<string>) AS fields", "true AS malformed", "run_id")
     )
-    return union_all([*in_files, set_aside])
+    return records.select("fields", "malformed", run_of_file).unionByName(set_aside)
 
 
 def landed_batches(landing: Dataset, runs: Sequence[Run], tables: Sequence[RawTable]) -> Batches:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import ID
 from tallyhouse.functions.variants import array_at, is_object, outline_at, strays_at, text_at
-from tallyhouse.ingest.conform import BODY, parse_bodies
+from tallyhouse.ingest.bodies import BODY, parse_bodies
 from tallyhouse.ingest.quarantine import as_rejects
 from tallyhouse.operators.frames import computed_once, spread
 from tallyhouse.operators.joins import lookup
@@ -24,11 +24,11 @@ class Listings:
 
     Of the fetches of one page number, the last counts. A listing is read from page 1 up to its stop: the
     first page that is empty, which makes it `complete`, or absent (`gap`), or unreadable (`corrupt`). The
-    stops are found from one short row per page, so page bodies are never grouped or sorted.
+    stops are found from one short row per page, so pages are parsed once and never grouped or sorted.
     """
 
     def __init__(self, pages: DataFrame):
-        self._pages = spread(pages, "page_id")
+        self._pages = materialize(parse_bodies(spread(pages, "page_id")).drop("body"))
         slots = materialize(_page_slots(self._pages))
         stops = (
             slots.where("state <> 'filled'")
@@ -56,7 +56,7 @@ class Listings:
         is_wanted = F.col("entity") == entity if entity else F.lit(True)
         read_pages = self._pages.where(is_wanted).join(self._read_slots().where(is_wanted), "page_id", "left_semi")
         element = F.explode(array_at("json", _ELEMENTS)).alias("record")
-        return parse_bodies(read_pages).select("run_id", "entity", "page_id", element).where(is_object("record"))
+        return read_pages.select("run_id", "entity", "page_id", element).where(is_object("record"))
 
     def invoice_ids(self) -> DataFrame:
         """The `invoiceid` of every invoice record that has one, as often as it is listed."""
@@ -79,7 +79,7 @@ class Listings:
 def _page_slots(pages: DataFrame) -> DataFrame:
     """One row per page number that was fetched or should have been, with the state of its last fetch."""
     is_empty = F.isnotnull("json") & (F.isnotnull("d") | F.isnull(text_at("json", _ELEMENTS)))
-    fetches = computed_once(parse_bodies(pages), "d", outline_at("json", _ELEMENTS)).select(
+    fetches = computed_once(pages, "d", outline_at("json", _ELEMENTS)).select(
         *LISTING,
         "page_id",
         F.col("page_no").cast("bigint").alias("fetched_no"),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.values import DAY, DAY_AND_TIME, ID, STAMP
 from tallyhouse.ingest.conform import broken_rules, conform, csv_texts
 from tallyhouse.operators.frames import computed_once, spread, union_all
+from tallyhouse.sources.csv_files import split_fields
 from tallyhouse.sources.tables import EXTRACTED_TABLES, INVOICE, RawTable, Table
 
 VIOLATIONS = Table(
@@ -18,11 +19,6 @@ VIOLATIONS = Table(
 )
 REFUSED_BATCHES = Table("refused_batches", {"run_id": "bigint", "entity": "string", "violations": "bigint"})
 
-# A field of RFC 4180. Possessive quantifiers keep matching linear, and off the stack, for text of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
-_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_PLAIN_RECORD = r'^[^"\r\n]*+\z'
-
 
 def split_records(records: DataFrame, *tables: RawTable) -> DataFrame:
     """The records of the tables' entities, with their unquoted `fields` and whether they are `malformed`.
@@ -30,14 +26,9 @@ def split_records(records: DataFrame, *tables: RawTable) -> DataFrame:
     Spark's CSV parser repairs stray quotes silently. Here they make a record malformed, as does a wrong
     number of fields.
     """
-    text = F.col("csv_text")
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(text.rlike(_PLAIN_RECORD), F.split(text, ",")).when(
-        text.rlike(_RECORD), F.transform(quoted_fields, _unquoted)
-    )
     width = F.coalesce(*(F.when(F.col("entity") == table.entity, len(table.fields)) for table in tables))
     wanted = records.where(F.col("entity").isin([table.entity for table in tables]))
-    split = computed_once(spread(wanted, "record_id"), "fields", fields)
+    split = computed_once(spread(wanted, "record_id"), "fields", split_fields(F.col("csv_text")))
     return split.withColumn("malformed", ~F.equal_null(F.size("fields"), width))
 
 
@@ -84,8 +75,3 @@ def invoice_times(records: DataFrame) -> DataFrame:
     typed = conform(invoices, {field: texts[field] for field in (key, *temporal)}, ["record_id", "fields"])
     unparsed = sum(((F.expr(texts[field]) != "") & F.isnull(field.name)).cast("int") for field in temporal)
     return typed.select("record_id", key.name, *(field.name for field in temporal), unparsed.alias("unparsed"))
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -56,12 +56,19 @@ class SavedResponses:
     def batches(self, quarantine: StoredTable | None = None) -> Batches:
         """Flatten the responses. What is skipped on the way replaces these runs' rows in `quarantine`."""
         with self._lookups() as lookups:
-            actions = [partial(self._store_rows, table, lookups) for table in self._tables]
-            actions.append(lambda: self.coverage)
+            stored_rows = dict.fromkeys(self._tables)
+
+            def store(table: RawTable) -> None:
+                stored_rows[table] = self._store_rows(table, lookups)
+
+            listed = [partial(store, table) for table in self._tables if table not in INVOICE_TABLES]
+            looked_up = [partial(store, table) for table in self._tables if table in INVOICE_TABLES]
             if quarantine:
-                actions.append(partial(self._store_rejects, quarantine, lookups))
-            stored_rows = run_together(self._extracts.spark, actions)[: len(self._tables)]
-        return Batches(self._runs, dict(zip(self._tables, stored_rows, strict=True)), self.coverage)
+                looked_up.append(partial(self._store_rejects, quarantine, lookups))
+            # The first reader of the lookups fills their cache. The others wait, or they would compute it too.
+            run_together(self._extracts.spark, [*looked_up[:1], *listed, lambda: self.coverage])
+            run_together(self._extracts.spark, looked_up[1:])
+        return Batches(self._runs, stored_rows, self.coverage)
 
     def _lookups(self) -> AbstractContextManager[DataFrame | None]:
         """The invoices' documents, found once for headers, lines and rejects alike; None if no table needs them."""

@@ -5,20 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import is_true
 from tallyhouse.functions.dates import NO_MONTH, in_period, month_key
 from tallyhouse.operators.edits import Edit
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import having_keys
+from tallyhouse.operators.joins import key_ranges, lookup
 from tallyhouse.periods import Period
-from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.files import read_note, write_note
 from tallyhouse.sources.rewrite import Rewrite
 from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, MONTH
+from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, MONTH, Table
+
+_CHANGED_INVOICES = Table("changed_invoices", {"invoiceid": "bigint"})
+_UNUSED = "unused"
 
 
 class LoadRefused(Exception):
@@ -34,6 +37,10 @@ class Invoices(NamedTuple):
         is_wanted = F.col(MONTH).isin(*months)
         return Invoices(self.headers.where(is_wanted), self.lines.where(is_wanted))
 
+    def keys(self) -> DataFrame:
+        """The `invoiceid` of every row, and the `detailid` of the lines."""
+        return union_all([self.lines.select("invoiceid", "detailid"), self.headers.select("invoiceid")])
+
 
 class InvoiceStore:
     """Headers and lines, both filed by the month of the header's date.
@@ -72,31 +79,52 @@ class InvoiceStore:
         self.recover()
         filed = _filed(headers)
         filed_lines = lines.join(filed.select("invoiceid", MONTH), "invoiceid", "left").fillna(NO_MONTH, MONTH)
-        run_together(self._spark, [lambda: self._lines.overwrite(filed_lines), lambda: self._headers.overwrite(filed)])
+        self._rewrite.apply(filed_lines, filed)
 
-    def replace_window(self, window: Period, headers: DataFrame, lines: DataFrame) -> list[int]:
+    def replace_window(
+        self, window: Period, headers: DataFrame, lines: DataFrame, backup: Dataset | None = None
+    ) -> list[int]:
         """Let a batch take the place of the invoices dated in the window.
 
         An invoice of the batch also replaces its stored version outside the window, so a redated one is
         not kept twice. Raises `LoadRefused` if a line's key belongs to a stored line that would stay.
+        A `backup` receives the invoices concerned as they were, for `take_back`.
         """
         stored, batch = self.read(), Invoices(headers, lines)
         with scratch_scope(self._spark):
-            moves, same_keys = run_together(
-                self._spark,
-                [lambda: _moves(stored, batch, window), lambda: having_keys(stored.lines, lines, INVOICE_DETAIL.key)],
-            )
-            staying = same_keys.join(moves.where("leaving IS NOT NULL"), "invoiceid", "left_anti")
-            clashes, edit = run_together(self._spark, [staying.count, lambda: Edit(moves, INVOICE.key, MONTH)])
-            if clashes:
+            near_invoices, near_lines = key_ranges(batch.keys(), INVOICE.key, INVOICE_DETAIL.key)
+            same_keys = stored.lines.where(near_lines).join(lines, INVOICE_DETAIL.key, "left_semi")
+            planned = _moves(stored, batch, near_invoices, _dated_in(stored.headers, window), same_keys)
+            staying = Observation()
+            moves = materialize(planned.observe(staying, F.sum("clashes").alias("clashes")))
+            if clashes := staying.get["clashes"]:
                 raise LoadRefused(f"{INVOICE_DETAIL.entity}: {clashes} keys belong to stored lines that would stay")
+            edit = Edit(moves, INVOICE.key, MONTH)
+            if backup:
+                _back_up(stored.in_months(edit.partitions), moves, backup)
             return self._apply(stored, batch, moves, edit)
 
+    def take_back(self, backup: Dataset) -> None:
+        """Return the invoices that a window load changed to the state in its backup, if that is still unused.
+
+        Later loads must have been taken back first. After a stop, call it again.
+        """
+        if read_note(self._spark, _state_of(backup)) != _UNUSED:
+            return
+        stored, batch = self.read(), Invoices(*backup.read_all(INVOICE, INVOICE_DETAIL))
+        changed = backup.read(_CHANGED_INVOICES)
+        with scratch_scope(self._spark):
+            (is_near,) = key_ranges(changed, INVOICE.key)
+            outgoing = _places(stored).where(is_near).join(changed, INVOICE.key, "left_semi")
+            moves = materialize(_moves(stored, batch, is_near, outgoing))
+            self._apply(stored, batch, moves, Edit(moves, INVOICE.key, MONTH))
+        write_note(self._spark, _state_of(backup), "taken back")
+
     def upsert(self, headers: DataFrame, lines: DataFrame) -> list[int]:
         """Let each incoming invoice replace the stored header and all stored lines with its id."""
         stored, batch = self.read(), Invoices(headers, lines)
         with scratch_scope(self._spark):
-            moves = _moves(stored, batch)
+            moves = materialize(_moves(stored, batch, *key_ranges(batch.keys(), INVOICE.key)))
             return self._apply(stored, batch, moves, Edit(moves, INVOICE.key, MONTH))
 
     def append(self, headers: DataFrame, lines: DataFrame) -> list[int]:
@@ -137,30 +165,56 @@ class InvoiceStore:
         return edit.partitions
 
 
-def _moves(stored: Invoices, batch: Invoices, window: Period | None = None) -> DataFrame:
-    """Per invoice that a change concerns: the month its stored rows are `leaving`, and its new ones `entering`."""
+def _moves(
+    stored: Invoices,
+    batch: Invoices,
+    is_near: Column,
+    outgoing: DataFrame | None = None,
+    same_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Per invoice that a change concerns: the month its stored rows are `leaving`, and its new ones `entering`.
+
+    `is_near` holds for the ids of the batch. The `outgoing` invoices leave even if the batch lacks them.
+    `clashes` counts those of the stored lines in `same_keys` that do not leave.
+    """
     new_headers = batch.headers.select("invoiceid", month_key("transdate").alias("header_month"))
     incoming = union_all([new_headers.withColumn("replaced", F.lit(True)), batch.lines.select("invoiceid")])
-    # Lines lie in their header's month, so only those that may lack a header need looking at.
-    places = union_all(rows.select("invoiceid", MONTH) for rows in (stored.headers, stored.in_months([NO_MONTH]).lines))
-    mentions = [incoming.withColumn("incoming", F.lit(True)), having_keys(places, incoming, INVOICE.key, repeat=True)]
-    if window:
-        in_window = _dated_in(stored.headers, window).select("invoiceid", MONTH)
-        mentions.append(in_window.withColumn("replaced", F.lit(True)))
+    known = lookup(_places(stored).where(is_near), incoming.select("invoiceid").distinct(), ["invoiceid"], "left_semi")
+    mentions = [incoming.selectExpr("*", "true AS incoming", "false AS same_key"), known]
+    if outgoing is not None:
+        mentions.append(outgoing.selectExpr("invoiceid", MONTH, "true AS replaced"))
+    if same_keys is not None:
+        mentions.append(same_keys.selectExpr("invoiceid", "true AS same_key"))
 
     is_replaced, stored_month = is_true(F.bool_or("replaced")), F.max(MONTH)
     # A line that comes without its header joins the stored header, if that stays.
     new_month = F.coalesce(F.max("header_month"), F.when(~is_replaced, stored_month), F.lit(NO_MONTH))
-    return materialize(
+    return (
         union_all(mentions)
         .groupBy("invoiceid")
         .agg(
             F.when(is_replaced, stored_month).alias("leaving"),
             F.when(F.bool_or("incoming"), new_month).alias("entering"),
+            F.when(~is_replaced, F.count_if("same_key")).alias("clashes"),
         )
     )
 
 
+def _places(stored: Invoices) -> DataFrame:
+    """The month of each stored invoice. Lines lie in their header's, so only those that may lack one are read."""
+    return union_all(rows.select("invoiceid", MONTH) for rows in (stored.headers, stored.in_months([NO_MONTH]).lines))
+
+
+def _back_up(stored: Invoices, changed: DataFrame, backup: Dataset) -> None:
+    headers, lines = (rows.join(changed, "invoiceid", "left_semi") for rows in stored)
+    Rewrite(backup, _CHANGED_INVOICES, INVOICE, INVOICE_DETAIL).apply(changed, headers, lines, gathered=True)
+    write_note(backup.spark, _state_of(backup), _UNUSED)
+
+
+def _state_of(backup: Dataset) -> str:
+    return f"{backup.folder}/state"
+
+
 def _dated_in(headers: DataFrame, period: Period) -> DataFrame:
     return headers.where(_in_months_of(period) & in_period("transdate", period))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +16,7 @@ from tallyhouse.loading.invoices import InvoiceStore, LoadRefused
 from tallyhouse.operators.frames import persisted, row_counts
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.rewrite import Rewrite
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import INVOICE_TABLES, MASTER_TABLES, RawTable
 
@@ -38,26 +38,27 @@ class Outcome:
 def refresh_masters(warehouse: Dataset, batches: Batches, run: Run) -> Outcome:
     """Replace the five master tables by the run's snapshots, if all five are valid.
 
-    Masters refer to each other by name, so they are never refreshed in part. The new content does not
-    depend on the old, so a stopped refresh is simply run again.
+    Masters refer to each other by name, so none is published before all five are written. The new content
+    does not depend on the old, so a stopped refresh is simply run again.
     """
     if objection := batches.objection(run, *MASTER_TABLES):
         return _refused(run, objection)
-
-    def replace(table: RawTable) -> None:
-        warehouse.stored(table).overwrite(batches.batch(run, table))
-
-    run_together(warehouse.spark, [partial(replace, table) for table in MASTER_TABLES])
+    masters = Rewrite(warehouse, *MASTER_TABLES)
+    masters.finish()
+    masters.apply(*(batches.batch(run, table) for table in MASTER_TABLES))
     return Outcome()
 
 
-def replace_invoices(warehouse: Dataset, batches: Batches, run: Run) -> Outcome:
-    """Replace the invoices of the run's interval by its batch, if that is valid. An empty one clears it."""
+def replace_invoices(warehouse: Dataset, batches: Batches, run: Run, backup: Dataset | None = None) -> Outcome:
+    """Replace the invoices of the run's interval by its batch, if that is valid. An empty one clears it.
+
+    With a `backup`, the load keeps there what `InvoiceStore.take_back` needs.
+    """
     if objection := batches.objection(run, *INVOICE_TABLES):
         return _refused(run, objection)
     headers, lines = (batches.batch(run, table) for table in INVOICE_TABLES)
     try:
-        return Outcome(months=InvoiceStore(warehouse).replace_window(run.interval, headers, lines))
+        return Outcome(months=InvoiceStore(warehouse).replace_window(run.interval, headers, lines, backup))
     except LoadRefused as refusal:
         return _refused(run, str(refusal))
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_tag, in_period, week_start
+from tallyhouse.functions.dates import day_tag, week_start
 from tallyhouse.ingest.batches import Batches
+from tallyhouse.operators.frames import local_frame
 from tallyhouse.sources.tables import INVOICE, INVOICE_TABLES, RawTable
 
 # An invoice counts as edited if one of these differs.
@@ -47,10 +48,13 @@ def header_changes(stored: DataFrame, batches: Batches) -> DataFrame:
     )
     changed = new.join(old, "invoiceid", "left").withColumn("change", change).where("change IS NOT NULL")
 
-    covering_runs = F.array(*(F.when(in_period("old_date", run.interval), run.run_id) for run in runs))
+    bounds = [(run.run_id, run.interval.start, run.interval.end) for run in runs]
+    days = local_frame(stored.sparkSession, bounds, "run_id bigint, first date, last date")
+    days = days.selectExpr("run_id", "explode(sequence(first, last)) AS old_date")
+    ends = [day for _, *both in bounds for day in both]
     deleted = (
-        old.withColumn("run_id", F.explode(covering_runs.cast("array<bigint>")))
-        .where("run_id IS NOT NULL")
+        old.where(F.col("old_date").between(min(ends, default=None), max(ends, default=None)))
+        .join(days, "old_date")
         .join(new, ["run_id", "invoiceid"], "left_anti")
         .withColumn("change", F.lit("deleted"))
     )

@@ -8,18 +8,22 @@ from functools import partial
 from tallyhouse.loading.invoices import InvoiceStore
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, INVOICE_TABLES, RAW_TABLES, RawTable
+from tallyhouse.sources.rewrite import Rewrite
+from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, INVOICE_TABLES, MASTER_TABLES, RAW_TABLES, RawTable
 
 
 def create_tables(warehouse: Dataset) -> None:
-    """Create the raw tables that do not exist yet."""
-    run_together(warehouse.spark, [warehouse.stored(table).create for table in RAW_TABLES])
+    """Create the raw tables that do not exist yet, after settling a refresh of the masters that was stopped."""
+    Rewrite(warehouse, *MASTER_TABLES).finish()
+    for table in RAW_TABLES:
+        warehouse.stored(table).create()
 
 
 def import_tables(source: Dataset, warehouse: Dataset, tables: Sequence[RawTable] = RAW_TABLES) -> None:
     """Copy raw tables from another folder, filing invoices by month. Headers and lines come together."""
     if source.folder == warehouse.folder:
         raise ValueError("a warehouse cannot be imported from its own folder")
+    Rewrite(warehouse, *MASTER_TABLES).finish()
 
     def copy(table: RawTable) -> None:
         warehouse.stored(table).overwrite(source.read(table))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -64,22 +64,24 @@ def sales_fact(
     dimensions: Mapping[Table, DataFrame],
     built_at: datetime | None = None,
     gathered: bool = False,
+    keys: Collection[str] = FACT_KEYS,
 ) -> DataFrame:
     """Fact rows for raw headers and lines, with the month they are filed under, and `gathered` by it if asked.
 
-    A key is null if its dimension has no current row for it, or is not among `dimensions`; a report that
-    needs only some dimensions need not pay for the others. Amounts stay in the invoice's currency.
+    A key is null if its dimension has no current row for it, or is not among `dimensions`. So are those
+    outside `keys`, as a report need not pay for joins that it does not use. Amounts stay in the invoice's currency.
     """
+    members = {key: dimensions.get(LINKS[key].dimension) for key in keys}
     headers = stage(headers.select(*HEADER_COLUMNS), INVOICE).withColumn(MONTH, month_key("trans_date"))
     lines = stage(lines.select(*LINE_COLUMNS), INVOICE_DETAIL)
     # Customers and items may be too many to broadcast, and the customer is looked up only once per header.
-    rows = lines.join(_with_key(headers, "customer_id", dimensions), "invoice_id")
-    rows = _with_key(rows, "item_id", dimensions)
+    rows = lines.join(_with_key(headers, "customer_id", members.get("customer_id")), "invoice_id")
+    rows = _with_key(rows, "item_id", members.get("item_id"))
     if gathered:
         rows = gather(rows, MONTH)
     # The keys of the small dimensions make up half of a row, so they are added after the last shuffle.
     for key in ("branch_id", "warehouse_id", "inv_date_id", "due_date_id", "ship_date_id"):
-        rows = _with_key(rows, key, dimensions)
+        rows = _with_key(rows, key, members.get(key))
 
     now = F.lit(built_at or datetime.now(UTC))
     return rows.select(
@@ -101,10 +103,9 @@ def join_dimension(rows: DataFrame, dimension: Table, members: DataFrame, on: st
     return rows.join(F.broadcast(members) if dimension is DIM_DATE else members, on, "left")
 
 
-def _with_key(rows: DataFrame, key: str, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
+def _with_key(rows: DataFrame, key: str, members: DataFrame | None) -> DataFrame:
     """Add the surrogate key `key`, under that name with a leading underscore."""
     link = LINKS[key]
-    members = dimensions.get(link.dimension)
     if members is None:
         return rows.withColumn(f"_{key}", F.lit(None).cast("string"))
     if "is_current" in link.dimension.columns:

@@ -17,7 +17,7 @@ from tallyhouse.operators.frames import local_frame, union_all
 from tallyhouse.operators.joins import as_of_join
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.rewrite import Rewrite
-from tallyhouse.sources.scratch import scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import CUSTOMER, ITEM
 
 # A change in any of these raw customer columns starts a new version. The history has them under these names.
@@ -75,7 +75,7 @@ def at_list_price(responses: DataFrame, observations: DataFrame) -> DataFrame:
     latest = documents.with_invoice_date(documents.latest_documents(documents.parse_responses(responses)))
     lines = documents.flatten_lines(latest, keep=["position", "transdate"], only=["itemid", "unitprice"])
     priced = as_of_join(
-        lines.select("invoiceid", "position", "itemid", "transdate", "unitprice"),
+        materialize(lines.select("invoiceid", "position", "itemid", "transdate", "unitprice")),
         observations,
         key="itemid",
         at=F.col("transdate"),

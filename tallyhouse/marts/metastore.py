@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
+import json
+import re
+from urllib.parse import unquote
+
 from tallyhouse.marts.staging import view_name
 from tallyhouse.marts.tables import DIMENSIONS, FACT_SALES
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.files import qualified
+from tallyhouse.sources.files import exists, qualified
 from tallyhouse.sources.tables import RAW_TABLES
 
 
-def register_warehouse(warehouse: Dataset, database: str) -> None:
-    """Register the raw and mart tables in `database` where they lie, with the staging views over them.
+def register_warehouse(warehouse: Dataset, database: str | None = None) -> None:
+    """Register the raw and mart tables that exist, where they lie, with the staging views over them.
 
-    No data is copied. Run it after each load, so that the catalog learns of new months.
+    No data is copied, and running it again makes the catalog learn of new months. The `database` is by default
+    named after the warehouse's folder. One that already describes another warehouse is refused.
     """
+    spark = warehouse.spark
+    folder = qualified(spark, warehouse.folder)
+    database = database or re.sub(r"\W|^(?=\d)", "_", folder.rpartition("/")[2], flags=re.ASCII)
     if not (database.isascii() and database.isidentifier()):
         raise ValueError(f"not a plain database name: {database!r}")
-    spark = warehouse.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table in (*RAW_TABLES, *DIMENSIONS, FACT_SALES):
+    present = [table for table in (*RAW_TABLES, *DIMENSIONS, FACT_SALES) if exists(spark, warehouse.path(table))]
+    for table in present:
         stored, name = warehouse.stored(table), f"{database}.{table.name}"
         layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
         statement = f"CREATE TABLE IF NOT EXISTS {name} ({stored.schema}) USING parquet {layout} LOCATION :path"
         spark.sql(statement, {"path": qualified(spark, stored.path)})
+        location = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])["location"]
+        if qualified(spark, stored.path) not in (qualified(spark, location), qualified(spark, unquote(location))):
+            raise ValueError(f"{name} lies at {location}; name another database for {folder}")
         if table.partition:
             spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         spark.catalog.refreshTable(name)
-    for table in RAW_TABLES:
+    for table in set(RAW_TABLES).intersection(present):
         columns = ", ".join(f"{field.name} AS {field.staged_name}" for field in table.fields)
         source = f"SELECT {columns} FROM {database}.{table.name}"
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{view_name(table)} AS {source}")

@@ -13,7 +13,7 @@ from tallyhouse.loading.warehouse import import_tables
 from tallyhouse.marts import history, star
 from tallyhouse.marts.refresh import refresh_fact
 from tallyhouse.marts.staging import publish_views
-from tallyhouse.marts.tables import CUSTOMER_HISTORY, DIM_BRANCH, DIM_CUSTOMER, DIM_ITEM, DIM_WAREHOUSE
+from tallyhouse.marts.tables import CUSTOMER_HISTORY, DIM_BRANCH, DIM_CUSTOMER, DIM_ITEM, DIM_WAREHOUSE, FACT_SALES
 from tallyhouse.periods import CALENDAR, Bound, Period
 from tallyhouse.session import run_together
 from tallyhouse.sources import tables
@@ -47,7 +47,9 @@ def dim_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the line-level sales fact with keys to the calendar, item, customer, branch and warehouse."""
-    return star.write_star(Dataset(spark, data_dir), Dataset.in_scratch(spark, "marts")).fact
+    marts = Dataset.in_scratch(spark, "marts")
+    star.write_star(Dataset(spark, data_dir), marts)
+    return marts.read(FACT_SALES)
 
 
 def build_marts(

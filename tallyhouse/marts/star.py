@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sums_of, total
 from tallyhouse.marts.dimensions import derive_dimensions
 from tallyhouse.marts.fact import LINKS, join_dimension, sales_fact
 from tallyhouse.marts.staging import publish_views
-from tallyhouse.marts.tables import DIM_DATE, DIMENSIONS, FACT_SALES
+from tallyhouse.marts.tables import DIM_DATE, DIMENSIONS, FACT_KEYS, FACT_SALES
 from tallyhouse.periods import CALENDAR, Period
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
@@ -39,10 +40,10 @@ class Star:
         return cls(marts.read(FACT_SALES), {dimension: marts.read(dimension) for dimension in DIMENSIONS})
 
     @classmethod
-    def derived(cls, raw: Dataset, dimensions: Sequence[Table] = DIMENSIONS, calendar: Period = CALENDAR) -> Star:
-        """A star computed on demand from raw tables, with only the given dimensions."""
-        members = derive_dimensions(raw, dimensions, calendar)
-        return cls(sales_fact(raw.read(INVOICE), raw.read(INVOICE_DETAIL), members), members)
+    def derived(cls, raw: Dataset, keys: Collection[str] = FACT_KEYS, calendar: Period = CALENDAR) -> Star:
+        """A star computed on demand from raw tables, with only the given keys and their dimensions."""
+        members = derive_dimensions(raw, [LINKS[key].dimension for key in keys], calendar)
+        return cls(sales_fact(raw.read(INVOICE), raw.read(INVOICE_DETAIL), members, keys=keys), members)
 
     def with_attributes(self, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
         """The fact with, for each given key, some columns of the dimension row that it points to."""
@@ -113,19 +114,33 @@ def write_dimensions(
     return dict(zip(dimensions, written, strict=True))
 
 
-def write_star(raw: Dataset, marts: Dataset, calendar: Period = CALENDAR, built_at: datetime | None = None) -> Star:
-    """Replace the five dimensions and then the fact, which takes its keys from them."""
+def write_star(
+    raw: Dataset, marts: Dataset, calendar: Period = CALENDAR, built_at: datetime | None = None
+) -> dict[str, int | Decimal | None]:
+    """Replace the five dimensions and then the fact, which takes its keys from them.
+
+    Returns `fact_rows` and `fact_sales_amount`, which are added up while the fact is written.
+    """
     dimensions = write_dimensions(raw, marts, DIMENSIONS, calendar)
     # A refresh that was stopped must not be completed on top of the new fact.
     Rewrite(marts, FACT_SALES).finish()
     fact = sales_fact(raw.read(INVOICE), raw.read(INVOICE_DETAIL), dimensions, built_at, gathered=True)
-    marts.stored(FACT_SALES).overwrite(fact, gathered=True)
-    return Star(marts.read(FACT_SALES), dimensions)
+    written = Observation()
+    figures = (F.count("*").alias("fact_rows"), total("sales_amount").alias("fact_sales_amount"))
+    marts.stored(FACT_SALES).overwrite(fact.observe(written, *figures), gathered=True)
+    return written.get
 
 
-def build_marts(raw: Dataset, marts: Dataset, calendar: Period = CALENDAR, built_at: datetime | None = None) -> Star:
-    """Rebuild the star from the raw tables, and publish the staging views and the marts under their names."""
-    star, _ = run_together(raw.spark, [lambda: write_star(raw, marts, calendar, built_at), lambda: publish_views(raw)])
+def publish_star(raw: Dataset, marts: Dataset) -> Star:
+    """Give this session the staging views, and the stored marts under their names."""
+    publish_views(raw)
+    star = Star.stored(marts)
     for table, rows in {**star.dimensions, FACT_SALES: star.fact}.items():
         rows.createOrReplaceTempView(table.name)
     return star
+
+
+def build_marts(raw: Dataset, marts: Dataset, calendar: Period = CALENDAR, built_at: datetime | None = None) -> Star:
+    """Rebuild the star from the raw tables, and publish the staging views and the marts under their names."""
+    write_star(raw, marts, calendar, built_at)
+    return publish_star(raw, marts)

@@ -34,6 +34,7 @@ class Edit:
         entered = {partition for end, partition, _ in counts if end == "entering"}
         self.partitions = sorted(entered.union(losses))
 
+        self._all_keys_fit = sum(losses.values()) <= broadcast_keys
         self._trimmed = set()
         for candidate in sorted(losses.keys() - entered, key=losses.get):
             broadcast_keys -= losses[candidate]
@@ -58,7 +59,8 @@ class Edit:
         def keys_leaving(partitions: Collection[int]) -> DataFrame:
             return self._moves.where(F.col("leaving").isin(*partitions)).select(self._key)
 
-        return (
-            rows_in(self._trimmed).join(F.broadcast(keys_leaving(self._trimmed)), self._key, how),
-            rows_in(self._rebuilt).join(keys_leaving(self._rebuilt), self._key, how),
-        )
+        if self._all_keys_fit:
+            few = others = F.broadcast(self._moves.where("leaving IS NOT NULL").select(self._key))
+        else:
+            few, others = F.broadcast(keys_leaving(self._trimmed)), keys_leaving(self._rebuilt)
+        return rows_in(self._trimmed).join(few, self._key, how), rows_in(self._rebuilt).join(others, self._key, how)

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, all_equal, in_range
+from tallyhouse.functions.columns import ColumnOrName, all_equal
+
+# With this many bands between any number and e times that number, all 64-bit keys fall into fewer than 3,000.
+_BANDS_PER_E_FOLD = 32
+_MAX_RANGES = 8
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,13 +27,21 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.withColumnsRenamed(renamed), all_equal(renamed.items()), how).drop(*renamed.values())
 
 
-def within_key_span(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Narrow a large table to the span of a batch's whole-number keys.
+def key_ranges(incoming: DataFrame, *keys: str) -> list[Column]:
+    """For each column of whole-number keys in a batch, a condition of a few ranges that holds for all its keys.
 
-    Ids rise over time, so with this filter Parquet statistics skip most of a long history unread.
+    Ids rise over time, so with such a filter Parquet statistics skip most of a long history unread. There is a
+    range for each narrow band of magnitudes, so that one old id, or an id of 0, does not span all the rest.
     """
-    low, high = incoming.agg(F.min(key), F.max(key)).first()
-    return stored.where(in_range(key, low, high))
+    values = incoming.unpivot([], list(keys), "name", "value").dropna()
+    band = F.floor(_BANDS_PER_E_FOLD * F.asinh("value"))
+    spans = values.groupBy("name", band).agg(F.min("value").alias("low"), F.max("value").alias("high")).collect()
+    return [_in_ranges(key, sorted((span.low, span.high) for span in spans if span.name == key)) for key in keys]
+
+
+def within_key_span(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Narrow a large table to the `key_ranges` of a batch."""
+    return stored.where(*key_ranges(incoming, key))
 
 
 def having_keys(stored: DataFrame, incoming: DataFrame, key: str, repeat: bool = False) -> DataFrame:
@@ -44,15 +58,24 @@ def as_of_join(
 ) -> DataFrame:
     """Add to each row the last version of its key that is valid at the row's time, or nulls if none is.
 
-    `at` is an expression over `rows`; `valid_from` one over `versions` that never falls along `order`.
-    Each version is turned into a validity range, so the rows are never sorted by time and a key with very
-    many rows can be split. A key's versions are ordered in one task and must be few, as snapshots are.
+    `at` is a day or the like in `rows`, which are read twice; `valid_from` is one in `versions` that never falls
+    along `order`. The version is found once per distinct key and day, and the rows join on both. So they are never
+    sorted or tried against each version, and one task holds no more than a key's days and versions.
     """
-    valid_until = F.lead(valid_from).over(Window.partitionBy(key).orderBy(*order))
-    ranges = (
-        versions.where(F.isnotnull(key))
-        .withColumns({"_from": valid_from, "_until": valid_until})
-        .withColumnRenamed(key, "_key")
-    )
-    is_valid = (at >= F.col("_from")) & ((at < F.col("_until")) | F.isnull("_until"))
-    return rows.join(ranges, F.equal_null(key, "_key") & is_valid, "left").drop("_key", "_from", "_until")
+    content = [column for column in versions.columns if column != key]
+    timed = rows.withColumn("_at", at)
+    changes = versions.where(F.isnotnull(key)).withColumns({"_at": valid_from, "_version": F.struct(*content)})
+    events = changes.unionByName(timed.select(key, "_at").distinct(), allowMissingColumns=True)
+    so_far = Window.partitionBy(key).orderBy("_at", F.isnull("_version"), *order)
+    in_force = F.last("_version", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    found = events.where("_at IS NOT NULL").withColumn("_in_force", in_force).where("_version IS NULL")
+    return lookup(timed, found.select(key, "_at", "_in_force.*"), [key, "_at"], "left").drop("_at")
+
+
+def _in_ranges(key: str, spans: Sequence[tuple[int, int]]) -> Column:
+    """Whether the key lies in the sorted spans, of whose gaps only the widest are kept."""
+    if not spans:
+        return F.lit(False)
+    gaps = nlargest(_MAX_RANGES - 1, pairwise(spans), key=lambda pair: pair[1][0] - pair[0][1])
+    ends = [spans[0][0], *(end for before, after in sorted(gaps) for end in (before[1], after[0])), spans[-1][1]]
+    return F.expr(" OR ".join(f"({key} >= {low} AND {key} <= {high})" for low, high in batched(ends, 2)))

@@ -44,7 +44,7 @@ def append_run(warehouse: Dataset, batches: Batches, run: Run) -> DataFrame:
 
     One batch's failure does not stop the others, but headers and lines are `loaded` or `failed` together.
     """
-    # Rows of an append that was stopped half way must not count as stored.
+    # An append that was stopped half way is settled first, so that its keys count in both tables or in neither.
     InvoiceStore(warehouse).recover()
     stored_keys = count_stored_keys(warehouse, batches, run)
     groups = [INVOICE_TABLES, *((table,) for table in MASTER_TABLES)]

@@ -32,8 +32,8 @@ def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     if not (run := _first_run(data, WEEKLY)):
         return local_frame(spark, [], FACT_SALES.schema)
-    warehouse = working_copy(data)
-    outcome = weekly.run_interval(data, warehouse, run.interval.start, run.interval.end, run.run_id)
+    warehouse = Dataset.in_scratch(spark, "warehouse")
+    outcome = weekly.run_interval(data, warehouse, run.interval.start, run.interval.end, run.run_id, start_from=data)
     return weekly.rebuilt_fact(warehouse, outcome)
 
 
@@ -54,7 +54,7 @@ def weekly_run_via_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work through all weekly runs in order, past failed batches and retries, and return the run log."""
     data = Dataset(spark, data_dir)
-    return weekly.catch_up(data, working_copy(data)).drop("refusals")
+    return weekly.catch_up(data, Dataset.in_scratch(spark, "warehouse"), start_from=data).drop("refusals")
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:

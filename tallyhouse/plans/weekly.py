@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL_TYPE, total
+from tallyhouse.functions.money import TOTAL_TYPE
 from tallyhouse.ingest.batches import Batches
 from tallyhouse.ingest.quarantine import QUARANTINE
 from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import WEEKLY, Run, find_run, list_runs
 from tallyhouse.loading.loads import Outcome, refresh_masters, replace_invoices
-from tallyhouse.loading.warehouse import create_tables
-from tallyhouse.marts.star import build_marts
+from tallyhouse.loading.warehouse import create_tables, import_tables
+from tallyhouse.marts.star import build_marts, publish_star, write_star
 from tallyhouse.marts.tables import FACT_SALES
-from tallyhouse.operators.frames import distinct_values, local_frame, union_all
+from tallyhouse.operators.frames import distinct_values, local_frame, row_counts
 from tallyhouse.periods import CALENDAR, Bound, Period
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.scratch import scratch_scope
-from tallyhouse.sources.tables import CUSTOMER, EXTRACT_RUNS, EXTRACTED_TABLES, INVOICE, INVOICE_DETAIL, ITEM, Table
+from tallyhouse.sources.tables import (
+    CUSTOMER,
+    EXTRACT_RUNS,
+    EXTRACTED_TABLES,
+    INVOICE,
+    INVOICE_DETAIL,
+    INVOICE_TABLES,
+    ITEM,
+    RawTable,
+    Table,
+)
 
 _COUNTED = {"customer_rows": CUSTOMER, "item_rows": ITEM, "invoice_rows": INVOICE, "line_rows": INVOICE_DETAIL}
 
@@ -63,39 +73,57 @@ def run_interval(
     end: Bound,
     run_id: int | None = None,
     calendar: Period = CALENDAR,
+    start_from: Dataset | None = None,
 ) -> RunOutcome:
     """Load one weekly interval from its newest extraction, or from the one with `run_id`.
 
     Running it again leaves the same tables. Unreadable bounds, or an interval never extracted, are errors.
+    A new warehouse can take its raw tables `start_from` another folder.
     """
     run = find_run(extracts.read(EXTRACT_RUNS), WEEKLY, Period.parse(start, end), run_id)
     with scratch_scope(warehouse.spark):
-        return apply_run(warehouse, _read_runs(extracts, warehouse, [run]), run, calendar)
+        return apply_run(warehouse, _read_runs(extracts, warehouse, [run], start_from), run, calendar)
 
 
-def catch_up(extracts: Dataset, warehouse: Dataset, calendar: Period = CALENDAR) -> DataFrame:
+def catch_up(
+    extracts: Dataset, warehouse: Dataset, calendar: Period = CALENDAR, start_from: Dataset | None = None
+) -> DataFrame:
     """Apply, oldest first, every weekly run that the run log does not have yet, and return the log.
 
     A run is logged last and can be applied twice, so a job that stops anywhere is simply started again.
     Only this job writes the log. It applies a run that was loaded on its own again in its turn, so that an
-    older run never has the last word.
+    older run never has the last word. Before its first run, a warehouse can take its raw tables `start_from`
+    another folder.
     """
-    run_log = warehouse.stored(RUN_LOG).create()
+    spark, run_log = warehouse.spark, warehouse.stored(RUN_LOG).create()
     finished = set(distinct_values(run_log.read(), "run_id"))
     pending = [run for run in list_runs(extracts.read(EXTRACT_RUNS), WEEKLY) if run.run_id not in finished]
     if pending:
-        with scratch_scope(warehouse.spark):
-            batches = _read_runs(extracts, warehouse, pending)
+        with scratch_scope(spark):
+            batches = _read_runs(extracts, warehouse, pending, None if finished else start_from)
+            sizes: dict[RawTable, int] = {}
             for run in pending:
-                _log_run(warehouse, run, apply_run(warehouse, batches, run, calendar))
+                outcome = _load(warehouse, batches, run)
+                rebuild = partial(write_star, warehouse, warehouse, calendar) if outcome.marts_rebuilt else dict
+                count = partial(_sizes_after, warehouse, batches, run, outcome, sizes)
+                fact_figures, sizes = run_together(spark, [rebuild, count])
+                entry = {
+                    "masters_loaded": outcome.masters.loaded,
+                    "invoices_loaded": outcome.invoices.loaded,
+                    "refusals": outcome.refusals,
+                    **{name: sizes[table] for name, table in _COUNTED.items()},
+                    **fact_figures,
+                }
+                row = [entry.get(column) for column in RUN_LOG.columns]
+                run_log.overwrite_partition(run.run_id, local_frame(spark, [row], RUN_LOG.schema))
+        if warehouse.stored(FACT_SALES).is_written():
+            publish_star(warehouse, warehouse)
     return run_log.read().selectExpr("run_id", *RUN_LOG.columns)
 
 
 def apply_run(warehouse: Dataset, batches: Batches, run: Run, calendar: Period = CALENDAR) -> RunOutcome:
     """Load a run's masters and invoices independently. The marts are rebuilt only if both loads succeed."""
-    create_tables(warehouse)
-    loads = [lambda: refresh_masters(warehouse, batches, run), lambda: replace_invoices(warehouse, batches, run)]
-    outcome = RunOutcome(*run_together(warehouse.spark, loads))
+    outcome = _load(warehouse, batches, run)
     if outcome.marts_rebuilt:
         build_marts(warehouse, warehouse, calendar)
     return outcome
@@ -106,20 +134,26 @@ def rebuilt_fact(warehouse: Dataset, outcome: RunOutcome) -> DataFrame:
     return warehouse.read(FACT_SALES) if outcome.marts_rebuilt else local_frame(warehouse.spark, [], FACT_SALES.schema)
 
 
-def _read_runs(extracts: Dataset, warehouse: Dataset, runs: Sequence[Run]) -> Batches:
-    return SavedResponses(extracts, runs, EXTRACTED_TABLES).batches(warehouse.stored(QUARANTINE))
+def _read_runs(extracts: Dataset, warehouse: Dataset, runs: Sequence[Run], start_from: Dataset | None) -> Batches:
+    """The runs' batches. Reading them does not need the raw tables, so those are imported meanwhile."""
+    actions = [lambda: SavedResponses(extracts, runs, EXTRACTED_TABLES).batches(warehouse.stored(QUARANTINE))]
+    if start_from:
+        actions.append(partial(import_tables, start_from, warehouse))
+    return run_together(warehouse.spark, actions)[0]
 
 
-def _log_run(warehouse: Dataset, run: Run, outcome: RunOutcome) -> None:
-    counted = {name: warehouse.read(table).select() for name, table in _COUNTED.items()}
-    counted["fact_rows"] = rebuilt_fact(warehouse, outcome).select("sales_amount")
-    rows = union_all(frame.withColumn(name, F.lit(True)) for name, frame in counted.items())
-    entry = rows.agg(
-        F.lit(outcome.masters.loaded).alias("masters_loaded"),
-        F.lit(outcome.invoices.loaded).alias("invoices_loaded"),
-        *(F.count(name).alias(name) for name in _COUNTED),
-        F.when(F.lit(outcome.marts_rebuilt), F.count("fact_rows")).alias("fact_rows"),
-        total("sales_amount").alias("fact_sales_amount"),
-        F.lit(outcome.refusals).cast("string").alias("refusals"),
-    )
-    warehouse.stored(RUN_LOG).overwrite_partition(run.run_id, entry)
+def _load(warehouse: Dataset, batches: Batches, run: Run) -> RunOutcome:
+    create_tables(warehouse)
+    loads = [lambda: refresh_masters(warehouse, batches, run), lambda: replace_invoices(warehouse, batches, run)]
+    return RunOutcome(*run_together(warehouse.spark, loads))
+
+
+def _sizes_after(
+    warehouse: Dataset, batches: Batches, run: Run, outcome: RunOutcome, before: Mapping[RawTable, int]
+) -> dict[RawTable, int]:
+    """The rows of the logged tables. Only those are counted that neither the last run nor the batch can tell."""
+    known = {table: rows for table, rows in before.items() if not (outcome.invoices.loaded and table in INVOICE_TABLES)}
+    if outcome.masters.loaded:
+        known |= {table: batches.check(run, table).batch_rows for table in (CUSTOMER, ITEM)}
+    unknown = {table: warehouse.read(table) for table in _COUNTED.values() if table not in known}
+    return known | (row_counts(unknown) if unknown else {})

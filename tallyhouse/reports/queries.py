@@ -7,9 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.marts.fact import LINKS
-from tallyhouse.marts.star import Star, attributes_by_key
-from tallyhouse.marts.tables import DIM_DATE
+from tallyhouse.marts.star import DATE_ROLES, Star, attributes_by_key
 from tallyhouse.operators.frames import union_all
 from tallyhouse.periods import CALENDAR, Bound, Period, parse_day
 from tallyhouse.reports import baskets, categories, customers, estimates, items, ledger, receivables, sales
@@ -37,13 +35,13 @@ def monthly_sales_by_customer_category(
     date_role: str = "invoice",
 ) -> DataFrame:
     """The main report on the star schema: sales by month and customer category, or by other attributes."""
-    needed = [LINKS[key].dimension for key in attributes_by_key(attributes, date_role)]
+    needed = attributes_by_key(attributes, date_role)
     return Star.derived(Dataset(spark, data_dir), needed).sales_by(attributes, date_role)
 
 
 def sales_calendar(spark: SparkSession, data_dir: str, date_role: str = "invoice") -> DataFrame:
     """Give every day of the date dimension, with all its attributes, the sales of that day."""
-    return Star.derived(Dataset(spark, data_dir), [DIM_DATE]).daily_sales(date_role)
+    return Star.derived(Dataset(spark, data_dir), [DATE_ROLES[date_role]]).daily_sales(date_role)
 
 
 def sales_by_date_role(spark: SparkSession, data_dir: str) -> DataFrame:

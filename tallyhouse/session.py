@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # A response that repeats a key is still JSON; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Parsed responses are stored only to be read whole, so splitting them into columns would not pay.
+    "spark.sql.variant.writeShredding.enabled": "false",
+    "spark.sql.variant.pushVariantIntoScan": "false",
     # Split a hot join key early, and even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",

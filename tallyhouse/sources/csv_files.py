@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import computed_once, local_frame, union_all
 from tallyhouse.periods import Period
 from tallyhouse.sources.files import exists
 from tallyhouse.sources.tables import INVOICE_TABLES, RawTable
@@ -13,12 +17,17 @@ from tallyhouse.sources.tables import INVOICE_TABLES, RawTable
 _DIALECT = {
     "header": True,
     "escape": '"',
-    # Left at its default, this makes the reader drop NUL characters.
+    # Left at its default, this would give NUL characters a meaning.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A field of RFC 4180. Possessive quantifiers keep matching linear, and off the stack, for text of any length.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+_PLAIN_RECORD = r'^[^"\r\n]*+\z'
+
 
 def interval_folder(root: str, table: RawTable, interval: Period) -> str:
     """Where an interval's extract lands: masters are named by its first day, invoices by both ends."""
@@ -42,15 +51,83 @@ def write_csv(texts: DataFrame, folder: str, *partition_by: str) -> None:
     (writer.partitionBy(*partition_by) if partition_by else writer).csv(folder, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
-    """The records of a CSV file or folder as `fields`, an array of text, and whether they are `malformed`.
+def split_fields(record: Column) -> Column:
+    """The unquoted fields of a record; null if its quoting is broken, which Spark's parser would repair silently."""
+    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(record.rlike(_PLAIN_RECORD), F.split(record, ",")).when(
+        record.rlike(_RECORD), F.transform(quoted_fields, _unquoted)
+    )
+
+
+def read_csv(
+    spark: SparkSession, sources: str | Sequence[str], table: RawTable, extracted_at: datetime | None = None
+) -> DataFrame:
+    """The records of CSV files or folders: `fields`, the table's columns as text, if `malformed`, and their `file`.
 
-    A missing folder, or a header that does not name the table's columns, is an error. Were a missing
-    folder read as an empty batch, loading it would wipe good data.
+    Each file's header says which columns it has, in any order and case. One that it leaves out is empty, except
+    that `extractedat` becomes `extracted_at`, by default the present time. An unknown or repeated column is an
+    error. So is a missing source: were it read as an empty batch, loading it would wipe good data.
+
+    A large file is read by many tasks, even if its values hold line breaks.
     """
-    if not exists(spark, folder):
-        raise FileNotFoundError(f"no {table.entity} extract has landed at {folder}")
-    schema = ", ".join(f"`{column}` string" for column in [*table.columns, "unsplit"])
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": "unsplit"}
-    records = spark.read.schema(schema).options(**options).csv(folder)
-    return records.select(F.array(*table.columns).alias("fields"), F.isnotnull("unsplit").alias("malformed"))
+    paths = [sources] if isinstance(sources, str) else list(sources)
+    for path in paths:
+        if not exists(spark, path):
+            raise FileNotFoundError(f"no {table.entity} extract has landed at {path}")
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
+        """(length(value) - length(replace(value, '"'))) % 2 AS odd_quotes""",
+    )
+    first_line = F.min_by("line", F.when(F.col("split") == 0, F.col("place"))).alias("header")
+    splits = sorted(lines.groupBy("file", "split").agg(F.sum("odd_quotes"), first_line).collect())
+
+    starts, odd_lines, layout = [], 0, None
+    for file, split, odd_quotes, header in splits:
+        if split == 0:
+            odd_lines, layout = 0, _layout(file, header, table)
+        starts.append((file, split, odd_lines, layout))
+        odd_lines += odd_quotes
+    one_per_split = local_frame(spark, starts, "file string, split bigint, odd_before bigint, layout array<int>")
+    records = _join_lines(lines.join(F.broadcast(one_per_split), ["file", "split"]))
+
+    stamp = (extracted_at or datetime.now()).isoformat(" ")
+    defaults = F.lit([stamp if column == "extractedat" else "" for column in table.columns])
+    return computed_once(records, "given", split_fields(F.col("record"))).select(
+        F.zip_with("layout", defaults, lambda place, absent: F.coalesce(F.get("given", place), absent)).alias("fields"),
+        (~F.equal_null(F.array_size("given"), F.array_max("layout") + 1)).alias("malformed"),
+        "file",
+    )
+
+
+def _layout(file: str, header: str, table: RawTable) -> list[int | None]:
+    """Where the file has each of the table's columns."""
+    names = [name.strip('"').lower() for name in header.removesuffix("\r").split(",")]
+    if len(set(table.columns).intersection(names)) < len(names):
+        raise ValueError(f"the header of {file} has a column twice, or one that {table.name} lacks")
+    return [names.index(column) if column in names else None for column in table.columns]
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """The records below the headers. Lines with an odd number of quotes open and close a longer one by turns."""
+    in_split = Window.partitionBy("file", "split").orderBy("place")
+    counted = lines.withColumns(
+        {
+            "odd_so_far": F.col("odd_before") + F.sum("odd_quotes").over(in_split),
+            "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
+        }
+    ).where("NOT is_header")
+    is_whole = F.expr("odd_quotes = 0 AND odd_so_far % 2 = 0")
+    longer = counted.where(~is_whole).groupBy("file", "layout", F.expr("(odd_so_far + 1) DIV 2"))
+    longer = longer.agg(F.expr(r"listagg(line, '\n') WITHIN GROUP (ORDER BY split, place)").alias("line"))
+    record = F.regexp_replace("line", r"\r\z", "").alias("record")
+    return union_all(rows.select("file", "layout", record) for rows in (counted.where(is_whole), longer)).where(
+        "record <> ''"
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

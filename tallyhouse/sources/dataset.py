@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import distinct_values, gather, local_frame
-from tallyhouse.session import apply_defaults, run_together
-from tallyhouse.sources.files import exists, make_folder
+from tallyhouse.operators.frames import gather, local_frame
+from tallyhouse.session import apply_defaults
+from tallyhouse.sources.files import exists, make_folder, move
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Table
 
+# Readers pass over folders whose names begin with an underscore.
+_PREVIOUS = "_previous"
+
 
 class Dataset:
     """The tables in one folder: delivered extracts, the warehouse itself, or the state of a stream.
@@ -63,6 +65,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, table: Table):
         self.spark = spark
         self.path = path
+        self.staging = f"{path.rpartition('/')[0]}/_staged/{table.name}"
         self.table = table
         self.schema = f"{table.schema}, {table.partition} bigint" if table.partition else table.schema
 
@@ -87,34 +90,47 @@ class StoredTable:
         self._writer(rows).parquet(self.path, mode="append")
 
     def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
-        """Replace the table whole. `rows` must not be read from it."""
-        self._writer(rows, gathered).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        """Replace the table whole. The old rows stay readable until the new ones are all written."""
+        self.stage(rows, gathered=gathered)
+        self.publish()
 
     def overwrite_partition(self, partition: int, rows: DataFrame) -> None:
         """Make `rows` the content of one partition. Doing so twice equals doing it once."""
-        rows.select(*self.table.columns).write.parquet(self._folder_of(partition), mode="overwrite")
+        rows.select(*self.table.columns).write.parquet(self.folder_of(partition), mode="overwrite")
 
     def overwrite_partitions(self, partitions: Collection[int], rows: DataFrame, gathered: bool = False) -> None:
-        """Make `rows` the content of the given partitions. They are read twice if any of these exists."""
-        replaced = self.existing(partitions)
-        writer = self._writer(rows, gathered).option("partitionOverwriteMode", "dynamic")
-        _, filled = run_together(
-            self.spark,
-            [
-                lambda: writer.parquet(self.path, mode="overwrite"),
-                lambda: distinct_values(rows, self.table.partition) if replaced else [],
-            ],
-        )
-        # A dynamic overwrite passes over partitions that receive no rows.
-        emptied = replaced.difference(filled)
-        run_together(self.spark, [partial(self.overwrite_partition, partition, rows.limit(0)) for partition in emptied])
-
-    def existing(self, partitions: Collection[int]) -> set[int]:
-        """Those of the partitions that have ever been written."""
-        return {partition for partition in partitions if exists(self.spark, self._folder_of(partition))}
-
-    def _folder_of(self, partition: int) -> str:
-        return f"{self.path}/{self.table.partition}={partition:d}"
+        """Make `rows` the content of the given partitions. Those that receive no rows become empty."""
+        self.stage(rows, partitions, gathered)
+        self.publish(partitions)
+
+    def stage(self, rows: DataFrame, partitions: Collection[int] | None = None, gathered: bool = False) -> None:
+        """Write the next content of the table, or of some partitions, beside it. `rows` may be read from it."""
+        self._writer(rows, gathered).option("partitionOverwriteMode", "static").parquet(self.staging, mode="overwrite")
+        for partition in partitions or ():
+            make_folder(self.spark, self.folder_of(partition, self.staging))
+
+    def publish(self, partitions: Collection[int] | None = None) -> None:
+        """Swap what is staged for the stored content, by renaming folders. After a stop, call it again.
+
+        The previous version stays in the staging folder, under `_previous`, until the table is next written.
+        """
+        previous = f"{self.staging}/{_PREVIOUS}"
+        if partitions is not None:
+            for partition in partitions:
+                self._swap(*(self.folder_of(partition, root) for root in (self.staging, self.path, previous)))
+        elif exists(self.spark, f"{self.staging}/_SUCCESS"):
+            self._swap(self.staging, self.path, previous)
+            if exists(self.spark, f"{self.path}/{_PREVIOUS}"):
+                move(self.spark, f"{self.path}/{_PREVIOUS}", previous)
+
+    def folder_of(self, partition: int, root: str | None = None) -> str:
+        return f"{root or self.path}/{self.table.partition}={partition:d}"
+
+    def _swap(self, new: str, current: str, previous: str) -> None:
+        if exists(self.spark, new):
+            if exists(self.spark, current):
+                move(self.spark, current, previous)
+            move(self.spark, new, current)
 
     def _writer(self, rows: DataFrame, gathered: bool = False) -> DataFrameWriter:
         partition = self.table.partition

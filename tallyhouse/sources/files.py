@@ -28,6 +28,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    file_system, old = locate(spark, source)
+    _, new = locate(spark, target)
+    if file_system.exists(new) or not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small control file; empty if there is no such file."""
     file_system, location = locate(spark, path)

@@ -1,16 +1,15 @@
-"""Changing Parquet tables from their own content without ever putting stored rows at risk."""
+"""Changing several Parquet tables together, without ever putting stored rows at risk."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.frames import local_frame
 from tallyhouse.session import run_together
-from tallyhouse.sources.dataset import Dataset, StoredTable
+from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.files import read_note, write_note
 from tallyhouse.sources.tables import Table
 
@@ -18,56 +17,33 @@ from tallyhouse.sources.tables import Table
 class Rewrite:
     """Replaces the same partitions of one or more tables, so that a stop leaves all or none of them changed.
 
-    Parquet has no transactions, and a table cannot safely be overwritten while it is read. So the new
-    content is staged beside the tables, a note records that it is ready, the tables are published in order,
-    and the note is cleared. A stop before the note has changed nothing; after it, `finish` completes the work.
-    The staged copy stays until the next change overwrites it.
-
-    Partitions that are all new have no rows to protect. They are written directly, and after a stop
-    `finish` empties them again. One writer at a time is assumed.
+    Parquet has no transactions. So the new content of every table is staged, a note records that it is ready,
+    the tables are published in order, and the note is cleared. A stop before the note has changed nothing;
+    after it, `finish` completes the work. One writer at a time is assumed.
     """
 
     def __init__(self, dataset: Dataset, *tables: Table):
         self._spark = dataset.spark
-        folder = f"{dataset.folder}/_staged"
         self._targets = [dataset.stored(table) for table in tables]
-        self._staged = [StoredTable(self._spark, f"{folder}/{table.name}", table) for table in tables]
-        self._note = f"{folder}/{tables[0].name}.pending"
+        self._note = f"{self._targets[0].staging}.pending"
 
     def apply(self, *contents: DataFrame, partitions: Collection[int] | None = None, gathered: bool = False) -> None:
         """Give each table its new content for `partitions`, or for the whole table if they are left out.
 
         Call `finish` before reading the tables to compute that content.
         """
-        if partitions is None or any(target.existing(partitions) for target in self._targets):
-            writes = [partial(staged.overwrite, gathered=gathered) for staged in self._staged]
-            self._write_all(writes, contents)
-            self._announce(partitions, staged=True)
-            self.finish()
-        elif partitions:
-            self._announce(partitions, staged=False)
-            writes = [partial(target.overwrite_partitions, partitions, gathered=gathered) for target in self._targets]
-            self._write_all(writes, contents)
-            write_note(self._spark, self._note, "")
+        if partitions is not None and not partitions:
+            return
+        pairs = zip(self._targets, contents, strict=True)
+        run_together(self._spark, [partial(target.stage, rows, partitions, gathered) for target, rows in pairs])
+        write_note(self._spark, self._note, json.dumps({"partitions": partitions and sorted(partitions)}))
+        self.finish()
 
     def finish(self) -> None:
         """Settle the change that is under way, if there is one."""
         note = read_note(self._spark, self._note)
         # A note that was cut off had published nothing yet.
-        if not note.endswith("}"):
-            return
-        pending = json.loads(note)
-        for target, staged in zip(self._targets, self._staged, strict=True):
-            rows = staged.read() if pending["staged"] else local_frame(self._spark, [], target.schema)
-            if pending["partitions"] is None:
-                target.overwrite(rows, gathered=True)
-            else:
-                target.overwrite_partitions(pending["partitions"], rows, gathered=True)
-        write_note(self._spark, self._note, "")
-
-    def _write_all(self, writes: Sequence[Callable[[DataFrame], None]], contents: Sequence[DataFrame]) -> None:
-        run_together(self._spark, [partial(write, rows) for write, rows in zip(writes, contents, strict=True)])
-
-    def _announce(self, partitions: Collection[int] | None, staged: bool) -> None:
-        listed = None if partitions is None else sorted(partitions)
-        write_note(self._spark, self._note, json.dumps({"partitions": listed, "staged": staged}))
+        if note.endswith("}"):
+            for target in self._targets:
+                target.publish(json.loads(note)["partitions"])
+            write_note(self._spark, self._note, "")

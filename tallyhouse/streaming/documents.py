@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.money import TOTAL_TYPE, as_total, sums_of, total_or_zero
 from tallyhouse.ingest import documents
 from tallyhouse.ingest.documents import VERSION_ORDER
@@ -16,9 +15,8 @@ from tallyhouse.operators.joins import having_keys, lookup, within_key_span
 from tallyhouse.operators.ordered import last_rows, with_previous
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, Table
-from tallyhouse.streaming.sinks import BATCH, BatchLog, KeyedTable, batch_sink
+from tallyhouse.streaming.sinks import BATCH, BatchLog, batch_sink
 
 _VERSION = {"invoiceid": "bigint", "run_id": "bigint", "response_id": "bigint"}
 
@@ -38,21 +36,21 @@ LINE_LOG_QUARANTINE = Table("invoice_line_log_quarantine", {**QUARANTINE.types,
 
 _ACCOUNT = INVOICE.types_of(["customerid", "currencycode"])
 _FIGURES = {"invoice_count": "bigint", "open_invoices": "bigint", "total_amount": TOTAL_TYPE, "outstanding": TOTAL_TYPE}
-_BALANCE_BUCKETS = 16
 
 COUNTED_VERSIONS = Table(
     "counted_invoice_versions",
     {**_VERSION, **_ACCOUNT, **INVOICE.types_of(["totalamount", "outstanding"])},
     partition=BATCH,
 )
-# Each balance names the last micro-batch that moved it, so that a replay does not move it again.
-CUSTOMER_BALANCES = Table("customer_balances", {**_ACCOUNT, **_FIGURES, BATCH: "bigint"}, partition="customer_bucket")
+# What each micro-batch added to the accounts that it moved.
+CUSTOMER_BALANCES = Table("customer_balances", {**_ACCOUNT, **_FIGURES}, partition=BATCH)
 
 STATUS_VERSIONS = Table(
     "invoice_status_versions",
     {**_VERSION, "fetched_at": "timestamp_ntz", **INVOICE.types_of(["status", "outstanding"])},
     partition=BATCH,
 )
+# An invoice's rows in its last batch are all its changes. One more row, without a response, marks that batch.
 STATUS_CHANGES = Table(
     "invoice_status_changes",
     {
@@ -63,7 +61,7 @@ STATUS_CHANGES = Table(
         "new_status": "string",
         "outstanding_change": TOTAL_TYPE,
     },
-    partition="fetched_month",
+    partition=BATCH,
 )
 
 
@@ -93,47 +91,48 @@ def update_balances(responses: DataFrame, target: Dataset) -> DataStreamWriter:
     """Keep the billed and open amounts per customer and currency equal to those of the latest documents.
 
     A newer version books a movement that takes back the version counted so far and adds its own amounts.
-    Movements are added to the stored balances, so a large customer's other invoices are never read again.
+    A batch only appends its movements, so it costs the same however many balances are stored, and a large
+    customer's other invoices are never read again. `current_balances` adds them up.
     """
     counted = BatchLog(target, COUNTED_VERSIONS)
-    balances = KeyedTable(target, CUSTOMER_BALANCES)
+    balances = BatchLog(target, CUSTOMER_BALANCES)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = counted.write(batch_id, _latest(_headers(batch, COUNTED_VERSIONS)))
-        earlier = having_keys(counted.before(batch_id), arrived, "invoiceid")
-        stored = balances.read()
-        moved_already = stored.where(F.col(BATCH) == batch_id)
-        movements = materialize(lookup(_movements(earlier, arrived), moved_already, list(_ACCOUNT), "left_anti"))
-        moved = (
-            union_all([lookup(stored, movements, list(_ACCOUNT), "left_semi"), movements])
-            .groupBy(*_ACCOUNT)
-            .agg(*sums_of(*_FIGURES), F.lit(batch_id).cast("bigint").alias(BATCH))
-            .where("invoice_count > 0")
-            .withColumn("customer_bucket", F.pmod(F.xxhash64("customerid"), F.lit(_BALANCE_BUCKETS)))
-        )
-        balances.replace(movements.select(*_ACCOUNT), materialize(moved))
+        balances.write(batch_id, _movements(having_keys(counted.before(batch_id), arrived, "invoiceid"), arrived))
 
     return batch_sink(responses, target, "update_balances", apply_batch)
 
 
+def current_balances(target: Dataset) -> DataFrame:
+    """The figures that `update_balances` has stored, for each customer and currency that has an invoice."""
+    return target.read(CUSTOMER_BALANCES).groupBy(*_ACCOUNT).agg(*sums_of(*_FIGURES)).where("invoice_count > 0")
+
+
 def track_status_changes(responses: DataFrame, target: Dataset) -> DataStreamWriter:
     """Keep a table of the documents whose status differs from that of the invoice's version before them.
 
     A late document can fall between two known ones, so each invoice in a micro-batch has its changes
-    worked out anew from all its versions.
+    worked out anew from all its versions. They are appended, and `current_status_changes` takes the newest.
     """
     versions = BatchLog(target, STATUS_VERSIONS)
-    stored_changes = KeyedTable(target, STATUS_CHANGES)
+    changes = BatchLog(target, STATUS_CHANGES)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = versions.write(batch_id, _headers(batch, STATUS_VERSIONS).distinct())
         history = having_keys(versions.through(batch_id), arrived, "invoiceid", repeat=True).distinct()
-        changes = _status_changes(history).withColumn("fetched_month", month_key("fetched_at"))
-        stored_changes.replace(arrived.select("invoiceid").distinct(), materialize(changes))
+        changes.write(batch_id, union_all([_status_changes(history), arrived.select("invoiceid").distinct()]))
 
     return batch_sink(responses, target, "track_status_changes", apply_batch)
 
 
+def current_status_changes(target: Dataset) -> DataFrame:
+    """The changes that `track_status_changes` has stored, as last worked out for each invoice."""
+    logged = target.stored(STATUS_CHANGES).read()
+    newest = logged.groupBy("invoiceid").agg(F.max(BATCH).alias(BATCH))
+    return lookup(logged.where("response_id IS NOT NULL"), newest, ["invoiceid", BATCH]).drop(BATCH)
+
+
 def _headers(responses: DataFrame, table: Table) -> DataFrame:
     """The table's columns from every document among the responses."""
     found = documents.all_documents(documents.parse_responses(responses))

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.ingest.quarantine import QUARANTINE
 from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import BACKFILL, WEEKLY, Run, list_runs
+from tallyhouse.loading.invoices import InvoiceStore
 from tallyhouse.loading.loads import replace_invoices
-from tallyhouse.operators.frames import distinct_values, local_frame
+from tallyhouse.operators.frames import distinct_values, local_frame, union_all
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import CUSTOMER, EXTRACT_RUNS, INVOICE_TABLES, LIST_PAGES, Table
 from tallyhouse.streaming.sinks import BATCH, BatchLog, batch_sink
@@ -20,6 +21,7 @@ ANNOUNCED_RUNS = Table("announced_runs", EXTRACT_RUNS.types, partition=BATCH)
 INTERVAL_LOADS = Table("interval_loads", {BATCH: "bigint", "refusal": "string"}, partition="run_id")
 
 HELD_PAGES = Table("held_customer_pages", LIST_PAGES.types, partition=BATCH)
+HELD_RUNS = Table("held_customer_runs", EXTRACT_RUNS.types, partition=BATCH)
 # The run whose snapshot the customer table held after each micro-batch; null for the one it started with.
 PUBLISHED_SNAPSHOTS = Table("published_customer_snapshots", {"run_id": "bigint"}, partition=BATCH)
 FIRST_CUSTOMERS = Table("first_customer_snapshot", CUSTOMER.types)
@@ -29,43 +31,47 @@ def load_intervals(announcements: DataFrame, extracts: Dataset, warehouse: Datas
     """Replace an interval of stored invoices for each weekly run that is announced as landed.
 
     The stream carries the announcements and not the invoices, because a load must see its whole interval.
-    Runs apply in the order of their ids. If an older one is announced late, the newer ones are applied
-    again after it, so that it never overwrites their rows.
+    Runs apply in the order of their ids. Each keeps the rows that it replaces, so if an older one is announced
+    late, the newer ones are taken back and applied again after it.
     """
     announced = BatchLog(warehouse, ANNOUNCED_RUNS)
     attempts = warehouse.stored(INTERVAL_LOADS).create()
 
+    def backup_of(run: Run) -> Dataset:
+        return Dataset(warehouse.spark, f"{warehouse.folder}/before_runs/{run.run_id}")
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new_runs = list_runs(announced.write(batch_id, batch), WEEKLY)
         if not new_runs:
             return
-        done = distinct_values(attempts.read().where(F.col(BATCH) == batch_id), "run_id")
-        known_runs = list_runs(announced.through(batch_id), WEEKLY)
-        runs = [run for run in known_runs if run.run_id >= new_runs[0].run_id and run.run_id not in done]
+        runs = [run for run in list_runs(announced.through(batch_id), WEEKLY) if run.run_id >= new_runs[0].run_id]
         batches = SavedResponses(extracts, runs, INVOICE_TABLES).batches(warehouse.stored(QUARANTINE))
+        for run in reversed(runs):
+            InvoiceStore(warehouse).take_back(backup_of(run))
         for run in runs:
-            outcome = replace_invoices(warehouse, batches, run)
+            outcome = replace_invoices(warehouse, batches, run, backup_of(run))
             attempt = local_frame(warehouse.spark, [(batch_id, outcome.refusal)], INTERVAL_LOADS.schema)
             attempts.overwrite_partition(run.run_id, attempt)
 
     return batch_sink(announcements, warehouse, "load_intervals", apply_batch)
 
 
-def refresh_customers(pages: DataFrame, extracts: Dataset, warehouse: Dataset) -> DataStreamWriter:
+def refresh_customers(pages: DataFrame, announcements: DataFrame, warehouse: Dataset) -> DataStreamWriter:
     """Keep the customer table equal to the newest snapshot whose pages are so far complete and valid.
 
-    Pages are held, because a later one can complete a snapshot or spoil it. If the published snapshot is
-    spoilt, the next older valid one returns, or else the table that the stream started with.
+    A run may be announced before or after its pages. Pages are held, because a later one can complete a
+    snapshot or spoil it. If the published snapshot is spoilt, the next older valid one returns, or else the
+    table that the stream started with.
     """
-    held = BatchLog(warehouse, HELD_PAGES)
+    held_pages, held_runs = BatchLog(warehouse, HELD_PAGES), BatchLog(warehouse, HELD_RUNS)
     published = BatchLog(warehouse, PUBLISHED_SNAPSHOTS)
     customers = warehouse.stored(CUSTOMER)
     fallback = warehouse.stored(FIRST_CUSTOMERS)
     if not fallback.is_written():
         fallback.overwrite(customers.read())
 
-    def publish_if_valid(run: Run, held_pages: DataFrame) -> bool:
-        responses = SavedResponses(extracts, [run], [CUSTOMER], held_pages)
+    def publish_if_valid(run: Run, batch_id: int) -> bool:
+        responses = SavedResponses(warehouse, [run], [CUSTOMER], held_pages.through(batch_id))
         if not responses.coverage[run, CUSTOMER].is_whole:
             return False
         batches = responses.batches()
@@ -75,19 +81,20 @@ def refresh_customers(pages: DataFrame, extracts: Dataset, warehouse: Dataset) -
         return True
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = distinct_values(held.write(batch_id, batch), "run_id")
+        is_run = F.isnotnull("run_kind")
+        arrived = [held_pages.write(batch_id, batch.where(~is_run)), held_runs.write(batch_id, batch.where(is_run))]
+        touched = distinct_values(union_all(arrived), "run_id")
         (current,) = published.of(batch_id - 1).agg(F.max("run_id")).first()
-        held_pages = held.through(batch_id)
-        with_pages = distinct_values(held_pages, "run_id")
-        runs = [run for run in list_runs(extracts.read(EXTRACT_RUNS), BACKFILL, WEEKLY) if run.run_id in with_pages]
         chosen = None
-        for run in reversed(runs):
-            still_valid = run.run_id == current and current not in touched
-            if still_valid or publish_if_valid(run, held_pages):
+        for run in reversed(list_runs(held_runs.through(batch_id), BACKFILL, WEEKLY)):
+            # Earlier batches have judged every run down to the published one, and found only that one valid.
+            is_judged = run.run_id not in touched and (current is None or run.run_id >= current)
+            if run.run_id == current if is_judged else publish_if_valid(run, batch_id):
                 chosen = run.run_id
                 break
         if chosen is None and current is not None:
             customers.overwrite(fallback.read())
         published.write(batch_id, local_frame(warehouse.spark, [(chosen,)], PUBLISHED_SNAPSHOTS.schema))
 
-    return batch_sink(pages.where(F.col("entity") == CUSTOMER.entity), warehouse, "refresh_customers", apply_batch)
+    both = union_all([pages.where(F.col("entity") == CUSTOMER.entity), announcements])
+    return batch_sink(both, warehouse, "refresh_customers", apply_batch)

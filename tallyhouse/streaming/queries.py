@@ -17,7 +17,7 @@ from tallyhouse.sources.tables import (
     LIST_PAGES,
 )
 from tallyhouse.streaming import documents, loads, sales
-from tallyhouse.streaming.sinks import BATCH, drain
+from tallyhouse.streaming.sinks import drain
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def stream_master_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap new customer snapshots into a copy of the table as their pages arrive, once whole and valid."""
     data = Dataset(spark, data_dir)
     warehouse = working_copy(data, [CUSTOMER])
-    drain(loads.refresh_customers(data.stream(LIST_PAGES), data, warehouse))
+    drain(loads.refresh_customers(data.stream(LIST_PAGES), data.stream(EXTRACT_RUNS), warehouse))
     return warehouse.read(CUSTOMER).select(
         "id", "name", "categoryname", "billcity", "termname", "customerlimitamountvalue", "extractedat"
     )
@@ -52,14 +52,14 @@ def stream_customer_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's billed and open amounts current as new invoice versions replace old ones."""
     target = Dataset.in_scratch(spark, "stream")
     drain(documents.update_balances(Dataset(spark, data_dir).stream(INVOICE_DOCS), target))
-    return target.read(documents.CUSTOMER_BALANCES).drop(BATCH)
+    return documents.current_balances(target)
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track when invoices change status between fetches, such as from open to paid."""
     target = Dataset.in_scratch(spark, "stream")
     drain(documents.track_status_changes(Dataset(spark, data_dir).stream(INVOICE_DOCS), target))
-    return target.read(documents.STATUS_CHANGES)
+    return documents.current_status_changes(target)
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from tallyhouse.streaming.sinks import BATCH, BatchLog, KeyedTable, batch_sink
 
 STREAMED_FACT = Table("streamed_fact_sales", FACT_SALES.types, partition=BATCH)
 SEEN_HEADERS = Table("seen_headers", INVOICE.types_of(HEADER_COLUMNS), partition=BATCH)
-# Micro-batches take turns between two partitions, so the one that a replay starts from is still intact.
-WAITING_LINES = Table("waiting_lines", INVOICE_DETAIL.types_of(LINE_COLUMNS), partition="turn")
+# The lines that came before their header. They are written once, and looked up when a header arrives.
+WAITING_LINES = Table("waiting_lines", INVOICE_DETAIL.types_of(LINE_COLUMNS), partition=BATCH)
 
 WEEKLY_SALES = Table(
     "weekly_sales",
@@ -42,21 +42,22 @@ def append_facts(headers: DataFrame, lines: DataFrame, masters: Dataset, target:
     """Append a fact row for each line as soon as both it and its header have arrived, in either order.
 
     A stream-to-stream join without a watermark would hold every line for ever. Here a line is kept only
-    while it waits for its header. Keys come from the `masters` as they are when the row is built.
+    if it came before its header. Keys come from the `masters` as they are when the row is built.
     """
     fact = BatchLog(target, STREAMED_FACT)
     seen = BatchLog(target, SEEN_HEADERS)
-    waiting = target.stored(WAITING_LINES).create()
+    waiting = BatchLog(target, WAITING_LINES)
 
     def match(new_headers: DataFrame, new_lines: DataFrame, batch_id: int) -> None:
         # Waiting lines have been tried against the earlier headers already, so only new lines need those.
         known = new_headers.unionByName(within_key_span(seen.before(batch_id), new_lines, "invoiceid"))
-        open_lines = waiting.read([(batch_id - 1) % 2]).select(*LINE_COLUMNS).unionByName(new_lines)
+        near = within_key_span(waiting.before(batch_id), new_headers, "invoiceid")
+        open_lines = new_lines.unionByName(near.join(new_headers, "invoiceid", "left_semi"))
         run_together(
             target.spark,
             [
                 lambda: fact.write(batch_id, sales_fact(known, open_lines, derive_dimensions(masters))),
-                lambda: waiting.overwrite_partition(batch_id % 2, open_lines.join(known, "invoiceid", "left_anti")),
+                lambda: waiting.write(batch_id, new_lines.join(known, "invoiceid", "left_anti")),
                 lambda: seen.write(batch_id, new_headers),
             ],
         )

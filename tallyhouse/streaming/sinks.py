@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.operators.frames import distinct_values
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.files import exists
 from tallyhouse.sources.rewrite import Rewrite
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import Table
@@ -38,10 +39,18 @@ def drain(sink: DataStreamWriter) -> None:
 
 
 class BatchLog:
-    """An append-only table with one partition per micro-batch. A replayed batch overwrites its own rows."""
+    """An append-only table with one partition per micro-batch. A replayed batch overwrites its own rows.
 
-    def __init__(self, target: Dataset, table: Table):
+    For looking back, every `fan_in` finished batches are also merged into one folder, sorted by the first column,
+    and every `fan_in` of those into the next. So the folders to read grow with the logarithm of the batches.
+    """
+
+    def __init__(self, target: Dataset, table: Table, fan_in: int = 16):
+        self._spark = target.spark
+        self._table = table
         self._stored = target.stored(table).create()
+        self._merged = f"{target.folder}/merged_batches/{table.name}"
+        self._fan_in = fan_in
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
@@ -49,14 +58,36 @@ class BatchLog:
         return self.of(batch_id)
 
     def of(self, batch_id: int) -> DataFrame:
-        return self._stored.read([batch_id]).drop(BATCH)
+        return self._read([self._stored.folder_of(batch_id)])
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows of earlier batches. They are the same on every replay of this one."""
-        return self._stored.read().where(F.col(BATCH) < batch_id).drop(BATCH)
+        folders, size = [], 1
+        while batch_id > 0:
+            if batch_id % (size * self._fan_in):
+                batch_id -= size
+                folders.append(self._folder(batch_id, size))
+            else:
+                size *= self._fan_in
+        return self._read(folders)
 
     def through(self, batch_id: int) -> DataFrame:
-        return self.before(batch_id + 1)
+        return self.before(batch_id).unionByName(self.of(batch_id))
+
+    def _folder(self, first: int, size: int) -> str:
+        """The folder that holds `size` finished batches from `first` on. They are merged when first asked for."""
+        if size == 1:
+            return self._stored.folder_of(first)
+        folder, step = f"{self._merged}/{first}-{first + size - 1}", size // self._fan_in
+        if not exists(self._spark, f"{folder}/_SUCCESS"):
+            rows = self._read([self._folder(start, step) for start in range(first, first + size, step)])
+            in_order = rows.hint("rebalance").sortWithinPartitions(self._table.columns[0])
+            in_order.write.parquet(folder, mode="overwrite")
+        return folder
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        written = [folder for folder in folders if exists(self._spark, folder)]
+        return self._spark.read.schema(self._table.schema).parquet(*written)
 
 
 class KeyedTable:

@@ -32,15 +32,30 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_dir(samples: Path) -> str:
+    """A sample with nulls and repeated rows, where there is one."""
+    if not (samples / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder odd")
+    return str(samples / "odd")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples: Path) -> str:
     """A wholesaler's tables at a size that plain Python and SQL can check."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
+def large_sample_dir(samples: Path) -> str:
     """The same at a size at which models and sketches have something to prove."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

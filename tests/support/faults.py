@@ -10,7 +10,7 @@ import pytest
 from tallyhouse.sources.dataset import StoredTable
 from tallyhouse.sources.tables import Table
 
-_WRITES = ("append", "overwrite", "overwrite_partition", "overwrite_partitions")
+_WRITES = ("append", "overwrite_partition", "publish")
 
 
 @contextmanager

@@ -4,12 +4,16 @@ The broken responses and records in these tests are made up.
 """
 
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
+from tallyhouse.ingest import documents
 from tallyhouse.ingest.intake import add_run
 from tallyhouse.ingest.landing import MALFORMED_RECORDS, land_extracts, land_records, read_extracted, read_landed
 from tallyhouse.ingest.listings import Listings
 from tallyhouse.ingest.quarantine import QUARANTINE
+from tallyhouse.ingest.queries import extract_items
+from tallyhouse.ingest.records import find_violations, refused_batches
 from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import WEEKLY, Run, list_runs
 from tallyhouse.ingest.triage import READABLE_LINES, READABLE_RECORDS, split_responses
@@ -19,12 +23,14 @@ from tallyhouse.sources.tables import (
     EXTRACT_RUNS,
     INVOICE,
     INVOICE_DETAIL,
+    INVOICE_DOCS,
     INVOICE_TABLES,
     ITEM,
     ITEM_CATEGORY,
     LANDED_CSV,
     LIST_PAGES,
 )
+from tallyhouse.streaming.queries import incremental_load
 from tests.support.builder import Builder, document
 from tests.support.compare import assert_rows
 
@@ -136,3 +142,39 @@ def test_saved_files_become_runs_in_which_the_last_response_counts(dataset, tmp_
     batches = SavedResponses(extracts, runs, [INVOICE]).batches()
     assert batches.valid_runs(INVOICE) == runs
     assert_rows(batches.as_given(runs, INVOICE).select("run_id", "status", "extractedat"), [(1, "PAID", extracted_at)])
+
+
+def test_bodies_beyond_the_parsers_limits_are_loaded(spark, dataset):
+    note = 'long "é"\n' + "x" * 25_000_000
+    data = Builder()
+    data.invoice(4, "2026-03-02", {})
+    data.run(1, WEEKLY, "2026-03-01", "2026-03-08")
+    data.listing(1, "item", [{"id": 1, "name": "A", "itemType": "GOODS", "notes": note}])
+    data.invoices(1, document(4, "2/3/2026", 41, 42, status="PAID", remark=note))
+    folder = dataset(data).folder
+    assert [row.notes == note for row in extract_items(spark, folder).collect()] == [True]
+    assert_rows(incremental_load(spark, folder).select("invoiceid", "status", "line_count"), [(4, "PAID", 2)])
+
+
+def test_numbers_keep_their_text_and_only_whole_objects_are_documents(dataset):
+    digits, deep = "1234567890" * 4, '[{"a":' * 20_000 + "1" + "}]" * 20_000
+    data = Builder()
+    for extra in ("", f', "deep": {deep}', f', "long": {digits * 60}', f', "{"k" * 60_000}": 1'):
+        data.response(1, f'{{"id": 1.0, "number": 1.10, "totalAmount": 1.234567890123456789e12{extra}}}')
+        long_numbers = f'"number": {digits}, "totalAmount": 0.{digits}'
+        data.response(1, f'{{"id": 2, "status": "\\" 1.50, \\\\", {long_numbers}{extra}}}')
+        for broken in ('{"id": 3%s},"end of body"', '{"id": 3%s, 1.5: 2}', '{"id": 3%s, "a": 01.5}', '{"id": 3%s'):
+            data.response(1, broken % extra)
+    data.response(1, f'{{"id": 3, "deep": {deep.replace("1", "NaN")}}}')
+    found = documents.all_documents(documents.parse_responses(dataset(data).read(INVOICE_DOCS)))
+    assert_rows(
+        documents.flatten_headers(found, keep=[]).select("invoiceid", "status", "invoicenumber", "totalamount"),
+        [(1, None, "1.10", Decimal("1234567890123.456789")), (2, '" 1.50, \\', digits, Decimal("0.123457"))] * 4,
+    )
+
+
+def test_a_batch_with_a_violation_is_marked_as_refused(dataset):
+    data = Builder()
+    data.csv(1, ITEM, 1)
+    data.csv(2, ITEM, "one", name="")
+    assert_rows(refused_batches(find_violations(dataset(data).read(LANDED_CSV))), [(2, "item", 2)])

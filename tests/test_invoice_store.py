@@ -98,18 +98,27 @@ def test_an_upsert_replaces_all_lines_and_can_be_repeated(warehouse, batch):
     assert_stored(warehouse, [2, 3, 4, 5], [(1, NO_MONTH), (9, 202601)], [(902, 9, 202601)])
 
 
-def test_a_stopped_first_load_is_taken_back(dataset, batch):
+def test_a_stopped_first_load_is_completed_by_the_next_use(dataset, batch):
     warehouse = dataset()
     create_tables(warehouse)
     with stopped_at(INVOICE):
         InvoiceStore(warehouse).append(*batch({1: "2026-01-15"}, {101: 1}))
-    assert warehouse.read(INVOICE_DETAIL).count() == 1
-    assert_stored(warehouse, [], lines=[])
-
-    InvoiceStore(warehouse).append(*batch({1: "2026-01-15"}, {101: 1}))
+    assert [rows.count() for rows in warehouse.read_all(*INVOICE_TABLES)] == [0, 1]
     assert_stored(warehouse, [1], lines=[])
 
 
+def test_a_load_is_taken_back_exactly_and_only_once(warehouse, batch, dataset):
+    store, backup = InvoiceStore(warehouse), dataset()
+    store.replace_window(WINDOW, *batch({1: "2026-02-20", 7: None, 9: "2026-03-01"}, {701: 7, 202: 2}), backup)
+    with stopped_at(INVOICE):
+        store.take_back(backup)
+    store.take_back(backup)
+    assert_stored(warehouse, STORED_DATES)
+    store.purge(WINDOW)
+    store.take_back(backup)
+    assert_stored(warehouse, [1, 2, 5])
+
+
 def test_a_purge_that_stops_between_lines_and_headers_is_finished_by_a_retry(warehouse):
     with stopped_at(INVOICE):
         InvoiceStore(warehouse).purge(WINDOW)

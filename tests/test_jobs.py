@@ -77,9 +77,16 @@ def test_a_backfill_starts_a_warehouse_and_is_refused_the_second_time(folders, w
     assert fact_keys(warehouse) == [1001, 1002]
 
 
-def test_a_week_can_be_loaded_into_a_new_warehouse(folders, warehouse):
+def test_a_week_can_be_loaded_into_a_new_warehouse_and_is_seen_by_name(spark, extracts, folders, warehouse):
+    database = Path(warehouse.folder).name
     assert main(["weekly", *folders, *WEEK]) == 0
     assert fact_keys(warehouse) == [2001, 2101]
+    assert spark.newSession().table(f"{database}.fact_sales").count() == 2
+
+    assert main(["correct-window", *folders, *FEBRUARY]) == 0
+    assert spark.newSession().table(f"{database}.fact_sales").count() == 3
+    with pytest.raises(ValueError, match="another database"):
+        main(["register", "--warehouse", extracts.folder, "--database", database])
 
 
 @pytest.mark.usefixtures("imported")

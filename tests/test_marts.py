@@ -95,7 +95,7 @@ def test_sales_can_be_grouped_by_any_attributes_and_date_role(raw):
 @pytest.mark.parametrize(("attribute", "date_role"), [("supplier.city", "due"), ("year", "due"), ("date.year", "paid")])
 def test_unknown_attributes_and_date_roles_are_errors(raw, attribute, date_role):
     with pytest.raises(ValueError):
-        Star.derived(raw, [DIM_DATE]).sales_by([attribute], date_role)
+        Star.derived(raw, ["due_date_id"]).sales_by([attribute], date_role)
 
 
 def test_the_calendar_counts_weekdays_from_sunday_and_weeks_by_iso(raw):

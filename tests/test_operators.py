@@ -12,7 +12,7 @@ from tallyhouse.operators import itemsets, ordered
 from tallyhouse.operators.edits import Edit
 from tallyhouse.operators.frames import local_frame, repeat_rows, row_counts
 from tallyhouse.operators.graphs import connected_components, shortest_paths
-from tallyhouse.operators.joins import as_of_join, having_keys, lookup
+from tallyhouse.operators.joins import as_of_join, having_keys, lookup, within_key_span
 from tallyhouse.sources.scratch import materialize
 from tests.support.compare import assert_rows, executed_plan
 
@@ -82,11 +82,15 @@ def test_an_as_of_join_takes_the_last_version_that_is_early_enough(spark):
     assert_rows(joined.drop("since"), expected)
 
 
-def test_a_key_lookup_pushes_the_span_of_the_batch_into_the_scan(spark):
-    stored = materialize(spark.range(100))
-    found = having_keys(stored, spark.range(40, 60, 10), "id")
-    assert_rows(found, [(40,), (50,)])
-    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,50)" in executed_plan(found)
+def test_a_key_lookup_pushes_the_ranges_of_the_batch_into_the_scan(spark):
+    stored = materialize(spark.range(10_000))
+    batch = spark.range(9000, 9020, 10).union(spark.range(1))
+    found = having_keys(stored, batch, "id")
+    assert_rows(found, [(0,), (9000,), (9010,)])
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(id,0)" in executed_plan(found)
+    assert within_key_span(stored, batch, "id").count() == 12
+    scattered = spark.range(0, 10_000, 7).union(spark.range(-(2**63), -(2**63) + 1))
+    assert having_keys(stored, scattered, "id").count() == 1429
     assert having_keys(stored, spark.range(0), "id").isEmpty()
 
 

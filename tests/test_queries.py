@@ -2,9 +2,11 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import cache
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.catalog import all_queries, plain_sql
@@ -15,30 +17,47 @@ QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 WITH_MODEL = [name for name in QUERIES if hasattr(Model, name)]
 DATASETS = ["awkward", "sample", "empty"]
-UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|collect_list|collect_set")
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|collect_list|collect_set")
+# The only function that may run in Python is the second try at bodies that Spark's parser refuses.
+PYTHON_STEPS = re.compile(r"EvalPython \[(?!_parse_beyond_limits)")
 
 model_of = cache(Model)
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert not UNSCALABLE_STEPS.findall(plan) + PYTHON_STEPS.findall(plan)
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The schema and rows of each selected case. They are computed side by side, as one alone leaves cores idle."""
+    """The schema and rows of each selected case. They are computed side by side, as one alone leaves cores idle.
+
+    The plans of the result and of every table written on the way are checked too.
+    """
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *args, **options):
+        assert_scalable(writer._df)
+        write(writer, *args, **options)
 
     def run(name, folder):
         result = QUERIES[name](spark.newSession(), folder)
-        assert not UNSCALABLE_STEPS.findall(physical_plan(result))
+        assert_scalable(result)
         return result.schema, result.collect()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(f"{case['data']}_dir"))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    started, pool = {}, ThreadPoolExecutor(6)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        for case in (item.callspec.params for item in request.session.items if "results" in item.fixturenames):
+            with suppress(pytest.skip.Exception):
+                folder = request.getfixturevalue(f"{case['data']}_dir")
+                started[case["name"], case["data"]] = pool.submit(run, case["name"], folder)
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", DATASETS)
+@pytest.mark.parametrize("data", [*DATASETS, "odd"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_agrees_with_its_sql(request, results, name, data):
     expected = sql_over(request.getfixturevalue(f"{data}_dir")).sql(plain_sql(QUERIES[name])).to_arrow_table()

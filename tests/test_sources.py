@@ -1,13 +1,17 @@
 """CSV landings, databases and scratch folders."""
 
-from datetime import date
+import csv
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyhouse.ingest.conform import conform_csv
+from tallyhouse.loading.warehouse import working_copy
 from tallyhouse.periods import Period
 from tallyhouse.sources.csv_files import as_text, interval_folder, read_csv, write_csv
 from tallyhouse.sources.database import Database, embedded_database
@@ -41,10 +45,48 @@ def test_a_missing_csv_file_is_an_error(spark, tmp_path):
         read_csv(spark, str(tmp_path / "absent"), ITEM)
 
 
-def test_a_csv_file_with_other_columns_is_an_error(spark, tmp_path):
-    (tmp_path / "swapped.csv").write_text("name,id,defaultCategory,parentName,extractedAt\nA,1,,,\n")
-    with pytest.raises((PySparkException, Py4JJavaError)):
-        read_csv(spark, str(tmp_path / "swapped.csv"), CUSTOMER_CATEGORY).collect()
+@pytest.mark.parametrize("header", ["id,name,colour", "id,name,ID"])
+def test_a_csv_file_with_other_columns_is_an_error(spark, tmp_path, header):
+    (tmp_path / "other.csv").write_text(f"{header}\n1,A,2\n")
+    with pytest.raises(ValueError, match="header"):
+        read_csv(spark, str(tmp_path / "other.csv"), CUSTOMER_CATEGORY)
+
+
+def test_csv_columns_go_by_each_files_header_and_stray_quotes_are_malformed(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbfName,"id"\r\nA,1\r\n\r\n"x\r\n\r\ny",2\r\n"a"b,3\r\nC,4,5\r\na"b,6')
+    (tmp_path / "b.csv").write_text("id,extractedAt,name\n7,,D\n")
+    records = read_csv(spark, str(tmp_path), CUSTOMER_CATEGORY, datetime(2026, 3, 9)).collect()
+    assert sorted(row.fields for row in records if not row.malformed) == [
+        ["1", "A", "", "", "2026-03-09 00:00:00"],
+        ["2", "x\r\n\r\ny", "", "", "2026-03-09 00:00:00"],
+        ["7", "D", "", "", ""],
+    ]
+    assert sum(row.malformed for row in records) == 3
+
+
+def test_one_csv_file_with_line_breaks_is_read_in_splits(cluster_like, tmp_path):
+    rows = [(str(key), f'line "{key}",\n' * (key % 7 if key else 500)) for key in range(400)]
+    with (tmp_path / "large.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "name"), *rows])
+    cluster_like.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    records = read_csv(cluster_like, str(tmp_path), CUSTOMER_CATEGORY).withColumn("task", F.spark_partition_id())
+    found = records.collect()
+    assert_rows([row.fields[:2] for row in found], rows)
+    assert len({row.task for row in found}) > 4
+
+
+@pytest.mark.parametrize("table", [BRANCH, INVOICE], ids=lambda table: table.name)
+def test_a_task_that_fails_in_a_write_leaves_the_old_rows_readable(dataset, table):
+    data = Builder()
+    data.store(table, 1)
+    stored = working_copy(dataset(data), [table]).stored(table)
+    before = stored.read().collect()
+    with pytest.raises((PySparkException, Py4JJavaError), match="lost for the test"):
+        stored.overwrite(stored.read().withColumn(table.key, F.raise_error("lost for the test").cast("bigint")), True)
+    assert stored.read().collect() == before
+    for _ in range(2):
+        stored.overwrite(stored.read().withColumn(table.key, F.col(table.key) + 1))
+    assert_rows(stored.read().select(table.key), [(3,)])
 
 
 @pytest.fixture
@@ -80,6 +122,14 @@ def test_rows_that_a_repeated_task_sends_twice_are_stored_once(spark, branches,
         assert_rows(database.read(spark, BRANCH), branches)
 
 
+def test_a_database_gets_500_rows_per_batch(branches, monkeypatch):
+    given = {}
+    monkeypatch.setattr(DataFrameWriter, "options", lambda writer, **options: given.update(options) or writer)
+    with embedded_database(branches.sparkSession) as database:
+        database.replace(BRANCH, branches)
+    assert given["batchsize"] == 500
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_only_what_a_scope_made_goes(spark):
     kept = Path(scratch_folder(spark, "kept"))
     with scratch_scope(spark):

@@ -1,5 +1,7 @@
 """Streams end in the same tables however their input is ordered and cut, and wherever they are stopped."""
 
+from functools import partial
+from itertools import permutations
 from pathlib import Path
 from random import Random
 
@@ -8,6 +10,7 @@ import pytest
 
 from tallyhouse.billing.totals import with_line_summary
 from tallyhouse.loading.warehouse import working_copy
+from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import (
     CUSTOMER,
@@ -17,9 +20,11 @@ from tallyhouse.sources.tables import (
     INVOICE_DOCS,
     INVOICE_TABLES,
     LIST_PAGES,
+    Table,
 )
 from tallyhouse.streaming import documents, loads, sales
-from tallyhouse.streaming.sinks import BATCH, drain
+from tallyhouse.streaming.documents import current_balances, current_status_changes
+from tallyhouse.streaming.sinks import BATCH, BatchLog, drain
 from tests.support.builder import Builder, arrow_table, document
 from tests.support.compare import assert_records, assert_rows
 from tests.support.faults import stopped_at
@@ -58,19 +63,23 @@ def stream_in_pieces(source, inbox, tables, sink, stop_after):
         drain(sink(*map(inbox.stream, tables)))
 
 
+def logged_lines(target):
+    return target.read(documents.LINE_LOG)
+
+
 @pytest.mark.parametrize(
-    ("job", "result", "expected"),
+    ("job", "written", "read", "expected"),
     [
-        (documents.log_lines, documents.LINE_LOG, Model.stream_invoice_lines),
-        (documents.update_balances, documents.CUSTOMER_BALANCES, Model.stream_customer_balances),
-        (documents.track_status_changes, documents.STATUS_CHANGES, Model.stream_status_changes),
+        (documents.log_lines, documents.LINE_LOG, logged_lines, Model.stream_invoice_lines),
+        (documents.update_balances, documents.CUSTOMER_BALANCES, current_balances, Model.stream_customer_balances),
+        (documents.track_status_changes, documents.STATUS_CHANGES, current_status_changes, Model.stream_status_changes),
     ],
 )
-def test_document_streams(awkward, inbox, dataset, job, result, expected):
+def test_document_streams(awkward, inbox, dataset, job, written, read, expected):
     target = dataset()
-    stream_in_pieces(awkward, inbox, [INVOICE_DOCS], lambda responses: job(responses, target), result)
+    stream_in_pieces(awkward, inbox, [INVOICE_DOCS], lambda responses: job(responses, target), written)
     model = Model(awkward.folder)
-    assert_records(target.read(result).drop(BATCH), expected(model))
+    assert_records(read(target), expected(model))
     if job is documents.log_lines:
         rejects = [reject for reject in model.split_bad_records() if reject["kind"] != "record"]
         assert_records(target.read(documents.LINE_LOG_QUARANTINE).drop("text"), rejects)
@@ -130,12 +139,14 @@ def test_a_snapshot_is_published_once_whole_and_taken_back_when_spoilt(inbox, da
         data.run(run_id, "weekly", "2026-03-01", "2026-03-08")
     extracts = dataset(data)
     warehouse = working_copy(extracts, [CUSTOMER])
+    deliver(inbox, EXTRACT_RUNS, data.rows[EXTRACT_RUNS])
 
     def names_after(*pages):
         for run_id, page_no, body in pages:
             data.page(run_id, "customer", page_no, body)
-        deliver(inbox, LIST_PAGES, data.rows[LIST_PAGES][-len(pages) :])
-        drain(loads.refresh_customers(inbox.stream(LIST_PAGES), extracts, warehouse))
+        if pages:
+            deliver(inbox, LIST_PAGES, data.rows[LIST_PAGES][-len(pages) :])
+        drain(loads.refresh_customers(inbox.stream(LIST_PAGES), inbox.stream(EXTRACT_RUNS), warehouse))
         return [row.name for row in warehouse.read(CUSTOMER).collect()]
 
     assert names_after((2, 1, [{"id": 2, "name": "newer"}])) == ["stored"]
@@ -143,3 +154,52 @@ def test_a_snapshot_is_published_once_whole_and_taken_back_when_spoilt(inbox, da
     assert names_after((1, 1, [{"id": 3, "name": "older"}]), (1, 2, [])) == ["newer"]
     assert names_after((2, 2, None)) == ["older"]
     assert names_after((1, 1, [{"id": 3}])) == ["stored"]
+
+    assert names_after((3, 1, [{"id": 4, "name": "announced late"}]), (3, 2, [])) == ["stored"]
+    data.run(3, "weekly", "2026-03-08", "2026-03-15")
+    deliver(inbox, EXTRACT_RUNS, data.rows[EXTRACT_RUNS][-1:])
+    assert names_after() == ["announced late"]
+
+
+def test_the_order_of_announcements_does_not_decide_whose_line_key_clashes(spark, dataset):
+    data = Builder()
+    for run_id, line_ids in {1: [11], 2: [11, 22], 3: [22]}.items():
+        data.run(run_id, "weekly", f"2026-0{run_id}-01", f"2026-0{run_id}-08")
+        data.invoices(run_id, document(run_id, f"2/{run_id}/2026", *line_ids))
+    extracts = dataset(data)
+
+    def lines_after(runs, inbox):
+        warehouse = working_copy(extracts, INVOICE_TABLES)
+        for run in runs:
+            deliver(inbox, EXTRACT_RUNS, [run])
+            drain(loads.load_intervals(inbox.stream(EXTRACT_RUNS), extracts, warehouse))
+        return warehouse.read(INVOICE_DETAIL).select("invoiceid", "detailid").collect()
+
+    orders = [partial(lines_after, runs, dataset()) for runs in permutations(data.rows[EXTRACT_RUNS])]
+    for lines in run_together(spark, orders):
+        assert_rows(lines, [(1, 11), (3, 22)])
+
+
+def test_a_small_batch_of_balances_leaves_earlier_files_untouched(inbox, dataset):
+    data, target = Builder(), dataset()
+    for amount, invoiceid in enumerate([*range(50), 7]):
+        data.response(1, document(invoiceid, None, customer={"id": invoiceid}, outstanding=amount))
+
+    def files_after(responses):
+        deliver(inbox, INVOICE_DOCS, responses)
+        drain(documents.update_balances(inbox.stream(INVOICE_DOCS), target))
+        return set(Path(target.path(documents.CUSTOMER_BALANCES)).rglob("*.parquet"))
+
+    before, after = files_after(data.rows[INVOICE_DOCS][:-1]), files_after(data.rows[INVOICE_DOCS][-1:])
+    assert before < after
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 1
+    assert_rows(current_balances(target).where("customerid = 7").select("invoice_count", "outstanding"), [(1, 50)])
+
+
+def test_a_long_log_is_read_from_few_folders_and_can_still_be_replayed(spark, dataset):
+    log = BatchLog(dataset(), Table("log", {"id": "bigint"}, partition=BATCH), fan_in=3)
+    for batch_id in range(14):
+        log.write(batch_id, spark.range(batch_id, batch_id + 1, 1, 1))
+    assert len(log.before(13).inputFiles()) == 3
+    log.write(13, spark.range(99, 100))
+    assert_rows(log.through(13), [(number,) for number in (*range(13), 99)])
