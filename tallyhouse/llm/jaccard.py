@@ -30,6 +30,7 @@ from tallyhouse.operators.joins import lookup
 _SCREEN_MARGIN = 1.6
 _PARITY_WORDS = 4
 _PIVOT_GROWTH = 32
+_MEMBERS_PER_BLOCK = 256
 
 
 @keeps_only_result
@@ -42,18 +43,8 @@ def similarity_groups(documents: DataFrame, width: int = 5, percent: int = 80, f
     the least id that links reach, and its holder is the keeper. Rows with a null or repeated id are compared by
     their own text; a group without any id has a null one. Other columns are ignored.
     """
-    if width < 1 or fragments < 1 or not 0 < percent <= 100:
-        raise ValueError("width and fragments must be positive, and percent must be from 1 to 100")
-    texts = keyed_texts(documents)
-    screened = _screen(texts, width, percent)
+    screened, holders, sets = _distinct_sets(documents, width, percent)
     loners = screened.where("NOT may_link").selectExpr("key", "n_shingles", "key AS first")
-
-    suspects = lookup(texts, screened.where("may_link").select("key").distinct(), ["key"], "left_semi")
-    digest = F.struct(F.xxhash64("grams").alias("high"), F.xxhash64(F.lit(1), "grams").alias("low"))
-    holders = store(_shingle_sets(suspects, width).withColumn("digest", digest))
-    sets = holders.groupBy("digest").agg(F.min("key").alias("first"), F.first("grams").alias("grams"))
-    sets = store(sets.withColumn("node", F.monotonically_increasing_id()))
-
     placed = sets.join(_components(sets, percent, fragments), "node", "left")
     placed = placed.select("digest", "first", F.coalesce("component", "node").alias("component"))
     firsts = lookup(placed.drop("first"), placed.groupBy("component").agg(F.min("first").alias("first")), ["component"])
@@ -63,6 +54,35 @@ def similarity_groups(documents: DataFrame, width: int = 5, percent: int = 80, f
     )
 
 
+def similarity_join(
+    documents: DataFrame, width: int = 5, percent: int = 80, fragments: int = 8
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and which documents have the same set, on the terms of `similarity_groups`.
+
+    The first table has `left_id`, `right_id`, `overlap` and `jaccard`, with each set under its least id. The second
+    gives each other holder of a set, `doc_id`, with that id as `same_as`. Near copies all link with each other, so
+    use `similarity_groups` where the groups are enough.
+    """
+    _, holders, sets = _distinct_sets(documents, width, percent)
+    entries = _buckets(sets, percent)
+    sizes = entries.groupBy("gram").agg(F.expr(f"1 + count(*) DIV {_MEMBERS_PER_BLOCK}").alias("blocks"))
+    everyone = lookup(entries, sizes, ["gram"]).selectExpr("*", "node AS component", "true AS is_pivot")
+    links = _links(store(_candidate_pairs(store(everyone), percent)), store(_segments(sets, fragments)), percent)
+
+    ids = sets.select("node", "first")
+    named = links.join(ids, "node").join(ids.toDF("pivot", "other"), "pivot")
+    copies = holders.join(sets.select("digest", "first"), "digest").where("key > first")
+    return (
+        named.selectExpr(
+            "least(first, other).doc_id AS left_id",
+            "greatest(first, other).doc_id AS right_id",
+            "overlap",
+            "overlap / (sizes - overlap) AS jaccard",
+        ),
+        copies.selectExpr("key.doc_id", "first.doc_id AS same_as"),
+    )
+
+
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row of each of the `similarity_groups`, with all its columns. A repeated row stays once."""
     keepers = similarity_groups(documents, width, percent).where("keeper").select("key").distinct()
@@ -70,6 +90,19 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     return rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
 
 
+def _distinct_sets(documents: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows as screened; those that may link, with their set's `digest`; and each such set once, as a `node`."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent must be from 1 to 100")
+    texts = keyed_texts(documents)
+    screened = _screen(texts, width, percent)
+    suspects = lookup(texts, screened.where("may_link").select("key").distinct(), ["key"], "left_semi")
+    digest = F.struct(F.xxhash64("grams").alias("high"), F.xxhash64(F.lit(1), "grams").alias("low"))
+    holders = store(_shingle_sets(suspects, width).withColumn("digest", digest))
+    sets = holders.groupBy("digest").agg(F.min("key").alias("first"), F.first("grams").alias("grams"))
+    return screened, holders, store(sets.withColumn("node", F.monotonically_increasing_id()))
+
+
 def _shingle_sets(texts: DataFrame, width: int, share: float = 1.0) -> DataFrame:
     """Each text's `key`, `n_shingles`, and the sorted `grams` that lie in the first `share` of the order."""
     last = int(min(share, 1.0) * 2**64) - 2**63 - 1
@@ -125,13 +158,15 @@ def _screen(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _segments(sets: DataFrame, fragments: int) -> DataFrame:
     """The vertical partitioning: per set and `fragment` of the order, the `grams` that the set has there."""
-    pivots = np.array([2**64 * place // fragments - 2**63 for place in range(1, fragments)], np.int64)
+    if fragments < 1:
+        raise ValueError("there must be at least one fragment")
+    borders = np.array([2**64 * place // fragments - 2**63 for place in range(1, fragments)], np.int64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = batch["grams"].flatten()
             row = np.repeat(np.arange(len(batch)), batch["grams"].value_lengths())
-            segment = row * fragments + np.searchsorted(pivots, grams, "right")
+            segment = row * fragments + np.searchsorted(borders, grams, "right")
             starts = np.flatnonzero(np.diff(segment, prepend=-1))
             yield pa.record_batch(
                 {
@@ -149,7 +184,7 @@ def _links(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     sides = pairs.join(segments, "node").join(segments.toDF("pivot", "fragment", "pivot_grams"), ["pivot", "fragment"])
     partial = sides.withColumn("overlap", F.size(F.array_intersect("grams", "pivot_grams")))
     summed = partial.groupBy("node", "pivot", "sizes").agg(F.sum("overlap").alias("overlap"))
-    return summed.where(f"100 * overlap >= {percent} * (sizes - overlap)").select("node", "pivot")
+    return summed.where(f"100 * overlap >= {percent} * (sizes - overlap)")
 
 
 def _components(sets: DataFrame, percent: int, fragments: int) -> DataFrame:
@@ -160,7 +195,7 @@ def _components(sets: DataFrame, percent: int, fragments: int) -> DataFrame:
     while not (entries := _choose_pivots(entries, labels, outside_pivots)).isEmpty():
         links = store(_links(store(_candidate_pairs(entries, percent)), segments, percent))
         if not links.isEmpty():
-            labels = connected_components(labels.union(links))
+            labels = connected_components(labels.union(links.select("node", "pivot")))
         # A pivot has now met everyone in its bucket.
         entries = entries.where("NOT is_pivot").drop("is_pivot", "component", "blocks")
         outside_pivots = max(outside_pivots, 1) * _PIVOT_GROWTH
@@ -171,8 +206,9 @@ def _components(sets: DataFrame, percent: int, fragments: int) -> DataFrame:
 def _buckets(sets: DataFrame, percent: int) -> DataFrame:
     """Put each set into the bucket of every shared `gram` among its rarest, with what bounds its overlaps.
 
-    `rest` counts its n-grams from that one on, rarest first, and `private` those that no other set has. Each
-    bit of `parity` tells whether an odd number of its other n-grams end in that bit's number.
+    `rest` counts its n-grams from that one on, rarest first. `slack` is its share of the differences that a link
+    allows, less the n-grams that no other set has, both times 100 + `percent`. Each bit of `parity` tells whether
+    an odd number of its other n-grams end in that bit's number, so each unequal bit proves one more difference.
     """
     postings = sets.select("node", F.explode("grams").alias("gram"))
     shared = postings.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -180,18 +216,24 @@ def _buckets(sets: DataFrame, percent: int) -> DataFrame:
         F.bit_xor(F.expr(f"if(pmod(gram >> 6, {_PARITY_WORDS}) = {word}, shiftleft(1L, int(gram & 63)), 0L)"))
         for word in range(_PARITY_WORDS)
     )
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "gram")))
     profiles = (
         lookup(postings, shared, ["gram"])
         .repartition("node")
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("shared"), F.array(*parity).alias("parity"))
+        .agg(rarest_first.alias("shared"), F.array(*parity).alias("parity"))
         .join(sets.selectExpr("node", "bigint(size(grams)) AS size"), "node")
         .withColumn("private", F.expr("size - size(shared)"))
     )
     prefix = F.expr(f"slice(shared, 1, greatest(size * {100 - percent} DIV 100 + 1 - private, 0))")
     entries = store(
         profiles.select("node", "size", "private", "parity", F.posexplode(prefix)).selectExpr(
-            "col.*", "node", "size", "private", "parity", "size - private - pos AS rest"
+            "col.*",
+            "node",
+            "size",
+            "parity",
+            "size - private - pos AS rest",
+            f"{100 - percent} * size - {100 + percent} * private AS slack",
         )
     )
 
@@ -211,21 +253,26 @@ def _choose_pivots(entries: DataFrame, labels: DataFrame, outside_pivots: int) -
     """The entries of buckets that still span several components, with `component`, `is_pivot` and `blocks`.
 
     Pivots are the member with the fewest rarer n-grams, which near copies gather round, and about
-    `outside_pivots` of the members outside the bucket's largest component.
+    `outside_pivots` of the members outside the bucket's largest component. Members whose slack not even the best
+    partner could make up leave, which empties the bucket of a passage that many unlike documents share.
     """
     entries = store(entries.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
     parts = entries.groupBy("gram", "component").agg(
-        F.count("*").alias("members"), F.min(F.expr("struct(size - rest AS rarer, node)")).alias("centre")
+        F.count("*").alias("members"),
+        F.min(F.expr("struct(size - rest AS rarer, node)")).alias("centre"),
+        F.max("slack").alias("most_slack"),
     )
     unsettled = parts.groupBy("gram").agg(
         F.sum("members").alias("members"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
         F.max_by("component", F.struct("members", "component")).alias("largest"),
         F.min("centre").node.alias("centre"),
+        F.max("most_slack").alias("most_slack"),
     )
     drawn = f"component != largest AND pmod(xxhash64(node), outsiders) < {outside_pivots}"
-    return lookup(entries, unsettled.where("outsiders > 0"), ["gram"]).selectExpr(
-        *entries.columns, f"node = centre OR {drawn} AS is_pivot", "1 + members DIV 256 AS blocks"
+    staying = lookup(entries, unsettled.where("outsiders > 0"), ["gram"]).where("slack + most_slack >= 0")
+    return staying.selectExpr(
+        *entries.columns, f"node = centre OR {drawn} AS is_pivot", f"1 + members DIV {_MEMBERS_PER_BLOCK} AS blocks"
     )
 
 
@@ -241,7 +288,7 @@ def _candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
         member.join(pivot, ["gram", "block"])
         .where("a.component != b.component")
         .where(f"{100 + percent} * least(a.rest, b.rest) >= {percent} * (a.size + b.size)")
-        .where(f"{100 + percent} * (a.private + b.private + {differing}) <= {100 - percent} * (a.size + b.size)")
+        .where(f"{100 + percent} * ({differing}) <= a.slack + b.slack")
         .selectExpr("greatest(a.node, b.node) AS node", "least(a.node, b.node) AS pivot", "a.size + b.size AS sizes")
         .distinct()
     )

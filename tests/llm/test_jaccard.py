@@ -1,12 +1,13 @@
 """The Jaccard join against a comparison of all pairs."""
 
+from itertools import combinations
 from random import Random
 
 import pytest
 
 from tallyhouse.catalog import plain_sql
 from tallyhouse.llm import jaccard, queries
-from tallyhouse.llm.jaccard import drop_near_duplicates, similarity_groups
+from tallyhouse.llm.jaccard import drop_near_duplicates, similarity_groups, similarity_join
 from tests.llm import brute_force
 from tests.llm.support import documents, edited, odd_rows, prose
 from tests.support.compare import assert_rows, sql_over
@@ -38,6 +39,29 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent, fragments):
     assert_rows(groups.select(*RESULT), brute_force.similarity_groups(rows, width, percent))
 
 
+def test_the_join_lists_every_link_between_different_sets(spark):
+    rows = [*enumerate(tangled_texts(seed=9)), (1000, None), (1001, "")]
+    first = {brute_force.shingles(text, 3): doc_id for doc_id, text in reversed(rows) if text}
+    links, copies = similarity_join(documents(spark, rows), width=3, percent=75)
+    assert_rows(
+        links,
+        [
+            (*sorted([first[one], first[other]]), len(one & other), len(one & other) / len(one | other))
+            for one, other in combinations(first, 2)
+            if 4 * len(one & other) >= 3 * len(one | other)
+        ],
+    )
+    holders = [(doc_id, first[brute_force.shingles(text, 3)]) for doc_id, text in rows if text]
+    assert_rows(copies, [(doc_id, same_as) for doc_id, same_as in holders if doc_id != same_as])
+
+
+def test_a_passage_that_many_unlike_documents_share_pairs_none_of_them(spark, monkeypatch):
+    passage = " ".join(prose(Random(3), 100))
+    rows = [(doc_id, passage + "".join(f" own{doc_id}x{place}" for place in range(10))) for doc_id in range(500)]
+    monkeypatch.setattr(jaccard, "_candidate_pairs", lambda *_: pytest.fail("documents were paired"))
+    assert similarity_groups(documents(spark, rows), width=4, percent=85).where("keeper").count() == 500
+
+
 def test_a_tie_links_and_the_end_of_a_long_text_counts(spark):
     words = [f"w{place}" for place in range(200_000)]
     sizes = {1: (0, 100_000), 2: (0, 85_000), 3: (100_000, 200_000), 4: (100_000, 184_999)}
