@@ -107,7 +107,11 @@ GENERATORS = (
         decisive=True,
     ),
     Generator(
-        "ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _shaped(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), True
+        "ip",
+        r"[0-9]\.[0-9]",
+        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        _shaped(rf"{_OCTET}(?:\.{_OCTET}){{3}}"),
+        decisive=True,
     ),
     # Shorter runs of digits are left out, as they could neither pass nor hide the start of a longer one.
     Generator("card", "[0-9]", "[0-9](?:[ -]?[0-9]){13,}+", passes_luhn, decisive=True),
@@ -131,7 +135,10 @@ GENERATORS = (
         _shaped("(?:[^:]+:){7}[^:]+|.*::.*"),
     ),
     Generator(
-        "card", "[0-9]{4}", r"(?<![0-9])(?:[0-9]{4}([ .-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{14,19})(?![0-9])", passes_luhn
+        "card",
+        "[0-9]{4}",
+        r"(?<![0-9])(?:[0-9]{4}([ .-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{14,19})(?![0-9])",
+        passes_luhn,
     ),
     Generator(
         "phone",

@@ -37,12 +37,20 @@ _TEMPLATES = (
     ("national_id", ("SSN: ", "social security number "), ("~########", "~## ## ####")),
     ("iban", ("", "IBAN: ", "account "), ("DE!! #### #### #### #### ##", "GB!!BANK##############", "NO!!###########")),
     ("secret", ("", "key=", 'token: "'), ("AKIA" + "^" * 16, "ghp_" + "*" * 35 + "#", "sk-#" + "*" * 31)),
-    ("secret", ('token = "', "api_key=", "password: ", "Bearer "), ("%" * 32, "%" * 40, "?#" + "*" * 14, "#" + "*" * 39)),
+    (
+        "secret",
+        ('token = "', "api_key=", "password: ", "Bearer "),
+        ("%" * 32, "%" * 40, "?#" + "*" * 14, "#" + "*" * 39),
+    ),
     (None, ("", "order ", "tracking: "), ("#" * 9, "#" * 10, "#" * 13, "#" * 16, "#" * 22, "####-####-####-####")),
     (None, ("invoice ", "part no. ", "ref: "), ("~##-###-####", "~##-~#-###~", "~## ## ####")),
     (None, ("", "date: ", "call on "), ("20##-0~-1#", "1#.0~.20##", "0~/1#/19##", "19##-20##", "1#:~#:~#")),
     (None, ("", "total ", "$"), ("~ ### ###", "~##.###.###", "~#######.##", "0.########", "## ## ## ## ## ## ## ##")),
-    (None, ("", "ISBN ", "version "), ("978-#-###-#####-#", "#.##.9###.##", "9##.###.#.##", "+~.## (#.#)", "9##-##-####")),
+    (
+        None,
+        ("", "ISBN ", "version "),
+        ("978-#-###-#####-#", "#.##.9###.##", "9##.###.#.##", "+~.## (#.#)", "9##-##-####"),
+    ),
     (None, ("", "commit ", "checksum: "), ("%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-4%%%-a%%%-%%%%%%%%%%%%")),
     (None, ("", "serial ", "see "), ("XK##^^^^^^^^^^^^", "????-????????-20##-?????", "????/??????/?????_v#")),
     (None, ("",), ("?" * 9 + "#" + "?" * 8, "?" * 20 + "##", "?????? (at) ##.##")),
@@ -57,6 +65,8 @@ def made_up_examples(documents: DataFrame, passages: int = 32, seed: int = 0) ->
     A few more rows have no passage around them, so that even an empty corpus gives a model.
     """
     drawn = documents.select("text", seeded_draw(seed, "examples", "doc_id", "text").alias("draw"))
+    # Without this, every partition would send its own first texts to the task that takes the sample.
+    drawn = drawn.where(F.col("draw") * documents.count() < 4 * passages)
     sides = (F.regexp_extract("text", _PASSAGE, side) for side in (1, 2))
     settings = drawn.where("text IS NOT NULL").orderBy("draw").limit(passages).select("draw", *sides)
     bare = documents.sparkSession.range(0, _BARE_PASSAGES, 1, 1).selectExpr("double(id)", "''", "''")

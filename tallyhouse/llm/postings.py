@@ -19,11 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.storage import store
-from tallyhouse.llm.words import binary_array, chunks, even_batches, members, split_words, text_bytes, totals_before
+from tallyhouse.llm.words import (
+    NOT_ALPHANUMERIC,
+    binary_array,
+    chunks,
+    even_batches,
+    members,
+    split_words,
+    text_bytes,
+    totals_before,
+)
 
 SEGMENT_BYTES = 8 << 20
 
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # No word is empty, so this term marks the row that lists a segment's texts.
 _CONTENTS = ""
 # A posting packs its term's number above a position of this many bits.
@@ -84,7 +92,7 @@ def find_passages(
 
 
 def _invert(segment: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    words = split_words(batch["text"], _SEPARATORS, lower=True)
+    words = split_words(batch["text"], NOT_ALPHANUMERIC, lower=True)
     terms = len(words.vocabulary)
     positions = np.sort(words.ids.astype(np.int64) << _POSITION_BITS | np.arange(len(words.ids))) & _POSITION_MASK
     bounds = totals_before(np.bincount(words.ids, minlength=terms))

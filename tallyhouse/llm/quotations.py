@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.storage import keeps_only_result, store
+from tallyhouse.llm.words import even_batches
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import number_rows, with_previous
@@ -121,13 +123,16 @@ def _parse(text: str | None) -> dict:
 def _parse_messages(messages: DataFrame) -> DataFrame:
     """Each message with a `number` that rises with time, its own `text` and `passages`, and its `quotes`."""
 
-    @F.arrow_udf(from_arrow_type(_PARSED))
-    def parse(texts: pa.Array) -> pa.Array:
-        return pa.array([_parse(text) for text in texts.to_pylist()], _PARSED)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in even_batches(batches):
+            parts = pa.array([_parse(text) for text in batch["text"].to_pylist()], _PARSED)
+            yield batch.drop_columns("text").append_column("parts", parts)
 
     order = ["thread_id", F.asc_nulls_last("message_id"), F.xxhash64("role", "text")]
     numbered = number_rows(messages.select("thread_id", "message_id", "role", "text"), order, "number")
-    parsed = numbered.withColumn("parsed", parse("text")).select("number", "thread_id", "message_id", "role", "parsed.*")
+    carried = numbered.drop("text").schema
+    parsed = numbered.mapInArrow(parse, StructType([*carried, StructField("parts", from_arrow_type(_PARSED))]))
+    parsed = parsed.select(*carried.names, "parts.*")
     return parsed.withColumn("quote_levels", F.size(F.array_distinct("quotes.level")))
 
 

@@ -15,8 +15,7 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table `<folder>/<name>.parquet`, in a session that is set up to split skewed joins."""
-    apply_defaults(spark)
+    """The Parquet table `<folder>/<name>.parquet`."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -24,9 +23,11 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` into a new Parquet table, by default in a scratch folder, and read them from there.
 
     The table outlives any executor. The shuffle files behind it, which can be as large as the corpus, are
-    therefore released at once instead of at some later garbage collection.
+    therefore released at once instead of at some later garbage collection. The session gets the library's
+    defaults for splitting skewed joins, unless it has its own.
     """
     spark = rows.sparkSession
+    apply_defaults(spark)
     folder = folder or _new_table(spark)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")

@@ -176,7 +176,7 @@ class _ByteLevelCounter(TokenCounter):
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         added = sorted(description["added_tokens"], key=lambda token: -len(token["content"]))
         self.special_before, self.special_after = (
-            re.compile("|".join(re.escape(token["content"]) for token in added if token["normalized"] == late) or "(?!)")
+            re.compile("|".join(re.escape(one["content"]) for one in added if one["normalized"] == late) or "(?!)")
             for late in (False, True)
         )
 

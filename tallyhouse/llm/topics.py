@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import document_key, seeded_draw
 from tallyhouse.llm.storage import keeps_only_result, store
-from tallyhouse.llm.words import even_batches, split_words
+from tallyhouse.llm.words import NOT_ALPHANUMERIC, even_batches, split_words
 from tallyhouse.operators.joins import lookup
 
 _DIMENSIONS = 64
 _VECTOR_LENGTH = 100
 _CONTENT_WORD_BYTES = 5
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
 @keeps_only_result
@@ -51,7 +50,7 @@ def describe_documents(documents: DataFrame, topics: int = 8, passes: int = 4, s
 
 def _embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in even_batches(batches):
-        words = split_words(batch["text"], _SEPARATORS, lower=True)
+        words = split_words(batch["text"], NOT_ALPHANUMERIC, lower=True)
         hashes = words.hashes().view(np.int64)
         is_content = (pc.binary_length(words.vocabulary).to_numpy() >= _CONTENT_WORD_BYTES)[words.ids]
         bounds = np.arange(len(batch) + 1) * _DIMENSIONS

@@ -52,7 +52,7 @@ def write_archives(
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in even_batches(batches) for row in batch.to_pylist())
+        rows = (row for batch in even_batches(batches, column="payload") for row in batch.to_pylist())
         if (first := next(rows, None)) is None:
             return
         task, (file_system, path) = TaskContext.get(), FileSystem.from_uri(target)
@@ -65,9 +65,9 @@ def write_archives(
         file_system.move(unfinished, f"{path}/{name}")
         yield pa.record_batch({"records": [written]})
 
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(F.struct("page_id", "url").alias("page"), payload.alias("text"), F.sha1(payload).alias("sha1"))
-    large = rows.where(F.length("text") >= min_revisit_bytes).groupBy("sha1")
+    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    rows = pages.select(F.struct("page_id", "url").alias("page"), payload).withColumn("sha1", F.sha1("payload"))
+    large = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("sha1")
     repeated = large.agg(F.max("page").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     with scratch_scope(spark):
         planned = rows.join(store(repeated.drop("copies")), "sha1", "left")
@@ -75,7 +75,7 @@ def write_archives(
 
 
 def _encode_page(row: Mapping[str, Any], date: str) -> bytes:
-    page, original, payload = row["page"], row["original"], row["text"]
+    page, original, payload = row["page"], row["original"], row["payload"]
     is_revisit = original is not None and original["page_id"] != page["page_id"]
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 WHITE_SPACE = b" \t\n\v\f\r"
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # A task works on this much text at a time, and needs some twenty times as much memory for it.
 BATCH_BYTES = 2 << 20
@@ -65,11 +66,13 @@ def binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def even_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `limit` bytes of `text`. A longer text stays whole."""
+def even_batches(
+    batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `limit` bytes of `column`. A longer value stays whole."""
     pending, held = [], 0
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + 16
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + 16
         for part in chunks(sizes, max(limit // 8, 1)):
             pending.append(batch[part])
             held += sizes[part].sum()

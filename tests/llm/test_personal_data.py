@@ -54,7 +54,8 @@ def model(sample):
 
 def test_certain_spans_equal_those_of_the_plain_patterns(spark, model):
     random = Random(1)
-    pieces = [*"0159..--  @+()_aZ\n😀é", "255", "256", "0000255", "1.2.3", "a@b.c", "+1 555", "4111 1111 1111 1111", "0" * 7]
+    pieces = [*"0159..--  @+()_aZ\n😀é", "255", "256", "0000255", "1.2.3", "a@b.c", "+1 555", "0" * 7]
+    pieces.append("4111 1111 1111 1111")
     texts = ["".join(random.choices(pieces, k=random.randrange(40))) for _ in range(2000)]
     texts += ["a@b.c_d@e.f", "999.1.1.1.1", "1.2.3.4@5.6.7.8", "+378282246310005", "1." * 7 + "1"]
     rows = [*enumerate(texts), *odd_rows(5000, "😀 a@b.c")]
@@ -66,7 +67,8 @@ def test_certain_spans_equal_those_of_the_plain_patterns(spark, model):
 
 
 def test_long_runs_neither_overflow_nor_stall(spark, model):
-    runs = ["a" * 300_000, "1 " * 150_000, "7" * 300_000, "x@y" + ".z" * 150_000, "+1" + "(" * 300_000, "a@b.c " * 20_000]
+    runs = ["a" * 300_000, "1 " * 150_000, "7" * 300_000, "x@y" + ".z" * 150_000, "+1" + "(" * 300_000]
+    runs.append("a@b.c " * 20_000)
     found = find_personal_data(documents(spark, enumerate(f"{run}, 1.2.3.4 e@f.g" for run in runs), 6), model)
     ends = found.select("doc_id", F.size("spans"), F.right(redact(F.col("text"), F.col("spans")), F.lit(12)))
     assert_rows(ends, [(doc_id, size, "[IP] [EMAIL]") for doc_id, size in enumerate([2, 2, 2, 3, 2, 20_002])])

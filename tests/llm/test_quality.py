@@ -79,6 +79,7 @@ def test_filter_runs_in_the_scan_without_python(spark, sample_dir):
 def test_query_keeps_good_documents_and_rejects_junk(spark, sample_dir):
     verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, sample_dir).collect()}
     expected = [counted(*row) for row in table_rows(sample_dir, "documents", "doc_id", "text")]
-    assert_rows([row[:7] for row in verdicts.values()], [(*row, row[1] < 50 or 2 * row[5] > row[1]) for row in expected])
+    expected = [(*row, row[1] < 50 or 2 * row[5] > row[1]) for row in expected]
+    assert_rows([row[:7] for row in verdicts.values()], expected)
     for doc_id, good in table_rows(sample_dir, "labels", "doc_id", "quality"):
         assert verdicts[doc_id].kept == (good == 1 and not verdicts[doc_id].base_failed)

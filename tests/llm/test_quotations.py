@@ -30,7 +30,8 @@ def in_reply_order(parents):
 
 
 def test_levels_attributions_and_code():
-    text = "Hi.\nOn Monday, Bo wrote:\n\n> Al schrieb am Freitag:\n> > one\n>>two\n > three\n```\n>>> 1 + 1\n```\nI wrote:"
+    text = "Hi.\nOn Monday, Bo wrote:\n\n> Al schrieb am Freitag:\n> > one\n>>two\n > three\n"
+    text += "```\n>>> 1 + 1\n```\nI wrote:"
     assert split_quotes(text) == [
         (0, ["Hi."]),
         (1, []),
@@ -58,7 +59,8 @@ def test_trees_survive_a_round_trip_through_quotes(cluster_like):
                 quote = "Someone wrote:\n" + indent(older + fill(" ".join(said[parent][message % 3 :]), 30), "> ")
             rows.append((thread, message, f"{quote}\n{' '.join(said[message])}"))
         expected += [(thread, *place, " ".join(said[place[3]])) for place in in_reply_order(parents)]
-    assert_rows(link_conversations(messages(cluster_like, rows)).drop("role", "quote_levels", "linked_levels"), expected)
+    linked = link_conversations(messages(cluster_like, rows))
+    assert_rows(linked.drop("role", "quote_levels", "linked_levels"), expected)
 
 
 def test_hearsay_ties_and_odd_messages(spark):

@@ -42,7 +42,8 @@ def test_damage_to_one_record_spares_the_others(compressed, victim, place, remov
     place %= len(units[victim])
     units[victim] = units[victim][:place] + inserted + units[victim][place + removed :]
     extents = scan(b"".join(units))
-    assert [one.record.payload for one in extents if one.record] in (payloads, payloads[:victim] + payloads[victim + 1 :])
+    salvaged = [one.record.payload for one in extents if one.record]
+    assert salvaged in (payloads, payloads[:victim] + payloads[victim + 1 :])
     assert [one.offset + one.length for one in extents] == [*(one.offset for one in extents[1:]), sum(map(len, units))]
 
 
