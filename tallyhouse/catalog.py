@@ -30,5 +30,7 @@ def plain_sql(query: Query) -> str | None:
     That SQL pays no heed to scale. It documents the result, and the tests compare the query with it.
     """
     area = query.__module__.rpartition(".")[0]
+    if not area:
+        return None
     statement = resources.files(area) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

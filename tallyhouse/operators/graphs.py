@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import sums_of
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -29,6 +31,42 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
+def sums_upward(edges: DataFrame, amounts: DataFrame) -> DataFrame:
+    """For each `node`, the sums of the `amounts` at it and at all nodes from which (`source`, `target`) edges reach it.
+
+    Where a node's way up is unique, sums are carried by jumps that double in length, so a deep tree costs one row
+    per node and pass. Only amounts below a fork or a loop need the paths themselves, to be counted once.
+    """
+    measures = [column for column in amounts.columns if column != "node"]
+    edges = edges.select("source", "target").dropna()
+
+    def moved(rows: DataFrame, steps: DataFrame) -> DataFrame:
+        arrived = rows.join(steps.selectExpr("source AS node", "target"), "node")
+        return arrived.drop("node").withColumnRenamed("target", "node")
+
+    def summed(*parts: DataFrame) -> DataFrame:
+        return union_all(parts).groupBy("node").agg(*sums_of(*measures))
+
+    # A fork is made a loop of its own, so that the jumps from below it never run out either.
+    only_way = F.expr("if(min(target) = max(target), min(target), source)").alias("target")
+    jumps = [materialize(edges.groupBy("source").agg(only_way))]
+    sizes = [None, jumps[0].count()]
+    while sizes[-1] not in (0, sizes[-2]):
+        doubled = moved(jumps[-1].toDF("source", "node"), jumps[-1])
+        jumps.append(materialize(doubled.selectExpr("source", "node AS target")))
+        sizes.append(jumps[-1].count())
+
+    tangled = jumps.pop().selectExpr("source AS node")
+    carried = amounts.join(tangled, "node", "left_anti")
+    above_tangled = tangled.union(moved(tangled, edges))
+    for jump in jumps:
+        carried = materialize(summed(carried, moved(carried, jump)))
+        above_tangled = materialize(above_tangled.union(moved(above_tangled, jump)).distinct())
+    paths = shortest_paths(edges.join(above_tangled.toDF("source"), "source", "left_semi")).where("source <> target")
+    in_tangle = amounts.join(tangled, "node", "left_semi")
+    return summed(carried, in_tangle, moved(in_tangle, paths))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For undirected links given as two columns of ids, each `node` with its `component`, the least id in it.
 

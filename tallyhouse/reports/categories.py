@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import sums_of, total_or_zero
+from tallyhouse.functions.money import as_total, sums_of, total_or_zero
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.graphs import shortest_paths
+from tallyhouse.operators.graphs import shortest_paths, sums_upward
 from tallyhouse.operators.joins import lookup
 from tallyhouse.reports.items import item_sales
+from tallyhouse.sources.scratch import materialize
 
 
 def ancestors(categories: DataFrame) -> DataFrame:
     """Each category row's own name at distance 0, and every name above it at its least distance."""
-    above_parent = categories.selectExpr("id", "parentname AS source").join(_names_above(categories), "source")
+    names_above = shortest_paths(_parent_links(categories))
+    above_parent = categories.selectExpr("id", "parentname AS source").join(names_above, "source")
     reached = union_all(
         [
             categories.selectExpr("id", "name AS ancestor_name", "0 AS distance"),
@@ -31,26 +33,21 @@ def ancestors(categories: DataFrame) -> DataFrame:
 
 def tree_sales(headers: DataFrame, lines: DataFrame, items: DataFrame, categories: DataFrame) -> DataFrame:
     """Each item category's own sales, and its total with everything below it. A line counts once per name."""
-    own = (
+    own = materialize(
         item_sales(headers, lines)
-        .join(items.selectExpr("id AS itemid", "itemcategoryname AS source").dropna(), "itemid")
-        .groupBy("source")
-        .agg(*sums_of("line_count", "sales_amount"))
+        .join(items.selectExpr("id AS itemid", "itemcategoryname AS node").dropna(), "itemid")
+        .groupBy("node")
+        .agg(*sums_of("line_count"), total_or_zero("sales_amount").alias("sales"))
     )
-    itself = items.selectExpr("itemcategoryname AS source", "itemcategoryname AS target")
-    counts_under = itself.unionByName(_names_above(categories).drop("distance")).distinct()
-    is_own = F.col("source") == F.col("category_name")
-    return (
-        own.join(counts_under.withColumnRenamed("target", "category_name"), "source")
-        .groupBy("category_name")
-        .agg(
-            F.sum(F.when(is_own, F.col("line_count")).otherwise(0)).alias("own_lines"),
-            F.sum("line_count").alias("total_lines"),
-            total_or_zero(F.when(is_own, F.col("sales_amount"))).alias("own_sales"),
-            total_or_zero("sales_amount").alias("total_sales"),
-        )
+    totals = sums_upward(_parent_links(categories), own).toDF("node", "total_lines", "total_sales")
+    return totals.join(own, "node", "left").select(
+        F.col("node").alias("category_name"),
+        F.zeroifnull("line_count").alias("own_lines"),
+        "total_lines",
+        as_total(F.zeroifnull("sales")).alias("own_sales"),
+        "total_sales",
     )
 
 
-def _names_above(categories: DataFrame) -> DataFrame:
-    return shortest_paths(categories.selectExpr("name AS source", "parentname AS target"))
+def _parent_links(categories: DataFrame) -> DataFrame:
+    return categories.selectExpr("name AS source", "parentname AS target")

@@ -27,6 +27,7 @@ _TIE_STEPS = 500
 
 # With this many counters, an item's count is off by less than 0.03% of all lines.
 _ITEM_COUNTERS = 10_000
+_FIRST_LEVEL_MERGERS = 1000
 
 
 def weekly_buyer_sketches(headers: DataFrame) -> DataFrame:
@@ -82,11 +83,20 @@ def _amount_behind(estimate: Column, amount: Column, share: float) -> Column:
 
 
 def frequent_items(lines: DataFrame, least_share: float = 0.003) -> DataFrame:
-    """The items estimated to be on at least `least_share` of the lines that name an item."""
-    leaders = F.call_function("approx_top_k", "itemid", F.lit(ceil(2 / least_share)), F.lit(_ITEM_COUNTERS))
+    """The items estimated to be on at least `least_share` of the lines that name an item.
+
+    Sketches are merged in two levels, so that no task has to merge one from every input split.
+    """
+    sketch = F.expr(f"approx_top_k_accumulate(itemid, {_ITEM_COUNTERS})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_ITEM_COUNTERS}), {ceil(2 / least_share)})")
     return (
         lines.where("itemid IS NOT NULL")
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_lines"))
+        .withColumn("merger", F.spark_partition_id() % _FIRST_LEVEL_MERGERS)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # Without a key, Spark would also try to merge no sketches at all, and fail.
+        .groupBy(F.lit(True))
+        .agg(leaders.alias("leaders"), F.sum("lines").alias("total_lines"))
         .select(F.inline("leaders").alias("itemid", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") >= F.col("total_lines") * least_share)
     )

@@ -8,10 +8,10 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import itemsets, ordered
+from tallyhouse.operators import graphs, itemsets, ordered
 from tallyhouse.operators.edits import Edit
 from tallyhouse.operators.frames import local_frame, repeat_rows, row_counts
-from tallyhouse.operators.graphs import connected_components, shortest_paths
+from tallyhouse.operators.graphs import connected_components, shortest_paths, sums_upward
 from tallyhouse.operators.joins import as_of_join, having_keys, lookup, within_key_span
 from tallyhouse.sources.scratch import materialize
 from tests.support.compare import assert_rows, executed_plan
@@ -116,6 +116,18 @@ def test_shortest_paths_end_on_a_loop(spark):
     assert_rows(shortest_paths(ring), [(node, (node + steps) % 7, steps) for node in range(7) for steps in range(1, 8)])
 
 
+def test_sums_climb_a_deep_tree_without_listing_its_paths(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(graphs, "materialize", lambda rows: sizes.append((kept := materialize(rows)).count()) or kept)
+    chain = [(node, node - 1) for node in range(1, 300)]
+    fork_and_loop = [(900, 901), (900, 902), (901, 2), (902, 2), (902, 900)]
+    edges = local_frame(spark, chain + fork_and_loop, "source int, target int")
+    amounts = local_frame(spark, [*((node, 1) for node in range(300)), (900, 1000)], "node int, amount int")
+    on_chain = [(node, 300 - node + 1000 * (node <= 2)) for node in range(300)]
+    assert_rows(sums_upward(edges, amounts), [*on_chain, (900, 1000), (901, 1000), (902, 1000)])
+    assert max(sizes) < 400
+
+
 @pytest.mark.parametrize("min_baskets", [1, 4])
 def test_frequent_sets_are_exact_with_very_large_baskets(spark, monkeypatch, min_baskets):
     monkeypatch.setattr(itemsets, "_ITEMS_PER_STRIPE", 4)
