@@ -21,11 +21,11 @@ from tallyhouse.operators.frames import computed_once
 BODY = "$[0]"
 _END_OF_BODY = uuid4().hex
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SMALL_WHOLE_NUMBER = r"(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 # The next number outside a string that the parser might round or respell, and all that comes before it.
-_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_SMALL_WHOLE_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'
+_FRAGILE_NUMBER = rf'\G((?:[^"0-9-]++|{JSON_STRING}|{_SMALL_WHOLE_NUMBER})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 # Spark's parser refuses very long strings and keys, and nesting beyond 1,000 levels. No shorter body has these.
 _SHORTEST_OVER_LIMITS = 1990
@@ -78,7 +78,7 @@ def _parse_beyond_limits(text: str | None) -> VariantVal | None:
 def _without_deep_levels(text: str) -> str:
     """Check and then empty whatever is nested far below any column, so that parsing needs little recursion."""
     open_parts, depth, copied = [[]], 0, 0
-    for token in re.finditer(rf"{_STRING}?|[\[\]{{}}]", text):
+    for token in re.finditer(rf"{JSON_STRING}?|[\[\]{{}}]", text):
         if token[0] in ("[", "{"):
             depth += 1
             if depth % _KEPT_LEVELS == 0:

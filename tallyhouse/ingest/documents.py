@@ -19,13 +19,15 @@ from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL
 # The versions of an invoice are ordered by these columns, never by when they arrive.
 VERSION_ORDER = ["run_id", "response_id"]
 
-_LINES = "$.detailItem"
+LINES_KEY = "detailItem"
+_LINES = f"$.{LINES_KEY}"
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_responses(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Replace each `body` by its `document` and `invoiceid`, or keep it as `unreadable` if it holds none.
 
-    A document is a JSON object with a whole-number id. It may stand alone or be wrapped in `d`.
+    A document is a JSON object with a whole-number id. It may stand alone or be wrapped in `d`. The `keep`
+    columns stay as they are.
     """
     wrapped = f"{BODY}.d"
     document = F.when(is_object("json", wrapped), member("json", wrapped)).otherwise(member("json", BODY))
@@ -38,6 +40,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "invoiceid",
         "document",
         "if(invoiceid IS NULL, body, NULL) AS unreadable",
+        *keep,
     )
 
 

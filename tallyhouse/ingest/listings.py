@@ -51,6 +51,10 @@ class Listings:
         """One row per listing, with its `status`."""
         return self._slots.where("page_no = stop_page").select(*LISTING, "status")
 
+    def read_page_ids(self) -> DataFrame:
+        """The `page_id` of every fetch that counts and comes before its listing's stop."""
+        return self._read_slots().select("page_id")
+
     def records(self, entity: str | None = None) -> DataFrame:
         """The objects before each stop, of one entity or of all, as `record` with their run, entity and page."""
         is_wanted = F.col("entity") == entity if entity else F.lit(True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ingest import documents, landing, records
 from tallyhouse.ingest.conform import conform_csv
+from tallyhouse.ingest.drift import profile_fields
 from tallyhouse.ingest.listings import Listings
 from tallyhouse.ingest.quarantine import QUARANTINE
 from tallyhouse.ingest.responses import SavedResponses
@@ -80,6 +81,11 @@ def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.drop("malformed_rows", "min_key", "max_key")
 
 
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the fields and value types of each run's responses, to catch new, renamed or retyped fields."""
+    return profile_fields(*Dataset(spark, data_dir).read_all(tables.LIST_PAGES, tables.INVOICE_DOCS))
+
+
 def read_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered item records as CSV files, one folder per run, and read them back as typed rows."""
     items = Dataset(spark, data_dir).read(tables.LANDED_CSV).where(F.col("entity") == tables.ITEM.entity)

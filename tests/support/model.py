@@ -269,9 +269,8 @@ class Model:
                 if isinstance(line, dict)
             ]
             strays = [place for place, line in elements if not isinstance(line, dict)]
-            found.append(
-                {**response, "invoiceid": header["invoiceid"], "header": header, "lines": lines, "strays": strays}
-            )
+            parts = {"document": document, "header": header, "lines": lines, "strays": strays}
+            found.append({**response, "invoiceid": header["invoiceid"], **parts})
         return sorted(found, key=lambda response: (response["run_id"], response["response_id"]))
 
     @cached_property
@@ -452,6 +451,39 @@ class Model:
             for table in EXTRACTED_TABLES
         ]
 
+    def schema_drift(self) -> list[Record]:
+        names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+        counts: Counter = Counter()
+
+        def visit(run_id: int, entity: str, path: str, value: Any) -> None:
+            counts[run_id, entity, path, names.get(type(value), "number")] += 1
+            for key, member in value.items() if isinstance(value, dict) else ():
+                visit(run_id, entity, f"{path}.{key}", member)
+            for element in value if isinstance(value, list) else ():
+                visit(run_id, entity, f"{path}[]", element)
+
+        read = {table.entity: [field.json_path for field in table.fields if field.in_json] for table in EXTRACTED_TABLES}
+        read["invoice"] += [f"detailItem[].{path}" for path in read["invoiceDetail"]]
+        masters = [listing for listing in self.listings if listing["entity"] in {t.entity for t in MASTER_TABLES}]
+        records = [(listed["run_id"], listed["entity"], record) for listed in masters for record in listed["records"]]
+        records += [(fetched["run_id"], "invoice", fetched["document"]) for fetched in self.documents]
+        for run_id, entity, record in records:
+            for key, value in record.items():
+                visit(run_id, entity, key, value)
+        first_runs = {key[1:]: key[0] for key in sorted(counts, reverse=True)}
+        return [
+            {
+                "run_id": run_id,
+                "entity": entity,
+                "path": path,
+                "json_type": kind,
+                "value_count": times,
+                "first_run_id": first_runs[entity, path, kind],
+                "mapped": any(f"{source}.".startswith((f"{path}.", f"{path}[")) for source in read[entity]),
+            }
+            for (run_id, entity, path, kind), times in counts.items()
+        ]
+
     def read_landing_csv(self) -> list[Record]:
         return [{**record, **record["row"]} for record in self.csv_records if record["table"] is ITEM and record["row"]]
 
@@ -551,6 +583,31 @@ class Model:
             for entry in self.append(stored, self.runs("backfill")[0])
         ]
 
+    def publish_catalog(self) -> list[Record]:
+        def month(day: date | None) -> date | None:
+            return day.replace(day=1) if day and date(2010, 1, 1) <= day <= date(2110, 12, 30) else None
+
+        def published(build: int) -> list[Record]:
+            sizes = {f"staging.stg_{table.name[4:]}": len(rows) for table, rows in stored.items()}
+            for master in ("branch", "warehouse", "customer", "item"):
+                sizes[f"marts.dim_{master}"] = sizes[f"staging.stg_{master}"]
+            sizes["marts.dim_date"] = (date(2110, 12, 31) - date(2010, 1, 1)).days
+            months = {header["invoiceid"]: month(header["transdate"]) for header in stored[INVOICE]}
+            sold = [line for line in stored[INVOICE_DETAIL] if line["invoiceid"] in months]
+            by_month = grouped([{**line, "month": months[line["invoiceid"]]} for line in sold], "month")
+            rows = [(name, None, size, None) for name, size in sizes.items() if size]
+            rows += [("marts.fact_sales", day, len(own), total(own, "salesamount")) for day, own in by_month.items()]
+            columns = ("build", "table_name", "month_start", "row_count", "sales_amount")
+            return [dict(zip(columns, (build, *row), strict=True)) for row in rows]
+
+        stored = self.stored()
+        first = published(1)
+        for run in self.runs("backfill")[:1]:
+            appended = dict(stored)
+            self.append(appended, run)
+            stored.update({table: appended[table] for table in (INVOICE, INVOICE_DETAIL)})
+        return first + published(2)
+
     def incremental_load(self) -> list[Record]:
         stored = self.stored()
         for run in self.runs("weekly"):
