@@ -60,6 +60,12 @@ def read_extracted(landing: Dataset, run: Run, tables: Sequence[RawTable]) -> Ba
     return _csv_batches(landing.spark, [run], tables, records)
 
 
+def file_batch(spark: SparkSession, source: str, table: RawTable, run: Run) -> Batches:
+    """One CSV file, or a folder of its parts, as the run's batch for a table."""
+    records = read_csv(spark, source, table, run.extracted_at).withColumn("run_id", _run_id(run.run_id))
+    return _csv_batches(spark, [run], [table], lambda _: records)
+
+
 def land_records(records: DataFrame, run_ids: Sequence[int], tables: Sequence[RawTable], landing: Dataset) -> None:
     """Write delivered records as CSV files, one folder per table and run, and set malformed ones aside."""
     records = records.where(F.col("run_id").isin(*run_ids))

@@ -29,6 +29,10 @@ _RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _PLAIN_RECORD = r'^[^"\r\n]*+\z'
 
 
+class UnfitHeader(ValueError):
+    """A file's header names a column twice, or one that its table lacks."""
+
+
 def interval_folder(root: str, table: RawTable, interval: Period) -> str:
     """Where an interval's extract lands: masters are named by its first day, invoices by both ends."""
     days = (interval.start, interval.end) if table in INVOICE_TABLES else (interval.start,)
@@ -105,8 +109,8 @@ def read_csv(
 def _layout(file: str, header: str, table: RawTable) -> list[int | None]:
     """Where the file has each of the table's columns."""
     names = [name.strip('"').lower() for name in header.removesuffix("\r").split(",")]
-    if len(set(table.columns).intersection(names)) < len(names):
-        raise ValueError(f"the header of {file} has a column twice, or one that {table.name} lacks")
+    if unfit := sorted({name for name in names if name not in table.columns or names.count(name) > 1}):
+        raise UnfitHeader(f"the header of {file} has a column twice, or one that {table.name} lacks: {unfit}")
     return [names.index(column) if column in names else None for column in table.columns]
 
 
