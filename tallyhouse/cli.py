@@ -15,6 +15,7 @@ from tallyhouse.billing.totals import sync_totals
 from tallyhouse.catalog import Query, all_queries
 from tallyhouse.ingest.intake import add_run
 from tallyhouse.ingest.runs import BACKFILL, WEEKLY
+from tallyhouse.loading.deliveries import load_csv_file
 from tallyhouse.loading.invoices import InvoiceStore
 from tallyhouse.loading.loads import upsert_documents
 from tallyhouse.loading.warehouse import import_tables
@@ -77,7 +78,10 @@ _OPTIONS = {
     },
     "--tables": {"nargs": "+", "choices": list(_RAW_TABLES), "default": list(_RAW_TABLES)},
     "--table": {"required": True, "choices": list(_DELIVERABLE)},
-    "--database": {"help": "the database in Spark's catalog that shows the tables; by default named as their folder"},
+    "--into": {"required": True, "choices": list(_RAW_TABLES)},
+    "--csv": {"required": True, "nargs": "+", "metavar": "FILE", "help": "CSV files with a header line"},
+    "--infer-members": {"action": "store_true", "help": "add the members that are known only from invoices"},
+    "--prefix": {"default": "", "help": "put before the names raw, staging and marts of the catalog's databases"},
     "--url": {"required": True, "help": "the JDBC URL of the target"},
     "--append": {"action": "store_true", "help": "add to the target's rows instead of replacing them"},
     "--every": {"help": "keep running with this trigger interval, such as '5 minutes'"},
@@ -111,7 +115,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Copy existing raw tables into the warehouse. This is also how branches get there."""
     wanted = [_RAW_TABLES[name] for name in args.tables]
-    import_tables(Dataset(spark, args.data), Dataset(spark, args.warehouse), wanted)
+    import_tables(Dataset(spark, args.data), _warehouse(spark, args), wanted)
 
 
 @_command("add-run", "--files", "--extracts", "--kind", "--start", "--end", "--extracted-at")
@@ -121,7 +125,7 @@ def _add_run(spark: SparkSession, args: Namespace) -> None:
     print(add_run(Dataset(spark, args.extracts), args.files, args.kind, interval, extracted_at).run_id)
 
 
-@_command("backfill", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--database")
+@_command("backfill", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--prefix")
 def _backfill(spark: SparkSession, args: Namespace) -> bool:
     """Append the masters and a date range of invoices to the raw tables."""
     report = backfill_range(*_folders(spark, args), args.start, args.end, args.run_id)
@@ -129,14 +133,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> bool:
     return report.where("status = 'failed'").isEmpty()
 
 
-@_command("weekly", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--calendar", "--database")
+@_command("weekly", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--calendar", "--prefix")
 def _weekly(spark: SparkSession, args: Namespace) -> bool:
     """Load one weekly interval and rebuild the marts."""
     calendar = Period.parse(*args.calendar)
     return weekly.run_interval(*_folders(spark, args), args.start, args.end, args.run_id, calendar).marts_rebuilt
 
 
-@_command("catch-up", "--extracts", "--warehouse", "--calendar", "--database")
+@_command("catch-up", "--extracts", "--warehouse", "--calendar", "--prefix")
 def _catch_up(spark: SparkSession, args: Namespace) -> bool:
     """Load every weekly run that is not in the run log yet. Fails if the newest was refused."""
     newest_first = weekly.catch_up(*_folders(spark, args), Period.parse(*args.calendar)).sort("run_id", ascending=False)
@@ -154,58 +158,66 @@ def _extract(spark: SparkSession, args: Namespace) -> bool:
     return objection is None
 
 
-@_command("load", "--landing", "--warehouse", "--start", "--end", "--calendar", "--database")
+@_command("load", "--landing", "--warehouse", "--start", "--end", "--calendar", "--prefix")
 def _load(spark: SparkSession, args: Namespace) -> bool:
     """Load one interval's CSV files and rebuild the marts."""
-    landing, warehouse = Dataset(spark, args.landing), Dataset(spark, args.warehouse)
+    landing, warehouse = Dataset(spark, args.landing), _warehouse(spark, args)
     calendar = Period.parse(*args.calendar)
     return reloads.load_landed_interval(landing, warehouse, args.start, args.end, calendar).marts_rebuilt
 
 
-@_command("load-manual", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--calendar", "--database")
+@_command("load-manual", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--calendar", "--prefix")
 def _load_manual(spark: SparkSession, args: Namespace) -> bool:
     """Load a manual delivery of CSV records and rebuild the marts."""
     calendar = Period.parse(*args.calendar)
     return reloads.load_manual_run(*_folders(spark, args), args.start, args.end, args.run_id, calendar).marts_rebuilt
 
 
-@_command("correct-window", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--database")
+@_command("load-csv", "--csv", "--warehouse", "--into", "--extracted-at", "--prefix")
+def _load_csv(spark: SparkSession, args: Namespace) -> bool:
+    """Append CSV files to a raw table by their header names. A refused file does not stop the others."""
+    warehouse, loaded_at = _warehouse(spark, args), args.extracted_at or datetime.now()
+    outcomes = [load_csv_file(warehouse, _RAW_TABLES[args.into], file, loaded_at) for file in args.csv]
+    return all(outcome.loaded for outcome in outcomes)
+
+
+@_command("correct-window", "--extracts", "--warehouse", "--start", "--end", "--run-id", "--prefix")
 def _correct_window(spark: SparkSession, args: Namespace) -> bool:
     """Load only the invoices of a manual delivery, and merge the changes into the fact."""
     return reloads.correct_window(*_folders(spark, args), args.start, args.end, args.run_id).loaded
 
 
-@_command("upsert", "--extracts", "--warehouse", "--database")
+@_command("upsert", "--extracts", "--warehouse", "--prefix")
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge the latest fetched version of every invoice into the raw tables."""
     extracts, warehouse = _folders(spark, args)
     upsert_documents(warehouse, extracts.read(tables.INVOICE_DOCS))
 
 
-@_command("purge", "--warehouse", "--start", "--end", "--database")
+@_command("purge", "--warehouse", "--start", "--end", "--prefix")
 def _purge(spark: SparkSession, args: Namespace) -> None:
     """Delete a period of invoices with their lines from the raw tables."""
-    InvoiceStore(Dataset(spark, args.warehouse)).purge(Period.parse(args.start, args.end))
+    InvoiceStore(_warehouse(spark, args)).purge(Period.parse(args.start, args.end))
 
 
 @_command("sync-totals", "--warehouse")
 def _sync_totals(spark: SparkSession, args: Namespace) -> None:
     """Update the totals and balance of every stored header from its lines."""
-    InvoiceStore(Dataset(spark, args.warehouse)).update_headers(sync_totals)
+    InvoiceStore(_warehouse(spark, args)).update_headers(sync_totals)
 
 
-@_command("build-marts", "--warehouse", "--calendar", "--database")
+@_command("build-marts", "--warehouse", "--calendar", "--infer-members", "--prefix")
 def _build_marts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the dimensions and the fact from the raw tables."""
-    warehouse = Dataset(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     InvoiceStore(warehouse).recover()
-    star.build_marts(warehouse, warehouse, Period.parse(*args.calendar))
+    star.write_star(warehouse, warehouse, Period.parse(*args.calendar), infer_members=args.infer_members)
 
 
-@_command("refresh-fact", "--warehouse", "--database")
+@_command("refresh-fact", "--warehouse", "--prefix")
 def _refresh_fact(spark: SparkSession, args: Namespace) -> None:
     """Merge whatever has changed in the invoices into the fact, keeping the audit times of the rest."""
-    refresh_fact(Dataset(spark, args.warehouse)).groupBy("change").count().show()
+    refresh_fact(_warehouse(spark, args)).groupBy("change").count().show()
 
 
 @_command("customer-history", "--extracts", "--warehouse")
@@ -214,10 +226,10 @@ def _customer_history(spark: SparkSession, args: Namespace) -> None:
     history.update_customer_history(*_folders(spark, args))
 
 
-@_command("register", "--warehouse", "--database")
+@_command("register", "--warehouse", "--prefix")
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Register the tables and staging views in Spark's catalog, for reporting tools."""
-    register_warehouse(Dataset(spark, args.warehouse), args.database)
+    register_warehouse(_warehouse(spark, args))
 
 
 @_command("deliver", "--warehouse", "--table", "--url", "--append")
@@ -225,7 +237,7 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Write a table to a relational database."""
     table, database = _DELIVERABLE[args.table], Database(args.url)
     write = database.append if args.append else database.replace
-    write(table, Dataset(spark, args.warehouse).read(table))
+    write(table, _warehouse(spark, args).read(table))
 
 
 @_command("stream", "stream", "--extracts", "--warehouse", "--every")
@@ -249,7 +261,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     succeeded = command(spark, args) is not False
     # Even a job with a refused load may have changed other tables.
-    if "database" in args and command is not _register:
+    if "prefix" in args and command is not _register:
         _register(spark, args)
     return 0 if succeeded else 1
 
@@ -265,8 +277,12 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Dataset:
+    return Dataset(spark, args.warehouse, getattr(args, "prefix", None))
+
+
 def _folders(spark: SparkSession, args: Namespace) -> tuple[Dataset, Dataset]:
-    return Dataset(spark, args.extracts), Dataset(spark, args.warehouse)
+    return Dataset(spark, args.extracts), _warehouse(spark, args)
 
 
 def _parameters(query: Query, settings: Sequence[str]) -> dict[str, str | list[str]]:

@@ -3,41 +3,107 @@
 from __future__ import annotations
 
 import json
-import re
 from urllib.parse import unquote
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.money import total
+from tallyhouse.marts.fact import join_dimension
+from tallyhouse.marts.inferred import COMPLETED
 from tallyhouse.marts.staging import view_name
-from tallyhouse.marts.tables import DIMENSIONS, FACT_SALES
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.marts.tables import DIM_DATE, DIMENSIONS, FACT_SALES
+from tallyhouse.operators.frames import union_all
+from tallyhouse.sources.dataset import Dataset, StoredTable
 from tallyhouse.sources.files import exists, qualified
-from tallyhouse.sources.tables import RAW_TABLES
+from tallyhouse.sources.scratch import is_scratch
+from tallyhouse.sources.tables import RAW_TABLES, Table
+
+LAYERS = ("raw", "staging", "marts")
 
 
-def register_warehouse(warehouse: Dataset, database: str | None = None) -> None:
-    """Register the raw and mart tables that exist, where they lie, with the staging views over them.
+def register_warehouse(warehouse: Dataset) -> None:
+    """Name the tables that exist in the databases `raw` and `marts`, and views of the raw ones in `staging`.
 
-    No data is copied, and running it again makes the catalog learn of new months. The `database` is by default
-    named after the warehouse's folder. One that already describes another warehouse is refused.
+    Those names begin with the warehouse's `catalog_prefix`; without one, nothing is published. No data is copied,
+    and running it again makes the catalog learn of new months and forget those that are gone. A name that another
+    warehouse holds is refused, unless that was a trial in scratch.
     """
+    if warehouse.catalog_prefix is None:
+        return
     spark = warehouse.spark
-    folder = qualified(spark, warehouse.folder)
-    database = database or re.sub(r"\W|^(?=\d)", "_", folder.rpartition("/")[2], flags=re.ASCII)
-    if not (database.isascii() and database.isidentifier()):
-        raise ValueError(f"not a plain database name: {database!r}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    present = [table for table in (*RAW_TABLES, *DIMENSIONS, FACT_SALES) if exists(spark, warehouse.path(table))]
-    for table in present:
-        stored, name = warehouse.stored(table), f"{database}.{table.name}"
-        layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
-        statement = f"CREATE TABLE IF NOT EXISTS {name} ({stored.schema}) USING parquet {layout} LOCATION :path"
-        spark.sql(statement, {"path": qualified(spark, stored.path)})
-        location = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])["location"]
-        if qualified(spark, stored.path) not in (qualified(spark, location), qualified(spark, unquote(location))):
-            raise ValueError(f"{name} lies at {location}; name another database for {folder}")
+    raw, staging, marts = _databases(warehouse.catalog_prefix)
+    for database in (raw, staging, marts):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    present = {
+        f"{raw if table in RAW_TABLES else marts}.{table.name}": warehouse.stored(_as_written(warehouse, table))
+        for table in (*RAW_TABLES, *DIMENSIONS, FACT_SALES)
+        if exists(spark, warehouse.path(table))
+    }
+    # All names are looked at before any is changed, so that a refusal leaves no mix of two warehouses.
+    outdated = {name: stored for name, stored in present.items() if not _is_registered(name, stored)}
+    for name, stored in present.items():
+        table = stored.table
+        if name in outdated:
+            # The table is external, so dropping its name removes no file.
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
+            statement = f"CREATE TABLE {name} ({stored.schema}) USING parquet {layout} LOCATION :path"
+            spark.sql(statement, {"path": qualified(spark, stored.path)})
         if table.partition:
             spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         spark.catalog.refreshTable(name)
-    for table in set(RAW_TABLES).intersection(present):
-        columns = ", ".join(f"{field.name} AS {field.staged_name}" for field in table.fields)
-        source = f"SELECT {columns} FROM {database}.{table.name}"
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{view_name(table)} AS {source}")
+        if table in RAW_TABLES:
+            columns = ", ".join(f"{field.name} AS {field.staged_name}" for field in table.fields)
+            spark.sql(f"CREATE OR REPLACE VIEW {staging}.{view_name(table)} AS SELECT {columns} FROM {name}")
+
+
+def published_sizes(reader: SparkSession, catalog_prefix: str = "") -> DataFrame:
+    """The `row_count` of every staging view and mart that has rows, read by its name alone.
+
+    The fact has a row per `month_start`, with its `sales_amount`. The month is null for dates outside the calendar.
+    """
+    _, staging, marts = _databases(catalog_prefix)
+
+    def named(name: str) -> DataFrame:
+        return reader.table(name).withColumn("table_name", F.lit(name))
+
+    months = named(f"{marts}.{DIM_DATE.name}").select("id", month_start("date_day")).toDF("inv_date_id", "month_start")
+    fact = join_dimension(named(f"{marts}.{FACT_SALES.name}"), DIM_DATE, months, "inv_date_id")
+    names = [f"{staging}.{view_name(table)}" for table in RAW_TABLES] + [f"{marts}.{dim.name}" for dim in DIMENSIONS]
+    others = (named(name).select("table_name") for name in names)
+    return (
+        union_all([fact.select("table_name", "month_start", "sales_amount"), *others])
+        .groupBy("table_name", "month_start")
+        .agg(F.count("*").alias("row_count"), total("sales_amount").alias("sales_amount"))
+    )
+
+
+def _databases(prefix: str) -> list[str]:
+    names = [prefix + layer for layer in LAYERS]
+    if not (prefix.isascii() and names[0].isidentifier()):
+        raise ValueError(f"a plain database name cannot begin with {prefix!r}")
+    return names
+
+
+def _as_written(warehouse: Dataset, table: Table) -> Table:
+    """The table's declaration, or that of the completed dimension if its members were inferred."""
+    if table in COMPLETED and warehouse.spark.read.parquet(warehouse.path(table)).columns == COMPLETED[table].columns:
+        return COMPLETED[table]
+    return table
+
+
+def _is_registered(name: str, stored: StoredTable) -> bool:
+    """Whether the name already stands for this table. Raises an error if it may not be given to it."""
+    spark = stored.spark
+    if not spark.catalog.tableExists(name):
+        return False
+    entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+    location = entry.get("location")
+    if entry["type"] == "EXTERNAL":
+        if qualified(spark, stored.path) in (qualified(spark, location), qualified(spark, unquote(location))):
+            return {column["name"] for column in entry["columns"]} - {stored.table.partition} == {*stored.table.columns}
+        if is_scratch(location):
+            return False
+    raise ValueError(f"{name} already stands for {location or 'a view'}; give {stored.path} another catalog prefix")

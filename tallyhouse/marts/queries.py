@@ -11,6 +11,7 @@ from tallyhouse.ingest.runs import MANUAL, list_runs
 from tallyhouse.loading.loads import replace_invoices
 from tallyhouse.loading.warehouse import import_tables
 from tallyhouse.marts import history, star
+from tallyhouse.marts.inferred import member_sales
 from tallyhouse.marts.refresh import refresh_fact
 from tallyhouse.marts.staging import publish_views
 from tallyhouse.marts.tables import CUSTOMER_HISTORY, DIM_BRANCH, DIM_CUSTOMER, DIM_ITEM, DIM_WAREHOUSE, FACT_SALES
@@ -71,6 +72,13 @@ def build_marts(
     return built.with_attributes(attributes).select("detail_nk", *names, "quantity", "sales_amount")
 
 
+def infer_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a star whose dimensions also hold the members known only from invoices, and list each member's sales."""
+    marts = Dataset.in_scratch(spark, "marts")
+    star.write_star(Dataset(spark, data_dir), marts, infer_members=True)
+    return member_sales(marts)
+
+
 def fact_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the first manual run's window, merge only the changed lines into the stored fact, and list them."""
     data = Dataset(spark, data_dir)

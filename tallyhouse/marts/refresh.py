@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import all_equal
 from tallyhouse.loading.invoices import InvoiceStore
 from tallyhouse.marts.fact import sales_fact
+from tallyhouse.marts.star import recover_star
 from tallyhouse.marts.tables import DIMENSIONS, FACT_KEYS, FACT_MEASURES, FACT_SALES
 from tallyhouse.operators.edits import Edit
 from tallyhouse.sources.dataset import Dataset
@@ -31,8 +32,7 @@ def refresh_fact(
     have vanished, are then compared. Without them, the whole fact is. Unchanged rows keep both audit times,
     updated rows keep `created_at`, and months in which nothing differs are not written.
     """
-    rewrite = Rewrite(warehouse, FACT_SALES)
-    rewrite.finish()
+    recover_star(warehouse)
     invoices = InvoiceStore(warehouse).read()
     headers, lines = invoices if months is None else invoices.in_months(months)
     old = stored = warehouse.stored(FACT_SALES).read(months)
@@ -44,7 +44,7 @@ def refresh_fact(
 
     edit = Edit(differing, FACT_SALES.key, MONTH)
     added = differing.where("entering IS NOT NULL").withColumnRenamed("entering", MONTH)
-    rewrite.apply(edit.content(stored, added), partitions=edit.partitions, gathered=True)
+    Rewrite(warehouse, FACT_SALES).apply(edit.content(stored, added), partitions=edit.partitions, gathered=True)
     return differing.where("change IS NOT NULL").select(
         "detail_nk", "change", "old_sales_amount", F.col("sales_amount").alias("new_sales_amount")
     )

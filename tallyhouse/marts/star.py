@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import sums_of, total
 from tallyhouse.marts.dimensions import derive_dimensions
 from tallyhouse.marts.fact import LINKS, join_dimension, sales_fact
+from tallyhouse.marts.inferred import COMPLETED, complete_dimension
+from tallyhouse.marts.metastore import register_warehouse
 from tallyhouse.marts.staging import publish_views
 from tallyhouse.marts.tables import DIM_DATE, DIMENSIONS, FACT_KEYS, FACT_SALES
 from tallyhouse.periods import CALENDAR, Period
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.rewrite import Rewrite
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, Table
 
 DATE_ROLES = {"invoice": "inv_date_id", "due": "due_date_id", "ship": "ship_date_id"}
@@ -115,22 +118,45 @@ def write_dimensions(
 
 
 def write_star(
-    raw: Dataset, marts: Dataset, calendar: Period = CALENDAR, built_at: datetime | None = None
+    raw: Dataset,
+    marts: Dataset,
+    calendar: Period = CALENDAR,
+    built_at: datetime | None = None,
+    infer_members: bool = False,
 ) -> dict[str, int | Decimal | None]:
-    """Replace the five dimensions and then the fact, which takes its keys from them.
+    """Write the five dimensions and then the fact, which takes its keys from them, and publish all six together.
 
-    Returns `fact_rows` and `fact_sales_amount`, which are added up while the fact is written.
+    The earlier marts stay as they are until everything is written. With `infer_members`, the dimensions are
+    completed by the members that only invoices know. Returns `fact_rows` and `fact_sales_amount`, which are
+    added up while the fact is written.
     """
-    dimensions = write_dimensions(raw, marts, DIMENSIONS, calendar)
-    # A refresh that was stopped must not be completed on top of the new fact.
-    Rewrite(marts, FACT_SALES).finish()
+
+    def stage(dimension: Table) -> DataFrame:
+        members, target = derive_dimensions(raw, [dimension], calendar)[dimension], marts.stored(dimension)
+        if infer_members and dimension in COMPLETED:
+            members, target = complete_dimension(dimension, members, raw), marts.stored(COMPLETED[dimension])
+        target.stage(members)
+        return target.read_staged()
+
+    recover_star(marts)
+    with scratch_scope(raw.spark):
+        staged = run_together(raw.spark, [partial(stage, dimension) for dimension in DIMENSIONS])
+    dimensions = dict(zip(DIMENSIONS, staged, strict=True))
     fact = sales_fact(raw.read(INVOICE), raw.read(INVOICE_DETAIL), dimensions, built_at, gathered=True)
     written = Observation()
     figures = (F.count("*").alias("fact_rows"), total("sales_amount").alias("fact_sales_amount"))
-    marts.stored(FACT_SALES).overwrite(fact.observe(written, *figures), gathered=True)
+    marts.stored(FACT_SALES).stage(fact.observe(written, *figures), gathered=True)
+    Rewrite(marts, *DIMENSIONS, FACT_SALES).commit()
+    register_warehouse(marts)
     return written.get
 
 
+def recover_star(marts: Dataset) -> None:
+    """Settle a rebuild, or a refresh of the fact, that was stopped while its tables were being swapped in."""
+    Rewrite(marts, *DIMENSIONS, FACT_SALES).finish()
+    Rewrite(marts, FACT_SALES).finish()
+
+
 def publish_star(raw: Dataset, marts: Dataset) -> Star:
     """Give this session the staging views, and the stored marts under their names."""
     publish_views(raw)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import TOTAL_TYPE, total
 from tallyhouse.ingest.quarantine import QUARANTINE
 from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import BACKFILL, WEEKLY, Run, list_runs
+from tallyhouse.loading.loads import append_batches, count_stored_keys
 from tallyhouse.loading.warehouse import create_tables, import_tables, working_copy
+from tallyhouse.marts.metastore import published_sizes
+from tallyhouse.marts.star import write_star
 from tallyhouse.marts.tables import FACT_SALES
 from tallyhouse.operators.frames import local_frame, union_all
 from tallyhouse.plans import reloads, weekly
@@ -26,6 +29,11 @@ _CONTROL_AMOUNTS = {
     tables.INVOICE_DETAIL: "salesamount",
 }
 
+_PUBLISHED_SIZES = tables.Table(
+    "published_sizes",
+    {"build": "int", "table_name": "string", "month_start": "date", "row_count": "bigint", "sales_amount": TOTAL_TYPE},
+)
+
 
 def weekly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first weekly interval and return the rebuilt fact, or no rows if a load was refused."""
@@ -95,5 +103,29 @@ def backfill_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(attempts).drop("refusal")
 
 
+def publish_catalog(spark: SparkSession, data_dir: str, catalog_prefix: str = "") -> DataFrame:
+    """Build before and after appending the first backfill's invoices, and count what another session finds by name."""
+    data = Dataset(spark, data_dir)
+    warehouse = Dataset.in_scratch(spark, "warehouse", catalog_prefix)
+
+    def build(number: int) -> None:
+        write_star(warehouse, warehouse)
+        sizes = published_sizes(spark.newSession(), catalog_prefix)
+        warehouse.stored(_PUBLISHED_SIZES).append(sizes.withColumn("build", F.lit(number)))
+
+    def build_from_stored() -> None:
+        import_tables(data, warehouse)
+        build(1)
+
+    if run := _first_run(data, BACKFILL):
+        actions = [lambda: SavedResponses(data, [run], tables.INVOICE_TABLES).batches(), build_from_stored]
+        batches, _ = run_together(spark, actions)
+        append_batches(warehouse, batches, run, tables.INVOICE_TABLES, count_stored_keys(warehouse, batches, run))
+    else:
+        build_from_stored()
+    build(2)
+    return warehouse.read(_PUBLISHED_SIZES)
+
+
 def _first_run(data: Dataset, kind: str) -> Run | None:
     return next(iter(list_runs(data.read(tables.EXTRACT_RUNS), kind)), None)

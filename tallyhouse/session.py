@@ -36,6 +36,8 @@ _START_DEFAULTS = {
     # Loads and micro-batches repeat a few hundred plans. With these two, each is compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A session that remembered a published table's files would miss the next rebuild.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Recording the Python call site of every column operation takes longer than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

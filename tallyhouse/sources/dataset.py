@@ -20,18 +20,20 @@ _PREVIOUS = "_previous"
 class Dataset:
     """The tables in one folder: delivered extracts, the warehouse itself, or the state of a stream.
 
-    Opening one gives the session the `SQL_DEFAULTS` that it does not set itself.
+    Opening one gives the session the `SQL_DEFAULTS` that it does not set itself. Marts that are built here are
+    published in Spark's catalog, in databases whose names begin with `catalog_prefix`, unless that is None.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, catalog_prefix: str | None = ""):
         apply_defaults(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.catalog_prefix = catalog_prefix
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, label: str) -> Dataset:
+    def in_scratch(cls, spark: SparkSession, label: str, catalog_prefix: str | None = None) -> Dataset:
         """A new, empty dataset for results that need not outlive the application."""
-        return cls(spark, scratch_folder(spark, label))
+        return cls(spark, scratch_folder(spark, label), catalog_prefix)
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
@@ -109,6 +111,10 @@ class StoredTable:
         for partition in partitions or ():
             make_folder(self.spark, self.folder_of(partition, self.staging))
 
+    def read_staged(self) -> DataFrame:
+        """The rows that are staged and not yet published."""
+        return self.spark.read.schema(self.schema).parquet(self.staging)
+
     def publish(self, partitions: Collection[int] | None = None) -> None:
         """Swap what is staged for the stored content, by renaming folders. After a stop, call it again.
 

@@ -36,6 +36,10 @@ class Rewrite:
             return
         pairs = zip(self._targets, contents, strict=True)
         run_together(self._spark, [partial(target.stage, rows, partitions, gathered) for target, rows in pairs])
+        self.commit(partitions)
+
+    def commit(self, partitions: Collection[int] | None = None) -> None:
+        """Publish the tables, which must all have been staged."""
         write_note(self._spark, self._note, json.dumps({"partitions": partitions and sorted(partitions)}))
         self.finish()
 

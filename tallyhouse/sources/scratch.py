@@ -6,6 +6,7 @@ by the application that made it: when its `scratch_scope` ends, or else when the
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -32,6 +33,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def is_scratch(path: str) -> bool:
+    """Whether the path lies in a scratch folder, of this application or an earlier one."""
+    return re.search(r"/tallyhouse-[\w-]+-[0-9a-f]{32}(/|$)", path) is not None
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends. Their DataFrames must not leave it."""

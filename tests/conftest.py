@@ -11,6 +11,7 @@ from tallyhouse.session import apply_defaults, build_session
 from tallyhouse.sources.dataset import Dataset
 from tests.support.awkward import awkward_tables
 from tests.support.builder import Builder
+from tests.support.catalog import own_catalog
 
 
 @pytest.fixture(scope="session")
@@ -85,11 +86,12 @@ def cluster_like(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture
-def dataset(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Dataset]:
+def dataset(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Iterator[Callable[..., Dataset]]:
     """Makes a new dataset: with a builder's tables, or an empty folder."""
 
     def make(data: Builder | None = None) -> Dataset:
         folder = tmp_path_factory.mktemp("dataset")
         return Dataset(spark, data.write(folder) if data else str(folder))
 
-    return make
+    with own_catalog(spark):
+        yield make

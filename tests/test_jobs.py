@@ -6,8 +6,10 @@ import pytest
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.cli import main
+from tallyhouse.marts.star import build_marts
 from tallyhouse.marts.tables import CUSTOMER_HISTORY, FACT_SALES
-from tallyhouse.plans.weekly import RUN_LOG
+from tallyhouse.plans.backfill import backfill_range
+from tallyhouse.plans.weekly import RUN_LOG, run_interval
 from tallyhouse.sources.tables import BRANCH, CUSTOMER, EXTRACTED_TABLES, INVOICE, INVOICE_DETAIL
 from tallyhouse.streaming.sales import STREAMED_FACT
 from tests.support.builder import Builder, document
@@ -78,15 +80,27 @@ def test_a_backfill_starts_a_warehouse_and_is_refused_the_second_time(folders, w
 
 
 def test_a_week_can_be_loaded_into_a_new_warehouse_and_is_seen_by_name(spark, extracts, folders, warehouse):
-    database = Path(warehouse.folder).name
     assert main(["weekly", *folders, *WEEK]) == 0
     assert fact_keys(warehouse) == [2001, 2101]
-    assert spark.newSession().table(f"{database}.fact_sales").count() == 2
+    assert spark.newSession().table("marts.fact_sales").count() == 2
 
     assert main(["correct-window", *folders, *FEBRUARY]) == 0
-    assert spark.newSession().table(f"{database}.fact_sales").count() == 3
-    with pytest.raises(ValueError, match="another database"):
-        main(["register", "--warehouse", extracts.folder, "--database", database])
+    assert spark.newSession().table("marts.fact_sales").count() == 3
+    with pytest.raises(ValueError, match="another catalog prefix"):
+        main(["register", "--warehouse", extracts.folder])
+
+
+def test_the_weekly_job_publishes_by_itself_and_an_open_session_sees_the_new_month(spark, extracts, warehouse):
+    reader = spark.newSession()
+    backfill_range(extracts, warehouse, *HISTORY[1::2])
+    build_marts(warehouse, warehouse)
+    assert [reader.table(name).count() for name in ("marts.fact_sales", "marts.dim_customer")] == [2, 1]
+
+    run_interval(extracts, warehouse, *WEEK[1::2])
+
+    assert_rows(reader.table("marts.fact_sales").groupBy("invoice_month").count(), [(202502, 2), (202603, 2)])
+    for name in ("marts.dim_customer", "staging.stg_customer"):
+        assert_rows(reader.table(name).select("customer_name"), [("customer of run 2",)])
 
 
 @pytest.mark.usefixtures("imported")

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from tallyhouse.ingest.responses import SavedResponses, master_snapshots
 from tallyhouse.ingest.runs import BACKFILL, WEEKLY, list_runs
 from tallyhouse.loading.invoices import InvoiceStore
-from tallyhouse.loading.warehouse import working_copy
-from tallyhouse.marts import history
+from tallyhouse.loading.warehouse import import_tables, working_copy
+from tallyhouse.marts import history, star
 from tallyhouse.marts.dimensions import derive_dimensions
 from tallyhouse.marts.fact import sales_fact
-from tallyhouse.marts.metastore import register_warehouse
+from tallyhouse.marts.inferred import member_sales
 from tallyhouse.marts.refresh import refresh_fact
-from tallyhouse.marts.star import Star, build_marts
+from tallyhouse.marts.star import Star, build_marts, write_star
 from tallyhouse.marts.tables import CUSTOMER_HISTORY, DIM_DATE, DIM_ITEM, FACT_SALES
 from tallyhouse.periods import Period
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import CUSTOMER, EXTRACT_RUNS, INVOICE_TABLES, ITEM, MONTH
 from tests.support.builder import Builder
 from tests.support.compare import AUDIT_TIMES, assert_records, assert_rows
+from tests.support.faults import stopped_at
 from tests.support.model import Model
 
 YEAR = Period.parse("2026-01-01", "2026-12-31")
@@ -62,21 +63,79 @@ def test_a_refreshed_fact_equals_a_rebuilt_one_and_keeps_audit_times(raw, datase
     )
 
 
-def test_a_rebuild_replaces_every_table_and_is_seen_under_the_published_names(spark, raw):
-    warehouse = working_copy(raw)
+def test_a_rebuild_replaces_every_table_and_is_seen_under_the_published_names(spark, raw, tmp_path):
+    warehouse = Dataset(spark, tmp_path, catalog_prefix="east_")
+    import_tables(raw, warehouse)
     build_marts(warehouse, warehouse, YEAR)
-    register_warehouse(warehouse, "published")
-    assert spark.table("published.fact_sales").count() == 5
+    assert spark.table("east_marts.fact_sales").count() == 5
 
     InvoiceStore(warehouse).purge(Period.parse("2026-02-01", "2026-02-28"))
     build_marts(warehouse, warehouse, Period.parse("2026-01-01", "2026-01-31"))
-    register_warehouse(warehouse, "published")
 
-    for prefix in ("", "published."):
-        assert_rows(spark.table(f"{prefix}fact_sales").select("detail_nk"), [(101,), (301,)])
-        assert_rows(spark.table(f"{prefix}stg_invoice").select("invoice_id"), [(1,), (3,)])
-        assert spark.table(f"{prefix}dim_date").count() == 31
-    assert_rows(spark.sql("SHOW PARTITIONS published.fact_sales"), [(f"{MONTH}=202601",), (f"{MONTH}=220501",)])
+    for staging, marts in (("", ""), ("east_staging.", "east_marts.")):
+        assert_rows(spark.table(f"{marts}fact_sales").select("detail_nk"), [(101,), (301,)])
+        assert_rows(spark.table(f"{staging}stg_invoice").select("invoice_id"), [(1,), (3,)])
+        assert spark.table(f"{marts}dim_date").count() == 31
+    assert_rows(spark.sql("SHOW PARTITIONS east_marts.fact_sales"), [(f"{MONTH}=202601",), (f"{MONTH}=220501",)])
+
+
+def test_a_build_whose_fact_fails_leaves_all_the_earlier_marts(spark, raw, dataset, monkeypatch):
+    warehouse = dataset()
+    import_tables(raw, warehouse)
+    write_star(warehouse, warehouse, YEAR)
+
+    def failing_fact(*args, **options):
+        return sales_fact(*args, **options).where(F.assert_true(F.col("detail_nk") != 202).isNull())
+
+    monkeypatch.setattr(star, "sales_fact", failing_fact)
+    with pytest.raises(Exception, match="is not true"):
+        write_star(warehouse, warehouse, Period.parse("2026-01-01", "2026-01-31"))
+
+    reader = spark.newSession()
+    assert [reader.table(f"marts.{name}").count() for name in ("dim_date", "fact_sales")] == [365, 5]
+
+
+def test_a_refresh_first_completes_a_rebuild_that_stopped_between_its_tables(raw):
+    warehouse = working_copy(raw)
+    with stopped_at(DIM_ITEM):
+        write_star(warehouse, warehouse, YEAR)
+    assert refresh_fact(warehouse).isEmpty()
+    assert warehouse.read(FACT_SALES).count() == 5
+
+
+def test_a_trial_never_takes_the_names_of_a_warehouse_or_of_a_foreign_table(spark, raw, dataset):
+    write_star(raw, Dataset.in_scratch(spark, "trial", catalog_prefix=""), YEAR)
+    write_star(raw, dataset(), Period.parse("2026-01-01", "2026-01-31"))
+    spark.sql("CREATE DATABASE foreign_marts")
+    spark.range(3).write.saveAsTable("foreign_marts.dim_item")
+
+    for prefix in ("", "foreign_"):
+        with pytest.raises(ValueError, match="another catalog prefix"):
+            write_star(raw, Dataset.in_scratch(spark, "trial", prefix), YEAR)
+
+    assert [spark.table(name).count() for name in ("marts.dim_date", "foreign_marts.dim_item")] == [31, 3]
+
+
+def test_inferred_members_take_the_newest_name_and_give_way_to_a_late_master(spark, dataset):
+    data = Builder()
+    later = {"extractedat": "2026-03-05 00:00:00"}
+    data.invoice(1, "2026-01-15", {"itemid": 7, "itemname": "newest", "salesamount": "1", **later}, customerid=9)
+    data.invoice(2, "2026-01-16", {"itemid": 7, "itemname": "older"}, {"itemid": 7, "salesamount": "2", **later}, {})
+    data.invoice(3, None, branchid=4, branchname="first")
+    data.invoice(4, None, branchid=4, branchname="second ")
+    data.store(INVOICE_TABLES[1], 999, invoiceid=99, itemid=8, warehouseid=8)
+    marts = dataset()
+    write_star(dataset(data), marts, YEAR, infer_members=True)
+
+    inferred = [("customer", 9, None, True, 1, 1), ("branch", 4, "second ", True, 0, 0)]
+    assert_rows(member_sales(marts).drop("id"), [*inferred, ("item", 7, "newest", True, 3, 3)])
+    assert_rows(marts.read(FACT_SALES).where("item_id IS NULL").select("detail_nk"), [(203,)])
+    (placeholder,) = spark.table("marts.dim_item").where("is_inferred").collect()
+
+    data.store(ITEM, 7, name="from the catalogue")
+    write_star(dataset(data), marts, YEAR, infer_members=True)
+    assert_rows(member_sales(marts).drop("id"), [*inferred, ("item", 7, "from the catalogue", False, 3, 3)])
+    assert_rows(marts.read(DIM_ITEM).select("id"), [(placeholder.id,)])
 
 
 def test_the_fact_takes_keys_from_current_rows_only(raw):

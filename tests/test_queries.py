@@ -2,7 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from functools import cache
 
 import pytest
@@ -10,15 +10,16 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.catalog import all_queries, plain_sql
+from tests.support.catalog import own_catalog
 from tests.support.compare import AUDIT_TIMES, assert_rows, physical_plan, sql_over
 from tests.support.model import Model
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 WITH_MODEL = [name for name in QUERIES if hasattr(Model, name)]
-DATASETS = ["awkward", "sample", "empty"]
+DATASETS = ["awkward", "sample", "empty", "odd"]
 UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython|collect_list|collect_set")
-# The only function that may run in Python is the second try at bodies that Spark's parser refuses.
+# The only column function that may run in Python is the second try at bodies that Spark's parser refuses.
 PYTHON_STEPS = re.compile(r"EvalPython \[(?!_parse_beyond_limits)")
 
 model_of = cache(Model)
@@ -42,7 +43,8 @@ def results(request, spark):
         write(writer, *args, **options)
 
     def run(name, folder):
-        result = QUERIES[name](spark.newSession(), folder)
+        with own_catalog(spark) if name == "publish_catalog" else nullcontext():
+            result = QUERIES[name](spark.newSession(), folder)
         assert_scalable(result)
         return result.schema, result.collect()
 
@@ -57,7 +59,7 @@ def results(request, spark):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", [*DATASETS, "odd"])
+@pytest.mark.parametrize("data", DATASETS)
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_agrees_with_its_sql(request, results, name, data):
     expected = sql_over(request.getfixturevalue(f"{data}_dir")).sql(plain_sql(QUERIES[name])).to_arrow_table()
