@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from inspect import getdoc, signature
@@ -80,7 +80,10 @@ _OPTIONS = {
     "--table": {"required": True, "choices": list(_DELIVERABLE)},
     "--into": {"required": True, "choices": list(_RAW_TABLES)},
     "--csv": {"required": True, "nargs": "+", "metavar": "FILE", "help": "CSV files with a header line"},
-    "--infer-members": {"action": "store_true", "help": "add the members that are known only from invoices"},
+    "--infer-members": {
+        "action": BooleanOptionalAction,
+        "help": "add the members that are known only from invoices; by default as in the last build",
+    },
     "--prefix": {"default": "", "help": "put before the names raw, staging and marts of the catalog's databases"},
     "--url": {"required": True, "help": "the JDBC URL of the target"},
     "--append": {"action": "store_true", "help": "add to the target's rows instead of replacing them"},

@@ -15,7 +15,8 @@ from tallyhouse.functions.money import as_total, total
 from tallyhouse.marts.tables import DIM_BRANCH, DIM_CUSTOMER, DIM_ITEM, DIM_WAREHOUSE, FACT_SALES
 from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.files import exists, write_note
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, RawTable, Table
 
 
@@ -35,6 +36,22 @@ REFERENCES = {
 
 # A completed dimension takes the place of the plain one, whose readers pass over the further column.
 COMPLETED = {plain: Table(plain.name, {**plain.types, "is_inferred": "boolean"}) for plain in REFERENCES}
+# An empty file of this name lies beside its rows, and is swapped in and out with them.
+_MARKER = "_COMPLETED"
+
+
+def as_stored(dimension: Table, marts: Dataset) -> Table:
+    """The declaration of the completed dimension if that is what the marts hold, or else the given one."""
+    is_completed = dimension in COMPLETED and exists(marts.spark, f"{marts.path(dimension)}/{_MARKER}")
+    return COMPLETED[dimension] if is_completed else dimension
+
+
+def stage_completed(dimension: Table, members: DataFrame, raw: Dataset, marts: Dataset) -> None:
+    """Stage the result of `complete_dimension` as the dimension's next content."""
+    target = marts.stored(COMPLETED[dimension])
+    with scratch_scope(marts.spark):
+        target.stage(complete_dimension(dimension, members, raw))
+    write_note(marts.spark, f"{target.staging}/{_MARKER}", "")
 
 
 def complete_dimension(dimension: Table, members: DataFrame, raw: Dataset) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.money import total
 from tallyhouse.marts.fact import join_dimension
-from tallyhouse.marts.inferred import COMPLETED
+from tallyhouse.marts.inferred import as_stored
 from tallyhouse.marts.staging import view_name
 from tallyhouse.marts.tables import DIM_DATE, DIMENSIONS, FACT_SALES
 from tallyhouse.operators.frames import union_all
@@ -37,7 +37,7 @@ def register_warehouse(warehouse: Dataset) -> None:
     for database in (raw, staging, marts):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     present = {
-        f"{raw if table in RAW_TABLES else marts}.{table.name}": warehouse.stored(_as_written(warehouse, table))
+        f"{raw if table in RAW_TABLES else marts}.{table.name}": warehouse.stored(as_stored(table, warehouse))
         for table in (*RAW_TABLES, *DIMENSIONS, FACT_SALES)
         if exists(spark, warehouse.path(table))
     }
@@ -87,13 +87,6 @@ def _databases(prefix: str) -> list[str]:
     return names
 
 
-def _as_written(warehouse: Dataset, table: Table) -> Table:
-    """The table's declaration, or that of the completed dimension if its members were inferred."""
-    if table in COMPLETED and warehouse.spark.read.parquet(warehouse.path(table)).columns == COMPLETED[table].columns:
-        return COMPLETED[table]
-    return table
-
-
 def _is_registered(name: str, stored: StoredTable) -> bool:
     """Whether the name already stands for this table. Raises an error if it may not be given to it."""
     spark = stored.spark

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import sums_of, total
 from tallyhouse.marts.dimensions import derive_dimensions
 from tallyhouse.marts.fact import LINKS, join_dimension, sales_fact
-from tallyhouse.marts.inferred import COMPLETED, complete_dimension
+from tallyhouse.marts.inferred import COMPLETED, as_stored, stage_completed
 from tallyhouse.marts.metastore import register_warehouse
 from tallyhouse.marts.staging import publish_views
 from tallyhouse.marts.tables import DIM_DATE, DIMENSIONS, FACT_KEYS, FACT_SALES
@@ -22,7 +22,6 @@ from tallyhouse.periods import CALENDAR, Period
 from tallyhouse.session import run_together
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.rewrite import Rewrite
-from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, Table
 
 DATE_ROLES = {"invoice": "inv_date_id", "due": "due_date_id", "ship": "ship_date_id"}
@@ -122,25 +121,26 @@ def write_star(
     marts: Dataset,
     calendar: Period = CALENDAR,
     built_at: datetime | None = None,
-    infer_members: bool = False,
+    infer_members: bool | None = None,
 ) -> dict[str, int | Decimal | None]:
     """Write the five dimensions and then the fact, which takes its keys from them, and publish all six together.
 
     The earlier marts stay as they are until everything is written. With `infer_members`, the dimensions are
-    completed by the members that only invoices know. Returns `fact_rows` and `fact_sales_amount`, which are
-    added up while the fact is written.
+    completed by the members that only invoices know; by default they are if the last build's were. Returns
+    `fact_rows` and `fact_sales_amount`, which are added up while the fact is written.
     """
 
     def stage(dimension: Table) -> DataFrame:
-        members, target = derive_dimensions(raw, [dimension], calendar)[dimension], marts.stored(dimension)
-        if infer_members and dimension in COMPLETED:
-            members, target = complete_dimension(dimension, members, raw), marts.stored(COMPLETED[dimension])
-        target.stage(members)
-        return target.read_staged()
+        members = derive_dimensions(raw, [dimension], calendar)[dimension]
+        completed = as_stored(dimension, marts) is not dimension if infer_members is None else infer_members
+        if completed and dimension in COMPLETED:
+            stage_completed(dimension, members, raw, marts)
+        else:
+            marts.stored(dimension).stage(members)
+        return marts.stored(dimension).read_staged()
 
     recover_star(marts)
-    with scratch_scope(raw.spark):
-        staged = run_together(raw.spark, [partial(stage, dimension) for dimension in DIMENSIONS])
+    staged = run_together(raw.spark, [partial(stage, dimension) for dimension in DIMENSIONS])
     dimensions = dict(zip(DIMENSIONS, staged, strict=True))
     fact = sales_fact(raw.read(INVOICE), raw.read(INVOICE_DETAIL), dimensions, built_at, gathered=True)
     written = Observation()

@@ -133,10 +133,14 @@ def test_inferred_members_take_the_newest_name_and_give_way_to_a_late_master(spa
     (placeholder,) = spark.table("marts.dim_item").where("is_inferred").collect()
 
     data.store(ITEM, 7, name="from the catalogue")
-    write_star(dataset(data), marts, YEAR, infer_members=True)
+    write_star(dataset(data), marts, YEAR)
     assert_rows(member_sales(marts).drop("id"), [*inferred, ("item", 7, "from the catalogue", False, 3, 3)])
     assert_rows(marts.read(DIM_ITEM).select("id"), [(placeholder.id,)])
 
+    write_star(dataset(data), marts, YEAR, infer_members=False)
+    assert spark.table("marts.dim_item").columns == DIM_ITEM.columns
+    assert spark.table("marts.dim_customer").isEmpty()
+
 
 def test_the_fact_takes_keys_from_current_rows_only(raw):
     items = derive_dimensions(raw, [DIM_ITEM])[DIM_ITEM]
