@@ -10,11 +10,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.storage import store
+from tallyhouse.llm.warc.locations import arrow_uri
 from tallyhouse.llm.warc.salvage import scan_range
 from tallyhouse.operators.joins import lookup
 
@@ -50,9 +51,10 @@ class Salvage(NamedTuple):
 def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> Salvage:
     """Read the archives in a folder or pattern, plain or gzipped, on any file system that PyArrow can open.
 
-    Damage costs only the records that it touches, or their gzip member, and never fails the job. Files are read
-    in ranges of `split_bytes`, a record at a time, and are never changed. An archive inside a valid record is
-    that record's payload. Empty files and folders give no rows.
+    Damage costs only the records that it touches and the rest of their gzip member, and never fails the job. So a
+    file that was gzipped whole and then cut off still gives the records before the cut. Files are read in ranges
+    of `split_bytes`, a record at a time, and are never changed. An archive inside a valid record is that record's
+    payload. Empty files and folders give no rows.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     files = files.select(F.col("_metadata.file_path").alias("file"), F.col("length").alias("size"))
@@ -77,8 +79,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES
         "http_head",
         "payload",
     )
-    lost = extents.where("damage IS NOT NULL AND end > taken").withColumn("offset", F.greatest("offset", "taken"))
-    return Salvage(records, _merge_neighbours(lost))
+    lost = extents.where("(damage IS NOT NULL OR offset < taken) AND end > taken").fillna({"damage": "no_record"})
+    return Salvage(records, _gaps(lost.withColumn("offset", F.greatest("offset", "taken")), split_bytes))
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -95,7 +97,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for split in (split for batch in batches for split in batch.to_pylist()):
-        file_system, path = FileSystem.from_uri(quote(split["file"], safe="%/:@"))
+        file_system, path = FileSystem.from_uri(arrow_uri(quote(split["file"], safe="%/:@")))
         with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as file:
             for offset, length, record, damage in scan_range(file, split["size"], split["split"], split["stop"]):
                 content = record._asdict() if record else {}
@@ -115,18 +117,32 @@ def _overhangs(extents: DataFrame) -> DataFrame:
     return reaches.select("file", "split", F.max("reach").over(earlier).alias("taken")).where("taken > split")
 
 
-def _merge_neighbours(lost: DataFrame) -> DataFrame:
-    """One gap for each run of failed attempts."""
-    in_file = Window.partitionBy("file").orderBy("offset")
-    reach = F.max("end").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+def _gaps(lost: DataFrame, split_bytes: int) -> DataFrame:
+    """One gap for each run of failed attempts.
+
+    Runs are found range by range. Only those at a range's border then meet the others of their file, so no task
+    has to hold all the damage of a huge file.
+    """
+    at_border = F.expr(f"offset <= greatest(split, taken) OR end >= split + {split_bytes}")
+    in_ranges = _merge_neighbours(lost.withColumn("at_border", at_border), F.col("split"))
+    in_files = _merge_neighbours(in_ranges, F.when(~F.col("at_border"), F.col("offset")))
+    return in_files.selectExpr("file", "offset", "end - offset AS length", "damage")
+
+
+def _merge_neighbours(lost: DataFrame, part: Column) -> DataFrame:
+    """Unite the stretches that touch each other within one `part` of a file."""
+    in_part = Window.partitionBy("file", "part").orderBy("offset")
+    reach = F.max("end").over(in_part.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        lost.withColumn("opens", F.col("offset") > reach)
-        .withColumn("gap", F.count_if("opens").over(in_file))
-        .groupBy("file", "gap")
+        lost.withColumn("part", part)
+        .withColumn("opens", F.col("offset") > reach)
+        .withColumn("gap", F.count_if("opens").over(in_part))
+        .groupBy("file", "part", "gap")
         .agg(
+            F.min("split").alias("split"),
             F.min("offset").alias("offset"),
-            (F.max("end") - F.min("offset")).alias("length"),
-            F.min_by("damage", "offset").alias("damage"),
+            F.max("end").alias("end"),
+            F.min_by("damage", F.struct("offset", "split")).alias("damage"),
+            F.bool_or("at_border").alias("at_border"),
         )
-        .drop("gap")
     )

@@ -9,7 +9,8 @@ from __future__ import annotations
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 from tallyhouse.llm.warc.records import VERSION_LINE, Damage, Record, read_record
@@ -20,6 +21,8 @@ _LONGEST_MARK = 16
 _STEP_BYTES = 1 << 14
 # A larger member is inflated twice, to check it and to parse it, rather than held in memory.
 _HELD_MEMBER_BYTES = 1 << 20
+# Inflating up to some place can take in a few compressed bytes of what follows it.
+_READ_AHEAD_BYTES = 8
 
 
 class Extent(NamedTuple):
@@ -31,25 +34,25 @@ class Extent(NamedTuple):
     damage: str | None = None
 
 
+# Yields what it finds, and returns the offset that it reached with the damage, if any, that stopped it there.
+type _Attempt = Generator[Extent, None, tuple[int, str | None]]
+
+
 def scan_range(file: BinaryIO, size: int, start: int, stop: int) -> Iterator[Extent]:
     """The records that begin in [`start`, `stop`) of a file of `size` bytes, and the bytes between them.
 
-    A compressed record has the extent of its gzip member, which several records may share.
+    A compressed record has the extent of its gzip member, which several records may share. If the member is
+    broken, the extent ends with the record.
     """
     at = start
     while at < stop:
         file.seek(at)
         compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-        file.seek(at)
-        end = None
-        try:
-            records, end = _open_member(file) if compressed else ([read_record(file, size)], file.tell())
-            for record in records:
-                yield Extent(at, end - at, record)
-        except Damage as damage:
-            end = end or _next_mark(file, at + 1, stop)
-            yield Extent(at, end - at, damage=str(damage))
-        at = end
+        at, damage = yield from _try_member(file, at) if compressed else _try_record(file, at, size)
+        if damage:
+            end = max(_next_mark(file, at + 1, stop), at + 1)
+            yield Extent(at, end - at, damage=damage)
+            at = end
 
 
 def _next_mark(file: BinaryIO, start: int, stop: int) -> int:
@@ -60,31 +63,62 @@ def _next_mark(file: BinaryIO, start: int, stop: int) -> int:
     return stop
 
 
-def _open_member(file: BinaryIO) -> tuple[Iterable[Record], int]:
-    """Check the gzip member at the file's position against its checksum, and give its records and its end."""
-    member = _Member(file)
-    held, size = [], 0
-    while chunk := member.inflate(_HELD_MEMBER_BYTES):
-        size += len(chunk)
-        if size <= _HELD_MEMBER_BYTES:
-            held.append(chunk)
+def _try_record(file: BinaryIO, start: int, size: int) -> _Attempt:
+    file.seek(start)
+    try:
+        record, end = read_record(file, size), file.tell()
+    except Damage as damage:
+        return start, str(damage)
+    yield Extent(start, end - start, record)
+    return end, None
+
+
+def _try_member(file: BinaryIO, start: int) -> _Attempt:
+    """Check a gzip member against its checksum, and then read its records."""
+    member = _Member(file, start)
+    held, size, failure = [], 0, None
+    try:
+        while chunk := member.inflate(_HELD_MEMBER_BYTES):
+            size += len(chunk)
+            if size <= _HELD_MEMBER_BYTES:
+                held.append(chunk)
+    except Damage as damage:
+        failure = str(damage)
     end = member.consumed
     member.seek(0)
     content = io.BytesIO(b"".join(held)) if size <= _HELD_MEMBER_BYTES else io.BufferedReader(member)
-    return _records_in(content, size), end
+    return _rescue(content, size, file, start, failure) if failure else _records_in(content, size, start, end)
 
 
-def _records_in(content: BinaryIO, size: int) -> Iterator[Record]:
-    """The valid records of a member. If anything else was in it, the first failure is raised after them."""
+def _records_in(content: BinaryIO, size: int, start: int, end: int) -> _Attempt:
+    """The valid records of a sound member. If anything else was in it, the first failure follows them."""
     failure = None
     while (at := content.tell()) < size:
         try:
-            yield read_record(content, size)
+            yield Extent(start, end - start, read_record(content, size))
         except Damage as damage:
-            failure = failure or damage
+            failure = failure or str(damage)
             content.seek(_next_mark(content, at + 1, size))
     if failure:
-        raise failure
+        yield Extent(start, end - start, damage=failure)
+    return end, None
+
+
+def _rescue(content: BinaryIO, size: int, file: BinaryIO, start: int, failure: str) -> _Attempt:
+    """The valid records with which a broken member begins.
+
+    Unless the member was merely cut off, a record needs a block digest to vouch for it. One that nothing follows
+    is given up, as the damage may then lie in its header, which no digest covers.
+    """
+    follower, end = _Member(file, start), start
+    with suppress(Damage):
+        while (record := read_record(content, size)) and content.tell() < size:
+            if failure != "truncated" and "warc-block-digest" not in record.headers:
+                break
+            follower.seek(content.tell())
+            end = follower.consumed - _READ_AHEAD_BYTES
+            yield Extent(start, end - start, record)
+    return end, failure
 
 
 class _Member(io.RawIOBase):
@@ -92,9 +126,9 @@ class _Member(io.RawIOBase):
 
     _STATE_EVERY = 16 << 20
 
-    def __init__(self, file: BinaryIO):
+    def __init__(self, file: BinaryIO, start: int):
         self.file = file
-        self.position, self.consumed, self.inflater = 0, file.tell(), zlib.decompressobj(wbits=31)
+        self.position, self.consumed, self.inflater = 0, start, zlib.decompressobj(wbits=31)
         self.states = [(0, self.consumed, None)]
 
     def inflate(self, most: int) -> bytes:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.storage import store
+from tallyhouse.llm.warc.locations import arrow_uri
 from tallyhouse.llm.warc.records import digest_label, encode_record
 from tallyhouse.llm.words import even_batches
 from tallyhouse.sources.files import make_folder, qualified
@@ -48,7 +49,7 @@ def write_archives(
     """
     spark = pages.sparkSession
     make_folder(spark, folder)
-    target, job = quote(qualified(spark, folder), safe="/:@"), uuid4().hex
+    target, job = arrow_uri(quote(qualified(spark, folder), safe="/:@")), uuid4().hex
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

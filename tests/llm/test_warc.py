@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import zlib
 from collections import Counter
 from random import Random
 
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.catalog import plain_sql
 from tallyhouse.llm import queries
+from tallyhouse.llm.warc.locations import arrow_uri
 from tallyhouse.llm.warc.reader import read_archives, resolve_revisits
 from tallyhouse.llm.warc.records import encode_record
 from tallyhouse.llm.warc.salvage import scan_range
@@ -54,6 +56,36 @@ def test_a_file_gzipped_whole_is_salvaged_inside():
     assert [one.damage or one.record.payload for one in extents] == [*payloads, "bad_length"]
 
 
+@pytest.mark.parametrize(("size", "level", "split_bytes"), [(100, 9, 1 << 20), (100, 0, 999), (50_000, 9, 300_000)])
+def test_a_cut_off_member_gives_each_record_before_the_cut_once(spark, tmp_path, size, level, split_bytes):
+    payloads = [Random(number).randbytes(size) for number in range(60)]
+    packed = gzip.compress(b"".join(map(record, payloads)), level)
+    cut_off = packed[: len(packed) * 7 // 11]
+    (tmp_path / "cut.warc.gz").write_bytes(cut_off)
+    whole = len(zlib.decompressobj(wbits=31).decompress(cut_off)) // len(record(payloads[0]))
+    records, gaps = read_archives(spark, str(tmp_path), split_bytes)
+    assert whole > 30
+    assert_rows(records.select("payload"), [(payload,) for payload in payloads[:whole]])
+    (gap,) = gaps.collect()
+    assert (gap.offset + gap.length, gap.damage) == (len(cut_off), "truncated")
+    assert gap.offset == records.selectExpr("max(offset + length)").first()[0]
+    assert gap.length < 2 * len(record(payloads[0]))
+
+
+@pytest.mark.parametrize("digests", [True, False])
+def test_a_corrupt_member_gives_only_the_records_that_a_digest_vouches_for(digests):
+    payloads = [Random(number).randbytes(20_000).hex().encode() for number in range(8)]
+    content = b"".join(map(record, payloads))
+    packed = gzip.compress(content if digests else content.replace(b"WARC-Block-Digest", b"Remark"))
+    extents = scan(flipped(packed, len(packed) * 11 // 16) + gzip.compress(record(b"next")))
+    assert [one.damage or one.record.payload for one in extents] == [*payloads[: 5 * digests], "bad_gzip", b"next"]
+
+
+def test_hadoop_names_for_s3_are_translated():
+    given = ["s3a://crawl/a", "s3n://crawl/a", "hdfs://node/s3a://a", "file:/a"]
+    assert list(map(arrow_uri, given)) == ["s3://crawl/a", "s3://crawl/a", *given[2:]]
+
+
 def test_records_of_other_writers():
     header = b"WARC/1.0\r\nwarc-type: response\r\nNote: folded\r\n  line\r\nContent-Type: application/http\r\n"
     digest = b"WARC-Payload-Digest: sha1:a9993e364706816aba3e25717850c26c9cd0d89d\r\n"
