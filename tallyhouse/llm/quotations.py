@@ -1,8 +1,9 @@
 """Turning mail and forum threads into conversations, by linking each quotation to the message it comes from.
 
-Lines that start with `>` are quoted, one level per mark. Every line and sentence is normalised and hashed, so a
-quotation is recognised even if it was trimmed, wrapped anew or changed in case. The hashes of quoted passages
-are joined to those of original ones, which gives each message its parent. No step holds a thread in one task.
+Text is quoted one level deeper for each `>` before its line, each pair of `[quote]` tags around it, and each
+"Original Message" divider above it. Every line and sentence is normalised and hashed, so a quotation is recognised
+even if it was trimmed, wrapped anew or changed in case. The hashes of quoted passages are joined to those of
+original ones, which gives each message its parent. No step holds a thread in one task.
 """
 
 from __future__ import annotations
@@ -29,6 +30,15 @@ from tallyhouse.operators.ordered import number_rows, with_previous
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*+>)*+")
 # "On Monday, Ann wrote:" in English, French, German and Spanish.
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|a écrit|schrieb\b[^:]{0,80}|escribió)\s?:\s*+$", re.IGNORECASE)
+# What mail programs write above the message that is answered, in the same languages.
+_DIVIDER_TITLES = "original message|message d'origine|ursprüngliche nachricht|mensaje original"
+# Marked lines and code come first, so that tags inside them are passed over.
+_ENCLOSURE = re.compile(
+    r"^[ \t]*+>.*|```(?s:.*?)```|`[^`\n]*+`"
+    r"|(?P<opens>\[quote(?:[= ][^\[\]\n]*+)?\])|(?P<closes>\[/quote\][ \t\r]*+\n?)"
+    rf"|(?P<divides>^[ \t]*+--++ ?(?:{_DIVIDER_TITLES}) ?--++[ \t\r]*+\n(?:[ \t]*+[\w-]++ ?:.*\n)*+)",
+    re.IGNORECASE | re.MULTILINE,
+)
 _SENTENCE_END = re.compile(r"[.!?]\s|[。！？]")
 _WORD = re.compile(r"\w+")
 _CODE_FENCE = "```"
@@ -47,7 +57,8 @@ def link_conversations(messages: DataFrame) -> DataFrame:
 
     `conversation_id` is the id of that first message, and `depth` the distance from it. `turn` counts from 0 in
     reply order: every message is followed by its replies, oldest first. `text` is without quotes and the lines
-    that introduce them; fenced code is no quote. `quote_levels` and `linked_levels` tell how much was found.
+    that introduce them; fenced code and unpaired tags are no quotes. `quote_levels` and `linked_levels` tell how
+    much was found.
 
     A null text stays null, and a text of quotes alone becomes empty. Null thread ids form one thread. Null
     message ids come last, rows with the same id are ordered by their content, and repeated rows stay separate
@@ -82,7 +93,12 @@ def link_conversations(messages: DataFrame) -> DataFrame:
 
 def split_quotes(text: str) -> list[tuple[int, list[str]]]:
     """The text as blocks of lines with their quote level, without the marks and the attribution lines."""
-    blocks = [(level, [line for _, line in lines]) for level, lines in groupby(_levelled_lines(text), itemgetter(0))]
+    blocks = [
+        (outer + marks + inner, part.split("\n"))
+        for outer, stretch in _enclosed_stretches(text)
+        for marks, lines in groupby(_levelled_lines(stretch), itemgetter(0))
+        for inner, part in _enclosed_stretches("\n".join(line for _, line in lines))
+    ]
     for (level, lines), (next_level, _) in zip_longest(blocks, blocks[1:], fillvalue=(0, [])):
         if next_level > level:
             while lines and not lines[-1].strip():
@@ -92,6 +108,23 @@ def split_quotes(text: str) -> list[tuple[int, list[str]]]:
     return blocks
 
 
+def _enclosed_stretches(text: str) -> Iterator[tuple[int, str]]:
+    """The text between paired tags and dividers, each stretch with the number of those that enclose it."""
+    opened, cuts = [], []
+    for found in _ENCLOSURE.finditer(text) if "[/" in text or "--" in text else ():
+        if found["divides"] and not opened:
+            cuts.append((*found.span(), 1))
+        elif found["opens"]:
+            opened.append(found.span())
+        elif found["closes"] and opened:
+            cuts += [(*opened.pop(), 1), (*found.span(), -1)]
+    at = depth = 0
+    for start, end, step in sorted(cuts):
+        yield depth, text[at:start]
+        at, depth = end, depth + step
+    yield depth, text[at:]
+
+
 def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
     in_code = False
     for line in text.split("\n"):

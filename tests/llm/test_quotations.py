@@ -4,6 +4,8 @@ from collections import defaultdict
 from random import Random
 from textwrap import fill, indent
 
+import pytest
+
 from tallyhouse.llm.quotations import link_conversations, split_quotes
 from tallyhouse.operators.frames import local_frame
 from tests.llm.support import prose, with_clashing_columns
@@ -41,6 +43,37 @@ def test_levels_attributions_and_code():
     ]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('[QUOTE="Bo"][quote]one[/quote]two[/QUOTE]\nmine', [(2, "one"), (1, "two"), (0, "mine")]),
+        ("> [quote=Al]one[/quote] two\nmine", [(2, "one"), (1, "two"), (0, "mine")]),
+        ("mine\n-----Original Message-----\nFrom: Bo\nTo: Al\n\ntwo\n> one", [(0, "mine"), (1, "two"), (2, "one")]),
+        ("> two\n> --- Mensaje original ---\n> De: Al\n> one\nmine", [(1, "two"), (2, "one"), (0, "mine")]),
+        ("[quote]two\n--Original Message--\none[/quote]mine", [(1, "two"), (2, "one"), (0, "mine")]),
+        ("[/quote] stray [quote] tags", [(0, "[/quote] stray [quote] tags")]),
+        ("Type `[quote]a[/quote]`.", [(0, "Type `[quote]a[/quote]`.")]),
+        ("```\n[quote]a[/quote]\n```", [(0, "```"), (0, "[quote]a[/quote]"), (0, "```")]),
+    ],
+)
+def test_forum_tags_and_mail_dividers_nest_with_marks(text, expected):
+    assert [(level, line.strip()) for level, lines in split_quotes(text) for line in lines if line.strip()] == expected
+
+
+def test_a_thread_links_across_styles_of_quoting(spark):
+    answer = "[quote=Al]Is it raining?[/quote]\nIt pours."
+    rows = [
+        ("a", 1, "Is it raining?"),
+        ("a", 2, answer),
+        ("a", 3, "> Is it raining?\nNot here."),
+        ("a", 4, f"Then I stay.\r\n\r\n-----Original Message-----\r\nFrom: Bo\r\n\r\n{answer}"),
+    ]
+    assert_rows(
+        link_conversations(messages(spark, rows)).select("turn", "parent_id", "text"),
+        [(0, None, "Is it raining?"), (1, 1, "It pours."), (2, 2, "Then I stay."), (3, 1, "Not here.")],
+    )
+
+
 def test_trees_survive_a_round_trip_through_quotes(cluster_like):
     random = Random(1)
     shapes = {
