@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.documents import having_key, seeded_draw
 from tallyhouse.llm.storage import keeps_only_result, store
 from tallyhouse.llm.topics import describe_documents
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup
 
 # Up to this many cells are raked in memory; more are raked by joins, to the same result.
@@ -79,9 +80,31 @@ def mix_documents(
 ) -> DataFrame:
     """The sampled documents with all their columns, by the tokens and topics of `describe_documents`."""
     drawn = draw_mixture(describe_documents(documents, seed=seed), margins, token_share, seed)
+    return sampled_documents(documents, drawn)
+
+
+def sampled_documents(documents: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that a result of `draw_mixture` has sampled."""
     return having_key(documents, store(drawn.where("sampled").select("key").distinct()))
 
 
+def mixture_shares(drawn: DataFrame, margins: Sequence[Margin] = TEMPERED_MARGINS) -> DataFrame:
+    """For a result of `draw_mixture`, each `margin` and `value` with its share of the tokens at three points.
+
+    `natural_share` is that of the corpus, `planned_share` what the probabilities give on average, and
+    `sampled_share` what this draw gave. Where there are no tokens to share, it is null.
+    """
+    tokens = F.zeroifnull("n_tokens")
+    chances = {"natural": F.lit(1), "planned": F.col("probability"), "sampled": F.col("sampled").cast("int")}
+    cells = store(drawn.groupBy(_cell(margins)).agg(*(F.sum(tokens * chances[name]).alias(name) for name in chances)))
+    totals = cells.agg(*(F.sum(name).alias(name) for name in chances)).first()
+    shares = [F.try_divide(F.sum(name), F.lit(totals[name])).alias(f"{name}_share") for name in chances]
+    return union_all(
+        cells.groupBy(F.lit(column).alias("margin"), F.col("cell")[column].cast("string").alias("value")).agg(*shares)
+        for column in (margin.column for margin in margins)
+    )
+
+
 @keeps_only_result
 def fit_probabilities(
     described: DataFrame,

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from tallyhouse.llm.mixing import Margin, draw_mixture, fit_probabilities, mix_documents
+from tallyhouse.llm.mixing import Margin, draw_mixture, fit_probabilities, mix_documents, mixture_shares
 from tallyhouse.llm.topics import describe_documents
 from tallyhouse.operators.frames import local_frame
 from tests.llm.support import documents, odd_rows
@@ -56,6 +56,15 @@ def test_a_scarce_value_gives_all_it_has(spark):
     assert_rows(drawn.select("source", "probability"), [("web", 0.5), ("books", 1.0), ("void", 0.0)])
 
 
+def test_shares_are_reported_before_and_after_the_draw(spark):
+    rows = [("web", 600, 0.25, False), ("web", 300, 0.5, True), (None, 100, 1.0, True), ("void", None, 0.0, False)]
+    drawn = local_frame(spark, rows, "source string, n_tokens bigint, probability double, sampled boolean")
+    expected = [("web", 0.9, 0.75, 0.75), (None, 0.1, 0.25, 0.25), ("void", 0.0, 0.0, 0.0)]
+    assert_rows(mixture_shares(drawn, [Margin("source")]).drop("margin"), expected)
+    assert_rows(mixture_shares(drawn.where("n_tokens = 600"), [Margin("source")]), [("source", "web", 1.0, 1.0, None)])
+    assert mixture_shares(drawn.limit(0), [Margin("source")]).isEmpty()
+
+
 def test_contradictory_margins_end_with_a_warning(spark, caplog):
     rows = [(1, "web", "en", 0, 100), (2, "books", "de", 0, 100)]
     margins = [Margin("source", {"web": 9, "books": 1}), Margin("lang", {"en": 1, "de": 3})]
