@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,8 +20,9 @@ from tallyhouse.marts.star import build_marts, publish_star, write_star
 from tallyhouse.marts.tables import FACT_SALES
 from tallyhouse.operators.frames import distinct_values, local_frame, row_counts
 from tallyhouse.periods import CALENDAR, Bound, Period
-from tallyhouse.session import run_together
+from tallyhouse.session import interpreting, run_together
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.files import smaller_than
 from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import (
     CUSTOMER,
@@ -28,12 +30,17 @@ from tallyhouse.sources.tables import (
     EXTRACTED_TABLES,
     INVOICE,
     INVOICE_DETAIL,
+    INVOICE_DOCS,
     INVOICE_TABLES,
     ITEM,
+    LIST_PAGES,
     RawTable,
     Table,
 )
 
+# A catch-up generates hundreds of classes. On less input than this, compiling them takes longer than it saves.
+_WORTH_COMPILING_BYTES = 2 << 20
+
 _COUNTED = {"customer_rows": CUSTOMER, "item_rows": ITEM, "invoice_rows": INVOICE, "line_rows": INVOICE_DETAIL}
 
 # One row per run that was caught up, with the size of the tables after it. The fact's are null unless rebuilt.
@@ -99,7 +106,7 @@ def catch_up(
     finished = set(distinct_values(run_log.read(), "run_id"))
     pending = [run for run in list_runs(extracts.read(EXTRACT_RUNS), WEEKLY) if run.run_id not in finished]
     if pending:
-        with scratch_scope(spark):
+        with scratch_scope(spark), _execution_for(extracts, warehouse, start_from):
             batches = _read_runs(extracts, warehouse, pending, None if finished else start_from)
             sizes: dict[RawTable, int] = {}
             for run in pending:
@@ -134,6 +141,13 @@ def rebuilt_fact(warehouse: Dataset, outcome: RunOutcome) -> DataFrame:
     return warehouse.read(FACT_SALES) if outcome.marts_rebuilt else local_frame(warehouse.spark, [], FACT_SALES.schema)
 
 
+def _execution_for(extracts: Dataset, *raw: Dataset | None) -> AbstractContextManager[None]:
+    inputs = [extracts.path(INVOICE_DOCS), extracts.path(LIST_PAGES)]
+    inputs += [folder.path(table) for folder in raw if folder for table in _COUNTED.values()]
+    is_small = smaller_than(extracts.spark, inputs, _WORTH_COMPILING_BYTES)
+    return interpreting(extracts.spark) if is_small else nullcontext()
+
+
 def _read_runs(extracts: Dataset, warehouse: Dataset, runs: Sequence[Run], start_from: Dataset | None) -> Batches:
     """The runs' batches. Reading them does not need the raw tables, so those are imported meanwhile."""
     actions = [lambda: SavedResponses(extracts, runs, EXTRACTED_TABLES).batches(warehouse.stored(QUARANTINE))]

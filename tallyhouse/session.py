@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -42,6 +43,8 @@ _START_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_INTERPRETING = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+
 MAX_CONCURRENT_JOBS = 12
 
 
@@ -60,6 +63,22 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(option, value)
 
 
+@contextmanager
+def interpreting(spark: SparkSession) -> Iterator[None]:
+    """Run the block's plans without compiling them, which pays for many plans over very few rows.
+
+    Results are the same. Options that the deployment has set itself are left alone.
+    """
+    options = [option for option in _INTERPRETING if spark.conf.get(option, None) is None]
+    for option in options:
+        spark.conf.set(option, _INTERPRETING[option])
+    try:
+        yield
+    finally:
+        for option in options:
+            spark.conf.unset(option)
+
+
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small tables do not queue behind large ones.
 

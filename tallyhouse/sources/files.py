@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+from collections.abc import Iterable
+from functools import lru_cache
+
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -17,6 +22,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def smaller_than(spark: SparkSession, paths: Iterable[str], limit: int) -> bool:
+    """Whether all files at or under the paths have fewer than `limit` bytes. Listing stops once they have more."""
+    for path in paths:
+        file_system, location = locate(spark, path)
+        if limit > 0 and file_system.exists(location):
+            files = file_system.listFiles(location, True)
+            while limit > 0 and files.hasNext():
+                limit -= files.next().getLen()
+    return limit > 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and all its parents, so that it means the same in any session."""
     file_system, location = locate(spark, path)
@@ -56,3 +72,8 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tallyhouse.ingest.conform import conform_csv
 from tallyhouse.loading.warehouse import working_copy
 from tallyhouse.periods import Period
+from tallyhouse.session import interpreting
 from tallyhouse.sources.csv_files import as_text, interval_folder, read_csv, write_csv
 from tallyhouse.sources.database import Database, embedded_database
+from tallyhouse.sources.files import smaller_than
 from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 from tallyhouse.sources.tables import BRANCH, CUSTOMER_CATEGORY, INVOICE, INVOICE_DETAIL, ITEM
 from tests.support.awkward import TRICKY_TEXT
@@ -139,3 +141,22 @@ def test_scratch_lies_in_the_checkpoint_folder_and_only_what_a_scope_made_goes(s
     assert kept.parent == passing.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert kept.is_dir()
     assert not passing.exists()
+
+
+def test_sizes_add_up_over_files_and_nested_folders(spark, tmp_path):
+    (tmp_path / "table/month=1").mkdir(parents=True)
+    (tmp_path / "table/month=1/part").write_bytes(bytes(70))
+    (tmp_path / "file").write_bytes(bytes(30))
+    paths = [str(tmp_path / name) for name in ("table", "absent", "file")]
+    assert [smaller_than(spark, paths, limit) for limit in (70, 100, 101)] == [False, False, True]
+
+
+def test_interpreting_ends_with_its_block_and_yields_to_the_deployment(spark):
+    session, option = spark.newSession(), "spark.sql.codegen.wholeStage"
+    with pytest.raises(RuntimeError), interpreting(session):
+        assert session.conf.get(option) == "false"
+        raise RuntimeError
+    assert session.conf.get(option) == "true"
+    session.conf.set(option, "true")
+    with interpreting(session):
+        assert session.conf.get(option) == "true"
