@@ -6,6 +6,9 @@ at most one row per purchase, however large a basket or popular an item is.
 
 The best offers are among the group's best items and everyone's best items. Taking as many of each as the customer
 has bought, plus the offers wanted, gives exactly the ranking that scoring the whole catalogue would.
+
+Joins here name their method. Spark would judge the shortlists by the small file of customers that they are expanded
+from, and the model by its tightly packed files, and so collect them on the driver for a broadcast.
 """
 
 from __future__ import annotations
@@ -27,14 +30,14 @@ AVERAGE_MEMBERS = 50
 def recommend(headers: DataFrame, lines: DataFrame, cutoff: date, offers: int = 10) -> DataFrame:
     """For each customer with a purchase before the cutoff, the best `offers` items they had not bought by then."""
     known = headers.where(F.isnotnull("customerid") & (F.col("transdate") < cutoff)).select("invoiceid", "customerid")
-    purchases = lines.where("itemid IS NOT NULL AND quantity > 0").join(known, "invoiceid")
+    purchases = lines.where("itemid IS NOT NULL AND quantity > 0").join(known.hint("merge"), "invoiceid")
     bought = materialize(purchases.groupBy("customerid", "itemid").agg(F.count("*").alias("times")))
     customers, popular, tastes = learn_tastes(bought)
 
     shortlists = repeat_rows(customers.withColumn("places", F.col("items_bought") + offers), "places", "place")
     candidates = [
-        shortlists.join(tastes, ["favourite", "place"]),
-        shortlists.join(popular, "place").withColumn("score", _score(F.lit(0))),
+        shortlists.join(tastes.hint("merge"), ["favourite", "place"]),
+        shortlists.join(popular.hint("shuffle_hash"), "place").withColumn("score", _score(F.lit(0))),
         bought,
     ]
     scored = union_all(candidates).groupBy("customerid", "itemid")
@@ -55,9 +58,9 @@ def learn_tastes(bought: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     popular = number_rows(shares, [F.desc("share"), "itemid"], "place")
 
     sizes = customers.groupBy("favourite").agg(F.count("*").alias("members"))
-    customers = materialize(lookup(customers, sizes, ["favourite"]))
-    in_groups = bought.join(customers, "customerid").groupBy("favourite", "members", "itemid").count()
-    scores = in_groups.join(popular, "itemid").select(
+    customers = materialize(lookup(customers, sizes.hint("shuffle_hash"), ["favourite"]))
+    in_groups = bought.join(customers.hint("merge"), "customerid").groupBy("favourite", "members", "itemid").count()
+    scores = in_groups.join(popular.hint("shuffle_hash"), "itemid").select(
         "favourite", "itemid", _score(F.col("count")).alias("score"), F.lit(1).alias("rows")
     )
     placed = running_totals(scores, ["favourite"], [F.desc("score"), "itemid"], ["rows"])

@@ -15,7 +15,7 @@ from tallyhouse.learning import queries
 from tallyhouse.learning.churn import churn_scores
 from tallyhouse.learning.demand import forecast_demand
 from tallyhouse.learning.payment_risk import risk_scores
-from tallyhouse.learning.recommendations import learn_tastes
+from tallyhouse.learning.recommendations import learn_tastes, recommend
 from tallyhouse.periods import Period
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import CUSTOMER, INVOICE, INVOICE_DETAIL
@@ -190,3 +190,15 @@ def test_negative_demand_is_reported_but_not_forecast(spark, dataset):
 def test_the_model_of_tastes_is_no_larger_than_the_purchases(spark):
     bought = spark.range(3000).selectExpr("id % 3 AS customerid", "id DIV 3 AS itemid", "1 AS times")
     assert [table.count() for table in learn_tastes(bought)] == [3, 1000, 1000]
+
+
+def test_shortlists_and_tastes_are_not_broadcast(spark, capsys):
+    headers = spark.range(200).selectExpr("id AS invoiceid", "id AS customerid", "DATE '2025-01-01' AS transdate")
+    lines = spark.range(600).selectExpr("id DIV 3 AS invoiceid", "id % 40 AS itemid", "1 AS quantity")
+    offers = recommend(headers, lines, date(2025, 12, 1))
+    assert len(offers.collect()) == 2000
+
+    offers.explain()
+    joins = [step for step in capsys.readouterr().out.splitlines() if "Join" in step and "place#" in step]
+    assert joins
+    assert not [step for step in joins if "Broadcast" in step]
