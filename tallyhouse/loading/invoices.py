@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import is_true
 from tallyhouse.functions.dates import NO_MONTH, in_period, month_key
 from tallyhouse.operators.edits import Edit
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import key_ranges, lookup
+from tallyhouse.operators.frames import gather, union_all
+from tallyhouse.operators.joins import join_in_order, key_ranges, lookup
 from tallyhouse.periods import Period
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.files import read_note, write_note
@@ -23,6 +23,9 @@ from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, MONTH, Table
 _CHANGED_INVOICES = Table("changed_invoices", {"invoiceid": "bigint"})
 _UNUSED = "unused"
 
+# The most invoices whose months are sent to every executor, to file their lines.
+_FEW_INVOICES = 100_000
+
 
 class LoadRefused(Exception):
     """A batch may not be loaded. Nothing has been written."""
@@ -75,11 +78,18 @@ class InvoiceStore:
         return Invoices(headers.drop(MONTH), lines.select(*INVOICE_DETAIL.columns))
 
     def fill(self, headers: DataFrame, lines: DataFrame) -> None:
-        """Replace both tables whole by rows from elsewhere."""
+        """Replace both tables whole by rows from elsewhere, shuffling the lines once.
+
+        Those of a long history are written in ranges of invoice ids. Where ids rise over time, a range has few months.
+        """
         self.recover()
         filed = _filed(headers)
-        filed_lines = lines.join(filed.select("invoiceid", MONTH), "invoiceid", "left").fillna(NO_MONTH, MONTH)
-        self._rewrite.apply(filed_lines, filed)
+        months, lines = filed.select("invoiceid", MONTH), lines.select(*INVOICE_DETAIL.columns)
+        if headers.count() <= _FEW_INVOICES:
+            filed_lines = gather(lines.join(F.broadcast(months), "invoiceid", "left").fillna(NO_MONTH, MONTH), MONTH)
+        else:
+            filed_lines = join_in_order(lines, months, ["invoiceid"], "left").fillna(NO_MONTH, MONTH)
+        self._rewrite.apply(filed_lines, gather(filed, MONTH), gathered=True)
 
     def replace_window(
         self, window: Period, headers: DataFrame, lines: DataFrame, backup: Dataset | None = None

@@ -21,7 +21,8 @@ from tallyhouse.marts.tables import (
     FACT_KEYS,
     FACT_MEASURES,
 )
-from tallyhouse.operators.frames import gather
+from tallyhouse.operators.edits import MAX_BROADCAST_KEYS
+from tallyhouse.operators.frames import gather, row_counts
 from tallyhouse.sources.tables import INVOICE, INVOICE_DETAIL, MONTH, Table
 
 # The raw columns that the fact is made from.
@@ -72,13 +73,49 @@ def sales_fact(
     outside `keys`, as a report need not pay for joins that it does not use. Amounts stay in the invoice's currency.
     """
     members = {key: dimensions.get(LINKS[key].dimension) for key in keys}
-    headers = stage(headers.select(*HEADER_COLUMNS), INVOICE).withColumn(MONTH, month_key("trans_date"))
-    lines = stage(lines.select(*LINE_COLUMNS), INVOICE_DETAIL)
+    headers, lines = staged_headers(headers), staged_lines(lines)
     # Customers and items may be too many to broadcast, and the customer is looked up only once per header.
     rows = lines.join(_with_key(headers, "customer_id", members.get("customer_id")), "invoice_id")
     rows = _with_key(rows, "item_id", members.get("item_id"))
-    if gathered:
-        rows = gather(rows, MONTH)
+    return _fact_rows(gather(rows, MONTH) if gathered else rows, members, built_at)
+
+
+def fact_of_joined(
+    rows: DataFrame,
+    dimensions: Mapping[Table, DataFrame],
+    built_at: datetime | None = None,
+    broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """The gathered `sales_fact`, from staged lines that are joined to their headers and gathered already.
+
+    They are shuffled again only if there are more customers or items than `broadcast_keys`.
+    """
+    members = {key: dimensions[link.dimension] for key, link in LINKS.items()}
+    sizes = row_counts({key: members[key] for key in ("customer_id", "item_id")})
+    for key, size in sizes.items():
+        rows = _with_key(rows, key, members[key].hint("broadcast" if size <= broadcast_keys else "merge"))
+    return _fact_rows(rows if max(sizes.values()) <= broadcast_keys else gather(rows, MONTH), members, built_at)
+
+
+def staged_headers(headers: DataFrame) -> DataFrame:
+    """What the fact needs of raw headers, with the month that their lines are filed under."""
+    return stage(headers.select(*HEADER_COLUMNS), INVOICE).withColumn(MONTH, month_key("trans_date"))
+
+
+def staged_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """What the fact needs of raw lines, and the `keep` columns."""
+    return stage(lines.select(*LINE_COLUMNS, *keep), INVOICE_DETAIL, *keep)
+
+
+def join_dimension(rows: DataFrame, dimension: Table, members: DataFrame, on: str) -> DataFrame:
+    """Add columns of a dimension's `members`, or nulls where it has no row.
+
+    The calendar has one row per day and is always broadcast. Others are if Spark measures them as small.
+    """
+    return rows.join(F.broadcast(members) if dimension is DIM_DATE else members, on, "left")
+
+
+def _fact_rows(rows: DataFrame, members: Mapping[str, DataFrame | None], built_at: datetime | None) -> DataFrame:
     # The keys of the small dimensions make up half of a row, so they are added after the last shuffle.
     for key in ("branch_id", "warehouse_id", "inv_date_id", "due_date_id", "ship_date_id"):
         rows = _with_key(rows, key, members.get(key))
@@ -95,14 +132,6 @@ def sales_fact(
     )
 
 
-def join_dimension(rows: DataFrame, dimension: Table, members: DataFrame, on: str) -> DataFrame:
-    """Add columns of a dimension's `members`, or nulls where it has no row.
-
-    The calendar has one row per day and is always broadcast. Others are if Spark measures them as small.
-    """
-    return rows.join(F.broadcast(members) if dimension is DIM_DATE else members, on, "left")
-
-
 def _with_key(rows: DataFrame, key: str, members: DataFrame | None) -> DataFrame:
     """Add the surrogate key `key`, under that name with a leading underscore."""
     link = LINKS[key]

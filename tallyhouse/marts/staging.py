@@ -8,9 +8,9 @@ from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.tables import RAW_TABLES, RawTable
 
 
-def stage(rows: DataFrame, table: RawTable) -> DataFrame:
-    """All or some columns of a raw table under their staging names."""
-    staged_names = {field.name: field.staged_name for field in table.fields}
+def stage(rows: DataFrame, table: RawTable, *keep: str) -> DataFrame:
+    """All or some columns of a raw table under their staging names. The `keep` columns stay as they are."""
+    staged_names = {field.name: field.staged_name for field in table.fields} | {name: name for name in keep}
     return rows.toDF(*(staged_names[column] for column in rows.columns))
 
 

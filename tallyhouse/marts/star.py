@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import sums_of, total
 from tallyhouse.marts.dimensions import derive_dimensions
-from tallyhouse.marts.fact import LINKS, join_dimension, sales_fact
+from tallyhouse.marts.fact import LINKS, fact_of_joined, join_dimension, sales_fact
 from tallyhouse.marts.inferred import COMPLETED, as_stored, stage_completed
 from tallyhouse.marts.metastore import register_warehouse
 from tallyhouse.marts.staging import publish_views
@@ -122,12 +122,14 @@ def write_star(
     calendar: Period = CALENDAR,
     built_at: datetime | None = None,
     infer_members: bool | None = None,
+    joined_lines: DataFrame | None = None,
 ) -> dict[str, int | Decimal | None]:
     """Write the five dimensions and then the fact, which takes its keys from them, and publish all six together.
 
     The earlier marts stay as they are until everything is written. With `infer_members`, the dimensions are
-    completed by the members that only invoices know; by default they are if the last build's were. Returns
-    `fact_rows` and `fact_sales_amount`, which are added up while the fact is written.
+    completed by the members that only invoices know; by default they are if the last build's were. A caller that
+    keeps the raw tables' `JoinedLines` passes them as `joined_lines`.
+    Returns `fact_rows` and `fact_sales_amount`, which are added up while the fact is written.
     """
 
     def stage(dimension: Table) -> DataFrame:
@@ -142,7 +144,10 @@ def write_star(
     recover_star(marts)
     staged = run_together(raw.spark, [partial(stage, dimension) for dimension in DIMENSIONS])
     dimensions = dict(zip(DIMENSIONS, staged, strict=True))
-    fact = sales_fact(raw.read(INVOICE), raw.read(INVOICE_DETAIL), dimensions, built_at, gathered=True)
+    if joined_lines is None:
+        fact = sales_fact(raw.read(INVOICE), raw.read(INVOICE_DETAIL), dimensions, built_at, gathered=True)
+    else:
+        fact = fact_of_joined(joined_lines, dimensions, built_at)
     written = Observation()
     figures = (F.count("*").alias("fact_rows"), total("sales_amount").alias("fact_sales_amount"))
     marts.stored(FACT_SALES).stage(fact.observe(written, *figures), gathered=True)

@@ -9,12 +9,16 @@ from itertools import batched, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, all_equal
+from tallyhouse.functions.columns import ColumnOrName, all_equal, is_true
+from tallyhouse.operators.frames import distinct_values, union_all
 
 # With this many bands between any number and e times that number, all 64-bit keys fall into fewer than 3,000.
 _BANDS_PER_E_FOLD = 32
 _MAX_RANGES = 8
 
+# A key with more rows than this is hot: they should not all meet in one task.
+_HOT_KEY_ROWS = 20_000
+
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a `summary` that was grouped by the same keys. Null keys match each other.
@@ -27,6 +31,27 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.withColumnsRenamed(renamed), all_equal(renamed.items()), how).drop(*renamed.values())
 
 
+def join_in_order(rows: DataFrame, parents: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An `inner` or `left` join whose one shuffle leaves the rows in ranges of the keys, ready to be written.
+
+    A plain join scatters them by hash, so that they need a second shuffle to make few files. The last key must be
+    the parents' id. The rows of hot ids do take a plain join, which Spark can split.
+    """
+    parent_id = keys[-1]
+    hot_ids = distinct_values(rows.groupBy(parent_id).count().where(F.col("count") > _HOT_KEY_ROWS), parent_id)
+    is_hot = is_true(F.col(parent_id).isin(hot_ids)) if hot_ids else F.lit(False)
+
+    content = F.struct(*(column for column in parents.columns if column not in keys))
+    both = union_all([rows, parents.dropna(subset=list(keys)).select(*keys, content.alias("_parent"))])
+    in_ranges = both.where(~is_hot).repartitionByRange(*keys)
+    found = in_ranges.withColumn("_found", F.collect_list("_parent").over(Window.partitionBy(*keys)))
+    explode = {"inner": F.inline, "left": F.inline_outer}[how]
+    joined = found.where("_parent IS NULL").select(*rows.columns, explode("_found"))
+    if not hot_ids:
+        return joined
+    return joined.unionByName(rows.where(is_hot).join(parents.where(is_hot), list(keys), how))
+
+
 def key_ranges(incoming: DataFrame, *keys: str) -> list[Column]:
     """For each column of whole-number keys in a batch, a condition of a few ranges that holds for all its keys.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,15 @@ from tallyhouse.ingest.batches import Batches
 from tallyhouse.ingest.quarantine import QUARANTINE
 from tallyhouse.ingest.responses import SavedResponses
 from tallyhouse.ingest.runs import WEEKLY, Run, find_run, list_runs
+from tallyhouse.loading.invoices import Invoices
 from tallyhouse.loading.loads import Outcome, refresh_masters, replace_invoices
 from tallyhouse.loading.warehouse import create_tables, import_tables
+from tallyhouse.marts.joined import JoinedLines
 from tallyhouse.marts.star import build_marts, publish_star, write_star
 from tallyhouse.marts.tables import FACT_SALES
 from tallyhouse.operators.frames import distinct_values, local_frame, row_counts
 from tallyhouse.periods import CALENDAR, Bound, Period
-from tallyhouse.session import interpreting, run_together
+from tallyhouse.session import compact_files, interpreting, run_together
 from tallyhouse.sources.dataset import Dataset
 from tallyhouse.sources.files import smaller_than
 from tallyhouse.sources.scratch import scratch_scope
@@ -106,12 +109,15 @@ def catch_up(
     finished = set(distinct_values(run_log.read(), "run_id"))
     pending = [run for run in list_runs(extracts.read(EXTRACT_RUNS), WEEKLY) if run.run_id not in finished]
     if pending:
-        with scratch_scope(spark), _execution_for(extracts, warehouse, start_from):
+        with scratch_scope(spark), compact_files(spark), _execution_for(extracts, warehouse, start_from):
             batches = _read_runs(extracts, warehouse, pending, None if finished else start_from)
             sizes: dict[RawTable, int] = {}
+            joined = JoinedLines(warehouse)
             for run in pending:
                 outcome = _load(warehouse, batches, run)
-                rebuild = partial(write_star, warehouse, warehouse, calendar) if outcome.marts_rebuilt else dict
+                if outcome.invoices.loaded:
+                    joined.note_load(run.interval, Invoices(*(batches.batch(run, table) for table in INVOICE_TABLES)))
+                rebuild = partial(_rebuild, warehouse, joined, calendar) if outcome.marts_rebuilt else dict
                 count = partial(_sizes_after, warehouse, batches, run, outcome, sizes)
                 fact_figures, sizes = run_together(spark, [rebuild, count])
                 entry = {
@@ -162,6 +168,10 @@ def _load(warehouse: Dataset, batches: Batches, run: Run) -> RunOutcome:
     return RunOutcome(*run_together(warehouse.spark, loads))
 
 
+def _rebuild(warehouse: Dataset, joined: JoinedLines, calendar: Period) -> dict[str, int | Decimal | None]:
+    return write_star(warehouse, warehouse, calendar, joined_lines=joined.read())
+
+
 def _sizes_after(
     warehouse: Dataset, batches: Batches, run: Run, outcome: RunOutcome, before: Mapping[RawTable, int]
 ) -> dict[RawTable, int]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -45,6 +45,16 @@ _START_DEFAULTS = {
 
 _INTERPRETING = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
 
+_COMPACT_FILES = {
+    # Snappy cannot shrink hexadecimal keys, which are most of the fact.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Room for the keys and names of a large catalogue, which would otherwise be spelled out on every line.
+    "parquet.dictionary.page.size": str(8 << 20),
+    # Such files unpack to dozens of times their size, and a task sorts what it has read before writing it.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 MAX_CONCURRENT_JOBS = 12
 
 
@@ -63,20 +73,20 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(option, value)
 
 
-@contextmanager
-def interpreting(spark: SparkSession) -> Iterator[None]:
+def interpreting(spark: SparkSession) -> AbstractContextManager[None]:
     """Run the block's plans without compiling them, which pays for many plans over very few rows.
 
     Results are the same. Options that the deployment has set itself are left alone.
     """
-    options = [option for option in _INTERPRETING if spark.conf.get(option, None) is None]
-    for option in options:
-        spark.conf.set(option, _INTERPRETING[option])
-    try:
-        yield
-    finally:
-        for option in options:
-            spark.conf.unset(option)
+    return _with_defaults(spark, _INTERPRETING)
+
+
+def compact_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Pack the block's Parquet files tightly, which pays for a job that writes large tables again and again.
+
+    Rows are the same. Options that the deployment has set itself are left alone.
+    """
+    return _with_defaults(spark, _COMPACT_FILES)
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -87,3 +97,15 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    options = [option for option in defaults if spark.conf.get(option, None) is None]
+    for option in options:
+        spark.conf.set(option, defaults[option])
+    try:
+        yield
+    finally:
+        for option in options:
+            spark.conf.unset(option)

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.billing.totals import sync_totals
 from tallyhouse.functions.dates import NO_MONTH
+from tallyhouse.loading import invoices
 from tallyhouse.loading.invoices import InvoiceStore, LoadRefused
 from tallyhouse.loading.warehouse import create_tables, working_copy
 from tallyhouse.periods import Period
@@ -142,3 +143,8 @@ def test_syncing_totals_changes_only_the_three_amounts(warehouse):
     InvoiceStore(warehouse).update_headers(sync_totals)
     assert_rows(warehouse.read(INVOICE).drop(*amounts), others)
     assert_rows(warehouse.read(INVOICE).select(*amounts), [(None, 10, 3.5)] * 5)
+
+
+def test_a_long_history_is_filed_like_a_short_one(warehouse, monkeypatch):
+    monkeypatch.setattr(invoices, "_FEW_INVOICES", 0)
+    assert_stored(working_copy(warehouse, INVOICE_TABLES), STORED_DATES)

@@ -1,15 +1,18 @@
 """The end-to-end jobs, started from the command line as a scheduler would."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.cli import main
+from tallyhouse.marts import joined
 from tallyhouse.marts.star import build_marts
 from tallyhouse.marts.tables import CUSTOMER_HISTORY, FACT_SALES
 from tallyhouse.plans.backfill import backfill_range
-from tallyhouse.plans.weekly import RUN_LOG, run_interval
+from tallyhouse.plans.weekly import RUN_LOG, catch_up, run_interval
 from tallyhouse.sources.tables import BRANCH, CUSTOMER, EXTRACTED_TABLES, INVOICE, INVOICE_DETAIL
 from tallyhouse.streaming.sales import STREAMED_FACT
 from tests.support.builder import Builder, document
@@ -132,6 +135,25 @@ def test_catching_up_survives_stops_and_keeps_the_marts_when_a_load_fails(extrac
     assert fact_keys(warehouse) == [101, 2001, 2101]
 
 
+def test_catching_up_joins_the_history_once_and_packs_its_files(dataset, warehouse, monkeypatch):
+    data = Builder()
+    data.invoice(1, "2026-02-10", {"salesamount": "1"})
+    for run_id, week in enumerate([("2026-03-01", "2026-03-08"), ("2026-03-08", "2026-03-15")], start=2):
+        data.run(run_id, "weekly", *week)
+        data.masters(run_id)
+        data.invoices(run_id, document(run_id, "8/3/2026", run_id * 100))
+    extracts, whole_join = dataset(data), Mock(wraps=joined.join_in_order)
+    monkeypatch.setattr(joined, "join_in_order", whole_join)
+
+    run_log = catch_up(extracts, warehouse, start_from=extracts)
+
+    assert_records(run_log.drop("refusals"), Model(extracts.folder).weekly_catch_up())
+    assert fact_keys(warehouse) == [101, 300]
+    assert whole_join.call_count == 1
+    files = Path(warehouse.path(FACT_SALES)).glob("*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 @pytest.mark.usefixtures("imported")
 def test_corrections_reach_the_fact_without_a_rebuild(folders, warehouse):
     stored = ("--warehouse", warehouse.folder)

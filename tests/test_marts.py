@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.ingest.responses import SavedResponses, master_snapshots
 from tallyhouse.ingest.runs import BACKFILL, WEEKLY, list_runs
-from tallyhouse.loading.invoices import InvoiceStore
+from tallyhouse.loading.invoices import Invoices, InvoiceStore
 from tallyhouse.loading.warehouse import import_tables, working_copy
 from tallyhouse.marts import history, star
 from tallyhouse.marts.dimensions import derive_dimensions
-from tallyhouse.marts.fact import sales_fact
+from tallyhouse.marts.fact import fact_of_joined, sales_fact
 from tallyhouse.marts.inferred import member_sales
+from tallyhouse.marts.joined import JoinedLines
 from tallyhouse.marts.refresh import refresh_fact
 from tallyhouse.marts.star import Star, build_marts, write_star
 from tallyhouse.marts.tables import CUSTOMER_HISTORY, DIM_DATE, DIM_ITEM, FACT_SALES
 from tallyhouse.periods import Period
 from tallyhouse.sources.dataset import Dataset
-from tallyhouse.sources.tables import CUSTOMER, EXTRACT_RUNS, INVOICE_TABLES, ITEM, MONTH
+from tallyhouse.sources.tables import CUSTOMER, EXTRACT_RUNS, INVOICE_DETAIL, INVOICE_TABLES, ITEM, MONTH
 from tests.support.builder import Builder
 from tests.support.compare import AUDIT_TIMES, assert_records, assert_rows
 from tests.support.faults import stopped_at
@@ -177,3 +178,24 @@ def test_history_merged_in_steps_and_twice_equals_history_built_at_once(spark, a
     history.merge_customer_snapshots(warehouse, master_snapshots(extracts, CUSTOMER))
 
     assert_records(warehouse.read(CUSTOMER_HISTORY).drop("merged_run"), Model(awkward_dir).customer_history())
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_a_fact_from_kept_lines_equals_one_from_the_raw_tables(raw, dataset, broadcast_keys):
+    warehouse, dimensions = working_copy(raw, INVOICE_TABLES), derive_dimensions(raw, calendar=YEAR)
+    joined = JoinedLines(warehouse, broadcast_keys)
+    assert joined.read().count() == 5
+
+    # Invoice 1 gains a line, 2 goes with the window, 3 loses its date, 4 is new and 9 has no header.
+    data = Builder()
+    data.store(INVOICE_DETAIL, 102, invoiceid=1, itemid=1)
+    data.invoice(3, None, {"salesamount": "50"}, customerid=1)
+    data.invoice(4, "2026-02-16", {"salesamount": "6"})
+    data.store(INVOICE_DETAIL, 901, invoiceid=9)
+    window, batch = Period.parse("2026-02-01", "2026-02-28"), Invoices(*dataset(data).read_all(*INVOICE_TABLES))
+    InvoiceStore(warehouse).replace_window(window, *batch)
+    joined.note_load(window, batch)
+
+    fact = fact_of_joined(joined.read(), dimensions, BUILT, broadcast_keys).collect()
+    assert sorted(row.detail_nk for row in fact) == [101, 102, 301, 401]
+    assert_rows(fact, sales_fact(*warehouse.read_all(*INVOICE_TABLES), dimensions, BUILT))

@@ -8,11 +8,11 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import graphs, itemsets, ordered
+from tallyhouse.operators import graphs, itemsets, joins, ordered
 from tallyhouse.operators.edits import Edit
 from tallyhouse.operators.frames import local_frame, repeat_rows, row_counts
 from tallyhouse.operators.graphs import connected_components, shortest_paths, sums_upward
-from tallyhouse.operators.joins import as_of_join, having_keys, lookup, within_key_span
+from tallyhouse.operators.joins import as_of_join, having_keys, join_in_order, lookup, within_key_span
 from tallyhouse.sources.scratch import materialize
 from tests.support.compare import assert_rows, executed_plan
 
@@ -156,3 +156,19 @@ def test_an_edit_does_not_shuffle_partitions_that_only_lose_a_few_rows(cluster_l
     stored = cluster_like.range(40).selectExpr("id", "id DIV 10 AS part")
     edit = Edit(local_frame(cluster_like, [(1, 0, None)], "id long, leaving long, entering long"), "id", "part")
     assert "ShuffleQueryStage" not in executed_plan(edit.content(stored, stored.limit(0)))
+
+
+@pytest.mark.parametrize("hot_key_rows", [100, 1000])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_in_order_equals_a_plain_one(cluster_like, rows, monkeypatch, how, hot_key_rows):
+    monkeypatch.setattr(joins, "_HOT_KEY_ROWS", hot_key_rows)
+    listed = [(1, "one"), (2, None), (3, "twice"), (3, "again"), (7, "hot"), (99, "unused"), (None, "no key")]
+    parents = local_frame(cluster_like, listed, "key int, name string")
+    assert_rows(join_in_order(rows, parents, ["key"], how), rows.join(parents, "key", how))
+
+
+def test_a_join_in_order_shuffles_once(spark):
+    children, parents = spark.range(900).selectExpr("id % 90 AS key", "id"), spark.range(90).selectExpr("id AS key")
+    joined = join_in_order(children, parents.withColumn("name", F.lit("parent")), ["key"])
+    assert executed_plan(joined).count("Exchange") == 1
+    assert [row.key for row in joined.collect()] == sorted([*range(90)] * 10)
