@@ -35,18 +35,24 @@ def join_in_order(rows: DataFrame, parents: DataFrame, keys: Sequence[str], how:
     """An `inner` or `left` join whose one shuffle leaves the rows in ranges of the keys, ready to be written.
 
     A plain join scatters them by hash, so that they need a second shuffle to make few files. The last key must be
-    the parents' id. The rows of hot ids do take a plain join, which Spark can split.
+    the parents' id. The rows of hot ids do take a plain join, which Spark can split. So do all rows if the parents'
+    keys repeat, at the price of that second shuffle.
     """
     parent_id = keys[-1]
     hot_ids = distinct_values(rows.groupBy(parent_id).count().where(F.col("count") > _HOT_KEY_ROWS), parent_id)
     is_hot = is_true(F.col(parent_id).isin(hot_ids)) if hot_ids else F.lit(False)
 
-    content = F.struct(*(column for column in parents.columns if column not in keys))
-    both = union_all([rows, parents.dropna(subset=list(keys)).select(*keys, content.alias("_parent"))])
-    in_ranges = both.where(~is_hot).repartitionByRange(*keys)
-    found = in_ranges.withColumn("_found", F.collect_list("_parent").over(Window.partitionBy(*keys)))
-    explode = {"inner": F.inline, "left": F.inline_outer}[how]
-    joined = found.where("_parent IS NULL").select(*rows.columns, explode("_found"))
+    usual_rows, usual_parents = rows.where(~is_hot), parents.dropna(subset=list(keys)).where(~is_hot)
+    content = [column for column in parents.columns if column not in keys]
+    if usual_parents.groupBy(*keys).count().where(F.col("count") > 1).isEmpty():
+        both = union_all([usual_rows, usual_parents.select(*keys, F.struct(*content).alias("_parent"))])
+        parent = F.first("_parent", ignorenulls=True).over(Window.partitionBy(*keys))
+        found = both.repartitionByRange(*keys).withColumn("_found", parent).where("_parent IS NULL")
+        is_kept = {"inner": F.isnotnull("_found"), "left": F.lit(True)}[how]
+        joined = found.where(is_kept).select(*rows.columns, "_found.*")
+    else:
+        in_ranges = usual_rows.join(usual_parents, list(keys), how).repartitionByRange(*keys)
+        joined = in_ranges.sortWithinPartitions(*keys).select(*rows.columns, *content)
     if not hot_ids:
         return joined
     return joined.unionByName(rows.where(is_hot).join(parents.where(is_hot), list(keys), how))

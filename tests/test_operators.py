@@ -167,6 +167,17 @@ def test_a_join_in_order_equals_a_plain_one(cluster_like, rows, monkeypatch, how
     assert_rows(join_in_order(rows, parents, ["key"], how), rows.join(parents, "key", how))
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_in_order_holds_no_list_of_parents(cluster_like, rows, monkeypatch, how, copies):
+    monkeypatch.setattr(joins, "_HOT_KEY_ROWS", 100)
+    listed = [(1, "one"), (2, None), (7, "hot"), (99, "unused"), (None, "no key")]
+    parents = local_frame(cluster_like, listed * copies, "key int, name string")
+    joined = join_in_order(rows, parents, ["key"], how)
+    assert_rows(joined, rows.join(parents, "key", how))
+    assert "collect_list" not in executed_plan(joined)
+
+
 def test_a_join_in_order_shuffles_once(spark):
     children, parents = spark.range(900).selectExpr("id % 90 AS key", "id"), spark.range(90).selectExpr("id AS key")
     joined = join_in_order(children, parents.withColumn("name", F.lit("parent")), ["key"])
